@@ -1,0 +1,67 @@
+"""Folder listings and small JSON notes on any file system that Spark can reach."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._new_path(self.path)
+        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a folder, as opposed to a file or nothing, at this path."""
+        return self._system.isDirectory(self._handle)
+
+    def create(self) -> None:
+        """Make the folder and its parents if they are missing."""
+        self._system.mkdirs(self._handle)
+
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a uniquely named folder inside this one; it goes when the application ends."""
+        child = self / f"{prefix}{uuid4().hex}"
+        child.create()
+        self._system.deleteOnExit(child._handle)
+        return child
+
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly inside; none if the folder is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
+
+    def size(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        summary = self._system.getContentSummary(self._handle)
+        return summary.getFileCount(), summary.getLength()
+
+    def read_json(self, name: str) -> Any:
+        """Read a note left by :meth:`write_json`."""
+        stream = self._system.open(self._new_path(self._handle, name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Leave a note under a name that is still free. Readers see all of it or nothing."""
+        draft = self._new_path(self._handle, f"_{uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        target = self._new_path(self._handle, name)
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"Another job has already written {self.path}/{name}")

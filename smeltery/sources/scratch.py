@@ -1,0 +1,45 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.sources.files import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="smeltery-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage that lasts until the application ends."""
+    return Folder(spark, _shared_root(spark)).temporary_child("smeltery-").path
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, for a result that several later jobs read."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet.
+
+    Use it inside loops: a checkpoint inherits its plan's size estimate, which every join of
+    every pass multiplies, whereas a table starts again from its real size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
