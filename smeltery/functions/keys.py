@@ -21,7 +21,7 @@ def extract_product_number(packed_key: Column) -> Column:
 
 def strip_key_prefix(key: Column, marker: str = "NAS") -> Column:
     """Cut as many leading characters as ``marker`` has, if it occurs anywhere, in any case."""
-    marked = ascii_upper(key).contains(marker.upper())
+    marked = key.rlike(rf"(?i)\Q{marker}\E")
     return F.when(marked, F.substr(key, F.lit(len(marker) + 1))).otherwise(key)
 
 

@@ -115,5 +115,6 @@ def product_recommendations(
     )
     best_first = [F.desc("score"), "product"]
     chosen = top_per_key(candidates, ["customer_id"], best_first, count, "position_no")
-    named = left_join(chosen, lookup(names, "product"))
+    numbers = lookup(names, "product")
+    named = left_join(chosen if numbers.small else checkpoint(chosen), numbers)
     return named.select("customer_id", "position_no", "product_number", "score")

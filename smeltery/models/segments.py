@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,33 @@ MEASURES = ("recency_days", "order_count", "sales_amount")
 # K-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
 SEEDS = (1, 2, 3)
 
+# Grid widths to try, in standard deviations, and the number of occupied cells that is enough.
+CELL_WIDTHS = (0.125, 1e-3, 1e-12)
+MIN_CELLS = 50
+
+
+def _summary(points: DataFrame) -> DataFrame:
+    """The mean and the ``weight`` of the points in each grid cell.
+
+    All buyers count, but the many passes of k-means cost the same however many there are. The grid
+    is refined if the buyers crowd into too few cells to tell segments apart.
+    """
+    coordinates = [F.col("point")[axis] for axis in range(len(MEASURES))]
+    centre = array_to_vector(F.array(*map(F.avg, coordinates))).alias("features")
+    for width in CELL_WIDTHS:
+        grid = points.groupBy(*(F.floor(coordinate / width) for coordinate in coordinates))
+        cells = grid.agg(centre, F.count("*").alias("weight")).select("features", "weight")
+        cells = checkpoint(cells)
+        if cells.count() >= MIN_CELLS:
+            break
+    return cells
+
+
+def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
+    k_means = partial(KMeans, predictionCol="segment", weightCol="weight", tol=0.01, maxIter=50)
+    starts = [partial(k_means(k=segments, initSteps=3, seed=seed).fit, cells) for seed in SEEDS]
+    return min(concurrently(cells.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
+
 
 def customer_segments(
     spark: SparkSession, data_dir: str, segments: int = 5, run_time: datetime = DEFAULT_RUN_TIME
@@ -34,12 +61,9 @@ def customer_segments(
     if not any(spread for _, spread in moments):
         return buyers.withColumn("segment", F.lit(0))
 
-    standardized = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
-    points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
-    starts = [
-        KMeans(predictionCol="segment", k=segments, initSteps=3, tol=0.01, maxIter=50, seed=seed)
-        for seed in SEEDS
-    ]
-    models = concurrently(spark, [partial(start.fit, points) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    point = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
+    points = buyers.withColumn("point", F.array(*point))
+    best = _best_fit(_summary(points), segments)
+    return best.transform(points.withColumn("features", array_to_vector("point"))).select(
+        *buyers.columns, "segment"
+    )

@@ -3,14 +3,15 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.amounts import total
 from smeltery.operators.joins import broadcast_if_small, left_join, lookup
+from smeltery.operators.shape import union_all
 from smeltery.operators.versions import top_per_key
 from smeltery.session import shuffle_partitions
-from smeltery.sources.scratch import checkpoint
+from smeltery.sources.scratch import checkpoint, scratch_table
 
 # Baskets up to this many lines are gathered in one row; larger ones are cut into such chunks.
 CHUNK_SIZE = 256
@@ -100,21 +101,27 @@ def _chunked_pairs(lines: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
-    """Sorted sets of two or more ``items`` that are ``together`` often enough, and ``all_baskets``.
+    """Sorted sets of ``items`` that are ``together`` often enough, of any size, and ``all_baskets``.
 
-    For a small alphabet such as categories, whose size bounds every basket.
+    Meant for a small alphabet such as categories, whose size bounds every basket. Most baskets are
+    then equal, and are mined as one row with a weight. Sets grow by an item per pass, and only
+    while they stay frequent (Agrawal and Srikant's Apriori, 1994).
     """
-    baskets = checkpoint(
-        lines.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items")
-    )
-    [(all_baskets, mixed)] = baskets.selectExpr("count(*)", "count_if(size(items) > 1)").collect()
+    baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
+    growing = checkpoint(baskets.groupBy("rest").count()).withColumn("items", F.slice("rest", 1, 0))
+    [(all_baskets,)] = growing.agg(total("count")).collect()
     needed = max(min_baskets, ceil(min_share * all_baskets))
-    if mixed < needed:
-        sets = baskets.where("false").selectExpr("items", "0L AS freq")
-    else:
-        # Half a basket below the count keeps floating-point error away from the threshold.
-        miner = FPGrowth(minSupport=(needed - 0.5) / mixed)
-        sets = miner.fit(baskets.where("size(items) > 1")).freqItemsets
-    return sets.where("size(items) > 1").selectExpr(
-        "sort_array(items) AS items", "freq AS together", f"{all_baskets}L AS all_baskets"
-    )
+
+    levels: list[DataFrame] = []
+    while not levels or not levels[-1].isEmpty():
+        grown = growing.selectExpr("*", "posexplode(rest) AS (position, item)").selectExpr(
+            "array_append(items, item) AS items",
+            "slice(rest, position + 2, size(rest)) AS rest",
+            "count",
+        )
+        counts = grown.groupBy("items").agg(F.sum("count").alias("together"))
+        levels.append(scratch_table(counts.where(F.col("together") >= needed)))
+        # A hash collision would only let a rare set grow for one more pass.
+        frequent = lookup(levels[-1].selectExpr("xxhash64(items) AS id", "true AS keep").distinct(), "id")
+        growing = left_join(grown.withColumn("id", F.xxhash64("items")), frequent).where("keep")
+    return union_all(levels).withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))

@@ -70,6 +70,7 @@ def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's other columns to the rows that have the same value in its key column.
 
     As in SQL, several matches multiply a row, no match leaves nulls, and null matches nothing.
+    For a lookup that isn't small, the key column of ``rows`` is first scanned for hot keys.
     """
     joined = rows
     for side in lookups:
@@ -138,6 +139,15 @@ def membership(table: DataFrame, column: str, key: str, flag: str) -> Lookup:
     return lookup(checkpoint(values.withColumn(flag, F.lit(True))), key)
 
 
+def repeated_rows(table: DataFrame, step: int = 10_000) -> DataFrame:
+    """The rows that occur more than once, each as often as it occurs."""
+    counts = table.groupBy(*table.columns).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    # Copies are made ``step`` at a time, so that no array grows with a hot row.
+    batches = counts.withColumn("_left", F.explode(F.expr(f"sequence(_copies, 1, -{step})")))
+    copies = batches.withColumn("_copy", F.explode(F.expr(f"sequence(1, least(_left, {step}))")))
+    return copies.select(*table.columns)
+
+
 def orphan_keys(
     child: DataFrame, parent: DataFrame, foreign_key: str, primary_key: str, null_aware: bool = True
 ) -> DataFrame:

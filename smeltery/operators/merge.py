@@ -36,7 +36,7 @@ class GroupReplacement:
     def __init__(
         self, stored: DataFrame, changes: DataFrame, group: str, version: str, part: Column
     ):
-        self._version = F.col(version)
+        self._version, self._part = F.col(version), part
         self._changes = checkpoint(changes)
         newest = self._changes.groupBy(group).agg(F.max(version).alias("_offered"))
         self._offered = lookup(checkpoint(newest), group)
@@ -60,7 +60,8 @@ class GroupReplacement:
             (self._version == offered)
             & (held.isNull() | ((held <= offered) if extend else (held < offered)))
         )
-        return kept.select(*stored_parts.columns).union(added.select(*stored_parts.columns))
+        columns = stored_parts.columns
+        return kept.select(*columns).union(clustered_by(added.select(*columns), self._part))
 
 
 def clustered_by(rows: DataFrame, part: Column) -> DataFrame:

@@ -18,7 +18,7 @@ PIECES = 4
 
 
 def _signatures(text: str, context: str) -> Column:
-    """The signatures of a text, each tied to the value of ``context``."""
+    """A text's signatures as the shorter and then as the longer text, tied to ``context``."""
     hashes = []
     for shorter in (f"length(`{text}`)", f"(length(`{text}`) - 1)"):
         for piece in range(PIECES):
@@ -28,20 +28,36 @@ def _signatures(text: str, context: str) -> Column:
     return F.expr(f"array({', '.join(hashes)})")
 
 
+def _narrow(signed: DataFrame, record: str, text: str) -> DataFrame:
+    """Extend each signature by those of ``text``, keeping only the ones that can reveal a pair."""
+    extended = signed.select(
+        *signed.drop("_signature").columns,
+        F.posexplode(_signatures(text, "_signature")).alias("_variant", "_signature"),
+    )
+
+    def varies(value: Column | str) -> Column:
+        return F.min(value) < F.max(value)
+
+    # Equal texts share every signature, so the first is enough for them. Unequal ones need a
+    # signature that at least one of them holds as the shorter text.
+    variant = F.min("_variant")
+    telling = varies(record) & ((variant == 0) | ((variant < PIECES) & varies(F.xxhash64(text))))
+    useful = extended.groupBy("_signature").agg(telling.alias("_useful")).where("_useful")
+    kept = left_join(extended, lookup(checkpoint(useful), "_signature")).where("_useful")
+    return checkpoint(kept.select(*signed.columns))
+
+
 def near_pairs(rows: DataFrame, record: str, block: str, texts: Sequence[str]) -> DataFrame:
     """Pairs of records with an equal ``block`` and at most one edit in each of ``texts``.
 
     Returns ``<record>_a`` below ``<record>_b``, the block, and ``<text>_edits`` for each text.
-    No value may be null. Signatures are compounded one text at a time, and after each text the
-    many that only one record has are dropped, so their number doesn't multiply.
+    No value may be null. Signatures are compounded one text at a time and thinned out after
+    each, so their number doesn't multiply.
     """
-    signed = checkpoint(rows.select(record, block, *texts).distinct())
-    signed = signed.withColumn("_signature", F.xxhash64(block))
+    records = checkpoint(rows.select(record, block, *texts))
+    signed = records.withColumn("_signature", F.xxhash64(block))
     for text in texts:
-        signed = signed.withColumn("_signature", F.explode(_signatures(text, "_signature")))
-        holders = signed.groupBy("_signature").agg((F.min(record) < F.max(record)).alias("_shared"))
-        shared = lookup(checkpoint(holders.where("_shared")), "_signature")
-        signed = checkpoint(left_join(signed, shared).where("_shared").drop("_shared"))
+        signed = _narrow(signed, record, text)
 
     partners = signed.select("_signature", F.struct(record, block, *texts).alias("_other"))
     candidates = left_join(signed, lookup(partners, "_signature")).where(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
-from smeltery.operators.joins import Lookup
+from smeltery.operators.joins import Lookup, repeated_rows
 from smeltery.operators.shape import empty_frame
 from smeltery.operators.versions import current_versions
 from smeltery.plans import gold
@@ -99,8 +99,11 @@ class Layers:
             if dimension.key in wanted:
                 return dimension.for_sales(self.dimension(dimension), wanted)
             needed = dict.fromkeys([dimension.business_key, *wanted])
-            rows = checkpoint(self.dimension_rows(dimension).select(*needed))
-            return dimension.for_sales(rows, wanted)
+            rows = self.dimension_rows(dimension).select(*needed)
+            if not wanted:
+                # The dimension only multiplies lines, which takes just its few repeated keys.
+                rows = repeated_rows(rows)
+            return dimension.for_sales(checkpoint(rows), wanted)
 
         return concurrently(self.spark, [partial(prepare, d) for d in gold.DIMENSIONS])
 

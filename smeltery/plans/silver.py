@@ -100,15 +100,20 @@ def cleanse_categories(raw: DataFrame) -> DataFrame:
     return raw.withColumn("maintenance", strip_carriage_return(F.col("maintenance")))
 
 
-def silver_table(name: str, raw: DataFrame, run_time: datetime) -> DataFrame:
-    """The silver table ``name``: cleansed, stamped with the run time, and in its declared shape."""
-    cleanse = {
+def cleanse(name: str, raw: DataFrame, today: date) -> DataFrame:
+    """Apply the rules of the table ``name``. Columns that they don't know pass through."""
+    rules = {
         schemas.CUSTOMERS: cleanse_customers,
         schemas.PRODUCTS: cleanse_products,
         schemas.SALES: cleanse_sales,
-        schemas.DEMOGRAPHICS: partial(cleanse_demographics, today=run_time.date()),
+        schemas.DEMOGRAPHICS: partial(cleanse_demographics, today=today),
         schemas.CATEGORIES: cleanse_categories,
         schemas.LOCATIONS: cleanse_locations,
-    }[name]
-    stamped = audit_column(cleanse(raw), schemas.LOAD_STAMP, run_time)
+    }
+    return rules[name](raw)
+
+
+def silver_table(name: str, raw: DataFrame, run_time: datetime) -> DataFrame:
+    """The silver table ``name``: cleansed, stamped with the run time, and in its declared shape."""
+    stamped = audit_column(cleanse(name, raw, run_time.date()), schemas.LOAD_STAMP, run_time)
     return conform_schema(stamped, schemas.SILVER[name])

@@ -1,19 +1,46 @@
-"""Find customer ids that stand for the same person."""
+"""Who is who: ids that stand for the same person, and one record for each id."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.functions.codes import UNKNOWN
 from smeltery.functions.dates import OLDEST_BIRTHDATE
 from smeltery.functions.keys import loose_key
 from smeltery.functions.text import ascii_upper
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import left_join, lookup
 from smeltery.operators.near_matches import near_pairs
+from smeltery.operators.versions import top_per_key
+from smeltery.plans.gold import customer_rows
 from smeltery.plans.layers import Layers
-from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS
+from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from smeltery.session import concurrently
 from smeltery.sources.scratch import checkpoint
 
 
+def _most_frequent(erp_rows: DataFrame, column: str) -> DataFrame:
+    """For each ``cid``, the non-null value that most rows give, the least of those if they tie."""
+    votes = erp_rows.select("cid", column).dropna().groupBy("cid", column).count()
+    return top_per_key(votes, ["cid"], [F.desc("count"), column], 1, "rank").select("cid", column)
+
+
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension's attributes in exactly one row per customer.
+
+    Where the ERP repeats an id, the dimension repeats the customer and the fact their sales.
+    Here each ERP attribute takes its most frequent known value instead.
+    """
+    layers = Layers(spark, data_dir)
+    people, places = layers.silver(DEMOGRAPHICS), layers.silver(LOCATIONS)
+    genders = _most_frequent(people.where(F.col("gen") != UNKNOWN), "gen")
+    demographics = _most_frequent(people, "bdate").join(genders, "cid", "full")
+    locations = _most_frequent(places.where(F.col("cntry") != UNKNOWN), "cntry")
+    settled = concurrently(spark, [partial(checkpoint, rows) for rows in (demographics, locations)])
+    return customer_rows(layers.silver(CUSTOMERS), *settled)
+
+
 def customer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers who share a plausible birthdate and have at most a typo in each name."""
     layers = Layers(spark, data_dir)

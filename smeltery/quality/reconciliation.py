@@ -1,14 +1,17 @@
 """Follow rows and revenue through the layers, to see where they are lost, changed or multiplied."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
-from smeltery.operators.shape import union_all
+from smeltery.operators.checks import value_counts
+from smeltery.operators.shape import stack, union_all
 from smeltery.plans.gold import DIMENSIONS
 from smeltery.plans.layers import Layers
-from smeltery.plans.silver import sales_repairs
-from smeltery.schemas import BRONZE, FACT_SALES, SALES
+from smeltery.plans.silver import cleanse, sales_repairs
+from smeltery.schemas import BRONZE, DEFAULT_RUN_TIME, FACT_SALES, SALES
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,33 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleansing_impact(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """How many values of each column the silver rules fill in, null or rewrite.
+
+    Columns that stay as they are aren't listed. A jump from one load to the next usually means
+    that a source has changed its format.
+    """
+    layers = Layers(spark, data_dir)
+
+    def changes(table: str) -> DataFrame:
+        raw = layers.bronze(table)
+        compared = cleanse(table, raw.withColumn("raw", F.struct("*")), run_time.date())
+        kinds = compared.selectExpr(
+            *(
+                f"""CASE WHEN raw.{name} <=> {name} THEN NULL
+                         WHEN raw.{name} IS NULL THEN 'filled'
+                         WHEN {name} IS NULL THEN 'nulled'
+                         ELSE 'rewritten' END AS {name}"""
+                for name in raw.columns
+            )
+        )
+        return value_counts(kinds, raw.columns, "change", where=F.isnotnull("change"))
+
+    return stack("table_name", {table: changes(table) for table in BRONZE})
+
+
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per ship month in bronze, silver and the fact, and the repairs between."""
     layers = Layers(spark, data_dir)

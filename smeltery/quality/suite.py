@@ -1,15 +1,16 @@
-"""The quality suite that follows a silver load."""
+"""The quality suites that follow a silver and a gold load. A failed check stops no other."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.amounts import breaks_sales_identity
+from smeltery.functions.amounts import breaks_sales_identity, total
 from smeltery.functions.dates import OLDEST_BIRTHDATE, is_bad_compact_date
 from smeltery.functions.text import has_outer_spaces
 from smeltery.operators.checks import bad_keys, is_missing_or_negative, tally
 from smeltery.operators.shape import any_of, union_all
+from smeltery.plans.gold import DIMENSIONS
 from smeltery.plans.layers import Layers
 from smeltery.plans.silver import SALES_MEASURES
 from smeltery.quality.checks import PRIMARY_KEYS, UNPADDED_COLUMNS
@@ -24,6 +25,10 @@ from smeltery.schemas import (
 )
 
 
+def _report(results: list[DataFrame]) -> DataFrame:
+    return union_all(results).withColumn("passed", F.expr("violations = 0"))
+
+
 def _padded_rows(table: str) -> Column:
     return F.count_if(any_of(has_outer_spaces(F.col(name)) for name in UNPADDED_COLUMNS[table]))
 
@@ -62,4 +67,24 @@ def silver_quality_report(
     # Once a due date is typed it can't be malformed, so this check reads the staged text.
     due_dates = {"due_date": F.count_if(is_bad_compact_date(F.col("sls_due_dt")))}
     results.append(tally(layers.arrivals(SALES_DELIVERIES), due_dates))
-    return union_all(results).withColumn("passed", F.expr("violations = 0"))
+    return _report(results)
+
+
+def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each dimension: are its keys 1 to N, its business keys unique, and does the fact find them?"""
+    layers, results = Layers(spark, data_dir), []
+    facts = layers.star(*(dimension.key for dimension in DIMENSIONS))
+    for dimension in DIMENSIONS:
+        rows, key, business_key = layers.dimension(dimension), dimension.key, dimension.business_key
+        unused_numbers = F.greatest(F.max(key), F.count("*")) - F.count_distinct(key)
+        unmatched = facts.groupBy(key).count().join(rows, key, "left_anti")
+        fact_checks = {
+            f"fact_{key}_missing": total(F.when(F.isnull(key), F.col("count"))),
+            f"fact_{key}_dangling": total(F.when(F.isnotnull(key), F.col("count"))),
+        }
+        results += [
+            tally(rows, {f"{key}_sequence": unused_numbers}),
+            tally(bad_keys(rows, [business_key]), {f"{business_key}_unique": F.count("*")}),
+            tally(unmatched, fact_checks),
+        ]
+    return _report(results)

@@ -41,7 +41,8 @@ def frequent_category_sets(
     layers = Layers(spark, data_dir)
     filed_under = layers.current_products().selectExpr("prd_key", "cat_id AS item").distinct()
     lines = left_join(_ordered_products(layers), lookup(checkpoint(filed_under), "prd_key"))
-    return frequent_sets(lines.where("item IS NOT NULL"), min_orders, min_share).selectExpr(
+    sets = frequent_sets(lines.where("item IS NOT NULL"), min_orders, min_share)
+    return sets.where("size(items) > 1").selectExpr(
         "array_join(items, '|') AS category_set",
         "size(items) AS set_size",
         "together AS order_count",

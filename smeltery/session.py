@@ -33,10 +33,8 @@ def build_session(
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which leaves the caller's own untouched."""
     child = spark.newSession()
-    for row in spark.sql("SET").collect():
-        if row.key.startswith("spark.sql.") and spark.conf.isModifiable(row.key):
-            child.conf.set(row.key, spark.conf.get(row.key))
-    for key, value in settings.items():
+    changed_since_start = dict(spark.conf.getAll.items() - child.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
         child.conf.set(key, value)
     return child
 

@@ -9,7 +9,7 @@ from smeltery.functions.amounts import breaks_sales_identity, total
 from smeltery.functions.dates import storage_month
 from smeltery.incremental.sales import delivered_orders
 from smeltery.operators.joins import left_join, membership
-from smeltery.operators.merge import GroupReplacement, clustered_by
+from smeltery.operators.merge import GroupReplacement
 from smeltery.operators.shape import empty_frame
 from smeltery.plans.bronze import convert_sales, dated_sales
 from smeltery.plans.gold import fact_rows
@@ -128,7 +128,7 @@ def stream_daily_sales(
                 orders.read(), _order_days(batch), "sls_ord_num", DELIVERED_AT, month
             )
             rows = change.apply(orders.read(change.parts), extend=True)
-            rewritten = orders.stage(clustered_by(rows, month), split_by=month)
+            rewritten = orders.stage(rows, split_by=month)
             orders.replace_parts(change.parts, rewritten, batch=batch_id, months=change.parts)
         months = orders.contents().labels["months"]
         unchanged = daily.read().where(~month.cast("string").isin(months))
