@@ -42,8 +42,11 @@ def _summary(points: DataFrame) -> DataFrame:
 
 
 def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
-    k_means = partial(KMeans, predictionCol="segment", weightCol="weight", tol=0.01, maxIter=50)
-    starts = [partial(k_means(k=segments, initSteps=3, seed=seed).fit, cells) for seed in SEEDS]
+    # Cells drawn at random are distinct and well spread. The default start favours outliers,
+    # and fails if it happens to find fewer centres than asked for.
+    k = min(segments, cells.count())
+    k_means = partial(KMeans, predictionCol="segment", weightCol="weight", initMode="random")
+    starts = [partial(k_means(k=k, tol=0.01, maxIter=50, seed=seed).fit, cells) for seed in SEEDS]
     return min(concurrently(cells.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
 
 

@@ -31,6 +31,11 @@ def compose(text: str, uses: Iterable[str] = ()) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{text})" if used else text
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the job's result. That of a model or an estimate it can't."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The runnable SQL for the job ``name``."""
     return compose(_FILES[name].read_text())

@@ -59,7 +59,11 @@ class LineReader:
             "_metadata.file_block_start AS piece_start",
             "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS row_no",
         )
-        return lines.where("piece_start > 0 OR row_no > 0").select("file_name", "line_text")
+        # Spark gives the name as it appears in a URI.
+        decoded = "url_decode(replace(file_name, '+', '%2B'))"
+        return lines.where("piece_start > 0 OR row_no > 0").selectExpr(
+            f"if(contains(file_name, '%'), {decoded}, file_name) AS file_name", "line_text"
+        )
 
 
 def parse_lines(
