@@ -12,14 +12,18 @@ Job = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ("plans", "jobs", "quality", "incremental", "streaming", "reports", "models")
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
 def jobs() -> dict[str, Job]:
     """The public functions of ``PACKAGES`` whose only required arguments are those two."""
     found = {}
-    for package in (import_module(f"smeltery.{name}") for name in PACKAGES):
-        for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [p.name for p in parameters if p.default is p.empty]
-                if required == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
+    for name in PACKAGES:
+        package = import_module(f"smeltery.{name}")
+        for module in iter_modules(package.__path__, prefix=f"{package.__name__}."):
+            found.update(inspect.getmembers(import_module(module.name), _is_job))
     return found

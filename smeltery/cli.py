@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery import catalog, schemas
+from smeltery import catalog
 from smeltery.incremental.nightly import merge_deliveries
 from smeltery.jobs.bronze import ErrorLimit, load_bronze
 from smeltery.jobs.full_run import run_warehouse, warehouse_status

@@ -36,6 +36,7 @@ def parse_compact_date(text: Column) -> Column:
     """
     number = text.try_cast("int")
     year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    days_in_month = F.when(month.between(1, 12), F.day(F.last_day(F.make_date(year, month, F.lit(1)))))
+    first_day = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    days_in_month = F.day(F.last_day(first_day))
     real_day = F.when(day.between(1, days_in_month), F.make_date(year, month, day))
     return F.when(text.rlike(_COMPACT_DATE), real_day)

@@ -20,7 +20,8 @@ def store_key_map(warehouse: Warehouse, dimension: DataFrame) -> None:
     """Start the map from a dimension. An id with several rows keeps its first key."""
     keys = dimension.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"))
     [(last_key,)] = dimension.agg(F.max("customer_key")).collect()
-    key_map(warehouse).replace(audit_column(keys, "first_delivered_at", None), last_key=last_key or 0)
+    never_delivered = audit_column(keys, "first_delivered_at", None)
+    key_map(warehouse).replace(never_delivered, last_key=last_key or 0)
 
 
 def merge_customer_keys(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

@@ -19,8 +19,12 @@ def placeholders(warehouse: Warehouse) -> Table:
 
 
 def _unknown_buyers(sales: DataFrame, known_ids: DataFrame) -> DataFrame:
-    buyers = sales.where("sls_cust_id IS NOT NULL").groupBy(F.col("sls_cust_id").alias("customer_id"))
-    return buyers.agg(F.count("*").alias("waiting_lines")).join(known_ids, "customer_id", "left_anti")
+    return (
+        sales.where("sls_cust_id IS NOT NULL")
+        .groupBy(F.col("sls_cust_id").alias("customer_id"))
+        .agg(F.count("*").alias("waiting_lines"))
+        .join(known_ids, "customer_id", "left_anti")
+    )
 
 
 def _first_arrivals(customer_deliveries: DataFrame, key: str) -> DataFrame:
@@ -46,7 +50,7 @@ def _filled_in(waiting: DataFrame, customer_deliveries: DataFrame) -> DataFrame:
 
 
 def store_placeholders(warehouse: Warehouse, sales: DataFrame, known_ids: DataFrame) -> None:
-    """Start the table with the buyers in ``sales`` who aren't a ``customer_id`` of ``known_ids``."""
+    """Start the table with the buyers in ``sales`` who aren't among ``known_ids``."""
     nothing_yet = empty_frame(warehouse.spark, ARRIVALS[CUSTOMER_DELIVERIES])
     placeholders(warehouse).replace(_filled_in(_unknown_buyers(sales, known_ids), nothing_yet))
 
@@ -68,8 +72,8 @@ def merge_placeholders(
         sales_deliveries = sales_deliveries.where(F.col(DELIVERED_AT) > counted_through)
     [(latest,)] = sales_deliveries.agg(F.max(DELIVERED_AT).cast("string")).collect()
 
-    arrivals = lookup(checkpoint(_first_arrivals(customer_deliveries, "sls_cust_id")), "sls_cust_id")
-    early = left_join(dated_sales(sales_deliveries), arrivals).where(
+    arrivals = checkpoint(_first_arrivals(customer_deliveries, "sls_cust_id"))
+    early = left_join(dated_sales(sales_deliveries), lookup(arrivals, "sls_cust_id")).where(
         "resolved_at IS NULL OR delivered_at < resolved_at"
     )
     waiting = (

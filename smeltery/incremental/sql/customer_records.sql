@@ -12,8 +12,9 @@ SELECT * REPLACE (
        row_number() OVER (
            PARTITION BY cst_id
            ORDER BY cst_created_date DESC NULLS LAST, delivered_at DESC NULLS LAST,
-                    cst_key NULLS FIRST, raw.cst_firstname NULLS FIRST, raw.cst_lastname NULLS FIRST,
-                    raw.cst_marital_status NULLS FIRST, raw.cst_gndr NULLS FIRST
+                    cst_key NULLS FIRST, raw.cst_firstname NULLS FIRST,
+                    raw.cst_lastname NULLS FIRST, raw.cst_marital_status NULLS FIRST,
+                    raw.cst_gndr NULLS FIRST
        ) AS age_rank
 FROM (SELECT * FROM crm_cust_info UNION ALL BY NAME SELECT * FROM crm_cust_delta) AS raw
 WHERE cst_id IS NOT NULL

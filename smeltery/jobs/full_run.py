@@ -48,5 +48,7 @@ def warehouse_status(warehouse: Warehouse) -> DataFrame:
             f"int({contents.labels.get('run', 'NULL')}) AS attempt",
         )
 
-    layers = ("bronze", "silver", "gold")
-    return union_all(status(table) for layer in layers for table in warehouse.tables(layer))
+    tables = [table for layer in ("bronze", "silver", "gold") for table in warehouse.tables(layer)]
+    if not tables:
+        raise LookupError(f"Nothing has been loaded into {warehouse.folder.path}")
+    return union_all(map(status, tables))

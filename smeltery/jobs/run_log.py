@@ -83,7 +83,8 @@ class Run:
         try:
             yield
         except Exception as error:
-            self.record(Step(layer, table_name, FAILED, time.monotonic() - started, describe(error)))
+            seconds = time.monotonic() - started
+            self.record(Step(layer, table_name, FAILED, seconds, describe(error)))
             raise
         self.record(Step(layer, table_name, OK, time.monotonic() - started))
 

@@ -44,7 +44,7 @@ def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFram
         .selectExpr("prd_key AS product_number", "cat_id AS category_id", "prd_nm AS product_name")
         .distinct()
     )
-    listed = membership(layers.bronze(CATEGORIES), "id", "category_id", "known")
+    listed = membership(layers.bronze(CATEGORIES).select("id"), "category_id", "known")
     products = checkpoint(left_join(named, listed).fillna(False, ["known"]))
     # Every name also holds the empty word, which points to the commonest category.
     words = products.selectExpr(

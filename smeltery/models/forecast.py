@@ -27,15 +27,16 @@ def _sum_where(measure: str, condition: str) -> Column:
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), weeks: int = QUARTER
 ) -> DataFrame:
-    """Units per category id for the ``weeks`` from the cutoff's Monday: forecast, actual, last year."""
+    """Forecast, actual and last year's units per category and week, from the cutoff's Monday."""
     if not 0 < weeks < YEAR:
         raise ValueError(f"weeks must lie between 1 and {YEAR - 1}, not {weeks}")
     monday = F.lit(cutoff - timedelta(days=cutoff.weekday()))
+    week = F.floor(F.datediff("order_date", monday) / 7).alias("week")
     weekly = (
         Layers(spark, data_dir)
         .star("order_date", "quantity", "category_id", "category")
         .where("order_date IS NOT NULL AND quantity > 0 AND category IS NOT NULL")
-        .groupBy("category_id", "category", F.floor(F.datediff("order_date", monday) / 7).alias("week"))
+        .groupBy("category_id", "category", week)
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )
 

@@ -6,6 +6,7 @@ Every product a customer owns votes for its most similar ones, and best sellers
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,12 @@ _PIECE = 1000
 def _history(layers: Layers, cutoff: date) -> DataFrame:
     """The ``first_day`` on which each known customer bought each known product."""
     lines = dated_lines(layers).where(F.col("sls_order_dt") < cutoff)
+    product_numbers = layers.silver(PRODUCTS).select("prd_key")
     known = concurrently(
         layers.spark,
         [
-            lambda: membership(layers.customer_ids(), "customer_id", "customer_id", "has_customer"),
-            lambda: membership(layers.silver(PRODUCTS), "prd_key", "sls_prd_key", "has_product"),
+            partial(membership, layers.customer_ids(), "customer_id", "has_customer"),
+            partial(membership, product_numbers, "sls_prd_key", "has_product"),
         ],
     )
     return (
@@ -71,7 +73,7 @@ def _similar_products(owned: DataFrame, customers: DataFrame, catalog: DataFrame
 def _best_sellers(customers: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
     """For each customer, enough of the most popular products to include ``count`` new to them."""
     [(purchases,)] = catalog.agg(F.sum("buyers")).collect()
-    # Whoever lacks enough of the front runners finds them there; the others may have to look further.
+    # Most find enough among the front runners, the first ``3 * count``; the others look further.
     depth = F.expr(f"{count} + if(owns_in_front <= {2 * count}, owns_in_front, owns)")
     pieces = customers.withColumn("depth", depth).withColumn(
         "first", F.explode(F.expr(f"sequence(1, depth, {_PIECE})"))

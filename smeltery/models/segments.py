@@ -42,12 +42,14 @@ def _summary(points: DataFrame) -> DataFrame:
 
 
 def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
-    # Cells drawn at random are distinct and well spread. The default start favours outliers,
-    # and fails if it happens to find fewer centres than asked for.
-    k = min(segments, cells.count())
-    k_means = partial(KMeans, predictionCol="segment", weightCol="weight", initMode="random")
-    starts = [partial(k_means(k=k, tol=0.01, maxIter=50, seed=seed).fit, cells) for seed in SEEDS]
-    return min(concurrently(cells.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
+    def fit(seed: int) -> KMeansModel:
+        # Cells drawn at random are distinct and well spread. The default start favours outliers,
+        # and fails if it happens to find fewer centres than asked for.
+        k_means = KMeans(k=segments, initMode="random", tol=0.01, maxIter=50, seed=seed)
+        return k_means.setWeightCol("weight").setPredictionCol("segment").fit(cells)
+
+    fits = concurrently(cells.sparkSession, [partial(fit, seed) for seed in SEEDS])
+    return min(fits, key=lambda model: model.summary.trainingCost)
 
 
 def customer_segments(
@@ -61,12 +63,11 @@ def customer_segments(
     buyers = checkpoint(buying_habits(Layers(spark, data_dir), run_time.date()))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     [moments] = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).collect()
-    if not any(spread for _, spread in moments):
-        return buyers.withColumn("segment", F.lit(0))
-
     point = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
     points = buyers.withColumn("point", F.array(*point))
-    best = _best_fit(_summary(points), segments)
-    return best.transform(points.withColumn("features", array_to_vector("point"))).select(
-        *buyers.columns, "segment"
-    )
+    cells = _summary(points)
+    segments = min(segments, cells.count())
+    if segments < 2:
+        return buyers.withColumn("segment", F.lit(0))
+    described = points.withColumn("features", array_to_vector(F.col("point")))
+    return _best_fit(cells, segments).transform(described).select(*buyers.columns, "segment")

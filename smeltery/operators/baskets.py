@@ -101,7 +101,7 @@ def _chunked_pairs(lines: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
-    """Sorted sets of ``items`` that are ``together`` often enough, of any size, and ``all_baskets``.
+    """All sorted sets of ``items`` that are ``together`` often enough, and ``all_baskets``.
 
     Meant for a small alphabet such as categories, whose size bounds every basket. Most baskets are
     then equal, and are mined as one row with a weight. Sets grow by an item per pass, and only
@@ -121,7 +121,6 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> Da
         )
         counts = grown.groupBy("items").agg(F.sum("count").alias("together"))
         levels.append(scratch_table(counts.where(F.col("together") >= needed)))
-        # A hash collision would only let a rare set grow for one more pass.
-        frequent = lookup(levels[-1].selectExpr("xxhash64(items) AS id", "true AS keep").distinct(), "id")
-        growing = left_join(grown.withColumn("id", F.xxhash64("items")), frequent).where("keep")
+        frequent = lookup(levels[-1], "items")
+        growing = left_join(grown.where("size(rest) > 0"), frequent).where("together IS NOT NULL")
     return union_all(levels).withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))

@@ -15,7 +15,7 @@ from smeltery.operators.shape import any_of, stack
 def value_counts(
     rows: DataFrame, columns: Sequence[str], value: str, where: Column | None = None
 ) -> DataFrame:
-    """``column_name``, each distinct ``value`` including null, and its ``row_count``, in one scan."""
+    """``column_name``, each distinct ``value`` including null, and its ``row_count``."""
     cells = rows.unpivot([], list(columns), "column_name", value)
     chosen = cells if where is None else cells.where(where)
     return chosen.groupBy("column_name", value).agg(F.count("*").alias("row_count"))
@@ -38,7 +38,7 @@ def is_missing_or_negative(column: str) -> Column:
 
 
 def bad_compact_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ``raw_value`` that isn't a plausible yyyyMMdd number, by column, with its ``row_count``."""
+    """Each ``raw_value`` that is no plausible yyyyMMdd, by column, with its ``row_count``."""
     return value_counts(rows, columns, "raw_value", is_bad_compact_date(F.col("raw_value")))
 
 
@@ -81,7 +81,7 @@ def wrong_offset(rows: DataFrame, first: str, then: str, days: int, name: str) -
 
 
 def key_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """One row per non-null key in any of the tables, with its rows in each under that one's name."""
+    """Each non-null key, with its number of rows in each table under that table's name."""
     keys = stack("_table", {name: rows.select(key).dropna() for name, rows in tables.items()})
     return keys.groupBy(key).agg(*(F.count_if(F.col("_table") == t).alias(t) for t in tables))
 

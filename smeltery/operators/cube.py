@@ -12,7 +12,7 @@ from smeltery.operators.shape import union_all
 def cube_with_distinct(
     rows: DataFrame, dimensions: Sequence[str], sums: Sequence[str], entity: str, name: str
 ) -> DataFrame:
-    """Every subtotal of ``sums``, and as ``name`` the number of distinct non-null ``entity`` values.
+    """Every subtotal of ``sums``, and as ``name`` the distinct count of ``entity``.
 
     ``rolled_up`` has a bit for each dimension that is left out, the first dimension highest.
 

@@ -5,13 +5,14 @@ Any other is joined by sorting, with the hot keys of both sides salted.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from smeltery.operators.skew import heavy_values, origin_salt
-from smeltery.session import shuffle_partitions
+from smeltery.session import concurrently, shuffle_partitions
 from smeltery.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.smeltery.broadcastLimitBytes"
@@ -72,31 +73,34 @@ def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     As in SQL, several matches multiply a row, no match leaves nulls, and null matches nothing.
     For a lookup that isn't small, the key column of ``rows`` is first scanned for hot keys.
     """
-    joined = rows
+    scans = [partial(_hot_keys, rows, side) for side in lookups if not side.small]
+    hot_keys = iter(concurrently(rows.sparkSession, scans))
     for side in lookups:
         table = side.table.withColumnRenamed(side.key, "_match")
         matches = F.col(side.key) == F.col("_match")
         if side.condition is not None:
             matches &= side.condition
         if side.small:
-            joined = joined.join(F.broadcast(table), matches, "left").drop("_match")
+            rows = rows.join(F.broadcast(table), matches, "left").drop("_match")
         else:
-            crowded = _hot_keys(rows, side.key)
-            # A key's lookup rows can only be split if having the key guarantees a match.
-            fanned = _hot_keys(side.table, side.key) if side.condition is None else []
-            joined = _salted_join(joined, table, side.key, matches, crowded, fanned)
-    return joined
+            rows = _salted_join(rows, table, side.key, matches, *next(hot_keys))
+    return rows
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """At most ``1 / HOT_SHARE`` values."""
-    return [row.value for row in heavy_values(rows, key, HOT_SHARE, HOT_ROWS).collect()]
+def _hot_keys(rows: DataFrame, side: Lookup) -> tuple[list, list]:
+    """The keys that are hot in the rows and in the lookup; at most ``1 / HOT_SHARE`` of each."""
+
+    def hot_in(table: DataFrame) -> list:
+        return [row.value for row in heavy_values(table, side.key, HOT_SHARE, HOT_ROWS).collect()]
+
+    # A key's lookup rows can only be split if having the key guarantees a match.
+    return hot_in(rows), hot_in(side.table) if side.condition is None else []
 
 
 def _is_among(column: str, values: list) -> Column:
-    return F.coalesce(
-        F.col(column).isin([value for value in values if value is not None]), F.lit(False)
-    ) | (F.isnull(column) & F.lit(None in values))
+    """Like ``isin``, but null is a value and the answer is never null."""
+    present = [F.lit(value) for value in values if value is not None]
+    return F.when(F.isnull(column), None in values).otherwise(F.col(column).isin(present))
 
 
 def _salted_join(
@@ -130,13 +134,12 @@ def _salted_join(
     return joined.drop("_match", "_row_salt", "_row_salt_copy", "_table_salt", "_table_salt_copy")
 
 
-def membership(table: DataFrame, column: str, key: str, flag: str) -> Lookup:
-    """A lookup that sets ``flag`` to true where ``key`` occurs in the table's ``column``.
+def membership(values: DataFrame, key: str, flag: str) -> Lookup:
+    """A lookup that sets ``flag`` to true on rows whose ``key`` is in a one-column frame.
 
     It never multiplies rows. The flag is null on the others.
     """
-    values = table.select(F.col(column).alias(key)).distinct()
-    return lookup(checkpoint(values.withColumn(flag, F.lit(True))), key)
+    return lookup(checkpoint(values.toDF(key).distinct().withColumn(flag, F.lit(True))), key)
 
 
 def repeated_rows(table: DataFrame, step: int = 10_000) -> DataFrame:
@@ -162,5 +165,5 @@ def orphan_keys(
             return child.where("false")
         if parents:
             child = child.where(F.isnotnull(foreign_key))
-    known = membership(parent, primary_key, foreign_key, "_known")
+    known = membership(parent.select(primary_key), foreign_key, "_known")
     return left_join(child, known).where("_known IS NULL").drop("_known")

@@ -1,62 +1,75 @@
-"""Exact column statistics of whole tables."""
+"""Exact column statistics of whole tables.
+
+Every cell of every table is turned into one shape: its column's ``position`` among all columns,
+and its value as a ``number`` or a ``text``, whichever keeps its order. So each table is scanned
+once, and one shuffle of value counts serves all columns.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, StructField
 
 from smeltery.operators.shape import union_all
 
+# For each type, the SQL for a value's number and text.
+_CELL_SQL = {
+    "string": "bigint(NULL), `{}`",
+    "date": "bigint(unix_date(`{}`)), string(NULL)",
+    "int": "bigint(`{}`), string(NULL)",
+    "bigint": "`{}`, string(NULL)",
+}
 
-def _as_cell(position: int, field: StructField) -> str:
-    """SQL for a value in a form that all columns share, and that keeps the value's own order."""
-    if isinstance(field.dataType, StringType):
-        return f"{position}, bigint(NULL), `{field.name}`"
-    if isinstance(field.dataType, DateType):
-        return f"{position}, bigint(unix_date(`{field.name}`)), string(NULL)"
-    if isinstance(field.dataType, IntegralType):
-        return f"{position}, bigint(`{field.name}`), string(NULL)"
-    raise TypeError(f"{field.name} is neither text, a date nor a whole number")
 
+def _cells(rows: DataFrame, first_position: int) -> DataFrame:
+    cells = [
+        f"{position}, {_CELL_SQL[kind].format(name)}"
+        for position, (name, kind) in enumerate(rows.dtypes, start=first_position)
+    ]
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, number, text)")
+
+
+def _shown(extreme: str) -> str:
+    """SQL for the ``min`` or ``max`` value as text."""
+    day = f"string(date_from_unix_date(int({extreme}_number)))"
+    return f"coalesce({extreme}_text, if(kind = 'date', {day}, string({extreme}_number)))"
 
-def profile_columns(tables: Mapping[str, DataFrame], max_length: int) -> DataFrame:
-    """One row per column: rows, nulls, distinct values, range, and lengths if it is text.
 
-    Each table is scanned once, and one shuffle of value counts serves all columns.
-    """
-    described, cells = [], []
+def profile_columns(tables: Mapping[str, DataFrame], max_length: int) -> DataFrame:
+    """One row per column: rows, nulls, distinct values, range, and lengths if it is text."""
+    columns, cells = [], []
     for table, rows in tables.items():
-        numbered = list(enumerate(rows.schema, start=len(described)))
-        values = ", ".join(_as_cell(position, field) for position, field in numbered)
-        cells.append(rows.selectExpr(f"stack({len(numbered)}, {values}) AS (position, number, text)"))
-        described += [f"struct('{table}', '{f.name}', '{f.dataType.typeName()}')" for _, f in numbered]
+        cells.append(_cells(rows, first_position=len(columns)))
+        columns += [f"struct('{table}', '{name}', '{kind}')" for name, kind in rows.dtypes]
 
     counts = union_all(cells).groupBy("position", "number", "text").count()
-    even_if_empty = counts.sparkSession.range(len(described)).selectExpr("int(id) AS position")
-    statistics = union_all([counts, even_if_empty]).groupBy("position").agg(
-        F.expr("zeroifnull(sum(count)) AS row_count"),
-        F.expr("zeroifnull(sum(count) FILTER (WHERE number IS NULL AND text IS NULL)) AS null_count"),
-        F.expr("count(number) + count(text) AS distinct_count"),
-        F.expr("struct(min(number) AS number, min(text) AS text) AS least"),
-        F.expr("struct(max(number) AS number, max(text) AS text) AS greatest"),
-        F.expr("max(length(text)) AS max_length"),
-        F.expr(f"zeroifnull(sum(count) FILTER (WHERE length(text) > {max_length})) AS overlong"),
-    )
-
-    def shown(cell: str) -> str:
-        day = f"string(date_from_unix_date(int({cell}.number)))"
-        return f"coalesce({cell}.text, if(about.col3 = 'date', {day}, string({cell}.number)))"
-
-    about = F.expr(f"array({', '.join(described)})[position]")
-    return statistics.withColumn("about", about).selectExpr(
-        "about.col1 AS table_name",
-        "about.col2 AS column_name",
-        "row_count",
-        "null_count",
-        "distinct_count",
-        f"{shown('least')} AS min_value",
-        f"{shown('greatest')} AS max_value",
-        "max_length",
-        "if(about.col3 = 'string', overlong, NULL) AS over_length_count",
+    even_if_empty = counts.sparkSession.range(len(columns)).selectExpr("int(id) AS position")
+    aggregates = [
+        "sum(count) AS row_count",
+        "sum(count) FILTER (WHERE number IS NULL AND text IS NULL) AS null_count",
+        "count(number) + count(text) AS distinct_count",
+        "min(number) AS min_number",
+        "max(number) AS max_number",
+        "min(text) AS min_text",
+        "max(text) AS max_text",
+        "max(length(text)) AS max_length",
+        f"sum(count) FILTER (WHERE length(text) > {max_length}) AS over_length_count",
+    ]
+    about = F.expr(f"array(array({', '.join(columns)})[position])")
+    return (
+        union_all([counts, even_if_empty])
+        .groupBy("position")
+        .agg(*map(F.expr, aggregates))
+        .select("*", F.inline(about).alias("table_name", "column_name", "kind"))
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "zeroifnull(row_count) AS row_count",
+            "zeroifnull(null_count) AS null_count",
+            "distinct_count",
+            f"{_shown('min')} AS min_value",
+            f"{_shown('max')} AS max_value",
+            "max_length",
+            "if(kind = 'string', zeroifnull(over_length_count), NULL) AS over_length_count",
+        )
     )

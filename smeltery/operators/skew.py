@@ -11,7 +11,7 @@ _HASH_BUCKETS = 8192
 
 
 def heavy_values(rows: DataFrame, column: str, share: float, min_rows: int = 1) -> DataFrame:
-    """``value``, ``row_count`` and ``total_rows`` of each value with at least ``share`` of the rows.
+    """Each ``value`` on at least ``share`` of the rows, with ``row_count`` and ``total_rows``.
 
     The counts are exact, yet the rare values are never shuffled. A first pass counts rows per
     hash bucket; a heavy value can only be in a heavy bucket, and there are at most ``1 / share``

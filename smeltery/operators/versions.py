@@ -1,4 +1,4 @@
-"""Records that change over time: the latest one, periods of validity, and the one valid on a day."""
+"""Records that change over time: the latest, their periods, and the one valid on a day."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import left_join, lookup
-from smeltery.operators.skew import origin_salt
+from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import checkpoint
 
 # The most versions of one key that an as-of join compares a row with at a time.
 PAGE_SIZE = 64
 
+# More slices would leave more rows for the one task that links a key's days.
+MAX_SLICES_PER_DAY = 256
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -25,7 +28,9 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """One whole row of each key: the first in ``order``, which should put the newest first."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
@@ -41,7 +46,9 @@ def rebuild_validity(
     versions are first ordered in salted slices, where all but one row learn that their successor
     starts the same day. The rows left over, at most one per day and salt, then meet by key.
     """
-    salted = rows.withColumn("_slice", origin_salt(rows))
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SLICES_PER_DAY)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ties), F.lit(salts))
+    salted = rows.withColumn("_slice", F.xxhash64(start, salt))
     in_slice = Window.partitionBy(*keys, start, "_slice").orderBy(*ties)
     # The slice of the following row, which is null for the last row of a slice.
     marked = salted.withColumn("_slice", F.lead("_slice").over(in_slice))

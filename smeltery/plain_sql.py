@@ -13,7 +13,8 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def _uses(text: str) -> list[str]:
-    return [name for line in re.findall(r"^-- uses: (.+)$", text, re.M) for name in line.split(", ")]
+    lists = re.findall(r"^-- uses: (.+)$", text, re.MULTILINE)
+    return [name for names in lists for name in names.split(", ")]
 
 
 def _in_dependency_order(names: Iterable[str]) -> dict[str, str]:

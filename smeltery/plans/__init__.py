@@ -1 +1 @@
-"""The warehouse model: how each layer's tables follow from the layer below. Nothing is stored here."""
+"""The warehouse model: how each layer's tables follow from the layer below."""

@@ -39,7 +39,7 @@ def data_lines(feed_lines: DataFrame, feed: str) -> DataFrame:
 
 
 def triage_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Add to a feed's lines their bronze columns, an ``outcome`` and, unless loaded, a ``reason``."""
+    """Give a feed's lines their bronze columns, an ``outcome`` and, unless loaded, a ``reason``."""
     parsed = parse_lines(lines, FEEDS[feed])
     if feed == SALES:
         undated = F.when(F.isnull("sls_order_dt"), NO_ORDER_DATE)

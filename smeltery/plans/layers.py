@@ -61,7 +61,7 @@ class Layers:
         return silver_table(name, self.bronze(name), self.run_time)
 
     def customer_ids(self) -> DataFrame:
-        """The ``customer_id`` of each silver customer. Cleansing keeps every id, so it is skipped."""
+        """Each silver customer's ``customer_id``. Cleansing keeps every id, so it is skipped."""
         stored = self.is_stored("silver", schemas.CUSTOMERS)
         customers = self.silver(schemas.CUSTOMERS) if stored else self.bronze(schemas.CUSTOMERS)
         return customers.selectExpr("cst_id AS customer_id").dropna().distinct()

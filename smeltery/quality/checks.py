@@ -1,4 +1,4 @@
-"""Checks of single tables. Most run on both layers, to show what cleansing fixed and what it left."""
+"""Checks of single tables. Most run on both layers, to show what cleansing leaves behind."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -26,7 +26,9 @@ UNPADDED_COLUMNS = {
 }
 
 
-def _in_both_layers(layers: Layers, table: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _in_both_layers(
+    layers: Layers, table: str, check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     found = {"bronze": check(layers.bronze(table)), "silver": check(layers.silver(table))}
     return stack("layer", found)
 
@@ -101,23 +103,22 @@ def check_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sales_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct amounts, quantities and prices that don't add up, sorted."""
-    found = _in_both_layers(
-        Layers(spark, data_dir),
-        SALES,
-        lambda sales: checks.inconsistent_amounts(sales, *SALES_MEASURES),
-    )
-    return found.orderBy("layer", *SALES_MEASURES)
+
+    def check(sales: DataFrame) -> DataFrame:
+        return checks.inconsistent_amounts(sales, *SALES_MEASURES)
+
+    return _in_both_layers(Layers(spark, data_dir), SALES, check).orderBy("layer", *SALES_MEASURES)
 
 
 def check_birthdate_range(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Birthdates that are implausibly old or still to come."""
-    return _in_both_layers(
-        Layers(spark, data_dir, run_time),
-        DEMOGRAPHICS,
-        lambda people: checks.dates_out_of_range(people, "bdate", OLDEST_BIRTHDATE, run_time.date()),
-    )
+
+    def check(people: DataFrame) -> DataFrame:
+        return checks.dates_out_of_range(people, "bdate", OLDEST_BIRTHDATE, run_time.date())
+
+    return _in_both_layers(Layers(spark, data_dir, run_time), DEMOGRAPHICS, check)
 
 
 def check_sentinel_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,18 +22,20 @@ DESTINATIONS = {ACCEPTED: ("silver", "accepted_sales"), QUARANTINE: ("quarantine
 
 def judge_sales(layers: Layers) -> DataFrame:
     """Each silver sales line with its ``destination`` and its ``failed_checks``, if any."""
+    product_numbers = layers.current_products().select("prd_key")
     known = concurrently(
         layers.spark,
         [
-            partial(membership, layers.customer_ids(), "customer_id", "sls_cust_id", "has_customer"),
-            partial(membership, layers.current_products(), "prd_key", "sls_prd_key", "has_product"),
+            partial(membership, layers.customer_ids(), "sls_cust_id", "has_customer"),
+            partial(membership, product_numbers, "sls_prd_key", "has_product"),
         ],
     )
+    in_sequence = F.expr("sls_order_dt <= sls_ship_dt AND sls_order_dt <= sls_due_dt")
     failed_checks = names_where(
         {
             "amount": breaks_sales_identity(*map(F.col, SALES_MEASURES)),
             "customer": F.isnull("has_customer"),
-            "dates": F.expr("(sls_order_dt <= sls_ship_dt AND sls_order_dt <= sls_due_dt) IS NOT TRUE"),
+            "dates": ~in_sequence.eqNullSafe(True),
             "product": F.isnull("has_product"),
         }
     )

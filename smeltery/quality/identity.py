@@ -71,11 +71,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Layers(spark, data_dir).bronze(CUSTOMERS).where("cst_id IS NOT NULL")
     uses = raw.select("cst_id", loose_key(F.col("cst_key")).alias("number")).where("number != ''")
     # Linking each id to the least one with its number connects as much as linking all of them.
-    holders = uses.groupBy("number").agg(F.min("cst_id").alias("least"), F.max("cst_id").alias("most"))
-    shared = lookup(checkpoint(holders.where("least < most").drop("most")), "number")
-    links = left_join(uses, shared).where("cst_id > least").select("cst_id", "least").distinct()
+    holders = uses.groupBy("number").agg(
+        F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id")
+    )
+    shared = lookup(checkpoint(holders.where("first_id < last_id").drop("last_id")), "number")
+    links = left_join(uses, shared).where("cst_id > first_id").select("cst_id", "first_id")
 
-    members = connected_components(links).toDF("customer_id", "cluster_id")
+    members = connected_components(links.distinct()).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     roots = sizes.withColumn("customer_id", F.col("cluster_id"))
     clustered = left_join(members, lookup(sizes, "cluster_id")).unionByName(roots)

@@ -3,7 +3,8 @@ WITH delivered (table_name, night) AS (
     UNION ALL SELECT 'crm_prd_delta', delivered_at::DATE FROM crm_prd_delta
     UNION ALL SELECT 'crm_sales_staging', delivered_at::DATE FROM crm_sales_staging
 ), calendar AS (
-    SELECT table_name, unnest(generate_series(min(night), max(night), INTERVAL 1 DAY))::DATE AS night
+    SELECT table_name,
+           unnest(generate_series(min(night), max(night), INTERVAL 1 DAY))::DATE AS night
     FROM delivered
     GROUP BY table_name
 ), nights AS (

@@ -1,7 +1,7 @@
 -- uses: dim_customers, dim_products, fact_sales
 WITH checks (check_name, violations) AS (
-    SELECT 'customer_key_sequence', greatest(max(customer_key), count(*)) - count(DISTINCT customer_key)
-        FROM dim_customers
+    SELECT 'customer_key_sequence',
+        greatest(max(customer_key), count(*)) - count(DISTINCT customer_key) FROM dim_customers
     UNION ALL SELECT 'product_key_sequence',
         greatest(max(product_key), count(*)) - count(DISTINCT product_key) FROM dim_products
     UNION ALL SELECT 'customer_id_unique', count(*) FROM (

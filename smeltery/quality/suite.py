@@ -71,7 +71,7 @@ def silver_quality_report(
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dimension: are its keys 1 to N, its business keys unique, and does the fact find them?"""
+    """Per dimension: are its keys 1 to N, its business keys unique, and the fact's keys in it?"""
     layers, results = Layers(spark, data_dir), []
     facts = layers.star(*(dimension.key for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:

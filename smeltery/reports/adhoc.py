@@ -1,13 +1,12 @@
 """Analysts' own SQL over the published layers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.jobs.gold import load_gold
-from smeltery.schemas import FACT_SALES
+from smeltery.plans.gold import DIMENSIONS
+from smeltery.plans.layers import Layers
+from smeltery.schemas import FACT_SALES, GOLD
 from smeltery.session import child_session
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import LAYERS, Warehouse
 
 REVENUE_BY_COUNTRY_AND_LINE = """
 SELECT c.country, p.product_line, count(DISTINCT f.order_number) AS order_count,
@@ -19,9 +18,9 @@ GROUP BY c.country, p.product_line
 """
 
 
-def run_sql(warehouse: Warehouse, statement: str, refresh: Sequence[str] = ("gold",)) -> DataFrame:
-    """Run Spark SQL after publishing the layers in ``refresh``. Bare table names mean gold."""
-    for layer in refresh:
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Publish every layer as it is now, and run Spark SQL. Bare table names mean gold."""
+    for layer in LAYERS:
         warehouse.publish(layer)
     session = child_session(warehouse.spark, {})
     session.catalog.setCurrentDatabase(warehouse.schema_name("gold"))
@@ -31,13 +30,13 @@ def run_sql(warehouse: Warehouse, statement: str, refresh: Sequence[str] = ("gol
 def gold_adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str = REVENUE_BY_COUNTRY_AND_LINE
 ) -> DataFrame:
-    """Answer a statement over ``dim_customers``, ``dim_products`` and ``fact_sales``.
+    """Answer a query over the folder's ``dim_customers``, ``dim_products`` and ``fact_sales``.
 
-    If the folder holds no stored star, one is first built in a scratch warehouse.
+    The three names hold for this query alone, and a statement that isn't a query is refused.
     """
-    stored = Warehouse(spark, data_dir)
-    if stored.table("gold", FACT_SALES).exists():
-        return run_sql(stored, statement)
-    scratch = Warehouse.scratch(spark)
-    load_gold(scratch, data_dir)
-    return run_sql(scratch, statement, refresh=())
+    layers = Layers(spark, data_dir)
+    star = {FACT_SALES: layers.star(*GOLD[FACT_SALES].names)}
+    star |= {dimension.name: layers.dimension(dimension) for dimension in DIMENSIONS}
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in star)
+    query = statement.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} (\n{query}\n)", **star)

@@ -33,9 +33,10 @@ def customer_report(
         F.max("order_date").alias("last_order_date"),
     )
     age = age_on(F.col("birthdate"), run_time.date()).alias("age")
-    people = layers.dimension(CUSTOMER_DIMENSION).select("customer_key", "customer_id", "country", age)
     return (
-        people.join(bought, "customer_key", "left")
+        layers.dimension(CUSTOMER_DIMENSION)
+        .select("customer_key", "customer_id", "country", age)
+        .join(bought, "customer_key", "left")
         .fillna(0, ["order_count", "product_count", "quantity", "sales_amount"])
         .withColumn("avg_order_value", F.try_divide("sales_amount", "order_count"))
     )

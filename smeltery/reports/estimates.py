@@ -64,7 +64,9 @@ def approx_heavy_join_keys(spark: SparkSession, data_dir: str, share: float = 0.
 
     def heavy_keys(column: str) -> DataFrame:
         return heavy_values(sales, column, share).selectExpr(
-            "string(value) AS key_value", "row_count AS estimated_lines", "total_rows AS total_lines"
+            "string(value) AS key_value",
+            "row_count AS estimated_lines",
+            "total_rows AS total_lines",
         )
 
     found = concurrently(spark, [partial(heavy_keys, column) for column in columns])

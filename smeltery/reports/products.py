@@ -54,7 +54,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str, count: int = 10
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the products that earned anything, and class them by their cumulative share of revenue."""
+    """Rank the products that earned anything, and class them by cumulative share of revenue."""
     layers = Layers(spark, data_dir)
     products = checkpoint(
         layers.star("product_key", "sales_amount")

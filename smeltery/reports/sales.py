@@ -68,5 +68,5 @@ def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("quantity") * F.col("unit_cost").cast("bigint")).alias("cost_amount"),
         F.count_if(F.col("unit_cost") == 0).alias("zero_cost_lines"),
     )
-    margin = F.col("sales_amount") - F.col("cost_amount")
-    return totals.withColumns({"margin": margin, "margin_rate": F.try_divide(margin, "sales_amount")})
+    margins = totals.withColumn("margin", F.col("sales_amount") - F.col("cost_amount"))
+    return margins.withColumn("margin_rate", F.try_divide("margin", "sales_amount"))

@@ -13,4 +13,5 @@ SELECT months.*,
        (sum(months.sales_amount) OVER (ORDER BY months.order_month))::BIGINT AS running_amount,
        earlier.sales_amount AS prior_year_amount,
        (months.sales_amount - earlier.sales_amount) / nullif(earlier.sales_amount, 0) AS growth
-FROM months LEFT JOIN months AS earlier ON earlier.order_month + INTERVAL 1 YEAR = months.order_month
+FROM months
+LEFT JOIN months AS earlier ON earlier.order_month + INTERVAL 1 YEAR = months.order_month

@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._handle = self._new_path(self.path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> "Folder":
+        """The same folder, under a path that means the same in every session."""
+        return Folder(self.spark, self._system.makeQualified(self._handle).toString())
+
     def exists(self) -> bool:
         """Whether there is a folder, as opposed to a file or nothing, at this path."""
         return self._system.isDirectory(self._handle)

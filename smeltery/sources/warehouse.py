@@ -44,7 +44,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         self.spark = spark
-        self.folder = Folder(spark, location)
+        self.folder = Folder(spark, location).absolute()
         self.prefix = prefix
 
     @classmethod

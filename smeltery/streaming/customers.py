@@ -43,7 +43,8 @@ def stream_customers_latest(
     table.create(newest.schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.replace(upsert(table.read(), changed, "cst_id"), batch=batch_id)
+        """Doing this twice is harmless, so the batch's number isn't needed."""
+        table.replace(upsert(table.read(), changed, "cst_id"))
 
     run_stream(newest, table, store, interval)
     return table.read()

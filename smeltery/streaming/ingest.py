@@ -41,7 +41,7 @@ def stream_feed_ingest(
         written = concurrently(spark, [partial(append_feed, batch, batch_id, f) for f in FEEDS])
         files = batch.where(F.col("feed").isin(*FEEDS)).select("file_name", "feed")
         lines = union_all([files, stack("feed", dict(zip(FEEDS, written)))])
-        counts = lines.groupBy("file_name", "feed", "outcome").agg(F.count("outcome").alias("count"))
+        counts = lines.groupBy(*lines.columns).agg(F.count("outcome").alias("count"))
         append_once(ledger, ledger.stage(counts), batch_id)
 
     run_stream(stream_extract(spark, data_dir, FEED_LINES), ledger, ingest, interval)

@@ -60,7 +60,8 @@ def stream_fact_sales(
     def facts(staged: DataFrame) -> DataFrame:
         return fact_rows(cleanse_sales(dated_sales(staged)), keys, columns)
 
-    return _append_batches(stream_extract(spark, data_dir, SALES_DELIVERIES), facts, table, interval)
+    arriving = stream_extract(spark, data_dir, SALES_DELIVERIES)
+    return _append_batches(arriving, facts, table, interval)
 
 
 def stream_sales_dedup(
@@ -81,7 +82,11 @@ def stream_sales_dedup(
         .groupBy(*BRONZE[SALES].names)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return _append_batches(sightings, lambda seen: seen.where("is_new").drop("is_new"), table, interval)
+
+    def first_copies(seen: DataFrame) -> DataFrame:
+        return seen.where("is_new").drop("is_new")
+
+    return _append_batches(sightings, first_copies, table, interval)
 
 
 def _order_days(staged: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def stream_quality_monitor(
     """Count the lines and the defects of each sales delivery as it arrives."""
     table = (warehouse or Warehouse.scratch(spark)).table("quarantine", "delivery_defects")
     products = Layers(spark, data_dir).silver(PRODUCTS)
-    known = membership(products, "prd_key", "sls_prd_key", "known_product")
+    known = membership(products.select("prd_key"), "sls_prd_key", "known_product")
     counted = {
         "line_count": F.lit(True),
         "bad_order_dates": F.isnull("sls_order_dt"),

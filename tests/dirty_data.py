@@ -18,6 +18,8 @@ ERP_IDS = [*NUMBERS, "NASKD1", "nasKD2", "KDNAS3", "NAS", "KD-1", "K-D-2", "KD
 GENDERS = [None, "", "\r", "M", "F\r", "male \r", " FEMALE", "\r M", "M\n", "Fe\rmale", "U"]
 COUNTRIES = [None, "", " \r", "DE", "de \r", " US", "usa\r", "Germany", "Côte\r", "US\n", "\r DE"]
 CATEGORY_IDS = ["AA_AA", "AA_AA", "AA_BB", "BB_AA", "BB_BB", "aa_aa", "UN_US"]
+FAMILIES = [None, "Camp", "Camp ", "Ski"]
+MAINTENANCE = [None, "No", "Yes \r", " y\r"]
 PRODUCT_NUMBERS = [f"P{n}" for n in range(1, 9)]
 PACKED_KEYS = [
     *(None, "", "AA", "AA-AA", "AA-AA-", " AA-AA-P1", "aa-aa-p1", "AA_AA_P1", "ZZ-ZZ-P2"),
@@ -30,18 +32,20 @@ BIRTHDATES = [
     *(None, date(1000, 1, 1), date(1923, 12, 31), date(1924, 1, 1), date(1970, 1, 1)),
     *(date(1980, 1, 2), date(2000, 2, 29), date(2025, 1, 1), date(2025, 1, 2)),
 ]
-DELIVERY_TIMES = [datetime(2024, 11, day, 1, 30) for day in (1, 2, 3, 6)] + [datetime(2024, 11, 3, 9)]
+DELIVERY_TIMES = [datetime(2024, 11, *time) for time in [(1, 1), (2, 1), (3, 1), (3, 9), (6, 1)]]
 AMOUNTS = [(50, 2, 25), (7, 1, 7), (90, 3, 30)]
 ODD_NUMBERS = [None, 0, -7, 2, 25, 51, INT_MAX, -INT_MAX - 1]
-TEXT_IDS = [None, "", " ", "1", " 2 ", "+3", "-1", "004", "12.0", "1e1", "\t5", "6\n", "٧", "x", "9" * 19]
+GOOD_TEXT_IDS = ["1", " 2 ", "+3", "-1", "004"]
+BAD_TEXT_IDS = [None, "", " ", "12.0", "1e1", "\t5", "6\n", "٧", "x", "9" * 19]
 GOOD_TEXT_DATES = ["20241020", "20241026", "20241027", " 20240229 ", "20230601"]
 BAD_TEXT_DATES = [
     *(None, "", "0", " 000 ", "00000101", "2024121", "20240230", "20241301", "20241000"),
     *("2024-12-16", "+2024101", "20241020\n", "18991231", "20500102", "15821010", "tbd"),
 ]
+BAD_ISO_DATES = ["2023-02-29", "2024-1-1", "0000-01-01", "2024-01-01T"]
 FIELDS = {
     "string": ["", " ", "a", "KD1", '"q"', "x" * 50, "😀" * 50, "x" * 51, "20240101", "0", "\r"],
-    "date": ["", "2024-02-29", " 2024-01-01 ", "2023-02-29", "2024-1-1", "0000-01-01", "2024-01-01T"],
+    "date": ["", "2024-02-29", " 2024-01-01 ", *BAD_ISO_DATES],
     "integer": ["", "1", " -2 ", "+3", str(INT_MAX), str(INT_MAX + 1), "1.0", " ", "\t1"],
     "long": ["", "1", " 2", "007", str(2**63 - 1), str(2**63), "-", "x"],
 }
@@ -79,7 +83,7 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
     customer = (NUMBERS, NAMES, NAMES, CODES, CODES, FEW_DAYS)
     product = (PACKED_KEYS, NAMES, [None, 0, -5, 3, INT_MAX], CODES, FEW_DAYS, FEW_DAYS)
     late_ids = [*IDS, *range(30, 36)]
-    text_ids = [*TEXT_IDS, *map(str, range(28, 38))]
+    text_ids = [*GOOD_TEXT_IDS, *BAD_TEXT_IDS, *map(str, range(28, 38))]
     return {
         schemas.CUSTOMERS: rows(60, IDS, *customer),
         schemas.PRODUCTS: rows(50, IDS, *product),
@@ -87,8 +91,7 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
         schemas.DEMOGRAPHICS: rows(35, ERP_IDS, BIRTHDATES, GENDERS),
         schemas.LOCATIONS: rows(35, ERP_IDS, COUNTRIES),
         schemas.CATEGORIES: [
-            (id, pick([None, "Camp", "Camp ", "Ski"]), pick(NAMES), pick([None, "No", "Yes \r", " y\r"]))
-            for id in CATEGORY_IDS
+            (id, pick(FAMILIES), pick(NAMES), pick(MAINTENANCE)) for id in CATEGORY_IDS
         ],
         schemas.CUSTOMER_DELIVERIES: rows(50, late_ids, *customer, DELIVERY_TIMES),
         schemas.PRODUCT_DELIVERIES: rows(25, late_ids, *product, DELIVERY_TIMES),

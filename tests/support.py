@@ -20,10 +20,10 @@ RAW_TABLES = {**BRONZE, **ARRIVALS}
 def add_rows(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     """Add one Parquet file to a table of an extract."""
     schema = to_arrow_schema(RAW_TABLES[table])
-    records = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(records, target / f"{uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid4().hex}.parquet")
 
 
 def write_extract(folder: Path, tables: Mapping[str, Sequence[tuple]], files: int = 3) -> str:

@@ -32,7 +32,9 @@ def test_load_merge_refresh_query_and_check(spark, tmp_path, capsys):
 
     query = """
         SELECT cst_firstname, product_name, sales_amount
-        FROM fact_sales JOIN dim_customers USING (customer_key) JOIN dim_products USING (product_key)
+        FROM fact_sales
+        JOIN dim_customers USING (customer_key)
+        JOIN dim_products USING (product_key)
         JOIN cli_silver.crm_cust_info ON cst_id = customer_id
     """
     run("sql", warehouse, query, "--output", tmp_path / "answer")

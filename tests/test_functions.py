@@ -54,7 +54,8 @@ TEXT_RULES = {
     ),
     "iso_date": (
         partial(convert.safe_cast, target=DateType()),
-        {" 2024-02-29 ": date(2024, 2, 29), "2023-02-29": None, "2024-1-5": None, "0000-01-01": None},
+        {" 2024-02-29 ": date(2024, 2, 29)}
+        | dict.fromkeys(["2023-02-29", "2024-1-5", "0000-01-01"]),
     ),
     "compact_date": (
         convert.parse_compact_date,
@@ -124,7 +125,8 @@ def test_conversions_ignore_ansi_mode_and_time_zone(spark):
 
 
 def test_amount_repairs_read_the_original_values(spark):
-    rows = spark.createDataFrame([row[:3] for row in REPAIRS], "amount int, quantity int, price int")
+    inputs = [row[:3] for row in REPAIRS]
+    rows = spark.createDataFrame(inputs, "amount int, quantity int, price int")
     raw = [F.col(name) for name in rows.columns]
     amount, price = amounts.repair_sales(*raw), amounts.repair_price(*raw)
     still_broken = amounts.breaks_sales_identity(amount, raw[1], price)

@@ -39,7 +39,8 @@ def test_near_pairs_miss_no_edit_at_any_position(spark):
     random = Random(2)
     short = ["".join(letters) for length in range(4) for letters in product("a😀", repeat=length)]
     base = "abcdefghijk"
-    edited = [base[:n] + new + base[n + cut :] for n in range(12) for new in ("", "é") for cut in (0, 1)]
+    edits = product(range(len(base) + 1), ("", "é"), (0, 1))
+    edited = [base[:at] + inserted + base[at + deleted :] for at, inserted, deleted in edits]
     texts = [(a, "same") for a in short + edited] + [("same", b) for b in edited]
     texts += [(random.choice(short), random.choice(short)) for _ in range(60)]
     records = [(id, id % 7 == 0, *pair) for id, pair in enumerate(texts)]
@@ -70,10 +71,10 @@ def test_duplicate_customers(spark, tmp_path):
         11: (note + "b", "Ro", [late]),
         12: (note + "cc", "Roe", [late]),
     }
-    tables = {
-        CUSTOMERS: [(id, f"KD{id}", *names, "M", "F", None) for id, (*names, _) in people.items()] * 2,
-        DEMOGRAPHICS: [(f"NASKD{id}", day, "F") for id, (*_, days) in people.items() for day in days],
-    }
+    tables = {CUSTOMERS: [], DEMOGRAPHICS: []}
+    for id, (first_name, last_name, birthdates) in people.items():
+        tables[CUSTOMERS] += [(id, f"KD{id}", first_name, last_name, "M", "F", None)] * 2
+        tables[DEMOGRAPHICS] += [(f"NASKD{id}", birthdate, "F") for birthdate in birthdates]
     found = customer_duplicate_candidates(spark, write_extract(tmp_path, tables))
     assert bag(found) == bag([(1, 2, early, 1, 0), (10, 11, late, 1, 1)])
 

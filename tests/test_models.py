@@ -133,7 +133,8 @@ def test_forecast_beats_last_year(spark, sample):
         for week in (monday + timedelta(weeks=n) for n in range(13))
     )
     weeks = result.to_pandas()
-    errors = weeks[["forecast_units", "last_year_units"]].sub(weeks.actual_units, axis=0).abs().sum()
+    estimates = weeks[["forecast_units", "last_year_units"]]
+    errors = estimates.sub(weeks.actual_units, axis=0).abs().sum()
     assert (weeks.forecast_units >= 0).all() and errors.forecast_units < errors.last_year_units
 
 

@@ -38,7 +38,7 @@ def crash_after_one_commit(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize(("name", "source"), STREAMS.items())
-def test_shuffled_batches_with_a_crash_between(spark, tmp_path, monkeypatch, warehouse, name, source):
+def test_shuffled_batches_and_a_crash(spark, tmp_path, monkeypatch, warehouse, name, source):
     tables, job = dirty_tables(seed=4), jobs()[name]
     rows = tables.pop(source)
     Random(4).shuffle(rows)
