@@ -17,9 +17,9 @@ from smeltery.jobs.run_log import run_log
 from smeltery.jobs.silver import load_silver
 from smeltery.quality.suite import gold_quality_report, silver_quality_report
 from smeltery.reports.adhoc import run_sql
+from smeltery.scratch import checkpoint
 from smeltery.session import build_session
-from smeltery.sources.scratch import checkpoint
-from smeltery.sources.warehouse import LAYERS, Warehouse
+from smeltery.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
 
@@ -69,7 +69,7 @@ def _log(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run Spark SQL over the layers. Bare table names mean gold."""
-    return run_sql(warehouse, options.statement, refresh=LAYERS)
+    return run_sql(warehouse, options.statement)
 
 
 def _job(spark: SparkSession, options: Options) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StringType
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
-_COMPACT_DATE = r"\A *(?!0000)[0-9]{8} *\z"
+_EIGHT_DIGITS = r"\A *[0-9]{8} *\z"
+
+# The MMdd that every year has: days 1 to 28, days 29 and 30 outside February, and the 31sts.
+_MONTH_DAY = r"(0[1-9]|1[0-2])(0[1-9]|1\d|2[0-8])|(0[13-9]|1[0-2])(29|30)|(0[13578]|1[02])31"
+_MULTIPLE_OF_4 = "(0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00"
+_COMPACT_DATE = rf"\A *((?!0000)\d\d\d\d({_MONTH_DAY})|({_LEAP_YEAR})0229) *\z"
 
 
 def safe_cast(text: Column, target: DataType) -> Column:
@@ -26,17 +32,14 @@ def safe_cast(text: Column, target: DataType) -> Column:
 
 def compact_date_number(text: Column) -> Column:
     """Eight digits, outer spaces allowed, as a number. The calendar isn't consulted."""
-    return F.when(text.rlike(_COMPACT_DATE), text.try_cast("int"))
+    return F.when(text.rlike(_EIGHT_DIGITS), text.try_cast("int"))
 
 
 def parse_compact_date(text: Column) -> Column:
     """Read a real day written yyyyMMdd, outer spaces allowed.
 
-    Arithmetic is several times faster than a date pattern, and ignores the session's time zone.
+    Arithmetic is several times faster than a date format, and ignores the session's time zone.
     """
     number = text.try_cast("int")
     year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    first_day = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    days_in_month = F.day(F.last_day(first_day))
-    real_day = F.when(day.between(1, days_in_month), F.make_date(year, month, day))
-    return F.when(text.rlike(_COMPACT_DATE), real_day)
+    return F.when(text.rlike(_COMPACT_DATE), F.make_date(year, month, day))

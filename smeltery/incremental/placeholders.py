@@ -9,7 +9,7 @@ from smeltery.operators.shape import empty_frame
 from smeltery.plans.bronze import dated_sales
 from smeltery.plans.layers import Layers
 from smeltery.schemas import ARRIVALS, CUSTOMER_DELIVERIES, DELIVERED_AT, SALES, SALES_DELIVERIES
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 from smeltery.sources.warehouse import Table, Warehouse
 
 

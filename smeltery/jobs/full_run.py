@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from smeltery.files import Folder
 from smeltery.jobs.bronze import ErrorLimit, feed_paths, load_feeds
 from smeltery.jobs.gold import build_star
 from smeltery.jobs.run_log import Run
@@ -11,7 +12,6 @@ from smeltery.jobs.silver import cleanse_tables
 from smeltery.operators.shape import union_all
 from smeltery.plans.layers import Layers
 from smeltery.schemas import FACT_SALES, SALES
-from smeltery.sources.files import Folder
 from smeltery.sources.warehouse import Table, Warehouse
 
 _AMOUNT_COLUMNS = {SALES: "sls_sales", FACT_SALES: "sales_amount"}

@@ -36,6 +36,11 @@ class Step:
     rejected_lines: int | None = None
     dropped_lines: int | None = None
 
+    def __str__(self) -> str:
+        name = f"{self.layer}.{self.table_name}" if self.layer else self.table_name
+        duration = "" if self.seconds is None else f" after {self.seconds:.1f} s"
+        return f"{name} {self.status}{duration}" + (f": {self.error}" if self.error else "")
+
 
 def describe(error: BaseException) -> str:
     """An error's type and message, for the log."""

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT feed, line_text, reason FROM judged_lines WHERE outcome = 'rejected'
+-- uses: triaged_lines
+SELECT feed, line_text, reason FROM triaged_lines WHERE outcome = 'rejected'

@@ -1,8 +1,8 @@
 """Suggest a product's category from its name, with a decision list over the name's words.
 
 Each word points to the category in which it occurs most, with a confidence; a name gets the
-category of its most confident word. Product numbers are dealt into folds and each fold is judged
-by the others only, so a misfiled product can't vouch for itself.
+category of its most confident word. Product numbers are dealt into folds and each fold learns
+from the others only, so a misfiled product can't vouch for itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from smeltery.operators.joins import left_join, lookup, membership
 from smeltery.operators.versions import top_per_key
 from smeltery.plans.layers import Layers
 from smeltery.schemas import CATEGORIES
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 FOLDS = 10
 
@@ -25,8 +25,8 @@ def _decision_list(words: DataFrame) -> DataFrame:
     sightings = words.where("known").groupBy("word", "category_id", "fold").count()
     other_folds = F.explode(F.expr(f"array_remove(sequence(0L, {FOLDS - 1}), fold)"))
     support = (
-        sightings.withColumn("judged_fold", other_folds)
-        .groupBy(F.expr("concat(judged_fold, ' ', word) AS clue"), "category_id")
+        sightings.withColumn("taught_fold", other_folds)
+        .groupBy(F.expr("concat(taught_fold, ' ', word) AS clue"), "category_id")
         .agg(F.sum("count").alias("support"))
     )
     return support.groupBy("clue").agg(

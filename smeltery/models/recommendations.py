@@ -18,8 +18,8 @@ from smeltery.operators.versions import top_per_key
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import dated_lines
 from smeltery.schemas import PRODUCTS
+from smeltery.scratch import checkpoint
 from smeltery.session import concurrently, shuffle_partitions
-from smeltery.sources.scratch import checkpoint
 
 # The model's size: how many similar products each product votes for.
 NEIGHBOURS = 5

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import dated_lines, known_buyers
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 # Days added to a buyer's active span, so that a single order doesn't look like a frantic pace.
 _PACE_DAMPING_DAYS = 90

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import buying_habits
 from smeltery.schemas import DEFAULT_RUN_TIME
+from smeltery.scratch import checkpoint
 from smeltery.session import concurrently
-from smeltery.sources.scratch import checkpoint
 
 MEASURES = ("recency_days", "order_count", "sales_amount")
 

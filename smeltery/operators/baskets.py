@@ -10,8 +10,8 @@ from smeltery.functions.amounts import total
 from smeltery.operators.joins import broadcast_if_small, left_join, lookup
 from smeltery.operators.shape import union_all
 from smeltery.operators.versions import top_per_key
+from smeltery.scratch import checkpoint, scratch_table
 from smeltery.session import shuffle_partitions
-from smeltery.sources.scratch import checkpoint, scratch_table
 
 # Baskets up to this many lines are gathered in one row; larger ones are cut into such chunks.
 CHUNK_SIZE = 256

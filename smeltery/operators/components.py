@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.skew import with_group_value
-from smeltery.sources.scratch import scratch_table
+from smeltery.scratch import scratch_table
 
 # How many Arrow batches of edges a task holds in memory at a time.
 _BATCHES_IN_MEMORY = 200

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from smeltery.operators.skew import heavy_values, origin_salt
+from smeltery.scratch import checkpoint
 from smeltery.session import concurrently, shuffle_partitions
-from smeltery.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.smeltery.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20

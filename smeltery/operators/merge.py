@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import broadcast_if_small, left_join, lookup
 from smeltery.operators.versions import latest_per_key
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 
 def upsert(

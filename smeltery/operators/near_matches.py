@@ -12,28 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import left_join, lookup
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 PIECES = 4
 
 
-def _signatures(text: str, context: str) -> Column:
-    """A text's signatures as the shorter and then as the longer text, tied to ``context``."""
-    hashes = []
-    for shorter in (f"length(`{text}`)", f"(length(`{text}`) - 1)"):
-        for piece in range(PIECES):
-            before = f"left(`{text}`, int({shorter} * {piece} DIV {PIECES}))"
-            after = f"right(`{text}`, {shorter} - int({shorter} * {piece + 1} DIV {PIECES}))"
-            hashes.append(f"xxhash64(`{context}`, {shorter}, {piece}, {before}, {after})")
-    return F.expr(f"array({', '.join(hashes)})")
+def _sign(signed: DataFrame, text: str) -> DataFrame:
+    """Compound ``_signature`` with each signature of ``text``.
+
+    Variants below ``PIECES`` take the text for the shorter of two, the others for the longer.
+    """
+    variants = signed.withColumn("_variant", F.explode(F.lit(list(range(2 * PIECES)))))
+    shorter = f"(length(`{text}`) - _variant DIV {PIECES})"
+    piece = f"(_variant % {PIECES})"
+    before = f"left(`{text}`, int({shorter} * {piece} DIV {PIECES}))"
+    after = f"right(`{text}`, int({shorter} - {shorter} * ({piece} + 1) DIV {PIECES}))"
+    signature = f"xxhash64(_signature, {shorter}, {piece}, {before}, {after})"
+    return variants.withColumn("_signature", F.expr(signature))
 
 
 def _narrow(signed: DataFrame, record: str, text: str) -> DataFrame:
     """Extend each signature by those of ``text``, keeping only the ones that can reveal a pair."""
-    extended = signed.select(
-        *signed.drop("_signature").columns,
-        F.posexplode(_signatures(text, "_signature")).alias("_variant", "_signature"),
-    )
+    extended = _sign(signed, text)
 
     def varies(value: Column | str) -> Column:
         return F.min(value) < F.max(value)

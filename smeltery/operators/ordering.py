@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 
 def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

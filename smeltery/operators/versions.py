@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import left_join, lookup
+from smeltery.scratch import checkpoint
 from smeltery.session import shuffle_partitions
-from smeltery.sources.scratch import checkpoint
 
 # The most versions of one key that an as-of join compares a row with at a time.
 PAGE_SIZE = 64

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
 from smeltery.operators.joins import Lookup, repeated_rows
-from smeltery.operators.shape import empty_frame
 from smeltery.operators.versions import current_versions
 from smeltery.plans import gold
 from smeltery.plans.silver import silver_table
+from smeltery.scratch import checkpoint
 from smeltery.session import concurrently
 from smeltery.sources.extract import read_extract
-from smeltery.sources.scratch import checkpoint
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -42,10 +41,12 @@ class Layers:
     def _read(self, layer: str, name: str) -> DataFrame:
         return self._warehouse.table(layer, name).read()
 
+    def has_arrivals(self, name: str) -> bool:
+        """Whether such deliveries lie in the data folder."""
+        return f"{name}.parquet" in self._entries
+
     def arrivals(self, name: str) -> DataFrame:
-        """Deliveries that wait beside the tables. A warehouse need not have any."""
-        if "bronze" in self._entries and f"{name}.parquet" not in self._entries:
-            return empty_frame(self.spark, schemas.ARRIVALS[name])
+        """Deliveries that lie in the data folder, beside its tables or layers."""
         return read_extract(self.spark, self.data_dir, name)
 
     def bronze(self, name: str) -> DataFrame:

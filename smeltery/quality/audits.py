@@ -22,7 +22,7 @@ from smeltery.schemas import (
     MAX_TEXT_LENGTH,
     PRODUCTS,
 )
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 _CODED_COLUMNS = (
     (CUSTOMERS, "cst_marital_status", codes.decode_marital_status),

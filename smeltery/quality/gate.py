@@ -20,7 +20,7 @@ ACCEPTED, QUARANTINE = "accepted", "quarantine"
 DESTINATIONS = {ACCEPTED: ("silver", "accepted_sales"), QUARANTINE: ("quarantine", "failed_sales")}
 
 
-def judge_sales(layers: Layers) -> DataFrame:
+def screen_sales(layers: Layers) -> DataFrame:
     """Each silver sales line with its ``destination`` and its ``failed_checks``, if any."""
     product_numbers = layers.current_products().select("prd_key")
     known = concurrently(
@@ -40,9 +40,9 @@ def judge_sales(layers: Layers) -> DataFrame:
         }
     )
     sales = layers.silver(SALES).drop(LOAD_STAMP)
-    judged = left_join(sales, *known).withColumn("failed_checks", failed_checks)
+    screened = left_join(sales, *known).withColumn("failed_checks", failed_checks)
     destination = F.when(F.isnull("failed_checks"), ACCEPTED).otherwise(QUARANTINE)
-    return judged.select(*sales.columns, destination.alias("destination"), "failed_checks")
+    return screened.select(*sales.columns, destination.alias("destination"), "failed_checks")
 
 
 def sales_quality_gate(
@@ -51,8 +51,8 @@ def sales_quality_gate(
     """Replace the accepted and the quarantined sales in one pass, and return the rows of both."""
     warehouse = warehouse or Warehouse.scratch(spark)
     tables = {destination: warehouse.table(*name) for destination, name in DESTINATIONS.items()}
-    judged = judge_sales(Layers(spark, data_dir))
-    staged = tables[ACCEPTED].stage(judged, split_by=F.col("destination"))
+    screened = screen_sales(Layers(spark, data_dir))
+    staged = tables[ACCEPTED].stage(screened, split_by=F.col("destination"))
     for destination, table in tables.items():
         table.commit(staged.only([destination]))
     return tables[ACCEPTED].read().union(tables[QUARANTINE].read())

@@ -16,8 +16,8 @@ from smeltery.operators.versions import top_per_key
 from smeltery.plans.gold import customer_rows
 from smeltery.plans.layers import Layers
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from smeltery.scratch import checkpoint
 from smeltery.session import concurrently
-from smeltery.sources.scratch import checkpoint
 
 
 def _most_frequent(erp_rows: DataFrame, column: str) -> DataFrame:

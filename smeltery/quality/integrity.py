@@ -12,7 +12,7 @@ from smeltery.operators.skew import with_group_value
 from smeltery.plans.gold import PRODUCT_DIMENSION
 from smeltery.plans.layers import Layers
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 
 def _erp_tables(layers: Layers) -> dict[str, DataFrame]:

@@ -1,5 +1,5 @@
 -- uses: silver_customers, silver_products, silver_sales
-WITH judged AS (
+WITH screened AS (
     SELECT * EXCLUDE (dwh_create_date), concat_ws(
         ',',
         if(least(sls_quantity, sls_price) > 0 AND sls_sales = sls_quantity * sls_price,
@@ -13,4 +13,4 @@ WITH judged AS (
 )
 SELECT * EXCLUDE (failed), if(failed = '', 'accepted', 'quarantine') AS destination,
        nullif(failed, '') AS failed_checks
-FROM judged
+FROM screened

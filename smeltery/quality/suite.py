@@ -54,6 +54,13 @@ def _row_checks(run_time: datetime) -> dict[str, dict[str, Column]]:
     }
 
 
+def _due_dates_as_text(layers: Layers) -> DataFrame:
+    """Staged due dates if there are any, since only they can be malformed; else those in bronze."""
+    if layers.has_arrivals(SALES_DELIVERIES):
+        return layers.arrivals(SALES_DELIVERIES)
+    return layers.bronze(SALES).selectExpr("replace(string(sls_due_dt), '-') AS sls_due_dt")
+
+
 def silver_quality_report(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -64,9 +71,8 @@ def silver_quality_report(
     results = [tally(silver[table], counts) for table, counts in row_checks.items()]
     for name, table in {"customer_id": CUSTOMERS, "product_id": PRODUCTS}.items():
         results.append(tally(bad_keys(silver[table], [PRIMARY_KEYS[table]]), {name: F.count("*")}))
-    # Once a due date is typed it can't be malformed, so this check reads the staged text.
     due_dates = {"due_date": F.count_if(is_bad_compact_date(F.col("sls_due_dt")))}
-    results.append(tally(layers.arrivals(SALES_DELIVERIES), due_dates))
+    results.append(tally(_due_dates_as_text(layers), due_dates))
     return _report(results)
 
 

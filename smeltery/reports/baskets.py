@@ -8,7 +8,7 @@ from smeltery.operators.baskets import frequent_pairs, frequent_sets
 from smeltery.operators.joins import left_join, lookup
 from smeltery.plans.layers import Layers
 from smeltery.schemas import SALES
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 
 def _ordered_products(layers: Layers) -> DataFrame:

@@ -11,7 +11,7 @@ from smeltery.operators.ordering import quantile_bounds
 from smeltery.plans.gold import CUSTOMER_DIMENSION
 from smeltery.plans.layers import Layers
 from smeltery.schemas import DEFAULT_RUN_TIME, SALES
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 SCORE_LEVELS = 5
 

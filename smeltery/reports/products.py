@@ -10,7 +10,7 @@ from smeltery.operators.ordering import running_totals
 from smeltery.operators.versions import top_per_key
 from smeltery.plans.gold import PRODUCT_DIMENSION
 from smeltery.plans.layers import Layers
-from smeltery.sources.scratch import checkpoint
+from smeltery.scratch import checkpoint
 
 # A product is in a class while the products before it hold less than this percentage of revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.sources.files import Folder
+from smeltery.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Where rows come from and go to: CSV feeds, Parquet extracts, the warehouse, scratch space."""
+"""Where rows come from and go to: CSV feeds, Parquet extracts and the warehouse."""

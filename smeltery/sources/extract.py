@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.files import Folder
 from smeltery.schemas import ARRIVALS, BRONZE
-from smeltery.sources.files import Folder
 
 _SCHEMAS = {**BRONZE, **ARRIVALS}
 

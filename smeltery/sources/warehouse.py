@@ -14,10 +14,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from smeltery.files import Folder
 from smeltery.operators.shape import empty_frame
+from smeltery.scratch import scratch_folder
 from smeltery.session import concurrently
-from smeltery.sources.files import Folder
-from smeltery.sources.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 

@@ -116,6 +116,18 @@ def test_date_rule(spark, rule, expected):
     assert apply_rule(spark, rule, expected, "date") == expected
 
 
+def test_compact_dates_follow_the_whole_calendar(spark):
+    every_month_and_day = spark.range(2023_0000, 2025_0000)
+    every_february_29 = spark.range(229, 10**8, step=10**4)
+    texts = every_month_and_day.union(every_february_29).selectExpr("lpad(id, 8, '0') AS text")
+    for written, parsed in texts.select("*", convert.parse_compact_date(F.col("text"))).collect():
+        try:
+            expected = date.fromisoformat(written)
+        except ValueError:
+            expected = None
+        assert parsed == expected
+
+
 def test_conversions_ignore_ansi_mode_and_time_zone(spark):
     # This zone skipped the whole of 2011-12-30.
     settings = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Apia"}

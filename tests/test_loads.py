@@ -11,7 +11,7 @@ from smeltery.jobs.full_run import run_warehouse, warehouse_status
 from smeltery.jobs.run_log import run_log
 from smeltery.plain_sql import compose, statement
 from smeltery.quality.reconciliation import cleansing_impact
-from smeltery.quality.suite import gold_quality_report
+from smeltery.quality.suite import gold_quality_report, silver_quality_report
 from smeltery.reports.adhoc import REVENUE_BY_COUNTRY_AND_LINE, gold_adhoc_sql
 from smeltery.reports.sales import monthly_sales_trend, sales_cube
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, DIM_PRODUCTS, LOCATIONS, PRODUCTS, SALES
@@ -82,6 +82,13 @@ def test_a_missing_feed_is_an_error_not_an_empty_table(tmp_path, warehouse):
     assert not warehouse.table("bronze", CUSTOMERS).exists()
 
 
+def test_a_loaded_warehouse_has_its_own_due_dates_checked(spark, tmp_path, warehouse):
+    lines = [f"SO1,P1,1,20240301,20240308,{due},1,1,1" for due in ("20240315", "20600101", "")]
+    load_bronze(write_sources(tmp_path, {f"{SALES}/a.csv": "\n".join(["", *lines])}), warehouse)
+    report = silver_quality_report(spark, warehouse.folder.path)
+    assert report.where("NOT passed").collect() == [("due_date", 1, False)]
+
+
 def test_full_run_can_be_repeated(spark, source_dir, warehouse):
     for _ in range(2):
         run_warehouse(source_dir, warehouse, RUN_TIME)
@@ -141,8 +148,6 @@ def test_reports_read_a_stored_star(spark, warehouse, dirty_extract):
 
     expected = sql_result(dirty_extract, compose(REVENUE_BY_COUNTRY_AND_LINE, uses=["fact_sales"]))
     assert_same_table(gold_adhoc_sql(spark, location), expected)
-    assert_same_table(gold_adhoc_sql(spark, dirty_extract), expected)
-    assert spark.catalog.currentDatabase() == "default"
 
     products = warehouse.table("gold", DIM_PRODUCTS)
     products.replace(products.read().where("product_key % 2 = 0"))

@@ -13,8 +13,8 @@ from smeltery.sources.delimited import LineReader
 
 @pytest.fixture
 def plan_of(capsys):
-    def plan(rows) -> str:
-        rows.explain()
+    def plan(rows, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return plan
@@ -26,6 +26,13 @@ def test_a_file_load_scans_once_splits_once_and_never_shuffles(spark, tmp_path,
     assert (plan.count("FileScan"), plan.count("split("), plan.count("Exchange")) == (1, 1, 0)
 
 
+def test_the_widest_file_load_stays_small_enough_to_be_compiled(spark, tmp_path, plan_of):
+    # The JVM interprets methods of over 8000 bytes, which makes a load several times slower.
+    (tmp_path / "sales.csv").write_text("header\n")
+    code = plan_of(triage_lines(LineReader(spark).read(str(tmp_path)), SALES), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_newest_customer_records_are_picked_before_the_shuffle(spark, dirty_extract, plan_of):
     plan = plan_of(Layers(spark, dirty_extract).silver(CUSTOMERS))
     assert plan.count("Exchange") == 1

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from smeltery.files import Folder
 from smeltery.schemas import BRONZE, DEMOGRAPHICS
+from smeltery.scratch import CHECKPOINT_SETTING, scratch_folder
 from smeltery.session import child_session
 from smeltery.sources.delimited import LineReader, parse_lines, read_strict
-from smeltery.sources.files import Folder
-from smeltery.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from smeltery.sources.warehouse import Warehouse
 from tests.support import bag
 
