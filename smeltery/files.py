@@ -28,6 +28,10 @@ class Folder:
         """Whether there is a folder, as opposed to a file or nothing, at this path."""
         return self._system.isDirectory(self._handle)
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name lies directly inside."""
+        return self._system.exists(self._new_path(self._handle, name))
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._system.mkdirs(self._handle)
@@ -66,6 +70,5 @@ class Folder:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        target = self._new_path(self._handle, name)
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.holds(name) or not self._system.rename(draft, self._new_path(self._handle, name)):
             raise FileExistsError(f"Another job has already written {self.path}/{name}")

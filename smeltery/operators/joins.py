@@ -16,7 +16,7 @@ from smeltery.scratch import checkpoint
 from smeltery.session import concurrently, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.smeltery.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
 # A key is salted if it holds this share of its table and at least this many rows.
 HOT_SHARE = 0.005

@@ -21,7 +21,10 @@ def upsert(
     changed_keys = broadcast_if_small(changes.select(key))
     if order:
         contested = stored.join(changed_keys, key, "left_semi").unionByName(changes)
-        changes = latest_per_key(contested, [key], order)
+        # Wrapping the key forces a shuffle. Spark 4.1 drops it when both sides of a union are
+        # partitioned by the key, yet may then run them apart, so that both rows of a key win.
+        wrapped = contested.withColumn("_key", F.struct(key))
+        changes = latest_per_key(wrapped, ["_key"], order).drop("_key")
     return stored.join(changed_keys, key, "left_anti").unionByName(changes)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from smeltery.functions.convert import parse_compact_date, safe_cast
+from smeltery.operators.shape import any_of
 from smeltery.schemas import FEEDS, SALES, SALES_DELIVERIES
 from smeltery.sources.delimited import parse_lines
 from smeltery.sources.extract import read_extract
@@ -22,14 +23,22 @@ def convert_sales(staged: DataFrame) -> DataFrame:
     return staged.withColumns({"sls_cust_id": safe_cast(F.col("sls_cust_id"), LongType()), **dates})
 
 
-def dated_sales(staged: DataFrame) -> DataFrame:
-    """Converted staged sales, less those without a valid order date."""
+def dated_sales(staged: DataFrame, strict: bool = False) -> DataFrame:
+    """Converted staged sales, less those without a valid order date.
+
+    With ``strict``, an invalid ship or due date on a remaining line is an error instead of null.
+    """
+    if strict:
+        ordered, *others = (F.col(name) for name in SALES_DATES)
+        invalid = any_of(text.isNotNull() & parse_compact_date(text).isNull() for text in others)
+        acceptable = parse_compact_date(ordered).isNull() | ~invalid
+        staged = staged.where(F.assert_true(acceptable, "Invalid ship or due date").isNull())
     return convert_sales(staged).where("sls_order_dt IS NOT NULL")
 
 
-def sales_staging_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_staging_convert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The staged sales deliveries as typed rows, less those without a valid order date."""
-    return dated_sales(read_extract(spark, data_dir, SALES_DELIVERIES))
+    return dated_sales(read_extract(spark, data_dir, SALES_DELIVERIES), strict)
 
 
 def data_lines(feed_lines: DataFrame, feed: str) -> DataFrame:

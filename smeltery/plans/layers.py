@@ -31,19 +31,18 @@ class Layers:
         self.data_dir = data_dir
         self.run_time = run_time
         self._warehouse = Warehouse(spark, data_dir)
-        self._entries = self._warehouse.folder.names()
         self._numbered: dict[str, DataFrame] = {}
 
     def is_stored(self, layer: str, name: str) -> bool:
         """Whether the data folder is a warehouse that holds this table."""
-        return layer in self._entries and self._warehouse.table(layer, name).exists()
+        return self._warehouse.table(layer, name).exists()
 
     def _read(self, layer: str, name: str) -> DataFrame:
         return self._warehouse.table(layer, name).read()
 
     def has_arrivals(self, name: str) -> bool:
         """Whether such deliveries lie in the data folder."""
-        return f"{name}.parquet" in self._entries
+        return self._warehouse.folder.holds(f"{name}.parquet")
 
     def arrivals(self, name: str) -> DataFrame:
         """Deliveries that lie in the data folder, beside its tables or layers."""

@@ -5,6 +5,7 @@ numbered note, so readers see the old rows or the new ones but never a mixture,
 changes nothing, and a table can be rebuilt from itself. One job at a time may write a table.
 """
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -112,6 +113,10 @@ class Warehouse:
         return [f"{self.folder.path}/{folder}" for folder in written if folder not in used]
 
 
+def _note_name(version: int) -> str:
+    return f"{version:010}.json"
+
+
 class Table:
     """One named table of a warehouse."""
 
@@ -121,12 +126,19 @@ class Table:
         self.name = name
         self._notes = warehouse.folder / f"{layer}/{name}/versions"
 
-    def _versions(self) -> list[str]:
-        return [name for name in self._notes.names() if name.endswith(".json")]
+    def _is_free(self, version: int) -> bool:
+        return not self._notes.holds(_note_name(version))
+
+    def _next_version(self) -> int:
+        """Versions count from 1 without gaps. A stream leaves too many to list, so bisect."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free)
 
     def exists(self) -> bool:
         """Whether a write of this table has ever been completed."""
-        return bool(self._versions())
+        return not self._is_free(1)
 
     def has_column(self, name: str) -> bool:
         """Whether the table exists and has such a column."""
@@ -134,10 +146,10 @@ class Table:
 
     def contents(self) -> Contents:
         """What the table points at now."""
-        versions = self._versions()
-        if not versions:
+        version = self._next_version() - 1
+        if not version:
             raise LookupError(f"{self.layer}.{self.name} has not been loaded")
-        note = self._notes.read_json(versions[-1])
+        note = self._notes.read_json(_note_name(version))
         return Contents(StructType.fromJson(note["schema"]), note["parts"], note["labels"])
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -158,14 +170,12 @@ class Table:
 
     def commit(self, contents: Contents, **labels: Any) -> None:
         """Point the table at staged rows, in place of all it held."""
-        versions = self._versions()
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
         note = {
             "schema": contents.schema.jsonValue(),
             "parts": contents.parts,
             "labels": {**contents.labels, **labels},
         }
-        self._notes.write_json(f"{number:010}.json", note)
+        self._notes.write_json(_note_name(self._next_version()), note)
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""

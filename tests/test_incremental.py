@@ -5,15 +5,19 @@ from datetime import date, datetime
 import pytest
 
 from smeltery.catalog import jobs
+from smeltery.incremental.customers import merged_customers
 from smeltery.incremental.sales import sales_orders_merge
 from smeltery.plain_sql import statement
+from smeltery.plans.layers import Layers
 from smeltery.schemas import (
     BRONZE,
     CUSTOMER_DELIVERIES,
+    CUSTOMERS,
     PRODUCT_DELIVERIES,
     SALES,
     SALES_DELIVERIES,
 )
+from smeltery.session import child_session
 from tests.dirty_data import DELIVERY_TIMES, dirty_tables
 from tests.support import add_rows, assert_same_table, bag, sql_result, write_extract
 
@@ -54,6 +58,14 @@ def test_merging_in_steps_and_again(spark, warehouse, extracts, name, steps):
         assert_same_table(merged, expected)
 
 
+def test_upsert_of_sides_that_are_already_partitioned_by_key(spark, dirty_extract):
+    layers = Layers(child_session(spark, {"spark.sql.adaptive.enabled": "false"}), dirty_extract)
+    deliveries = layers.arrivals(CUSTOMER_DELIVERIES)
+    merged = merged_customers(layers.silver(CUSTOMERS), deliveries, layers.run_time)
+    expected = sql_result(dirty_extract, statement("customers_upsert"))
+    assert_same_table(merged.select(*expected.column_names), expected)
+
+
 def test_a_corrected_order_moves_month_and_other_months_stay_put(spark, tmp_path, warehouse):
     def line(order: str, month: int) -> tuple:
         return (order, "P1", 1, None, date(2024, month, 20), None, 5, 1, 5)

@@ -10,11 +10,20 @@ from smeltery.jobs.bronze import ErrorLimit, LoadError, feed_paths, load_bronze,
 from smeltery.jobs.full_run import run_warehouse, warehouse_status
 from smeltery.jobs.run_log import run_log
 from smeltery.plain_sql import compose, statement
+from smeltery.plans.bronze import dated_sales
 from smeltery.quality.reconciliation import cleansing_impact
 from smeltery.quality.suite import gold_quality_report, silver_quality_report
 from smeltery.reports.adhoc import REVENUE_BY_COUNTRY_AND_LINE, gold_adhoc_sql
 from smeltery.reports.sales import monthly_sales_trend, sales_cube
-from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, DIM_PRODUCTS, LOCATIONS, PRODUCTS, SALES
+from smeltery.schemas import (
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    DIM_PRODUCTS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    STAGED_SALES,
+)
 from tests.small_shop import SOURCE_FILES
 from tests.support import assert_same_table, bag, sql_result, write_sources
 
@@ -76,6 +85,17 @@ def test_failed_and_later_feeds_keep_their_rows(tmp_path, source_dir, warehouse)
     assert stored == [2, 0, 0]
 
 
+def test_strict_conversion_minds_only_the_lines_it_keeps(spark):
+    def staged(*dates: tuple):
+        lines = [("SO1", "P1", "1", *three_dates, 1, 1, 1) for three_dates in dates]
+        return spark.createDataFrame(lines, STAGED_SALES)
+
+    harmless = staged(("20240301", None, "20240315"), ("0", "tbd", "tbd"))
+    assert dated_sales(harmless, strict=True).count() == 1
+    with pytest.raises(Exception, match="Invalid ship or due date"):
+        dated_sales(staged(("20240301", None, "tbd")), strict=True).count()
+
+
 def test_a_missing_feed_is_an_error_not_an_empty_table(tmp_path, warehouse):
     with pytest.raises(LoadError, match="PATH_NOT_FOUND"):
         load_bronze(feed_paths(str(tmp_path), [CUSTOMERS]), warehouse)
