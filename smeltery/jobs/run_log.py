@@ -38,8 +38,13 @@ class Step:
 
     def __str__(self) -> str:
         name = f"{self.layer}.{self.table_name}" if self.layer else self.table_name
-        duration = "" if self.seconds is None else f" after {self.seconds:.1f} s"
-        return f"{name} {self.status}{duration}" + (f": {self.error}" if self.error else "")
+        parts = [f"{name} {self.status}"]
+        if self.seconds is not None:
+            parts.append(f"{self.seconds:.1f} s")
+        if self.loaded_rows is not None:
+            parts.append(f"{self.loaded_rows} loaded")
+            parts.append(f"{self.rejected_lines} rejected, {self.dropped_lines} dropped")
+        return ", ".join([*parts, self.error] if self.error else parts)
 
 
 def describe(error: BaseException) -> str:

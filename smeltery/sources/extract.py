@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.files import Folder
 from smeltery.schemas import ARRIVALS, BRONZE
 
+BATCH_SIZE_SETTING = "spark.smeltery.streamBatchBytes"
+DEFAULT_BATCH_SIZE = 64 * 2**30
+
 _SCHEMAS = {**BRONZE, **ARRIVALS}
 
 
@@ -13,10 +16,9 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_extract(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = 256 * 2**30
-) -> DataFrame:
+def stream_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One raw table as a stream, which picks up the files that are added to it."""
+    bytes_per_batch = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
     reader = spark.readStream.schema(_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
     name = f"{table}.parquet"
     if Folder(spark, f"{data_dir}/{name}").exists():

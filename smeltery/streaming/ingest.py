@@ -13,13 +13,35 @@ from smeltery.plans.bronze import DROPPED, LOADED, REJECTED, data_lines
 from smeltery.schemas import FEED_LINES, FEEDS
 from smeltery.session import concurrently
 from smeltery.sources.extract import stream_extract
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import Table, Warehouse
 from smeltery.streaming.runner import append_once, run_stream
 
 # A batch's lines per file and outcome. A row without an outcome only says that the file was seen.
 _LEDGER_SCHEMA = "file_name string, feed string, outcome string, count bigint"
 
 
+def _append_feed(warehouse: Warehouse, batch: DataFrame, batch_id: int, feed: str) -> DataFrame:
+    """Append one feed's lines to its tables, and return each line's file and outcome."""
+    staged = StagedFeed.write(warehouse, feed, data_lines(batch, feed))
+    for layer, contents in staged.by_layer().items():
+        append_once(warehouse.table(layer, feed), contents, batch_id)
+    return warehouse.read(staged.lines).select("file_name", "outcome")
+
+
+def _ingest(ledger: Table, batch: DataFrame, batch_id: int) -> None:
+    # Every feed reads the batch. Cached, it is fetched once and each skips the others' blocks.
+    batch.persist()
+    try:
+        appends = [partial(_append_feed, ledger.warehouse, batch, batch_id, f) for f in FEEDS]
+        outcomes = dict(zip(FEEDS, concurrently(batch.sparkSession, appends)))
+        files = batch.where(F.col("feed").isin(*FEEDS)).select("file_name", "feed")
+        lines = union_all([files, stack("feed", outcomes)])
+        counts = lines.groupBy(*lines.columns).agg(F.count("outcome").alias("count"))
+        append_once(ledger, ledger.stage(counts), batch_id)
+    finally:
+        batch.unpersist()
+
+
 def stream_feed_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -27,24 +49,10 @@ def stream_feed_ingest(
     interval: str | None = None,
 ) -> DataFrame:
     """Load, reject or drop each arriving line as a full load would; returns the counts per file."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    ledger = warehouse.table("bronze", "feed_ledger")
+    ledger = (warehouse or Warehouse.scratch(spark)).table("bronze", "feed_ledger")
     ledger.create(StructType.fromDDL(_LEDGER_SCHEMA))
-
-    def append_feed(batch: DataFrame, batch_id: int, feed: str) -> DataFrame:
-        staged = StagedFeed.write(warehouse, feed, data_lines(batch, feed))
-        for layer, contents in staged.by_layer().items():
-            append_once(warehouse.table(layer, feed), contents, batch_id)
-        return warehouse.read(staged.lines).select("file_name", "outcome")
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        written = concurrently(spark, [partial(append_feed, batch, batch_id, f) for f in FEEDS])
-        files = batch.where(F.col("feed").isin(*FEEDS)).select("file_name", "feed")
-        lines = union_all([files, stack("feed", dict(zip(FEEDS, written)))])
-        counts = lines.groupBy(*lines.columns).agg(F.count("outcome").alias("count"))
-        append_once(ledger, ledger.stage(counts), batch_id)
-
-    run_stream(stream_extract(spark, data_dir, FEED_LINES), ledger, ingest, interval)
+    lines = stream_extract(spark, data_dir, FEED_LINES)
+    run_stream(lines, ledger, partial(_ingest, ledger), interval)
 
     outcomes = {"rejected_lines": REJECTED, "dropped_lines": DROPPED, "loaded_rows": LOADED}
     lines_by_outcome = [

@@ -23,7 +23,10 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    name = f"{uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_extract(folder: Path, tables: Mapping[str, Sequence[tuple]], files: int = 3) -> str:

@@ -1,5 +1,7 @@
 """Streams don't care about arrival order, batch boundaries, restarts or crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from random import Random
 
@@ -10,8 +12,11 @@ from smeltery.catalog import jobs
 from smeltery.plain_sql import statement
 from smeltery.plans.bronze import data_lines, triage_lines
 from smeltery.schemas import BRONZE, CUSTOMER_DELIVERIES, FEED_LINES, SALES, SALES_DELIVERIES
-from smeltery.sources.extract import read_extract
+from smeltery.session import child_session
+from smeltery.sources.extract import BATCH_SIZE_SETTING, read_extract
 from smeltery.sources.warehouse import Table
+from smeltery.streaming.runner import holds_batch
+from smeltery.streaming.sales import stream_quality_monitor
 from tests.dirty_data import dirty_tables
 from tests.support import add_rows, assert_same_table, bag, sql_result, write_extract
 
@@ -55,3 +60,27 @@ def test_shuffled_batches_and_a_crash(spark, tmp_path, monkeypatch, warehouse, n
         at_once = triage_lines(data_lines(read_extract(spark, data_dir, source), SALES), SALES)
         loaded = at_once.where("reason IS NULL").select(*BRONZE[SALES].names)
         assert bag(warehouse.table("bronze", SALES).read()) == bag(loaded)
+
+
+def test_a_running_stream_takes_file_after_file(spark, tmp_path, warehouse):
+    tables = dirty_tables(seed=4)
+    data_dir = write_extract(tmp_path, tables, files=2)
+    session = child_session(spark, {BATCH_SIZE_SETTING: "1"})
+    table = warehouse.table("quarantine", "delivery_defects")
+
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not holds_batch(table, batch_id):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_quality_monitor, session, data_dir, warehouse, "1 second")
+        try:
+            wait_for(1)
+            add_rows(data_dir, SALES_DELIVERIES, tables[SALES_DELIVERIES][:9])
+            wait_for(2)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_same_table(running.result(), sql_result(data_dir, statement("stream_quality_monitor")))
