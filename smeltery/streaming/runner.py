@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.session import child_session
+from smeltery.session import child_session, is_local
 from smeltery.sources.warehouse import Contents, Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,13 +16,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
     """A session for streams whose state grows with the data and mustn't live on the heap."""
-    return child_session(
-        spark,
-        {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        },
-    )
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every partition opens a store of its own, and one machine gains nothing from hundreds.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return child_session(spark, settings)
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:
