@@ -45,6 +45,7 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 
 def _small_basket_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs with ``a`` up to ``b`` in baskets that are known to fit one chunk."""
     baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
     firsts = baskets.selectExpr("items", "posexplode(items) AS (position, a)")
     return firsts.selectExpr("a", "explode(slice(items, position + 1, size(items))) AS b")
@@ -86,11 +87,14 @@ def _count_with_large_baskets(sized: DataFrame, min_baskets: int, chunk_size: in
 
 def _chunked_pairs(lines: DataFrame, chunk_size: int) -> DataFrame:
     """Pairs within large baskets, in pieces of two chunks that are dealt out over all tasks."""
-    chunk = F.expr(f"pmod(xxhash64(item), ceil(size / {chunk_size})) AS chunk")
-    chunks = lines.groupBy("basket", chunk).agg(F.collect_list("item").alias("items"))
-    pieces = chunks.join(chunks.toDF("basket", "other_chunk", "other_items"), "basket")
-    dealt = pieces.where("chunk <= other_chunk").repartition(
-        shuffle_partitions(lines.sparkSession), "basket", "chunk", "other_chunk"
+    cut = lines.selectExpr("basket", "item", f"ceil(size / {chunk_size}) AS chunks")
+    chunk = F.expr("pmod(xxhash64(item), chunks) AS chunk")
+    chunks = cut.groupBy("basket", "chunks", chunk).agg(F.collect_list("item").alias("items"))
+    others = chunks.selectExpr("basket", "chunk AS other_chunk", "items AS other_items")
+    dealt = (
+        chunks.withColumn("other_chunk", F.explode(F.expr("sequence(chunk, chunks - 1)")))
+        .join(others, ["basket", "other_chunk"])
+        .repartition(shuffle_partitions(lines.sparkSession), "basket", "chunk", "other_chunk")
     )
     return (
         dealt.selectExpr("chunk < other_chunk AS apart", "explode(items) AS x", "other_items")

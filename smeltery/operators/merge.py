@@ -32,8 +32,8 @@ class GroupReplacement:
     """Replaces whole groups of rows by a later version, in a table that is stored in parts.
 
     A group's rows share the ``group`` column, which is never null in ``changes``. A null
-    ``version`` is older than any other. Making the replacement scans only these two columns of
-    the stored table; then just the ``parts`` that it names have to be rewritten.
+    ``version`` is older than any other. Making the replacement scans only the stored table's
+    group, version and part; then just the ``parts`` that it names have to be rewritten.
     """
 
     def __init__(

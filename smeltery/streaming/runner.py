@@ -26,9 +26,20 @@ def with_state_on_disk(spark: SparkSession) -> SparkSession:
     return child_session(spark, settings)
 
 
+def last_batch(table: Table) -> int:
+    """The number of the latest micro-batch in the table, or -1."""
+    return table.contents().labels.get("batch", -1) if table.exists() else -1
+
+
 def holds_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table has already taken this micro-batch."""
-    return table.exists() and table.contents().labels.get("batch", -1) >= batch_id
+    """Whether the table has already taken this micro-batch. Only the latest can come twice."""
+    latest = last_batch(table)
+    if latest > batch_id:
+        raise RuntimeError(
+            f"{table.layer}.{table.name} holds batch {latest} but is offered batch {batch_id}; "
+            "the stream's record of its progress must have been lost"
+        )
+    return latest == batch_id
 
 
 def append_once(table: Table, staged: Contents, batch_id: int) -> None:

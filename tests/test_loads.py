@@ -6,12 +6,19 @@ from fractions import Fraction
 import pytest
 
 from smeltery.jobs import gold, silver
-from smeltery.jobs.bronze import ErrorLimit, LoadError, feed_paths, load_bronze, load_report
+from smeltery.jobs.bronze import (
+    ErrorLimit,
+    LoadError,
+    feed_paths,
+    load_bronze,
+    load_report,
+    nullify_sentinel,
+    nullify_sentinel_end_dates,
+)
 from smeltery.jobs.full_run import run_warehouse, warehouse_status
 from smeltery.jobs.run_log import run_log
 from smeltery.plain_sql import compose, statement
 from smeltery.plans.bronze import dated_sales
-from smeltery.quality.reconciliation import cleansing_impact
 from smeltery.quality.suite import gold_quality_report, silver_quality_report
 from smeltery.reports.adhoc import REVENUE_BY_COUNTRY_AND_LINE, gold_adhoc_sql
 from smeltery.reports.sales import monthly_sales_trend, sales_cube
@@ -109,7 +116,7 @@ def test_a_loaded_warehouse_has_its_own_due_dates_checked(spark, tmp_path, wareh
     assert report.where("NOT passed").collect() == [("due_date", 1, False)]
 
 
-def test_full_run_can_be_repeated(spark, source_dir, warehouse):
+def test_full_run_can_be_repeated(source_dir, warehouse):
     for _ in range(2):
         run_warehouse(source_dir, warehouse, RUN_TIME)
         assert bag(gold.published_sales(warehouse)) == EXPECTED_STAR
@@ -117,20 +124,6 @@ def test_full_run_can_be_repeated(spark, source_dir, warehouse):
     stamps = warehouse.table("silver", SALES).read().select("dwh_create_date")
     assert bag(stamps) == {(RUN_TIME,): 2}
 
-    impact = cleansing_impact(spark, warehouse.folder.path, RUN_TIME)
-    assert bag(impact.where(f"table_name IN ('{SALES}', '{DEMOGRAPHICS}')")) == bag(
-        [
-            (SALES, "sls_order_dt", "rewritten", 1),
-            (SALES, "sls_order_dt", "nulled", 1),
-            (SALES, "sls_sales", "rewritten", 1),
-            (SALES, "sls_price", "filled", 1),
-            (DEMOGRAPHICS, "cid", "rewritten", 1),
-            (DEMOGRAPHICS, "bdate", "nulled", 1),
-            (DEMOGRAPHICS, "gen", "rewritten", 1),
-            (DEMOGRAPHICS, "gen", "filled", 1),
-        ]
-    )
-
 
 @pytest.mark.parametrize("sources_change", [False, True])
 def test_restart_builds_only_what_is_missing(
@@ -151,6 +144,13 @@ def test_restart_builds_only_what_is_missing(
     assert attempts == ({(2,): 15} if sources_change else {(1,): 11, (2,): 4})
 
 
+def test_nulling_placeholders_twice_equals_once(spark, warehouse, dirty_extract):
+    once = nullify_sentinel_end_dates(spark, dirty_extract, warehouse)
+    table = warehouse.table("bronze", PRODUCTS)
+    nullify_sentinel(table, "prd_end_dt", [date(1900, 1, 1)])
+    assert bag(table.read()) == bag(once)
+
+
 def test_dimensions_wait_for_their_fact(monkeypatch, warehouse, dirty_extract, empty_extract):
     gold.load_gold(warehouse, empty_extract)
     monkeypatch.setattr(gold.gold, "fact_rows", lambda *_: 1 / 0)

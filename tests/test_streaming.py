@@ -15,7 +15,7 @@ from smeltery.schemas import BRONZE, CUSTOMER_DELIVERIES, FEED_LINES, SALES, SAL
 from smeltery.session import child_session
 from smeltery.sources.extract import BATCH_SIZE_SETTING, read_extract
 from smeltery.sources.warehouse import Table
-from smeltery.streaming.runner import holds_batch
+from smeltery.streaming.runner import append_once, last_batch
 from smeltery.streaming.sales import stream_quality_monitor
 from tests.dirty_data import dirty_tables
 from tests.support import add_rows, assert_same_table, bag, sql_result, write_extract
@@ -62,6 +62,15 @@ def test_shuffled_batches_and_a_crash(spark, tmp_path, monkeypatch, warehouse, n
         assert bag(warehouse.table("bronze", SALES).read()) == bag(loaded)
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, warehouse):
+    table = warehouse.table("bronze", "numbers")
+    for batch_id in (0, 1, 1):
+        append_once(table, table.stage(spark.range(1)), batch_id)
+    with pytest.raises(RuntimeError, match="holds batch 1"):
+        append_once(table, table.stage(spark.range(1)), 0)
+    assert table.read().count() == 2
+
+
 def test_a_running_stream_takes_file_after_file(spark, tmp_path, warehouse):
     tables = dirty_tables(seed=4)
     data_dir = write_extract(tmp_path, tables, files=2)
@@ -70,7 +79,7 @@ def test_a_running_stream_takes_file_after_file(spark, tmp_path, warehouse):
 
     def wait_for(batch_id: int) -> None:
         deadline = time.monotonic() + 120
-        while not holds_batch(table, batch_id):
+        while last_batch(table) < batch_id:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
