@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import catalog
 from smeltery.incremental.nightly import merge_deliveries
-from smeltery.jobs.bronze import ErrorLimit, load_bronze
+from smeltery.jobs.bronze import FOLDER_PER_FEED, ErrorLimit, load_bronze
 from smeltery.jobs.full_run import run_warehouse, warehouse_status
 from smeltery.jobs.gold import load_gold
 from smeltery.jobs.run_log import run_log
@@ -24,15 +24,26 @@ from smeltery.sources.warehouse import Warehouse
 Options = argparse.Namespace
 
 
+def _feed_place(argument: str) -> tuple[str, str]:
+    feed, _, place = argument.partition("=")
+    if feed not in FOLDER_PER_FEED or not place:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(FOLDER_PER_FEED)} and =PATH")
+    return feed, place
+
+
+def _file_options(options: Options) -> dict:
+    return {"error_limit": options.error_limit, "layout": {**FOLDER_PER_FEED, **dict(options.feed)}}
+
+
 def _run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load every layer from CSV files. Repeat with the same --run-time to resume a failed run."""
-    run_warehouse(options.source, warehouse, options.run_time, options.error_limit)
+    run_warehouse(options.source, warehouse, options.run_time, **_file_options(options))
     return warehouse_status(warehouse)
 
 
 def _bronze(warehouse: Warehouse, options: Options) -> DataFrame:
     """Reload the bronze layer from CSV files."""
-    return load_bronze(options.source, warehouse, options.error_limit)
+    return load_bronze(options.source, warehouse, **_file_options(options))
 
 
 def _silver(warehouse: Warehouse, options: Options) -> None:
@@ -103,7 +114,16 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for handler in (_run, _bronze):
-        add(handler, "source", "warehouse").add_argument(
+        load = add(handler, "source", "warehouse")
+        load.add_argument(
+            "--feed",
+            type=_feed_place,
+            action="append",
+            default=[],
+            metavar="TABLE=PATH",
+            help="a feed's file, folder or pattern within the source (default: the folder TABLE)",
+        )
+        load.add_argument(
             "--error-limit",
             action="store_const",
             const=ErrorLimit(),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from smeltery.files import Folder
-from smeltery.jobs.bronze import ErrorLimit, feed_paths, load_feeds
+from smeltery.jobs.bronze import FOLDER_PER_FEED, ErrorLimit, Layout, load_feeds
 from smeltery.jobs.gold import build_star
 from smeltery.jobs.run_log import Run
 from smeltery.jobs.silver import cleanse_tables
@@ -18,7 +18,11 @@ _AMOUNT_COLUMNS = {SALES: "sls_sales", FACT_SALES: "sales_amount"}
 
 
 def run_warehouse(
-    source_dir: str, warehouse: Warehouse, run_time: datetime, error_limit: ErrorLimit | None = None
+    source_dir: str,
+    warehouse: Warehouse,
+    run_time: datetime,
+    error_limit: ErrorLimit | None = None,
+    layout: Layout = FOLDER_PER_FEED,
 ) -> None:
     """Rebuild every layer, each from the stored layer below.
 
@@ -26,10 +30,15 @@ def run_warehouse(
     kept and the rest is built. If the source files have changed in number or size since, or the
     run time differs, everything is loaded afresh.
     """
-    files, size = Folder(warehouse.spark, source_dir).size()
-    inputs = dict(source_dir=source_dir, files=files, bytes=size, run_time=run_time.isoformat())
+    source = Folder(warehouse.spark, source_dir).absolute()
+    inputs = {
+        "source_dir": source.path,
+        "files_and_bytes": list(source.size()),
+        "layout": dict(layout),
+        "run_time": run_time.isoformat(),
+    }
     with Run(warehouse, "run_warehouse", inputs).running() as run:
-        load_feeds(run, feed_paths(source_dir), error_limit)
+        load_feeds(run, source_dir, layout, error_limit)
         stored = Layers(warehouse.spark, warehouse.folder.path, run_time)
         cleanse_tables(run, stored)
         build_star(run, stored)

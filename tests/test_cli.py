@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from smeltery.catalog import jobs
 from smeltery.cli import main
-from smeltery.schemas import CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES
+from smeltery.schemas import CUSTOMER_DELIVERIES, CUSTOMERS, PRODUCT_DELIVERIES, SALES_DELIVERIES
 from tests.small_shop import SOURCE_FILES
 from tests.support import add_rows, bag, write_sources
 
@@ -22,7 +22,8 @@ def test_load_merge_refresh_query_and_check(spark, tmp_path, capsys):
         return main([*map(str, arguments), "--prefix", "cli_", "--run-time", "2025-01-01"])
 
     source, warehouse = write_sources(tmp_path / "source", SOURCE_FILES), tmp_path / "warehouse"
-    assert run("run", source, warehouse) == 0
+    (tmp_path / "source" / CUSTOMERS / "a.csv").rename(tmp_path / "source" / "people.csv")
+    assert run("run", source, warehouse, "--feed", f"{CUSTOMERS}=people.*") == 0
 
     inbox, night = tmp_path / "inbox", datetime(2024, 11, 1)
     add_rows(inbox, CUSTOMER_DELIVERIES, [(2, "KD2", "Bo", "Reed", "S", "M", None, night)])

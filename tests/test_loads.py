@@ -9,7 +9,6 @@ from smeltery.jobs import gold, silver
 from smeltery.jobs.bronze import (
     ErrorLimit,
     LoadError,
-    feed_paths,
     load_bronze,
     load_report,
     nullify_sentinel,
@@ -22,15 +21,7 @@ from smeltery.plans.bronze import dated_sales
 from smeltery.quality.suite import gold_quality_report, silver_quality_report
 from smeltery.reports.adhoc import REVENUE_BY_COUNTRY_AND_LINE, gold_adhoc_sql
 from smeltery.reports.sales import monthly_sales_trend, sales_cube
-from smeltery.schemas import (
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    DIM_PRODUCTS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    STAGED_SALES,
-)
+from smeltery.schemas import CUSTOMERS, DIM_PRODUCTS, LOCATIONS, PRODUCTS, SALES, STAGED_SALES
 from tests.small_shop import SOURCE_FILES
 from tests.support import assert_same_table, bag, sql_result, write_sources
 
@@ -105,7 +96,7 @@ def test_strict_conversion_minds_only_the_lines_it_keeps(spark):
 
 def test_a_missing_feed_is_an_error_not_an_empty_table(tmp_path, warehouse):
     with pytest.raises(LoadError, match="PATH_NOT_FOUND"):
-        load_bronze(feed_paths(str(tmp_path), [CUSTOMERS]), warehouse)
+        load_bronze(str(tmp_path), warehouse, layout={CUSTOMERS: "missing.csv"})
     assert not warehouse.table("bronze", CUSTOMERS).exists()
 
 
