@@ -6,7 +6,7 @@ import pytest
 
 from smeltery.catalog import jobs
 from smeltery.incremental.customers import merged_customers
-from smeltery.incremental.sales import sales_orders_merge
+from smeltery.incremental.summaries import monthly_product_sales
 from smeltery.plain_sql import statement
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
@@ -46,6 +46,7 @@ def extracts(tmp_path_factory) -> dict[str, str]:
         ("customers_upsert", ["late", "early", "late"]),
         ("products_history_merge", ["early", "late", "early"]),
         ("sales_orders_merge", ["early", "late", "early"]),
+        ("monthly_product_sales", ["early", "late"]),
         ("customer_keys_stable", ["early", "late", "all"]),
         ("late_customer_backfill", ["early", "all", "all"]),
     ],
@@ -71,13 +72,14 @@ def test_a_corrected_order_moves_month_and_other_months_stay_put(spark, tmp_path
         return (order, "P1", 1, None, date(2024, month, 20), None, 5, 1, 5)
 
     data_dir = write_extract(tmp_path, {SALES: [line("A", 1), line("B", 2), line("B", 2)]})
-    sales_orders_merge(spark, data_dir, warehouse)
-    table = warehouse.table("silver", SALES)
-    january = table.contents().parts["202401"]
+    monthly_product_sales(spark, data_dir, warehouse)
+    sales, summary = warehouse.table("silver", SALES), warehouse.table("gold", "product_months")
+    january = {table: table.contents().parts["202401"] for table in (sales, summary)}
 
     correction = ("B", "P2", "1", "20240301", "20240320", None, 5, 1, 5, datetime(2024, 11, 1))
     add_rows(data_dir, SALES_DELIVERIES, [correction])
-    merged = sales_orders_merge(spark, data_dir, warehouse)
-    assert bag(merged.select("sls_ord_num", "sls_prd_key")) == bag([("A", "P1"), ("B", "P2")])
-    assert table.contents().parts.keys() == {"202401", "202403"}
-    assert table.contents().parts["202401"] == january
+    monthly_product_sales(spark, data_dir, warehouse)
+    assert bag(sales.read().select("sls_ord_num", "sls_prd_key")) == bag([("A", "P1"), ("B", "P2")])
+    for table, folder in january.items():
+        assert table.contents().parts.keys() == {"202401", "202403"}
+        assert table.contents().parts["202401"] == folder
