@@ -61,7 +61,8 @@ def _similar_products(owned: DataFrame, customers: DataFrame, catalog: DataFrame
     )
     pairs = steps.dropna().selectExpr("least(product, next) AS a", "greatest(product, next) AS b")
     # Any two products can meet once by chance, so the first meeting counts for nothing.
-    links = pairs.groupBy("a", "b").count().where("count > 1").selectExpr(
+    repeated = pairs.groupBy("a", "b").count().where("count > 1")
+    links = repeated.selectExpr(
         "stack(2, a, b, b, a) AS (product, neighbour)", "count - 1 AS evidence"
     )
     nearest = top_per_key(links, ["product"], [F.desc("evidence"), "neighbour"], NEIGHBOURS, "rank")
@@ -87,6 +88,21 @@ def _best_sellers(customers: DataFrame, catalog: DataFrame, count: int) -> DataF
     return popular.select("customer_id", "product", score.alias("score"))
 
 
+def _best_unowned(scored: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Add up each customer's scores per product, and rank the products that they don't own."""
+    vetoes = owned.selectExpr("customer_id", "product", "true AS owned")
+    # Sums of whole billionths don't depend on their order, so every run breaks ties alike.
+    score = F.expr("sum(bigint(score * 1e9)) / 1e9")
+    candidates = (
+        union_all([scored, vetoes])
+        .groupBy("customer_id", "product")
+        .agg(score.alias("score"), F.max("owned").alias("owned"))
+        .where("owned IS NULL")
+    )
+    best_first = [F.desc("score"), "product"]
+    return top_per_key(candidates, ["customer_id"], best_first, count, "position_no")
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1), count: int = 10
 ) -> DataFrame:
@@ -96,7 +112,7 @@ def product_recommendations(
     bought = history.groupBy("product_number").agg(F.count("*").alias("buyers"))
     catalog = surrogate_key(bought, [F.desc("buyers"), "product_number"], "product")
     names = catalog.select("product", "product_number")
-    owned = left_join(history, lookup(names, "product_number")).drop("product_number")
+    owned = checkpoint(left_join(history, lookup(names, "product_number")).drop("product_number"))
     customers = checkpoint(
         owned.groupBy("customer_id").agg(
             F.count("*").alias("owns"),
@@ -106,17 +122,8 @@ def product_recommendations(
 
     similar = lookup(checkpoint(_similar_products(owned, customers, catalog)), "product")
     votes = left_join(owned, similar).selectExpr("customer_id", "neighbour AS product", "score")
-    vetoes = owned.selectExpr("customer_id", "product", "true AS owned")
-    # Sums of whole billionths don't depend on their order, so every run breaks ties alike.
-    score = F.expr("sum(bigint(score * 1e9)) / 1e9")
-    candidates = (
-        union_all([votes.dropna(), _best_sellers(customers, catalog, count), vetoes])
-        .groupBy("customer_id", "product")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
-        .where("owned IS NULL")
-    )
-    best_first = [F.desc("score"), "product"]
-    chosen = top_per_key(candidates, ["customer_id"], best_first, count, "position_no")
+    scored = union_all([votes.dropna(), _best_sellers(customers, catalog, count)])
+    chosen = _best_unowned(scored, owned, count)
     numbers = lookup(names, "product")
     named = left_join(chosen if numbers.small else checkpoint(chosen), numbers)
     return named.select("customer_id", "position_no", "product_number", "score")

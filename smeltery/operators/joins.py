@@ -71,7 +71,8 @@ def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's other columns to the rows that have the same value in its key column.
 
     As in SQL, several matches multiply a row, no match leaves nulls, and null matches nothing.
-    For a lookup that isn't small, the key column of ``rows`` is first scanned for hot keys.
+    For a lookup that isn't small, the key column of ``rows`` is first scanned for hot keys, and
+    later filters can't move below the salt. So filter first.
     """
     scans = [partial(_hot_keys, rows, side) for side in lookups if not side.small]
     hot_keys = iter(concurrently(rows.sparkSession, scans))

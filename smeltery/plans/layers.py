@@ -109,6 +109,9 @@ class Layers:
 
     def star(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named columns of the fact and of its dimensions."""
-        if self.is_stored("gold", schemas.FACT_SALES):
-            return gold.widen_fact(partial(self._read, "gold"), columns)
-        return gold.fact_rows(self.silver(schemas.SALES), self.sales_lookups(columns), columns)
+        if not self.is_stored("gold", schemas.FACT_SALES):
+            return gold.fact_rows(self.silver(schemas.SALES), self.sales_lookups(columns), columns)
+        stored = {name: self._warehouse.table("gold", name).contents() for name in schemas.GOLD}
+        if len({contents.labels.get("run") for contents in stored.values()}) > 1:
+            raise RuntimeError("The gold tables are from different refreshes; load gold again")
+        return gold.widen_fact(lambda name: self._warehouse.read(stored[name]), columns)

@@ -24,7 +24,8 @@ def customer_report(
     facts = layers.star(
         "customer_key", "order_number", "product_key", "order_date", "quantity", "sales_amount"
     )
-    bought = facts.where("customer_key IS NOT NULL").groupBy("customer_key").agg(
+    by_customer = facts.where("customer_key IS NOT NULL").groupBy("customer_key")
+    bought = by_customer.agg(
         F.count_distinct("order_number").alias("order_count"),
         F.count_distinct("product_key").alias("product_count"),
         F.sum("quantity").alias("quantity"),

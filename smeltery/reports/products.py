@@ -22,7 +22,8 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = layers.star(
         "product_key", "order_number", "customer_key", "order_date", "quantity", "sales_amount"
     )
-    sold = facts.where("product_key IS NOT NULL").groupBy("product_key").agg(
+    by_product = facts.where("product_key IS NOT NULL").groupBy("product_key")
+    sold = by_product.agg(
         F.count_distinct("order_number").alias("order_count"),
         F.count_distinct("customer_key").alias("customer_count"),
         F.sum("quantity").alias("quantity"),

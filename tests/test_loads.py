@@ -161,7 +161,11 @@ def test_reports_read_a_stored_star(spark, warehouse, dirty_extract):
     assert_same_table(gold_adhoc_sql(spark, location), expected)
 
     products = warehouse.table("gold", DIM_PRODUCTS)
-    products.replace(products.read().where("product_key % 2 = 0"))
+    products.replace(products.read(), run=2)
+    with pytest.raises(RuntimeError, match="different refreshes"):
+        sales_cube(spark, location)
+
+    products.replace(products.read().where("product_key % 2 = 0"), run=1)
     passed = {row.check_name: row.passed for row in gold_quality_report(spark, location).collect()}
     assert not passed["product_key_sequence"] and not passed["fact_product_key_dangling"]
     assert passed["customer_key_sequence"] and passed["fact_customer_key_dangling"]
