@@ -7,9 +7,9 @@ Any other is joined by sorting, with the hot keys of both sides salted.
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from smeltery.operators.skew import heavy_values, origin_salt
 from smeltery.scratch import checkpoint
@@ -24,23 +24,32 @@ HOT_ROWS = 10_000
 
 
 def _bytes_in_memory(field: StructField) -> str:
-    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
+    kind = field.dataType
+    if isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType):
         return "8"
     return f"16 + zeroifnull(octet_length(string(`{field.name}`)))"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """Our own limit in bytes, lowered to Spark's threshold where the session has chosen one."""
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return limit
+    return min(limit, spark._jconf.autoBroadcastJoinThreshold())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Scan ``table`` and tell whether its uncompressed rows are within the broadcast limit.
 
     Spark's own estimate won't do: it is far too high after a join, and far too low for files
     that compress well. A session that has turned broadcasts off gets none here either.
     """
-    conf = table.sparkSession.conf
-    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = _broadcast_limit(table.sparkSession)
+    if limit < 0:
         return False
     row_bytes = " + ".join(["8L", *map(_bytes_in_memory, table.schema)])
     [(size,)] = table.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()
-    return size <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
