@@ -1,10 +1,24 @@
 """Each corpus operator with its production settings, as a job over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm import decontamination, exact_dedup, mixing, sharding, simhash
+from smeltery.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    mixing,
+    sharding,
+    simhash,
+    suffix_dedup,
+    token_shards,
+    toxicity,
+    warc,
+)
 from smeltery.llm.rows import utf8
+from smeltery.llm.string_kernel import Machine
+from smeltery.schemas import DEFAULT_RUN_TIME
+from smeltery.scratch import scratch_folder
 from smeltery.sources.warehouse import Warehouse
 
 SHINGLE_WORDS = 3
@@ -12,6 +26,7 @@ MAX_BIT_DISTANCE = 3
 MATCH_LIMITS = decontamination.Limits(words=10, coverage=1.0)
 RECIPE = mixing.Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 SHARDS = 8
+REPEAT_BYTES = 200
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> Machine:
+    """The toxicity classifier, trained on the labels that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words come from benchmark items, and from which."""
     documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
@@ -48,6 +74,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("* EXCEPT (digest)", "lower(hex(digest)) AS text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and the word that decided it."""
+    model = toxicity_model(spark, data_dir)
+    scores = toxicity.score(read_table(spark, data_dir, "documents"), model)
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, "worst_word")
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards that have equal row counts and equal mixtures."""
     size = (F.octet_length(utf8()) + 1).cast("bigint").alias("size")
@@ -58,6 +92,43 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return licenses.license_summary(scanned).selectExpr(
+        "doc_id",
+        "license",
+        "coverage",
+        "array_join(licenses, ',') AS licenses",
+        "size(notices) AS n_notices",
+    )
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is repeated elsewhere, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents")
+    return suffix_dedup.remove_repeats(documents, REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def training_shards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write all documents as token shards, and tell where each begins."""
+    documents = read_table(spark, data_dir, "documents")
+    return token_shards.write_token_shards(documents, path or scratch_folder(spark))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Archive all pages, and list what reading the archives gives back."""
+    path = path or scratch_folder(spark)
+    warc.write_pages(read_table(spark, data_dir, "pages"), path, captured=DEFAULT_RUN_TIME)
+    return warc.resolve_revisits(warc.read_records(spark, path, strict=True))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into the training mix."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), RECIPE, mixing.prose_share())
