@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.session import child_session, is_local
+from smeltery.session import child_session
 from smeltery.sources.warehouse import Contents, Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,10 +19,9 @@ def with_state_on_disk(spark: SparkSession) -> SparkSession:
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Every partition opens a store of its own, and would otherwise reserve disk for it.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
-    if is_local(spark):
-        # Every partition opens a store of its own, and one machine gains nothing from hundreds.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return child_session(spark, settings)
 
 
