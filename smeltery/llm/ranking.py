@@ -1,13 +1,15 @@
 """Rank rows by whole-number keys with one distributed sort, keeping only those that tie."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from smeltery.scratch import scratch_table
 
@@ -20,11 +22,12 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
     range then settle the ties that cross from one into the next.
     """
     ranges = rows.repartitionByRange(*keys, *spread_by).sortWithinPartitions(*keys)
-    numbered = ranges.withColumns({"rank": F.monotonically_increasing_id(), "border": F.lit(False)})
-    ranked = scratch_table(numbered.mapInArrow(partial(_rank_range, keys), numbered.schema))
+    schema = StructType([StructField(c.name, c.dataType) for c in rows.schema]).add("rank", "long")
+    ranked = scratch_table(ranges.mapInArrow(partial(_rank_range, keys), schema))
+    at_border = F.isnotnull(keys[0])
 
     lonely, moved = [], {}
-    borders = sorted(ranked.where("border").select(*keys, "rank").collect())
+    borders = sorted(ranked.where(at_border).select(*keys, "rank").collect())
     for _, tie in groupby(borders, key=lambda row: row[:-1]):
         first, *others = (row.rank for row in tie)
         moved |= {other: first for other in others if other != first}
@@ -34,25 +37,25 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
     if moved:
         ranks = f"map_from_arrays(array({_listed(moved)}), array({_listed(moved.values())}))"
         rank = f"if(rank IN ({_listed(moved)}), {ranks}[rank], rank)"
-    tied = ranked.where(f"NOT border OR rank NOT IN ({_listed([-1, *lonely])})")
-    return tied.withColumn("rank", F.expr(rank)).drop("border", *keys)
+    tied = ranked.where(~(at_border & F.col("rank").isin(lonely)))
+    return tied.withColumn("rank", F.expr(rank)).drop(*keys)
 
 
-def _listed(numbers) -> str:
+def _listed(numbers: Iterable[int]) -> str:
     return ", ".join(f"{number}L" for number in numbers)
 
 
 def _rank_range(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give sorted rows the number of the first row of their tie, and drop those that tie with none.
 
-    The first and last tie may go on in another range. They are kept in any case, and up to two
-    rows of each are marked as ``border``: enough to tell one row from many.
+    The first and last tie may go on in another range, so they are kept in any case. Only up to two
+    rows of each keep their keys, which marks the border and tells one row from many.
     """
+    first_rank = number = TaskContext.get().partitionId() << 33
     held: dict[str, np.ndarray] = {}
-    first_rank = None
     for batch in batches:
-        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        first_rank = rows["rank"][0] if first_rank is None else first_rank
+        rows = {name: batch[name].to_numpy() for name in batch.schema.names}
+        rows["rank"], number = np.arange(number, number + len(batch)), number + len(batch)
         rows |= {"border": rows["rank"] <= first_rank + 1, "tied": np.zeros(len(batch), bool)}
         if held:
             rows = {name: np.concatenate([held[name], rows[name]]) for name in rows}
@@ -62,12 +65,13 @@ def _rank_range(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Itera
         rows["tied"] |= np.append(False, follows) | np.append(follows, False)
         rows["border"] &= rows["rank"] == first_rank
         held = {name: column[-2:] for name, column in rows.items()}
-        yield _tied_or_border({name: column[:-2] for name, column in rows.items()})
+        yield _kept(keys, **{name: column[:-2] for name, column in rows.items()})
     if held:
         held["border"] |= held["rank"] == held["rank"][-1]
-        yield _tied_or_border(held)
+        yield _kept(keys, **held)
 
 
-def _tied_or_border(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-    kept = rows["tied"] | rows["border"]
-    return pa.record_batch({name: column[kept] for name, column in rows.items() if name != "tied"})
+def _kept(keys: Sequence[str], tied: np.ndarray, border: np.ndarray, **columns) -> pa.RecordBatch:
+    kept = tied | border
+    masks = dict.fromkeys(keys, ~border[kept])
+    return pa.record_batch({n: pa.array(c[kept], mask=masks.get(n)) for n, c in columns.items()})

@@ -7,22 +7,23 @@ A suffix array of all positions would shuffle a hundred times the corpus, so thi
 2. The suffixes at the anchors are ranked by their first symbol. Then pairs of ranks 1, 2, 4, ...
    anchors apart are sorted and ranked again, until each suffix is unique or has tied for the full
    length (Manber and Myers, 1993; with discarding, Dementiev et al., 2008).
-3. That finds repeats up to their outermost anchors. The positions left open around their ends are
-   ranked in one last sort, which makes the result exact to the byte.
+3. That proves each repeat up to its outermost anchors. The positions left open around its ends are
+   compared with those before the anchors of equal rank, which makes the result exact to the byte.
 
-Only numbers are sorted: a stretch of bytes enters a sort as its 64-bit hash. Sorts are partitioned
-by range and position, so a passage that most documents share is spread over all tasks.
+Symbols and strings are compared by their 64-bit hashes. Sorts are partitioned by range and position,
+and comparisons are aggregated first, so a passage that most documents share overloads no task.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.ranking import rank_ties
@@ -30,11 +31,14 @@ from smeltery.llm.rows import freeing_shuffles, per_document, utf8, without_span
 from smeltery.operators.joins import left_join, lookup
 from smeltery.scratch import scratch_table
 
-# A document is known by its id and a checksum, so that ids may repeat or be null.
-_DOC = ["doc", "checksum"]
-_SPREAD = ["doc", "pos"]
+# If more anchors than this share a rank, their strings are dealt out one by one.
+CROWD = 2**14
+
 _POSITIONS_AT_ONCE = 2**18
-_DOCUMENTS_AT_ONCE = 64
+_ROWS_AT_ONCE = 128
+_REMEMBERED_SEGMENTS = 2**18
+# Stands in for a rank on the rows that describe a proven span rather than an anchor.
+_PROVEN = -1
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class _Sampling:
         return self.window + self.gram
 
 
-def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts anywhere else, in
@@ -70,116 +74,135 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     if length < 2:
         raise ValueError("A repeat must be at least 2 bytes long")
     sampling = _Sampling(length)
-    texts = documents.select("doc_id", utf8().alias("text")).selectExpr(
-        "doc_id", "bigint(zeroifnull(doc_id)) AS doc", "xxhash64(text) AS checksum", "text"
-    )
+    keyed = documents.select("doc_id", _document_key(documents), utf8().alias("text"))
+    texts = keyed.drop("doc_id")
     with freeing_shuffles(documents.sparkSession):
-        anchors = texts.drop("doc_id").mapInArrow(
-            partial(_list_anchors, sampling),
-            "doc bigint, checksum bigint, symbol bigint, index int, pos int, gap int, "
-            "farthest int, nearest int",
+        anchors = texts.mapInArrow(
+            partial(_list_anchors, sampling), "doc bigint, symbol bigint, pos int, next int"
         )
-        shared = rank_ties(scratch_table(anchors), ["symbol"], _SPREAD)
-        cores = scratch_table(_merged(_double_prefixes(shared, sampling)))
-        ends = _settle_ends(_open_positions(shared, cores, sampling), texts, length)
-        spans = _merged(cores.unionByName(ends)).groupBy(*_DOC)
-        listed = scratch_table(spans.agg(F.expr("sort_array(collect_list((start, end))) AS spans")))
-
-    joined = texts.join(listed.hint("merge"), _DOC, "left")
-    rest = per_document(_cut, "binary")(F.expr("if(spans IS NULL, NULL, text)"), F.col("spans"))
-    return joined.withColumn("rest", rest).selectExpr(
+        shared = rank_ties(scratch_table(anchors), ["symbol"], ["doc", "pos"])
+        findings = shared.withColumnRenamed("next", "end").unionByName(_double(shared, sampling))
+        surveyed = findings.groupBy("doc").applyInArrow(
+            lambda rows: _survey(rows, sampling),
+            "doc bigint, rank bigint, pos int, first int, last int, low int, high int",
+        )
+        surveyed = scratch_table(surveyed)
+        ranges = scratch_table(_open_ranges(surveyed.where(f"rank != {_PROVEN}"), crowd))
+        proven = surveyed.where(f"rank = {_PROVEN}").selectExpr("doc", "first", "last", "1 AS sign")
+        marks = proven.unionByName(_unmatched(texts.join(ranges.hint("merge"), "doc"), length))
+        marks = marks.groupBy("doc").agg(F.expr("collect_list(array(first, last, sign)) AS marks"))
+        marks = scratch_table(marks)
+
+    # An open position starts a repeat unless it has been marked as unmatched.
+    joined = keyed.join(ranges.hint("merge"), "doc", "left").join(marks.hint("merge"), "doc", "left")
+    opened = F.expr("transform(ranges, range -> array(range.first, range.last, 1))")
+    all_marks = F.flatten(F.flatten(F.array_compact(F.array(opened, "marks"))))
+    cut = per_document(
+        partial(_cut, length), "struct<spans: array<struct<start: int, end: int>>, kept: binary>"
+    )
+    if_marked = F.expr("if(ranges IS NULL AND marks IS NULL, NULL, text)")
+    return joined.withColumn("cut", cut(if_marked, all_marks)).selectExpr(
         "doc_id",
         "bigint(length(text)) AS n_bytes",
-        "coalesce(spans, array()) AS spans",
-        "coalesce(rest, text) AS kept",
+        "coalesce(cut.spans, array()) AS spans",
+        "coalesce(cut.kept, text) AS kept",
     )
 
 
-def _double_prefixes(shared: DataFrame, sampling: _Sampling) -> DataFrame:
-    """The spans (``start``, ``end``) over which suffixes tie for the full length or more."""
-    suffixes = shared.selectExpr(*_DOC, "index", "pos", f"pos + {sampling.symbol} AS end", "rank")
+def _document_key(documents: DataFrame) -> Column:
+    """The id, if ids are unique. Otherwise rows are told apart by their text as well."""
+    unique = documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0
+    return (F.col("doc_id").cast("bigint") if unique else F.xxhash64("doc_id", utf8())).alias("doc")
+
+
+def _double(shared: DataFrame, sampling: _Sampling) -> DataFrame:
+    """The spans from ``pos`` to ``end`` over which suffixes tie for the full length or more."""
+    suffixes = shared.withColumn("end", F.col("pos") + sampling.symbol)
     long_enough = F.col("end") - F.col("pos") >= sampling.length
-    in_document = Window.partitionBy(*_DOC).orderBy("index")
-    proven, offset = [suffixes.where(long_enough)], 1
+    in_document = Window.partitionBy("doc").orderBy("pos")
+    proven, offset = [suffixes.where(F.lit(sampling.symbol >= sampling.length))], 1
     while not suffixes.where(~long_enough).isEmpty():
-        ahead = F.lead(F.struct("index", "end", "rank"), offset).over(in_document)
+        ahead = F.lead(F.struct("pos", "next", "end", "rank"), offset).over(in_document)
         # A suffix whose second half has dropped out drops out too.
         pairs = (
             suffixes.withColumn("ahead", ahead)
-            .where(~long_enough & (F.col("ahead.index") == F.col("index") + offset))
-            .selectExpr(*_DOC, "index", "pos", "ahead.end", "rank AS head", "ahead.rank AS tail")
+            .where(~long_enough & (F.col("ahead.pos") == F.col("next")))
+            .selectExpr("doc", "pos", "ahead.next", "ahead.end", "rank AS head", "ahead.rank AS tail")
         )
-        suffixes = rank_ties(pairs, ["head", "tail"], _SPREAD)
+        suffixes = rank_ties(pairs, ["head", "tail"], ["doc", "pos"])
         proven.append(suffixes.where(long_enough))
         offset *= 2
-    return reduce(DataFrame.unionByName, proven).selectExpr(*_DOC, "pos AS start", "end")
-
-
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join the spans of each document that overlap or touch."""
-    in_order = Window.partitionBy(*_DOC).orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
-    runs = marked.withColumn("run", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
-    return runs.groupBy(*_DOC, F.col("run").alias("start")).agg(F.max("end").alias("end"))
+    spans = reduce(DataFrame.unionByName, proven)
+    return spans.selectExpr("doc", "pos", "end", f"{_PROVEN}L AS rank")
 
 
-def _open_positions(shared: DataFrame, cores: DataFrame, sampling: _Sampling) -> DataFrame:
-    """The positions ``first`` to ``last`` that must still be ranked, by their anchor's ``rank``.
+def _survey(findings: pa.Table, sampling: _Sampling) -> pa.Table:
+    """Turn one document's proven spans and shared anchors into positions, ``first`` to ``last``.
 
-    They are those that may start a repeat outside the cores, and all that could equal one of them:
-    equal strings lie equally far before anchors of equal rank.
+    For a run of spans, repeats start there. For an anchor, repeats might, and those from ``low`` to
+    ``high`` bytes beyond it aren't proven yet.
     """
-    events = shared.unionByName(cores.withColumn("pos", F.col("start")), allowMissingColumns=True)
-    forwards = Window.partitionBy(*_DOC).orderBy("pos")
-    latest_core = {name: F.max(name).over(forwards) for name in ("start", "end")}
-    anchors = events.withColumns(latest_core).where("rank IS NOT NULL")
+    order = findings["pos"].to_numpy().argsort()
+    pos, end, rank = (findings[name].to_numpy()[order] for name in ("pos", "end", "rank"))
+    is_span = rank == _PROVEN
+    starts, reach = pos[is_span], np.maximum.accumulate(end[is_span])
+    opens = starts > np.append(-1, reach)[:-1]
+    run_first, run_last = starts[opens], reach[np.roll(opens, -1)] - sampling.length
 
     # A string that reaches over a unique symbol is unique itself.
-    backwards = Window.partitionBy(*_DOC).orderBy(F.desc("pos"))
-    next_is_shared = F.lag("index").over(backwards) <= F.col("index") + 1
-    unique_end = F.when(next_is_shared, None).otherwise(F.expr(f"pos + gap + {sampling.symbol}"))
-    anchors = anchors.withColumn("limit", unique_end)
-    candidates = (
-        anchors.withColumn("limit", F.min("limit").over(backwards) - sampling.length - 1)
-        .selectExpr(
-            *_DOC,
-            "rank",
-            "pos",
-            "pos - farthest AS first",
-            "least(pos - nearest, limit) AS last",
-            "start AS first_proven",
-            f"end - {sampling.length} AS last_proven",
-        )
-        .where("first <= last")
+    pos, following, rank = pos[~is_span], end[~is_span], rank[~is_span]
+    unique = following[pos.take(pos.searchsorted(following), mode="clip") != following]
+    limit = unique[unique.searchsorted(pos)] + sampling.symbol - sampling.length - 1
+    first, last = np.maximum(pos - sampling.window + 1, 0), np.minimum(pos, limit)
+
+    run = run_first.searchsorted(pos, "right")
+    first_proven, last_proven = np.append(0, run_first)[run], np.append(-1, run_last)[run]
+    low = np.where(first_proven <= first, np.maximum(first, last_proven + 1), first) - pos
+    high = np.where(last <= last_proven, np.minimum(last, first_proven - 1), last) - pos
+
+    runs = np.broadcast_arrays(_PROVEN, 0, run_first, run_last, 0, 0)
+    rank, *others = np.hstack([runs, np.stack([rank, pos, first, last, low, high])[:, first <= last]])
+    columns = [pa.repeat(findings["doc"][0], len(rank)), rank, *np.int32(others)]
+    return pa.table(columns, ["doc", "rank", "pos", "first", "last", "low", "high"])
+
+
+def _open_ranges(anchors: DataFrame, crowd: int) -> DataFrame:
+    """Each document's ``ranges`` of positions that aren't proven, or could equal one that isn't.
+
+    Equal strings lie equally far before anchors of equal rank.
+    """
+    wanted = anchors.groupBy("rank").agg(
+        F.expr("min(low) FILTER (WHERE low <= high) AS low"),
+        F.expr("max(high) FILTER (WHERE low <= high) AS high"),
+        (F.count("*") > crowd).alias("crowded"),
     )
-    candidates = scratch_table(candidates)
-
-    unproven = candidates.selectExpr(
-        "rank",
-        "if(first_proven <= first, greatest(first, last_proven + 1), first) - pos AS low",
-        "if(last <= last_proven, least(last, first_proven - 1), last) - pos AS high",
-    ).where("low <= high")
-    wanted = unproven.groupBy("rank").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    wanted = lookup(scratch_table(wanted.where("low IS NOT NULL")), "rank")
+    narrowed = {"first": F.expr("greatest(first, pos + low)"), "last": F.expr("least(last, pos + high)")}
     return (
-        left_join(candidates, lookup(scratch_table(wanted), "rank"))
+        left_join(anchors.drop("low", "high"), wanted)
         .where("first <= pos + high AND pos + low <= last")
-        .selectExpr(
-            *_DOC, "rank", "greatest(first, pos + low) AS first", "least(last, pos + high) AS last"
-        )
+        .withColumns(narrowed)
+        .repartition("doc")
+        .groupBy("doc")
+        .agg(F.expr("collect_set((rank, pos, first, last, crowded)) AS ranges"))
     )
 
 
-def _settle_ends(positions: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The spans (``start``, ``end``) of the strings at the open positions that tie."""
-    ranges = positions.groupBy(*_DOC).agg(F.expr("collect_set((rank, first, last)) AS ranges"))
-    with_text = texts.drop("doc_id").join(scratch_table(ranges).hint("merge"), _DOC)
-    strings = with_text.mapInArrow(
-        partial(_list_strings, length),
-        "doc bigint, checksum bigint, anchor bigint, string bigint, pos int",
+def _unmatched(texts_with_ranges: DataFrame, length: int) -> DataFrame:
+    """The runs of open positions whose string occurs only once before anchors of its rank."""
+    segments = texts_with_ranges.mapInArrow(
+        partial(_as_batches, partial(_segments, length)),
+        "group bigint, offset bigint, segment binary, doc bigint, first bigint",
+    )
+    distinct = segments.groupBy("group", "offset", "segment").agg(
+        F.count("*").alias("copies"), F.min("doc").alias("doc"), F.min("first").alias("first")
     )
-    tied = rank_ties(scratch_table(strings), ["anchor", "string"], _SPREAD)
-    return tied.selectExpr(*_DOC, "pos AS start", f"pos + {length} AS end")
+    members = F.expr("collect_list((offset, segment, copies, doc, first)) AS members")
+    groups = distinct.groupBy("group").agg(members).where("array_contains(members.copies, 1)")
+    runs = groups.drop("group").mapInArrow(
+        partial(_as_batches, partial(_lonely_runs, length)), "doc bigint, first bigint, last bigint"
+    )
+    return runs.selectExpr("doc", "int(first)", "int(last)", "-1 AS sign")
 
 
 def _owners(text: bytes, start: int, sampling: _Sampling) -> np.ndarray:
@@ -195,62 +218,87 @@ def _owners(text: bytes, start: int, sampling: _Sampling) -> np.ndarray:
     return least.astype(np.int32)
 
 
-def _anchors(text: bytes, sampling: _Sampling) -> dict[str, np.ndarray]:
-    """The anchors whose symbols fit in a text, each with the ``gap`` to the next.
-
-    Strings that start ``nearest`` to ``farthest`` bytes before an anchor belong to it.
-    """
-    starts = range(0, len(text) - sampling.symbol + 2, _POSITIONS_AT_ONCE)
+def _anchors(doc: int, text: bytes, sampling: _Sampling) -> tuple[np.ndarray, ...]:
+    """The anchors whose symbols fit in a text: document, symbol, position and the next anchor."""
+    size, digest = sampling.symbol, xxhash.xxh3_64_digest
+    starts = range(0, len(text) - size + 2, _POSITIONS_AT_ONCE)
     owner = np.concatenate([_owners(text, start, sampling) for start in starts])
-    first = np.append(0, np.flatnonzero(owner[1:] != owner[:-1]) + 1).astype(np.int32)
-    count = np.searchsorted(owner[first], len(text) - sampling.symbol, "right")
-    pos, following = owner[first[:count]], first[1 : count + 1]
-    return {
-        "symbol": _hashes(text, pos, sampling.symbol),
-        "index": np.arange(count, dtype=np.int32),
-        "pos": pos,
-        "gap": owner[following] - pos,
-        "farthest": pos - first[:count],
-        "nearest": pos - np.minimum(following - 1, len(text) - sampling.length),
-    }
-
-
-def _strings(text: bytes, ranges: list[dict], length: int) -> dict[str, np.ndarray]:
-    spans = [np.arange(each["first"], each["last"] + 1, dtype=np.int32) for each in ranges]
-    anchor = np.repeat([each["rank"] for each in ranges], [len(span) for span in spans])
-    pos = np.concatenate(spans)
-    return {"anchor": anchor, "string": _hashes(text, pos, length), "pos": pos}
-
-
-def _hashes(text: bytes, positions: np.ndarray, length: int) -> np.ndarray:
-    digest = xxhash.xxh3_64_digest
-    return np.frombuffer(b"".join([digest(text[p : p + length]) for p in positions.tolist()]), "i8")
+    anchors = np.concatenate([owner[:1], owner[1:][owner[1:] != owner[:-1]]])
+    pos = anchors[anchors <= len(text) - size]
+    symbols = np.frombuffer(b"".join([digest(text[p : p + size]) for p in pos.tolist()]), np.int64)
+    return np.full(len(pos), doc), symbols, pos, anchors[1 : len(pos) + 1]
 
 
 def _list_anchors(sampling: _Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator:
     long_enough = (row for row in _rows(batches) if len(row["text"]) >= sampling.length)
-    return _by_document((row, _anchors(row["text"], sampling)) for row in long_enough)
-
+    for some in batched(long_enough, _ROWS_AT_ONCE):
+        columns = zip(*(_anchors(**row, sampling=sampling) for row in some))
+        yield pa.record_batch(list(map(np.concatenate, columns)), ["doc", "symbol", "pos", "next"])
 
-def _list_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    return _by_document((row, _strings(row["text"], row["ranges"], length)) for row in _rows(batches))
 
+def _strings(segment: bytes, offset: int, length: int) -> list[int]:
+    """A hash of each string in a segment that starts ``offset`` bytes before its anchor."""
+    digest, starts = xxhash.xxh3_64_intdigest, range(max(len(segment) - length, 0) + 1)
+    return [digest(segment[start : start + length], offset - start) for start in starts]
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-            yield from batch.slice(start, _DOCUMENTS_AT_ONCE).to_pylist()
 
+def _segments(length: int, documents: Iterator[dict]) -> Iterator[tuple]:
+    """The bytes of each open range, in the group of its rank. Two copies say as much as any more.
 
-def _by_document(results: Iterator[tuple[dict, dict]]) -> Iterator[pa.RecordBatch]:
-    """Stack the columns computed for each document, behind that document's key."""
-    for some in batched(results, _DOCUMENTS_AT_ONCE):
-        rows, tables = zip(*some)
-        counts = [len(table["pos"]) for table in tables]
-        keys = {name: np.repeat([row[name] for row in rows], counts) for name in _DOC}
-        values = {name: np.concatenate([table[name] for table in tables]) for name in tables[0]}
-        yield pa.record_batch(keys | values)
+    Of a crowded rank, each string is a group of its own and needs no bytes.
+    """
+    seen: Counter = Counter()
+    for doc, text, ranges in map(dict.values, documents):
+        for rank, pos, first, last, crowded in map(dict.values, ranges):
+            if len(seen) > _REMEMBERED_SEGMENTS:
+                seen.clear()
+            offset, segment = pos - first, text[first : last + length]
+            seen[key := (rank, offset, segment)] += 1
+            if len(segment) < length or seen[key] > 2:
+                continue
+            if not crowded:
+                yield rank, offset, segment, doc, first
+                continue
+            for start, string in enumerate(_strings(segment, offset, length), start=first):
+                yield -1 - ((string ^ rank) >> 1), rank, b"", doc, start
+
+
+def _lonely_runs(length: int, groups: Iterator[dict]) -> Iterator[tuple]:
+    for group in groups:
+        members = [(m, _strings(m["segment"], m["offset"], length)) for m in group["members"]]
+        counts: Counter = Counter()
+        for member, strings in members:
+            counts.update(strings * min(member["copies"], 2))
+        for member, strings in members:
+            start = member["first"]
+            for count, run in groupby(map(counts.get, strings)):
+                first, start = start, start + len(list(run))
+                if count == 1:
+                    yield member["doc"], first, start - 1
 
 
-def _cut(text: bytes | None, spans: list[dict] | None) -> bytes | None:
-    return spans and without_spans(text, (span.values() for span in spans))
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def _as_batches(function: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply a function that turns a stream of rows into a stream of tuples."""
+    for some in batched(function(_rows(batches)), 2**13):
+        yield pa.record_batch({str(n): column for n, column in enumerate(zip(*some))})
+
+
+def _cut(length: int, text: bytes | None, marks: list[int]) -> tuple | None:
+    """The removed spans and the rest of a text, from signed ranges of positions."""
+    if text is None:
+        return None
+    first, last, sign = np.reshape(marks, (-1, 3)).T
+    bounds = np.minimum(np.append(first, last + 1), len(text) - length + 1)
+    order = bounds.argsort()
+    bounds, level = bounds[order], np.append(sign, -sign)[order].cumsum()
+    spans: list[tuple[int, int]] = []
+    for at in np.flatnonzero((level[:-1] > 0) & (bounds[:-1] < bounds[1:])).tolist():
+        start, end = int(bounds[at]), int(bounds[at + 1]) + length - 1
+        spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, end))
+    return spans, without_spans(text, spans)

@@ -9,13 +9,13 @@ import pytest
 
 from smeltery.llm.queries import read_table
 from smeltery.llm.ranking import rank_ties
-from smeltery.llm.suffix_dedup import remove_repeats
+from smeltery.llm.suffix_dedup import CROWD, remove_repeats
 from smeltery.session import child_session
 from tests.llm.corpus import documents, prose
 from tests.support import bag
 
 
-def assert_like_brute_force(spark, rows, length):
+def assert_like_brute_force(spark, rows, length, crowd=CROWD):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     strings = Counter(t[at : at + length] for _, t in texts for at in range(len(t) - length + 1))
     expected = []
@@ -27,7 +27,7 @@ def assert_like_brute_force(spark, rows, length):
         spans = [run.span() for run in re.finditer(b"\0+", stays)]
         expected.append((doc_id, len(text), bytes(compress(text, stays)), *spans))
 
-    result = remove_repeats(documents(spark, rows), length).collect()
+    result = remove_repeats(documents(spark, rows), length, crowd).collect()
     assert bag((r.doc_id, r.n_bytes, bytes(r.kept), *map(tuple, r.spans)) for r in result) == bag(expected)
 
 
@@ -43,8 +43,8 @@ def test_ties_are_ranked_across_batches_and_tasks(spark_at_scale, batch_rows):
     assert list(in_key_order) == sorted(set(in_key_order))
 
 
-@pytest.mark.parametrize("length", [2, 17, 50])
-def test_patchworks_of_shared_pieces(spark_at_scale, length):
+@pytest.mark.parametrize(("length", "crowd"), [(2, CROWD), (17, 4), (50, CROWD)])
+def test_patchworks_of_shared_pieces(spark_at_scale, length, crowd):
     random = Random(length)
     stock = "".join(random.choices("abc", k=600))
 
@@ -53,7 +53,7 @@ def test_patchworks_of_shared_pieces(spark_at_scale, length):
         return stock[start : start + random.randint(1, 3 * length)] + chr(random.randint(33, 300))
 
     rows = [(n, "".join(piece() for _ in range(random.randint(0, 5)))) for n in range(60)]
-    assert_like_brute_force(spark_at_scale, rows, length)
+    assert_like_brute_force(spark_at_scale, rows, length, crowd)
 
 
 def test_odd_documents_and_exact_limits(spark):
