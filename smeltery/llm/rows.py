@@ -57,6 +57,18 @@ def per_document(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def smaller_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into slices of at most so many rows."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of Arrow batches, converted a few at a time."""
+    for batch in smaller_batches(batches, 64):
+        yield from batch.to_pylist()
+
+
 def without_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
     """What is left of a text without some sorted, disjoint (start, end) ranges of bytes."""
     bounds = [0, *(bound for span in spans for bound in span), len(text)]

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.ranking import rank_ties
-from smeltery.llm.rows import freeing_shuffles, per_document, utf8, without_spans
+from smeltery.llm.rows import freeing_shuffles, per_document, python_rows, utf8, without_spans
 from smeltery.operators.joins import left_join, lookup
 from smeltery.scratch import scratch_table
 
@@ -35,7 +35,7 @@ from smeltery.scratch import scratch_table
 CROWD = 2**14
 
 _POSITIONS_AT_ONCE = 2**18
-_ROWS_AT_ONCE = 128
+_DOCUMENTS_AT_ONCE = 128
 _REMEMBERED_SEGMENTS = 2**18
 # Stands in for a rank on the rows that describe a proven span rather than an anchor.
 _PROVEN = -1
@@ -230,8 +230,8 @@ def _anchors(doc: int, text: bytes, sampling: _Sampling) -> tuple[np.ndarray, ..
 
 
 def _list_anchors(sampling: _Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    long_enough = (row for row in _rows(batches) if len(row["text"]) >= sampling.length)
-    for some in batched(long_enough, _ROWS_AT_ONCE):
+    long_enough = (row for row in python_rows(batches) if len(row["text"]) >= sampling.length)
+    for some in batched(long_enough, _DOCUMENTS_AT_ONCE):
         columns = zip(*(_anchors(**row, sampling=sampling) for row in some))
         yield pa.record_batch(list(map(np.concatenate, columns)), ["doc", "symbol", "pos", "next"])
 
@@ -277,15 +277,9 @@ def _lonely_runs(length: int, groups: Iterator[dict]) -> Iterator[tuple]:
                     yield member["doc"], first, start - 1
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-
-
 def _as_batches(function: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply a function that turns a stream of rows into a stream of tuples."""
-    for some in batched(function(_rows(batches)), 2**13):
+    for some in batched(function(python_rows(batches)), 2**13):
         yield pa.record_batch({str(n): column for n, column in enumerate(zip(*some))})
 
 

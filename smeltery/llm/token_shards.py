@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.feistel import permute
-from smeltery.llm.rows import freeing_shuffles, utf8
+from smeltery.llm.rows import freeing_shuffles, smaller_batches, utf8
 from smeltery.llm.task_files import create_file, new_folder, open_file
 from smeltery.llm.tokenizer import Tokenizer, load_ranks
 from smeltery.scratch import scratch_table
@@ -31,6 +31,7 @@ from smeltery.session import shuffle_partitions
 
 # Repeats of a row are dealt into this many parts of the stream, so that they lie far apart.
 _LAPS = 4
+_TEXTS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -143,12 +144,12 @@ def _token_stream(documents: DataFrame, ranks: Broadcast, key: int) -> tuple[Dat
 
 def _tokenize(ranks: Broadcast, runs: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     tokenizer, filled, previous, copy = Tokenizer(ranks.value), Counter(), None, 0
-    for batch in batches:
+    for batch in smaller_batches(batches, _TEXTS_AT_ONCE):
+        ids, texts, draws, own_runs = (column.to_pylist() for column in batch.columns)
         results = []
-        for doc_id, text, draw, run in zip(*batch.columns):
+        for doc_id, tokens, draw, run in zip(ids, tokenizer.encode(texts), draws, own_runs):
             copy, previous = copy + 1 if (draw, doc_id) == previous else 0, (draw, doc_id)
-            stretch = copy % _LAPS * runs + run.as_py()
-            tokens = tokenizer.encode(text.as_py().decode(errors="replace"))
+            stretch = copy % _LAPS * runs + run
             count = len(tokens) // tokenizer.dtype.itemsize
             results.append((stretch, filled[stretch], count, tokens))
             filled[stretch] += count

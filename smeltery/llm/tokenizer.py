@@ -1,11 +1,13 @@
 """Byte-level BPE token ids, packed as little-endian integers."""
 
 import os
-import re
 from base64 import b64decode
+from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -13,10 +15,12 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pattern always splits before such a space, so the words between can be encoded one by one.
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_CACHED_WORDS = 500_000
-# Merging takes quadratic time, so a longer word is encoded in pieces of this many characters.
+# The bytes that start a character which is never white space. The pattern always splits before a
+# space that one of them follows, so the words between such spaces can be encoded one by one.
+_STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x80), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# No word can hold this, since it would have been cut at the space.
+_BETWEEN_WORDS = "\0 |"
+# Merging takes quadratic time, so a longer word is encoded in pieces of about this many bytes.
 _LONGEST_WORD = 4096
 
 
@@ -28,33 +32,48 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-class Tokenizer(dict):
-    """Encodes texts, and remembers the packed ids of the words that it has met."""
+class Tokenizer:
+    """Encodes many texts at a time, and each of their distinct words only once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.end_of_text = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
-        self._ending = np.array(self.end_of_text, self.dtype).tobytes()
+        separator = {_BETWEEN_WORDS: self.end_of_text}
         self.encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
         )
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, followed by ``end_of_text``."""
-        first, *others = _BEFORE_WORD.split(text)
-        return b"".join([self._pack(first), *map(self.__getitem__, others), self._ending])
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        packed = self._pack(f" {word}")
-        if len(word) <= 32:
-            self[word] = packed
-        return packed
-
-    def _pack(self, word: str) -> bytes:
-        if len(word) <= _LONGEST_WORD:
-            return np.array(self.encoding.encode_ordinary(word), self.dtype).tobytes()
-        starts = range(0, len(word), _LONGEST_WORD)
-        return b"".join(self._pack(word[start : start + _LONGEST_WORD]) for start in starts)
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, followed by ``end_of_text``."""
+        content, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        bounds = _word_bounds(np.frombuffer(content, np.uint8), text_bounds)
+        words = _cut(content, bounds).dictionary_encode()
+
+        joined = _BETWEEN_WORDS.encode().join([*words.dictionary.to_numpy(False), b""])
+        ids = self.encoding.encode_to_numpy(joined.decode(errors="replace"), allowed_special="all")
+        ends = np.flatnonzero(ids == self.end_of_text)
+        id_bounds = np.append(0, ends - np.arange(len(ends))) * self.dtype.itemsize
+        packed = _cut(np.delete(ids, ends).astype(self.dtype), id_bounds).take(words.indices)
+
+        _, offsets, stream = packed.buffers()
+        starts = np.frombuffer(offsets, np.int32)[bounds.searchsorted(text_bounds)]
+        ending = np.array(self.end_of_text, self.dtype).tobytes()
+        return [stream[start:end].to_pybytes() + ending for start, end in pairwise(starts.tolist())]
+
+
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    is_bound = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_bound[spaces] = _STARTS_WORD[content[1:][spaces]]
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    for word in np.flatnonzero(np.diff(bounds) > _LONGEST_WORD):
+        for at in range(bounds[word] + _LONGEST_WORD, bounds[word + 1], _LONGEST_WORD):
+            starts_character = content[at : at - 4 : -1] >> 6 != 2
+            is_bound[at - starts_character.argmax()] = True
+    return np.flatnonzero(is_bound)
+
+
+def _cut(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

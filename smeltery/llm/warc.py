@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from smeltery.llm.rows import row_key, utf8
+from smeltery.llm.rows import python_rows, row_key, utf8
 from smeltery.llm.task_files import create_file, new_folder, open_file
 from smeltery.llm.warc_format import (
     MAX_RECORD_BYTES,
@@ -121,8 +121,7 @@ def _read_files(strict: bool, max_bytes: int, batches: Iterator[pa.RecordBatch])
 
 def _write_file(folder: str, captured: datetime, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Write a task's pages to one archive. A task that runs again writes the same file."""
-    slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
-    records = (_page_record(captured, **page) for some in slices for page in some.to_pylist())
+    records = (_page_record(captured, **page) for page in python_rows(batches))
     if first := next(records, None):
         with create_file(f"{folder}/part-{TaskContext.get().partitionId():05}.warc.zst") as file:
             count = write_archive(file, chain([first], records))

@@ -37,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     copies = Counter(row.doc_id for row in index)
     assert {*range(0, 100, 2), 201, 202, None} == {n for n, count in copies.items() if count == 2}
     assert set(copies) <= {*range(100), 201, 202, None} and len(copies) > 100
-    without_passage = Tokenizer(load_ranks()).encode(f"{prose(201, 80)} ")
+    [without_passage] = Tokenizer(load_ranks()).encode([f"{prose(201, 80)} ".encode()])
     assert {row.n_tokens for row in index if row.doc_id == 201} == {len(without_passage) // 2}
     assert read_layout(str(tmp_path / "shards")).tokens == sum(row.n_tokens for row in index)
 

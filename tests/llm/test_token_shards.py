@@ -42,13 +42,14 @@ def test_permutation_scatters_neighbours_and_depends_on_the_key():
     assert abs(np.corrcoef(one[1:], one[:-1])[0, 1]) < 0.05 and not (one == other).any()
 
 
-def test_remembering_words_changes_no_token(tokenizer):
+def test_encoding_word_by_word_changes_no_token(tokenizer):
     random = Random(1)
-    pieces = [" ", " ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "the", "é", "42", "?!"]
-    for _ in range(3000):
-        text = "".join(random.choices(pieces, k=random.randint(0, 10)))
-        ids = np.frombuffer(tokenizer.encode(text), tokenizer.dtype).tolist()
+    pieces = [*"   \n\t\xa0\x1c\x85\u2003\u3000\0|'é漢", "\0 |", "'s", "the", "42", "?!"]
+    texts = ["".join(random.choices(pieces, k=random.randint(0, 10))) for _ in range(20_000)]
+    for text, packed in zip(texts, tokenizer.encode([text.encode() for text in texts]), strict=True):
+        ids = np.frombuffer(packed, tokenizer.dtype).tolist()
         assert ids == [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_of_text]
+    assert [len(packed) for packed in tokenizer.encode([b"", b""])] == [2, 2]
 
 
 def test_every_text_comes_back_from_the_shards(written, tokenizer):
