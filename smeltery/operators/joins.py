@@ -4,24 +4,28 @@ Every lookup is measured. A small one is broadcast, so the large table isn't shu
 Any other is joined by sorting, with the hot keys of both sides salted.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from smeltery.operators.skew import heavy_values, origin_salt
+from smeltery.operators.skew import hash_bucket, heavy_buckets, heavy_values
 from smeltery.scratch import checkpoint
 from smeltery.session import concurrently, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.smeltery.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
-# A key is salted if it holds this share of its table and at least this many rows.
-HOT_SHARE = 0.005
+# A key is salted if it holds half of a task's fair share of its table, and this many rows.
 HOT_ROWS = 10_000
 
+Fold = Callable[[Column], Column]
+
 
 def _bytes_in_memory(field: StructField) -> str:
     kind = field.dataType
@@ -57,7 +61,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
-@dataclass(frozen=True)
+def _as_it_is(key: Column) -> Column:
+    return key
+
+
+def _hot_share(rows: DataFrame) -> float:
+    return 0.5 / shuffle_partitions(rows.sparkSession)
+
+
+@dataclass(frozen=True, eq=False)
 class Lookup:
     """A measured table, ready for any number of joins. Make one with :func:`lookup`."""
 
@@ -65,82 +77,112 @@ class Lookup:
     key: str
     small: bool
     condition: Column | None
-
-
-def lookup(table: DataFrame, key: str, condition: Column | None = None) -> Lookup:
+    fold: Fold
+
+    @property
+    def row_key(self) -> Column:
+        """What is looked up for a row."""
+        return self.fold(F.col(self.key))
+
+    @cached_property
+    def hot_keys(self) -> list:
+        """The table's own hot keys. Their rows can only be split if the key guarantees a match."""
+        if self.condition is not None:
+            return []
+        heavy = heavy_values(self.table, self.key, _hot_share(self.table), HOT_ROWS)
+        return [row.value for row in heavy.collect()]
+
+    def narrowed(self, rows: DataFrame) -> "Lookup":
+        """The part of a large lookup that a few rows can match, found without shuffling it."""
+        if self.small:
+            return self
+        wanted = checkpoint(rows.select(self.row_key.alias(self.key)).distinct())
+        if not fits_broadcast(wanted):
+            return self
+        table = checkpoint(self.table.join(F.broadcast(wanted), self.key, "left_semi"))
+        return replace(self, table=table, small=fits_broadcast(table))
+
+
+def lookup(
+    table: DataFrame, key: str, condition: Column | None = None, fold: Fold = _as_it_is
+) -> Lookup:
     """Prepare ``table`` for joins on the column ``key`` and, optionally, a further condition.
 
-    The table is read here and again in each join, so checkpoint one that is costly to compute.
+    Keys match if ``fold`` makes them equal. The table is read here and again in each join, so
+    checkpoint one that is costly to compute.
     """
-    table = table.where(F.isnotnull(key))
-    return Lookup(table, key, fits_broadcast(table), condition)
+    table = table.where(F.isnotnull(key)).withColumn(key, fold(F.col(key)))
+    return Lookup(table, key, fits_broadcast(table), condition, fold)
 
 
 def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's other columns to the rows that have the same value in its key column.
 
     As in SQL, several matches multiply a row, no match leaves nulls, and null matches nothing.
-    For a lookup that isn't small, the key column of ``rows`` is first scanned for hot keys, and
-    later filters can't move below the salt. So filter first.
+    Unless all lookups are small, the key columns of ``rows`` are first scanned once for hot keys,
+    and later filters can't move below the salt. So filter first.
     """
-    scans = [partial(_hot_keys, rows, side) for side in lookups if not side.small]
-    hot_keys = iter(concurrently(rows.sparkSession, scans))
+    crowded = {}
+    if large := [side for side in lookups if not side.small]:
+        keys = [side.row_key for side in large]
+        scan = partial(heavy_buckets, rows, keys, _hot_share(rows), HOT_ROWS)
+        own_scans = (partial(getattr, side, "hot_keys") for side in large)
+        crowded = dict(zip(large, concurrently(rows.sparkSession, [scan, *own_scans])[0]))
     for side in lookups:
         table = side.table.withColumnRenamed(side.key, "_match")
-        matches = F.col(side.key) == F.col("_match")
+        matches = side.row_key == F.col("_match")
         if side.condition is not None:
             matches &= side.condition
         if side.small:
             rows = rows.join(F.broadcast(table), matches, "left").drop("_match")
         else:
-            rows = _salted_join(rows, table, side.key, matches, *next(hot_keys))
+            rows = _salted_join(rows, table, side, matches, crowded[side])
     return rows
 
 
-def _hot_keys(rows: DataFrame, side: Lookup) -> tuple[list, list]:
-    """The keys that are hot in the rows and in the lookup; at most ``1 / HOT_SHARE`` of each."""
-
-    def hot_in(table: DataFrame) -> list:
-        return [row.value for row in heavy_values(table, side.key, HOT_SHARE, HOT_ROWS).collect()]
-
-    # A key's lookup rows can only be split if having the key guarantees a match.
-    return hot_in(rows), hot_in(side.table) if side.condition is None else []
-
-
-def _is_among(column: str, values: list) -> Column:
-    """Like ``isin``, but null is a value and the answer is never null."""
-    present = [F.lit(value) for value in values if value is not None]
-    return F.when(F.isnull(column), None in values).otherwise(F.col(column).isin(present))
+def _salt_counts(rows: DataFrame, key: Column, crowded: dict[int, float]) -> Column:
+    """The salts of each key: enough to leave each at most a quarter of a task's fair share."""
+    tasks, buckets_by_salts = shuffle_partitions(rows.sparkSession), defaultdict(list)
+    for bucket, share in crowded.items():
+        buckets_by_salts[min(2 ** ceil(log2(4 * share * tasks)), tasks)].append(bucket)
+    bucket = hash_bucket(key, _hot_share(rows))
+    counts = (F.when(bucket.isin(some), salts) for salts, some in buckets_by_salts.items())
+    return F.coalesce(*counts, F.lit(1))
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, matches: Column, crowded: list, fanned: list
+    rows: DataFrame, table: DataFrame, side: Lookup, matches: Column, crowded: dict[int, float]
 ) -> DataFrame:
     """Scatter each hot key on the side where it is hot, and copy its partners to every salt.
 
-    ``crowded`` keys are hot in ``rows``, and ``fanned`` keys in ``table``.
+    ``crowded`` has the heavy hash buckets of ``rows``. A salt is taken from the task that produced
+    the row. Unlike a hash it separates exact copies, and unlike a random number it comes out the
+    same when a lost task is run again.
     """
-    salts = shuffle_partitions(rows.sparkSession)
 
-    def scatter(side: DataFrame, name: str, hot: Column) -> DataFrame:
-        return side.withColumn(name, F.when(hot, origin_salt(rows)).otherwise(0))
+    def scatter(frame: DataFrame, name: str, salts: Column) -> DataFrame:
+        return frame.withColumn(name, F.pmod(F.spark_partition_id(), salts))
+
+    def copy(frame: DataFrame, name: str, salts: Column) -> DataFrame:
+        return frame.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
 
-    def copy(side: DataFrame, name: str, hot: Column) -> DataFrame:
-        last_salt = F.when(hot, salts - 1).otherwise(0)
-        return side.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+    def fanned_salts(key: Column) -> Column:
+        return F.when(key.isin(side.hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
 
     if crowded:
-        rows = scatter(rows, "_row_salt", _is_among(key, crowded))
-        table = copy(table, "_row_salt_copy", _is_among("_match", crowded))
+        # Equal values only hash alike if they have the same type.
+        match = F.col("_match").try_cast(rows.schema[side.key].dataType)
+        rows = scatter(rows, "_row_salt", _salt_counts(rows, side.row_key, crowded))
+        table = copy(table, "_row_salt_copy", _salt_counts(rows, match, crowded))
         matches &= F.expr("_row_salt = _row_salt_copy")
-    if fanned:
-        table = scatter(table, "_table_salt", _is_among("_match", fanned))
-        rows = copy(rows, "_table_salt_copy", _is_among(key, fanned))
+    if side.hot_keys:
+        table = scatter(table, "_table_salt", fanned_salts(F.col("_match")))
+        rows = copy(rows, "_table_salt_copy", fanned_salts(side.row_key))
         matches &= F.expr("_table_salt = _table_salt_copy")
     joined = rows.join(table.hint("merge"), matches, "left")
-    if fanned:
+    if side.hot_keys:
         # Such a row has matched under some salt; its copies under the other salts are surplus.
-        joined = joined.where(F.isnotnull("_match") | ~_is_among(key, fanned))
+        joined = joined.where(F.isnotnull("_match") | (fanned_salts(side.row_key) == 1))
     return joined.drop("_match", "_row_salt", "_row_salt_copy", "_table_salt", "_table_salt_copy")
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_partitions
 
-_HASH_BUCKETS = 8192
+
+def hash_bucket(value: Column | str, share: float) -> Column:
+    """A value's bucket, among so many that only a heavy value fills one to ``share`` of a table."""
+    return F.pmod(F.xxhash64(value), F.lit(max(8192, int(32 / share))))
 
 
 def heavy_values(rows: DataFrame, column: str, share: float, min_rows: int = 1) -> DataFrame:
@@ -17,7 +20,7 @@ def heavy_values(rows: DataFrame, column: str, share: float, min_rows: int = 1)
     hash bucket; a heavy value can only be in a heavy bucket, and there are at most ``1 / share``
     of those. A second pass counts the values in these buckets alone. Null is a value.
     """
-    bucket = F.pmod(F.xxhash64(column), F.lit(_HASH_BUCKETS))
+    bucket = hash_bucket(column, share)
     counts = rows.select(bucket.alias("bucket")).groupBy("bucket").count()
     with_total = counts.rollup("bucket").agg(F.sum("count").alias("rows"))
     fullest = with_total.orderBy(F.desc("rows")).take(int(1 / share) + 2)
@@ -32,13 +35,23 @@ def heavy_values(rows: DataFrame, column: str, share: float, min_rows: int = 1)
     )
 
 
-def origin_salt(rows: DataFrame) -> Column:
-    """A salt taken from the task that produced the row.
+def heavy_buckets(
+    rows: DataFrame, keys: Sequence[Column], share: float, min_rows: int
+) -> list[dict[int, float]]:
+    """For each key, the hash buckets with at least ``share`` of the rows, and their real shares.
 
-    Unlike a hash it separates exact copies, and unlike a random number it comes out the same
-    when a lost task is run again.
+    One scan serves all keys.
     """
-    return F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(rows.sparkSession)))
+    buckets = F.posexplode(F.array(*(hash_bucket(key, share) for key in keys)))
+    counts = rows.select(buckets.alias("key", "bucket")).groupBy("key", "bucket").count()
+    with_totals = counts.rollup("key", "bucket").agg(F.sum("count").alias("rows"))
+    by_size = with_totals.where("key IS NOT NULL").orderBy(F.desc("rows"))
+    fullest = by_size.take(len(keys) * (int(1 / share) + 2))
+    heavy: list[dict[int, float]] = [{} for _ in keys]
+    for key, bucket, count in fullest:
+        if bucket is not None and count >= max(share * fullest[0].rows, min_rows):
+            heavy[key][bucket] = count / fullest[0].rows
+    return heavy
 
 
 def with_group_value(

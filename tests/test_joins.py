@@ -11,7 +11,7 @@ from smeltery.operators.joins import (
     orphan_keys,
     repeated_rows,
 )
-from smeltery.operators.skew import heavy_values, with_group_value
+from smeltery.operators.skew import heavy_buckets, heavy_values, with_group_value
 from smeltery.session import child_session
 from tests.support import bag, largest_task_share
 
@@ -90,3 +90,24 @@ def test_orphan_keys(spark, parents, null_aware, orphans):
     child = spark.createDataFrame([("a",), ("b",), (None,)], "fk string")
     parent = spark.createDataFrame([(key,) for key in parents], "pk string")
     assert bag(orphan_keys(child, parent, "fk", "pk", null_aware)) == bag(zip(orphans))
+
+
+def test_a_threshold_that_the_session_chose_lowers_the_limit(spark):
+    session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert fits_broadcast(session.range(10)) and not fits_broadcast(session.range(100))
+
+
+def test_the_more_tasks_there_are_the_sooner_a_key_is_hot(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 300, 0, id) AS a", "if(id < 50000, '', string(id)) AS b")
+    for tasks, shares in ((8, []), (8000, [0.003])):
+        heavy = heavy_buckets(rows, [F.col("a"), F.col("b")], 0.5 / tasks, min_rows=100)
+        assert [[round(share, 3) for share in of_key.values()] for of_key in heavy] == [shares, [0.5]]
+
+
+def test_a_large_lookup_is_narrowed_to_a_few_rows(spark):
+    session = child_session(spark, {BROADCAST_LIMIT_SETTING: "1000"})
+    large = lookup(session.range(10_000).selectExpr("id % 5000 AS k", "id AS found"), "k")
+    rows = session.range(4999, 5001).toDF("k")
+    narrowed = large.narrowed(rows)
+    assert narrowed.small and not large.small
+    assert bag(left_join(rows, narrowed)) == bag([(4999, 4999), (4999, 9999), (5000, None)])
