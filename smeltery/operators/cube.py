@@ -1,12 +1,11 @@
-"""A cube with an exact distinct count that doesn't multiply the input by its grouping sets."""
+"""Exact distinct counts that multiply the input less than Spark's own plans for them do."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
-from smeltery.operators.shape import union_all
 
 
 def cube_with_distinct(
@@ -16,12 +15,25 @@ def cube_with_distinct(
 
     ``rolled_up`` has a bit for each dimension that is left out, the first dimension highest.
 
-    A plain cube would shuffle every entity once per grouping set. Here each is shuffled once, to
-    find the set of finest cells that it occurs in, which the size of the cube bounds. Entities
-    with the same set count alike in every subtotal, so only the distinct sets are expanded.
+    A plain cube would shuffle every entity once per grouping set. Here the rows are read once, to
+    find the set of finest cells that each entity occurs in, which the size of the cube bounds.
+    Entities with the same set count alike in every subtotal, so only distinct sets are expanded.
     """
-    cells = F.sort_array(F.collect_set(F.struct(*dimensions))).alias("cells")
-    footprints = rows.where(F.isnotnull(entity)).groupBy(entity).agg(cells).groupBy("cells").count()
+
+    def summed(columns: Sequence[str]) -> list[Column]:
+        return [total(column).alias(column) for column in columns]
+
+    shares = rows.groupBy(entity, *dimensions).agg(*summed(sums))
+    # An entity gives its sums to the set of each single cell, and its count to the set of them all.
+    share = F.struct(F.array(F.struct(*dimensions)).alias("cells"), *sums, F.lit(0).alias(name))
+    footprint = F.struct(
+        F.sort_array(F.flatten("shares.cells")).alias("cells"),
+        *(F.lit(0).alias(column) for column in sums),
+        F.isnotnull(entity).cast("int").alias(name),
+    )
+    entities = shares.groupBy(entity).agg(F.collect_list(share).alias("shares"))
+    given = entities.select(F.inline(F.concat("shares", F.array(footprint))))
+    sets = given.groupBy("cells").agg(*summed([*sums, name]))
 
     def rollups(cell: Column) -> Column:
         def level(mask: Column) -> Column:
@@ -34,8 +46,31 @@ def cube_with_distinct(
         return F.transform(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)), level)
 
     reached = F.array_distinct(F.flatten(F.transform("cells", rollups)))
-    entities = footprints.select(F.inline(reached), F.col("count").alias(name))
-    finest = rows.groupBy(*dimensions).agg(*(F.sum(column).alias(column) for column in sums))
-    amounts = finest.select(F.inline(rollups(F.struct(*dimensions))), *sums)
-    grouped = union_all([amounts, entities]).groupBy("rolled_up", *dimensions)
-    return grouped.agg(*(total(column).alias(column) for column in (*sums, name)))
+    expanded = sets.select(F.inline(reached), *sums, name)
+    return expanded.groupBy("rolled_up", *dimensions).agg(*summed([*sums, name]))
+
+
+def summarize(
+    rows: DataFrame,
+    key: str,
+    distinct: Mapping[str, str],
+    **measures: tuple[Callable[[Column], Column], str],
+) -> DataFrame:
+    """Per key, the named distinct counts of some columns, and measures such as ``(F.max, "day")``.
+
+    A measure's function must apply to its own results. Measures travel with the first distinct
+    count, where Spark would make another copy of every row for them.
+    """
+    copies = rows.withColumn("_copy", F.explode(F.lit(list(range(len(distinct))))))
+
+    def in_copy(number: int, column: str) -> Column:
+        return F.when(F.col("_copy") == number, F.col(column))
+
+    values = (in_copy(n, column).alias(name) for n, (name, column) in enumerate(distinct.items()))
+    per_value = copies.groupBy(key, *values).agg(
+        *(combine(in_copy(0, column)).alias(name) for name, (combine, column) in measures.items())
+    )
+    return per_value.groupBy(key).agg(
+        *(F.count(name).alias(name) for name in distinct),
+        *(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()),
+    )

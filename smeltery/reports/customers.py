@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import age_on, month_index
+from smeltery.operators.cube import summarize
 from smeltery.operators.ordering import quantile_bounds
 from smeltery.plans.gold import CUSTOMER_DIMENSION
 from smeltery.plans.layers import Layers
@@ -24,14 +25,14 @@ def customer_report(
     facts = layers.star(
         "customer_key", "order_number", "product_key", "order_date", "quantity", "sales_amount"
     )
-    by_customer = facts.where("customer_key IS NOT NULL").groupBy("customer_key")
-    bought = by_customer.agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("sales_amount").alias("sales_amount"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    bought = summarize(
+        facts.where("customer_key IS NOT NULL"),
+        "customer_key",
+        {"order_count": "order_number", "product_count": "product_key"},
+        quantity=(F.sum, "quantity"),
+        sales_amount=(F.sum, "sales_amount"),
+        first_order_date=(F.min, "order_date"),
+        last_order_date=(F.max, "order_date"),
     )
     age = age_on(F.col("birthdate"), run_time.date()).alias("age")
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
+from smeltery.operators.cube import summarize
 from smeltery.operators.ordering import running_totals
 from smeltery.operators.versions import top_per_key
 from smeltery.plans.gold import PRODUCT_DIMENSION
@@ -22,13 +23,13 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = layers.star(
         "product_key", "order_number", "customer_key", "order_date", "quantity", "sales_amount"
     )
-    by_product = facts.where("product_key IS NOT NULL").groupBy("product_key")
-    sold = by_product.agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("sales_amount").alias("sales_amount"),
-        F.max("order_date").alias("last_order_date"),
+    sold = summarize(
+        facts.where("product_key IS NOT NULL"),
+        "product_key",
+        {"order_count": "order_number", "customer_count": "customer_key"},
+        quantity=(F.sum, "quantity"),
+        sales_amount=(F.sum, "sales_amount"),
+        last_order_date=(F.max, "order_date"),
     )
     return (
         layers.dimension(PRODUCT_DIMENSION)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import month_index
-from smeltery.operators.cube import cube_with_distinct
+from smeltery.operators.cube import cube_with_distinct, summarize
 from smeltery.plans.layers import Layers
 from smeltery.plans.point_in_time import fact_sales_point_in_time
 
@@ -15,15 +15,13 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = Layers(spark, data_dir).star(
         "order_date", "order_number", "customer_key", "quantity", "sales_amount"
     )
-    months = (
-        facts.where("order_date IS NOT NULL")
-        .groupBy(F.trunc("order_date", "month").alias("order_month"))
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            total("quantity").alias("quantity"),
-            total("sales_amount").alias("sales_amount"),
-        )
+    dated = facts.where("order_date IS NOT NULL")
+    months = summarize(
+        dated.withColumn("order_month", F.trunc("order_date", "month")),
+        "order_month",
+        {"order_count": "order_number", "customer_count": "customer_key"},
+        quantity=(total, "quantity"),
+        sales_amount=(total, "sales_amount"),
     )
     # There is one row per calendar month here, so a single window over all of them stays tiny.
     calendar = Window.orderBy(month_index(F.col("order_month")))
