@@ -5,20 +5,26 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from smeltery import catalog
-from smeltery.incremental.nightly import merge_deliveries
+from smeltery.incremental.nightly import merge_deliveries, run_night
 from smeltery.jobs.bronze import FOLDER_PER_FEED, ErrorLimit, load_bronze
+from smeltery.jobs.erasure import erase_customers
 from smeltery.jobs.full_run import run_warehouse, warehouse_status
 from smeltery.jobs.gold import load_gold
+from smeltery.jobs.refresh import refresh_layers, refresh_report
 from smeltery.jobs.run_log import run_log
 from smeltery.jobs.silver import load_silver
+from smeltery.plans.silver import Rules
 from smeltery.quality.suite import gold_quality_report, silver_quality_report
 from smeltery.reports.adhoc import run_sql
 from smeltery.scratch import checkpoint
 from smeltery.session import build_session
+from smeltery.sources.delimited import read_strict
 from smeltery.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
@@ -35,9 +41,14 @@ def _file_options(options: Options) -> dict:
     return {"error_limit": options.error_limit, "layout": {**FOLDER_PER_FEED, **dict(options.feed)}}
 
 
+def _rules(options: Options) -> Rules:
+    return Rules(options.keep_unmapped_countries, options.collated_keys)
+
+
 def _run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load every layer from CSV files. Repeat with the same --run-time to resume a failed run."""
-    run_warehouse(options.source, warehouse, options.run_time, **_file_options(options))
+    settings = {"rules": _rules(options), **_file_options(options)}
+    run_warehouse(options.source, warehouse, options.run_time, **settings)
     return warehouse_status(warehouse)
 
 
@@ -48,7 +59,7 @@ def _bronze(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _silver(warehouse: Warehouse, options: Options) -> None:
     """Rebuild the silver layer from bronze."""
-    load_silver(warehouse, options.run_time)
+    load_silver(warehouse, options.run_time, rules=_rules(options))
 
 
 def _gold(warehouse: Warehouse, options: Options) -> None:
@@ -56,15 +67,33 @@ def _gold(warehouse: Warehouse, options: Options) -> None:
     load_gold(warehouse)
 
 
+def _refresh(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Rebuild silver and the star from bronze, and report on every such run."""
+    refresh_layers(warehouse, options.run_time, _rules(options))
+    return refresh_report(warehouse).orderBy(["run_no", "step_no"], ascending=[False, True])
+
+
 def _merge(warehouse: Warehouse, options: Options) -> None:
-    """Merge nightly deliveries into the silver layer."""
+    """Merge nightly deliveries and deletions into the silver layer."""
     merge_deliveries(options.deliveries, warehouse, options.run_time)
 
 
+def _night(warehouse: Warehouse, options: Options) -> None:
+    """Merge nightly deliveries and deletions, and rebuild the star."""
+    run_night(options.deliveries, warehouse, options.run_time)
+
+
+def _erase(warehouse: Warehouse, options: Options) -> None:
+    """Erase the customers whose ids a CSV file lists. Prints the old folders left to purge."""
+    ids = read_strict(warehouse.spark, options.ids, StructType.fromDDL("customer_id bigint"))
+    for folder in erase_customers(warehouse, ids):
+        print(folder)
+
+
 def _check(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run the silver and gold quality suites. The exit status is 1 if a check fails."""
     spark, location = warehouse.spark, warehouse.folder.path
-    silver = silver_quality_report(spark, location, options.run_time)
+    silver = silver_quality_report(spark, location, options.run_time, staged=False)
     return checkpoint(silver.union(gold_quality_report(spark, location)))
 
 
@@ -89,6 +118,9 @@ def _job(spark: SparkSession, options: Options) -> DataFrame:
     target = options.warehouse and Warehouse(spark, options.warehouse, options.prefix)
     offered = {"warehouse": target, "run_time": options.run_time, "interval": options.interval}
     accepted = inspect.signature(job).parameters
+    for name in ("warehouse", "interval"):
+        if offered[name] and name not in accepted:
+            raise SystemExit(f"{options.name} takes no --{name}")
     return job(spark, options.data_dir, **{k: v for k, v in offered.items() if k in accepted})
 
 
@@ -111,6 +143,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         for argument in arguments:
             command.add_argument(argument)
+        if handler in (_run, _silver, _refresh):
+            switch = partial(command.add_argument, action="store_true")
+            switch("--keep-unmapped-countries", help="keep the names of countries without a code")
+            switch("--collated-keys", help="match text keys despite case and trailing spaces")
         return command
 
     for handler in (_run, _bronze):
@@ -129,9 +165,11 @@ def _parser() -> argparse.ArgumentParser:
             const=ErrorLimit(),
             help="fail a feed in which over 10 lines and over 0.25%% are malformed",
         )
-    for handler in (_silver, _gold, _check, _status, _log):
+    for handler in (_silver, _gold, _refresh, _check, _status, _log):
         add(handler, "warehouse")
-    add(_merge, "deliveries", "warehouse")
+    for handler in (_merge, _night):
+        add(handler, "deliveries", "warehouse")
+    add(_erase, "ids", "warehouse")
     add(_sql, "warehouse", "statement")
     job = add(_job)
     job.add_argument("name", choices=catalog.jobs(), metavar="name")

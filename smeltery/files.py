@@ -49,10 +49,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
-    def size(self) -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        summary = self._system.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
+    def fingerprint(self) -> int:
+        """A number that changes with the path, length or modification time of any file inside."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(self.path)
+        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+    def delete(self) -> None:
+        """Remove the folder and all in it. Use it only on one that the running job has made."""
+        self._system.delete(self._handle, True)
 
     def read_json(self, name: str) -> Any:
         """Read a note left by :meth:`write_json`."""

@@ -33,3 +33,8 @@ def remove_key_separators(key: Column, separator: str = "-") -> Column:
 def loose_key(key: Column) -> Column:
     """A form in which keys are equal if only padding or ASCII case tells them apart."""
     return ascii_upper(F.trim(key))
+
+
+def collated_key(key: Column) -> Column:
+    """The key as many SQL databases compare it: without ASCII case or trailing spaces."""
+    return ascii_upper(F.rtrim(key))

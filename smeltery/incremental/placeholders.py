@@ -1,58 +1,83 @@
-"""Placeholders for customers whose sales arrive before their record does."""
+"""Placeholders for customers whose sales arrive before their record does.
+
+Behind them lies a ledger with one row per customer whom the full extract doesn't know: the lines
+that each sales delivery held for them, and their first and their newest record. Ledgers can be
+combined in any order and any number of times, so deliveries may land late or twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.incremental.customers import newest_records
-from smeltery.operators.joins import left_join, lookup
-from smeltery.operators.shape import empty_frame
+from smeltery.incremental.customers import newest_record
+from smeltery.operators.shape import audit_column, empty_frame, union_all
 from smeltery.plans.bronze import dated_sales
 from smeltery.plans.layers import Layers
-from smeltery.schemas import ARRIVALS, CUSTOMER_DELIVERIES, DELIVERED_AT, SALES, SALES_DELIVERIES
-from smeltery.scratch import checkpoint
+from smeltery.plans.silver import standardize_customers
+from smeltery.schemas import (
+    ARRIVALS,
+    CUSTOMER_DELIVERIES,
+    CUSTOMERS,
+    DELIVERED_AT,
+    SALES,
+    SALES_DELIVERIES,
+)
 from smeltery.sources.warehouse import Table, Warehouse
 
 
 def placeholders(warehouse: Warehouse) -> Table:
-    """The placeholders' table. Its label ``counted_through`` is the last sales delivery in it."""
+    """The placeholders' table."""
     return warehouse.table("silver", "customer_placeholders")
 
 
-def _unknown_buyers(sales: DataFrame, known_ids: DataFrame) -> DataFrame:
-    return (
-        sales.where("sls_cust_id IS NOT NULL")
-        .groupBy(F.col("sls_cust_id").alias("customer_id"))
-        .agg(F.count("*").alias("waiting_lines"))
-        .join(known_ids, "customer_id", "left_anti")
-    )
+def _ledger(warehouse: Warehouse) -> Table:
+    return warehouse.table("silver", "customer_arrivals")
+
 
+def _entries(sales: DataFrame, customer_deliveries: DataFrame) -> list[DataFrame]:
+    """Ledger rows for some typed sales and some customer records."""
+    per_delivery = sales.groupBy("sls_cust_id", DELIVERED_AT).count()
+    return [
+        per_delivery.selectExpr("sls_cust_id AS customer_id", "array((delivered_at, count)) AS lines"),
+        customer_deliveries.groupBy(F.col("cst_id").alias("customer_id")).agg(
+            F.min(DELIVERED_AT).alias("resolved_at"), newest_record().alias("record")
+        ),
+    ]
 
-def _first_arrivals(customer_deliveries: DataFrame, key: str) -> DataFrame:
-    by_customer = customer_deliveries.groupBy(F.col("cst_id").alias(key))
-    return by_customer.agg(F.min(DELIVERED_AT).alias("resolved_at"))
-
-
-def _filled_in(waiting: DataFrame, customer_deliveries: DataFrame) -> DataFrame:
-    records = newest_records(customer_deliveries).withColumnRenamed("cst_id", "customer_id")
-    return (
-        waiting.join(_first_arrivals(customer_deliveries, "customer_id"), "customer_id", "left")
-        .join(records, "customer_id", "left")
-        .selectExpr(
-            "customer_id",
-            "waiting_lines",
-            "resolved_at",
-            "if(resolved_at IS NULL, 'placeholder', 'resolved') AS status",
-            "cst_key AS customer_number",
-            "cst_firstname AS first_name",
-            "cst_lastname AS last_name",
-        )
+
+def _store(warehouse: Warehouse, entries: list[DataFrame], known_ids: DataFrame) -> DataFrame:
+    """Combine ledger rows, and switch the ledger and the placeholders together."""
+    by_customer = union_all(entries).where("customer_id IS NOT NULL").groupBy("customer_id")
+    combined = by_customer.agg(
+        F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"),
+        F.min("resolved_at").alias("resolved_at"),
+        F.min("record").alias("record"),
     )
+    ledger = _ledger(warehouse).stage(combined.join(known_ids, "customer_id", "left_anti"))
+
+    waiting = warehouse.read(ledger).selectExpr(
+        "customer_id",
+        "aggregate(lines, 0L, (n, l) -> n + if(l.delivered_at >= resolved_at, 0, l.count)) AS waiting",
+        "resolved_at",
+        "record.*",
+    )
+    rows = standardize_customers(waiting.where("waiting > 0")).selectExpr(
+        "customer_id",
+        "waiting AS waiting_lines",
+        "resolved_at",
+        "if(resolved_at IS NULL, 'placeholder', 'resolved') AS status",
+        "cst_key AS customer_number",
+        "cst_firstname AS first_name",
+        "cst_lastname AS last_name",
+    )
+    table = placeholders(warehouse)
+    warehouse.commit({_ledger(warehouse): ledger, table: table.stage(rows)})
+    return table.read()
 
 
 def store_placeholders(warehouse: Warehouse, sales: DataFrame, known_ids: DataFrame) -> None:
-    """Start the table with the buyers in ``sales`` who aren't among ``known_ids``."""
+    """Start the table with the buyers in the extract's ``sales`` who aren't among ``known_ids``."""
     nothing_yet = empty_frame(warehouse.spark, ARRIVALS[CUSTOMER_DELIVERIES])
-    placeholders(warehouse).replace(_filled_in(_unknown_buyers(sales, known_ids), nothing_yet))
+    _store(warehouse, _entries(audit_column(sales, DELIVERED_AT, None), nothing_yet), known_ids)
 
 
 def merge_placeholders(
@@ -63,28 +88,10 @@ def merge_placeholders(
 ) -> DataFrame:
     """Add the lines that had to wait, fill in the customers who have arrived, and return the table.
 
-    Pass all deliveries since the full extract, whose customers are ``known_ids``. Sales
-    deliveries that have been counted before are skipped.
+    ``known_ids`` are the customers of the full extract.
     """
-    table = placeholders(warehouse)
-    counted_through = table.contents().labels.get("counted_through")
-    if counted_through:
-        sales_deliveries = sales_deliveries.where(F.col(DELIVERED_AT) > counted_through)
-    [(latest,)] = sales_deliveries.agg(F.max(DELIVERED_AT).cast("string")).collect()
-
-    arrivals = checkpoint(_first_arrivals(customer_deliveries, "sls_cust_id"))
-    early = left_join(dated_sales(sales_deliveries), lookup(arrivals, "sls_cust_id")).where(
-        "resolved_at IS NULL OR delivered_at < resolved_at"
-    )
-    waiting = (
-        table.read()
-        .select("customer_id", "waiting_lines")
-        .union(_unknown_buyers(early, known_ids))
-        .groupBy("customer_id")
-        .agg(F.sum("waiting_lines").alias("waiting_lines"))
-    )
-    rows = _filled_in(waiting, customer_deliveries)
-    return table.replace(rows, counted_through=latest or counted_through)
+    delivered = _entries(dated_sales(sales_deliveries), customer_deliveries)
+    return _store(warehouse, [_ledger(warehouse).read(), *delivered], known_ids)
 
 
 def late_customer_backfill(
@@ -92,8 +99,8 @@ def late_customer_backfill(
 ) -> DataFrame:
     """Store placeholders for the folder's unknown buyers, then update them from its deliveries."""
     layers, warehouse = Layers(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    known_ids = layers.customer_ids()
-    if not placeholders(warehouse).exists():
+    known_ids = layers.bronze(CUSTOMERS).selectExpr("cst_id AS customer_id").distinct()
+    if not _ledger(warehouse).exists():
         store_placeholders(warehouse, layers.bronze(SALES), known_ids)
     deliveries = layers.arrivals(CUSTOMER_DELIVERIES), layers.arrivals(SALES_DELIVERIES)
     return merge_placeholders(warehouse, known_ids, *deliveries)

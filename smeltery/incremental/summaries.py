@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
-from smeltery.functions.dates import storage_month
 from smeltery.incremental.sales import merge_sales, prepare_sales
-from smeltery.operators.merge import clustered_by
 from smeltery.plans.layers import Layers
-from smeltery.schemas import DEFAULT_RUN_TIME, DELIVERED_AT, SALES, SALES_DELIVERIES
+from smeltery.schemas import DEFAULT_RUN_TIME, SALES, SALES_DELIVERIES
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -30,13 +28,12 @@ def refresh_product_months(warehouse: Warehouse) -> DataFrame:
     the months that now lie elsewhere are read again.
     """
     sales, summary = warehouse.table("silver", SALES), warehouse.table("gold", "product_months")
-    if not sales.has_column(DELIVERED_AT):
-        raise ValueError("The silver sales aren't stored by month yet; run prepare_sales first")
     source = sales.contents()
+    if source.by_month != "sls_ship_dt":
+        raise ValueError("The silver sales aren't stored by month yet; run prepare_sales first")
     seen = summary.contents().labels["source_parts"] if summary.exists() else {}
     stale = {month for month, _ in source.parts.items() ^ seen.items()}
-    rows, month = _summarize(warehouse.read(source.only(stale))), storage_month(F.col("ship_month"))
-    staged = summary.stage(clustered_by(rows, month), split_by=month)
+    staged = summary.stage_months(_summarize(warehouse.read(source.only(stale))), "ship_month")
     summary.replace_parts(stale, staged, source_parts=source.parts)
     return summary.read()
 

@@ -1,5 +1,6 @@
 """The whole warehouse in one job: CSV files to bronze, silver and a published star schema."""
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from smeltery.jobs.run_log import Run
 from smeltery.jobs.silver import cleanse_tables
 from smeltery.operators.shape import union_all
 from smeltery.plans.layers import Layers
+from smeltery.plans.silver import Rules
 from smeltery.schemas import FACT_SALES, SALES
 from smeltery.sources.warehouse import Table, Warehouse
 
@@ -23,23 +25,25 @@ def run_warehouse(
     run_time: datetime,
     error_limit: ErrorLimit | None = None,
     layout: Layout = FOLDER_PER_FEED,
+    rules: Rules = Rules(),
 ) -> None:
     """Rebuild every layer, each from the stored layer below.
 
     After a failure, call it again with the same arguments: the tables that were completed are
-    kept and the rest is built. If the source files have changed in number or size since, or the
-    run time differs, everything is loaded afresh.
+    kept and the rest is built. If any source file has been added, removed or touched since, or the
+    layout, run time or rules differ, everything is loaded afresh.
     """
     source = Folder(warehouse.spark, source_dir).absolute()
     inputs = {
         "source_dir": source.path,
-        "files_and_bytes": list(source.size()),
+        "files": source.fingerprint(),
         "layout": dict(layout),
         "run_time": run_time.isoformat(),
+        "rules": asdict(rules),
     }
     with Run(warehouse, "run_warehouse", inputs).running() as run:
         load_feeds(run, source_dir, layout, error_limit)
-        stored = Layers(warehouse.spark, warehouse.folder.path, run_time)
+        stored = Layers(warehouse.spark, warehouse.folder.path, run_time, rules)
         cleanse_tables(run, stored)
         build_star(run, stored)
 

@@ -1,4 +1,4 @@
-"""The run log: duration, outcome and error of every load step, kept in the warehouse."""
+"""The run log: duration, outcome, rows and error of every load step, kept in the warehouse."""
 
 import logging
 import time
@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from smeltery.sources.warehouse import Table, Warehouse
@@ -19,18 +20,20 @@ TOTAL = "total"
 
 _LOG_SCHEMA = """
     run_no int, job string, ended_at timestamp, layer string, table_name string, status string,
-    seconds double, error string, loaded_rows bigint, rejected_lines bigint, dropped_lines bigint
+    seconds double, error_code string, error string,
+    loaded_rows bigint, rejected_lines bigint, dropped_lines bigint
 """
 
 
 @dataclass(frozen=True)
 class Step:
-    """What happened to one table. Only loads from files count rows and lines."""
+    """What happened to one table. Only loads from files count lines."""
 
     layer: str | None
     table_name: str
     status: str
     seconds: float | None = None
+    error_code: str | None = None
     error: str | None = None
     loaded_rows: int | None = None
     rejected_lines: int | None = None
@@ -43,13 +46,15 @@ class Step:
             parts.append(f"{self.seconds:.1f} s")
         if self.loaded_rows is not None:
             parts.append(f"{self.loaded_rows} loaded")
+        if self.rejected_lines is not None:
             parts.append(f"{self.rejected_lines} rejected, {self.dropped_lines} dropped")
         return ", ".join([*parts, self.error] if self.error else parts)
 
 
-def describe(error: BaseException) -> str:
-    """An error's type and message, for the log."""
-    return f"{type(error).__name__}: {error}"
+def describe(error: BaseException) -> dict[str, str]:
+    """An error as a step's ``error_code``, which is Spark's or else the type, and ``error``."""
+    code = error.getCondition() if isinstance(error, PySparkException) else None
+    return {"error_code": code or type(error).__name__, "error": f"{type(error).__name__}: {error}"}
 
 
 class Run:
@@ -87,16 +92,19 @@ class Run:
         (self._folder / "steps").write_json(name, entry | asdict(step))
 
     @contextmanager
-    def step(self, layer: str | None, table_name: str) -> Iterator[None]:
-        """Time and record the enclosed work. An error is recorded and then passed on."""
-        started = time.monotonic()
+    def step(self, layer: str | None, table_name: str) -> Iterator[dict[str, int]]:
+        """Time and record the enclosed work, with the counts that it puts in the given mapping.
+
+        An error is recorded and then passed on.
+        """
+        started, counts = time.monotonic(), {}
         try:
-            yield
+            yield counts
         except Exception as error:
             seconds = time.monotonic() - started
-            self.record(Step(layer, table_name, FAILED, seconds, describe(error)))
+            self.record(Step(layer, table_name, FAILED, seconds, **describe(error)))
             raise
-        self.record(Step(layer, table_name, OK, time.monotonic() - started))
+        self.record(Step(layer, table_name, OK, time.monotonic() - started, **counts))
 
     @contextmanager
     def running(self) -> Iterator["Run"]:

@@ -6,65 +6,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import broadcast_if_small, left_join, lookup
+from smeltery.operators.shape import union_all
 from smeltery.operators.versions import latest_per_key
 from smeltery.scratch import checkpoint
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: str, order: Sequence[Column | str] = ()
-) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """The stored rows with ``changes`` inserted or put in their place; both have one row per key.
 
-    With an ``order``, whichever of a key's two rows comes first wins, so stale changes are ignored.
+    Whichever of a key's two rows comes first in ``order`` wins, so stale changes are ignored.
     """
     changes = checkpoint(changes.select(*stored.columns))
     changed_keys = broadcast_if_small(changes.select(key))
-    if order:
-        contested = stored.join(changed_keys, key, "left_semi").unionByName(changes)
-        # Wrapping the key forces a shuffle. Spark 4.1 drops it when both sides of a union are
-        # partitioned by the key, yet may then run them apart, so that both rows of a key win.
-        wrapped = contested.withColumn("_key", F.struct(key))
-        changes = latest_per_key(wrapped, ["_key"], order).drop("_key")
-    return stored.join(changed_keys, key, "left_anti").unionByName(changes)
+    contested = stored.join(changed_keys, key, "left_semi").unionByName(changes)
+    # Wrapping the key forces a shuffle. Spark 4.1 drops it when both sides of a union are
+    # partitioned by the key, yet may then run them apart, so that both rows of a key win.
+    winners = latest_per_key(contested.withColumn("_key", F.struct(key)), ["_key"], order)
+    return stored.join(changed_keys, key, "left_anti").unionByName(winners.drop("_key"))
 
 
 class GroupReplacement:
     """Replaces whole groups of rows by a later version, in a table that is stored in parts.
 
-    A group's rows share the ``group`` column, which is never null in ``changes``. A null
-    ``version`` is older than any other. Making the replacement scans only the stored table's
-    group, version and part; then just the ``parts`` that it names have to be rewritten.
+    A group's rows share their ``version`` and the ``group`` column, which is never null in
+    ``changes``. A null version is older than any other. The groups in the one-column frame
+    ``removed`` go without replacement. Making the replacement scans only the stored table's group,
+    version and part; then just the ``parts`` that it names have to be rewritten. Changes that are
+    no newer than the stored version name none.
     """
 
     def __init__(
-        self, stored: DataFrame, changes: DataFrame, group: str, version: str, part: Column
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        group: str,
+        version: str,
+        part: Column,
+        removed: DataFrame | None = None,
     ):
-        self._version, self._part = F.col(version), part
-        self._changes = checkpoint(changes)
-        newest = self._changes.groupBy(group).agg(F.max(version).alias("_offered"))
+        self._part, self._is_current = part, F.expr(f"(`{version}` >= _offered) IS TRUE")
+        changes = checkpoint(changes)
+        named = union_all([changes] if removed is None else [changes, removed.toDF(group)])
+        newest = named.groupBy(group).agg(F.max(version).alias("_offered"), F.lit(1).alias("_named"))
         self._offered = lookup(checkpoint(newest), group)
-        challenged = left_join(stored, self._offered).where("_offered IS NOT NULL")
-        found = checkpoint(challenged.select(group, version, part.alias("_part")).distinct())
-        self._held = lookup(found.groupBy(group).agg(F.max(version).alias("_held")).dropna(), group)
-        parts = found.select("_part").union(self._changes.select(part)).distinct()
-        self.parts = sorted(str(name) for (name,) in parts.collect())
 
-    def apply(self, stored_parts: DataFrame, extend: bool = False) -> DataFrame:
-        """The new rows of those parts.
+        challenged = left_join(stored, self._offered).where("_named IS NOT NULL")
+        found = challenged.select(group, part.alias("_part"), self._is_current.alias("_holds"))
+        found = checkpoint(found.distinct())
+        held = lookup(found.where("_holds").select(group, "_holds").distinct(), group)
+        marked = left_join(changes, self._offered, held)
+        self._added = marked.where(self._is_current & F.isnull("_holds"))
+        parts = found.where("NOT _holds").select("_part").union(self._added.select(part))
+        self.parts = sorted(str(name) for (name,) in parts.distinct().collect())
 
-        Changes of the very version that is stored are taken for a replay and ignored, unless
-        ``extend`` says that one version may arrive in several pieces.
-        """
-        offered, held = F.col("_offered"), F.col("_held")
-        kept = left_join(stored_parts, self._offered).where(
-            offered.isNull() | (self._version >= offered)
-        )
-        added = left_join(self._changes, self._offered, self._held).where(
-            (self._version == offered)
-            & (held.isNull() | ((held <= offered) if extend else (held < offered)))
-        )
+    def apply(self, stored_parts: DataFrame) -> DataFrame:
+        """The new rows of those parts."""
+        kept = left_join(stored_parts, self._offered).where(F.isnull("_named") | self._is_current)
         columns = stored_parts.columns
-        return kept.select(*columns).union(clustered_by(added.select(*columns), self._part))
+        return kept.select(*columns).union(clustered_by(self._added.select(*columns), self._part))
 
 
 def clustered_by(rows: DataFrame, part: Column) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every package keeps, in ``sql/``, one short statement per job that says what the job computes with
 no regard for scale. The tests hold the Spark jobs to them. A statement may select from another
-by its name, once it has listed that name in a ``-- uses:`` line.
+by its name, once it has listed that name in a ``-- uses:`` line. A line such as
+``-- replaces: a by b`` makes all statements that it uses see the rows of ``b`` in place of ``a``.
 """
 
 import re
@@ -28,6 +29,9 @@ def _in_dependency_order(names: Iterable[str]) -> dict[str, str]:
 def compose(text: str, uses: Iterable[str] = ()) -> str:
     """Make SQL runnable over the raw tables, by putting the statements that it uses before it."""
     used = _in_dependency_order([*_uses(text), *uses])
+    for name, other in re.findall(r"^-- replaces: (\w+) by (\w+)$", text, re.MULTILINE):
+        replacement = {name: statement(other)}
+        used = used | replacement if name in used else replacement | used
     definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in used.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})" if used else text
 

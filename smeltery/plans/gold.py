@@ -8,14 +8,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from smeltery.functions.codes import prefer_master_source
 from smeltery.operators.joins import Lookup, left_join, lookup
 from smeltery.operators.ordering import surrogate_key
 from smeltery.operators.shape import project_rename
 from smeltery.operators.versions import current_versions
+from smeltery.plans.silver import Rules
 from smeltery.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD
 from smeltery.session import concurrently
 
@@ -38,10 +40,15 @@ class Dimension:
         """Those of ``columns`` that this dimension has."""
         return [column for column in columns if column in GOLD[self.name].names]
 
-    def for_sales(self, rows: DataFrame, columns: Sequence[str]) -> Lookup:
+    def for_sales(self, rows: DataFrame, columns: Sequence[str], rules: Rules) -> Lookup:
         """A lookup that gives silver sales lines some columns of this dimension."""
-        business_key = F.col(self.business_key).alias(self.sales_column)
-        return lookup(rows.select(business_key, *columns), self.sales_column)
+        table = rows.select(F.col(self.business_key).alias(self.sales_column), *columns)
+        return lookup(table, self.sales_column, fold=partial(self.fold, rules))
+
+    def fold(self, rules: Rules, business_key: Column) -> Column:
+        """What is compared of a business key."""
+        is_text = GOLD[self.name][self.business_key].dataType == StringType()
+        return rules.fold(business_key) if is_text else business_key
 
 
 CUSTOMER_DIMENSION = Dimension(
@@ -79,15 +86,16 @@ WIDE_SALES_COLUMNS = (
 )
 
 
-def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def customer_rows(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, rules: Rules = Rules()
+) -> DataFrame:
     """The customer dimension before numbering. The CRM is the master for gender."""
     erp_tables = [
         demographics.selectExpr("cid AS cst_key", "bdate", "gen"),
         locations.selectExpr("cid AS cst_key", "cntry"),
     ]
-    lookups = concurrently(
-        customers.sparkSession, [partial(lookup, table, "cst_key") for table in erp_tables]
-    )
+    measure = [partial(lookup, table, "cst_key", fold=rules.fold) for table in erp_tables]
+    lookups = concurrently(customers.sparkSession, measure)
     enriched = left_join(customers, *lookups).withColumn(
         "gender", prefer_master_source(F.col("cst_gndr"), F.col("gen"))
     )
@@ -107,11 +115,12 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
-def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+def product_rows(products: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
     """The dimension of current products before numbering."""
     described = categories.selectExpr("id AS cat_id", "cat", "subcat", "maintenance")
+    current = current_versions(products, "prd_end_dt")
     return project_rename(
-        left_join(current_versions(products, "prd_end_dt"), lookup(described, "cat_id")),
+        left_join(current, lookup(described, "cat_id", fold=rules.fold)),
         {
             "product_id": "prd_id",
             "product_number": "prd_key",

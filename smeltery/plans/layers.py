@@ -5,36 +5,51 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery import schemas
 from smeltery.operators.joins import Lookup, repeated_rows
 from smeltery.operators.versions import current_versions
 from smeltery.plans import gold
-from smeltery.plans.silver import silver_table
+from smeltery.plans.silver import Rules, silver_table
 from smeltery.scratch import checkpoint
 from smeltery.session import concurrently
 from smeltery.sources.extract import read_extract
 from smeltery.sources.warehouse import Warehouse
 
 
+def stored_rules(warehouse: Warehouse) -> Rules:
+    """The options under which a warehouse's silver was loaded."""
+    products = warehouse.table("silver", schemas.PRODUCTS)
+    return Rules(**products.contents().labels.get("rules", {})) if products.exists() else Rules()
+
+
 class Layers:
     """Serves each table from storage if it is there, and derives it from the layer below if not.
 
     Checks, reports and models read through this class. So they run on a loaded warehouse at the
-    cost of a scan, and on a fresh extract before anything has been loaded.
+    cost of a scan, and on a fresh extract before anything has been loaded. Stored gold that is
+    older than its silver is passed over, so results always follow the silver.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, run_time: datetime = schemas.DEFAULT_RUN_TIME
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        run_time: datetime = schemas.DEFAULT_RUN_TIME,
+        rules: Rules | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.run_time = run_time
         self._warehouse = Warehouse(spark, data_dir)
+        self.rules = rules or stored_rules(self._warehouse)
         self._numbered: dict[str, DataFrame] = {}
 
     def is_stored(self, layer: str, name: str) -> bool:
-        """Whether the data folder is a warehouse that holds this table."""
+        """Whether the data folder is a warehouse that holds this table, up to date."""
+        if layer == "gold":
+            return name in self._warehouse.current("gold")
         return self._warehouse.table(layer, name).exists()
 
     def _read(self, layer: str, name: str) -> DataFrame:
@@ -58,7 +73,7 @@ class Layers:
         """A cleansed table."""
         if self.is_stored("silver", name):
             return self._read("silver", name).select(*schemas.SILVER[name].names)
-        return silver_table(name, self.bronze(name), self.run_time)
+        return silver_table(name, self.bronze(name), self.run_time, self.rules)
 
     def customer_ids(self) -> DataFrame:
         """Each silver customer's ``customer_id``. Cleansing keeps every id, so it is skipped."""
@@ -73,9 +88,10 @@ class Layers:
     def derive_dimension(self, dimension: gold.Dimension) -> DataFrame:
         """A dimension as silver implies it now, before numbering."""
         if dimension is gold.PRODUCT_DIMENSION:
-            return gold.product_rows(self.silver(schemas.PRODUCTS), self.silver(schemas.CATEGORIES))
+            sources = (schemas.PRODUCTS, schemas.CATEGORIES)
+            return gold.product_rows(*map(self.silver, sources), self.rules)
         sources = (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS)
-        return gold.customer_rows(*map(self.silver, sources))
+        return gold.customer_rows(*map(self.silver, sources), self.rules)
 
     def dimension_rows(self, dimension: gold.Dimension) -> DataFrame:
         """A dimension without its surrogate key, which spares a derived one the global sort."""
@@ -97,21 +113,20 @@ class Layers:
         def prepare(dimension: gold.Dimension) -> Lookup:
             wanted = dimension.own(columns)
             if dimension.key in wanted:
-                return dimension.for_sales(self.dimension(dimension), wanted)
+                return dimension.for_sales(self.dimension(dimension), wanted, self.rules)
             needed = dict.fromkeys([dimension.business_key, *wanted])
             rows = self.dimension_rows(dimension).select(*needed)
             if not wanted:
                 # The dimension only multiplies lines, which takes just its few repeated keys.
-                rows = repeated_rows(rows)
-            return dimension.for_sales(checkpoint(rows), wanted)
+                key = dimension.fold(self.rules, F.col(dimension.business_key))
+                rows = repeated_rows(rows.select(key.alias(dimension.business_key)))
+            return dimension.for_sales(checkpoint(rows), wanted, self.rules)
 
         return concurrently(self.spark, [partial(prepare, d) for d in gold.DIMENSIONS])
 
     def star(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named columns of the fact and of its dimensions."""
-        if not self.is_stored("gold", schemas.FACT_SALES):
+        stored = self._warehouse.current("gold")
+        if schemas.FACT_SALES not in stored:
             return gold.fact_rows(self.silver(schemas.SALES), self.sales_lookups(columns), columns)
-        stored = {name: self._warehouse.table("gold", name).contents() for name in schemas.GOLD}
-        if len({contents.labels.get("run") for contents in stored.values()}) > 1:
-            raise RuntimeError("The gold tables are from different refreshes; load gold again")
         return gold.widen_fact(lambda name: self._warehouse.read(stored[name]), columns)

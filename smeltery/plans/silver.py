@@ -1,5 +1,6 @@
 """From raw to cleansed rows: one function for each of the six tables."""
 
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
@@ -22,6 +23,22 @@ PRODUCT_ATTRIBUTES = ("prd_nm", "prd_cost", "prd_line")
 SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The options of a silver load, which the star built on it follows too.
+
+    With ``keep_unmapped_countries``, a country without a code keeps its name instead of becoming
+    null. With ``collated_keys``, text keys match despite ASCII case and trailing spaces.
+    """
+
+    keep_unmapped_countries: bool = False
+    collated_keys: bool = False
+
+    def fold(self, key: Column) -> Column:
+        """What is compared of a text key. Stored values always keep their spelling."""
+        return keys.collated_key(key) if self.collated_keys else key
+
+
 def standardize_customers(records: DataFrame) -> DataFrame:
     """Trim the names and spell out the codes of customer records, keeping every row."""
     return records.withColumns(
@@ -41,15 +58,17 @@ def cleanse_customers(raw: DataFrame) -> DataFrame:
     return standardize_customers(latest_per_key(identified, ["cst_id"], newest_first))
 
 
-def cleanse_products(raw: DataFrame) -> DataFrame:
+def cleanse_products(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every product version, with the key unpacked and an end date that can be trusted.
 
     Versions follow each other within the packed key, so a product number that is filed under two
     categories has two histories.
     """
-    ties = ["prd_id", *PRODUCT_ATTRIBUTES]
+    ties = ["prd_id", *PRODUCT_ATTRIBUTES, "prd_key"]
     packed_key = F.col("prd_key")
-    return rebuild_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", ties).withColumns(
+    versions = raw.withColumn("_history", rules.fold(packed_key))
+    dated = rebuild_validity(versions, ["_history"], "prd_start_dt", "prd_end_dt", ties)
+    return dated.drop("_history").withColumns(
         {
             "cat_id": keys.extract_category_id(packed_key),
             "prd_key": keys.extract_product_number(packed_key),
@@ -100,20 +119,21 @@ def cleanse_categories(raw: DataFrame) -> DataFrame:
     return raw.withColumn("maintenance", strip_carriage_return(F.col("maintenance")))
 
 
-def cleanse(name: str, raw: DataFrame, today: date) -> DataFrame:
+def cleanse(name: str, raw: DataFrame, today: date, rules: Rules = Rules()) -> DataFrame:
     """Apply the rules of the table ``name``. Columns that they don't know pass through."""
-    rules = {
+    steps = {
         schemas.CUSTOMERS: cleanse_customers,
-        schemas.PRODUCTS: cleanse_products,
+        schemas.PRODUCTS: partial(cleanse_products, rules=rules),
         schemas.SALES: cleanse_sales,
         schemas.DEMOGRAPHICS: partial(cleanse_demographics, today=today),
         schemas.CATEGORIES: cleanse_categories,
-        schemas.LOCATIONS: cleanse_locations,
+        schemas.LOCATIONS: partial(cleanse_locations, keep_unmapped=rules.keep_unmapped_countries),
     }
-    return rules[name](raw)
+    return steps[name](raw)
 
 
-def silver_table(name: str, raw: DataFrame, run_time: datetime) -> DataFrame:
+def silver_table(name: str, raw: DataFrame, run_time: datetime, rules: Rules) -> DataFrame:
     """The silver table ``name``: cleansed, stamped with the run time, and in its declared shape."""
-    stamped = audit_column(cleanse(name, raw, run_time.date()), schemas.LOAD_STAMP, run_time)
+    cleansed = cleanse(name, raw, run_time.date(), rules)
+    stamped = audit_column(cleansed, schemas.LOAD_STAMP, run_time)
     return conform_schema(stamped, schemas.SILVER[name])

@@ -1,34 +1,45 @@
 """Watch the nightly deliveries themselves: did each come, and was it of the usual size?"""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.shape import stack
 from smeltery.plans.layers import Layers
 from smeltery.schemas import CUSTOMER_DELIVERIES, DELIVERED_AT, PRODUCT_DELIVERIES, SALES_DELIVERIES
+from smeltery.scratch import checkpoint
 
 # A night is unusual if it is off by more than this factor from the mean of this many before it.
 USUAL_FACTOR = 2
 USUAL_NIGHTS = 7
 
 
-def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's rows per night from its first delivery to its last, with a ``verdict``.
+def delivery_calendar(spark: SparkSession, data_dir: str, until: date | None = None) -> DataFrame:
+    """Each table's rows on each night, with a ``verdict``: missing, low, high or usual.
 
-    The verdict is ``missing``, ``low``, ``high`` or ``usual``. Row checks can't see a delivery
-    that never came or was cut short.
+    All tables share one calendar, from the first night of any to the last of any, or to ``until``.
+    So a feed that stops or never comes is flagged, which no row check could see. The usual size is
+    taken from delivered nights only.
     """
     layers = Layers(spark, data_dir)
     night = F.to_date(DELIVERED_AT).alias("night")
-    tables = (CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES)
+    tables = [CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES]
     rows = stack("table_name", {table: layers.arrivals(table).select(night) for table in tables})
+    delivered = checkpoint(rows.groupBy("table_name", "night").count())
+
+    last = F.coalesce(F.lit(until), F.max("night")).alias("last")
+    period = delivered.agg(F.min("night").alias("first"), last).where("first <= last")
+    nights = period.select(F.explode(F.sequence("first", "last")).alias("night"))
+    calendar = nights.select(F.explode(F.lit(tables)).alias("table_name"), "night")
+
     by_night = Window.partitionBy("table_name").orderBy("night")
-    delivered = rows.groupBy("table_name", "night").count()
-    quiet_nights = F.zeroifnull(F.datediff(F.lead("night").over(by_night), "night") - 1)
-    calendar = (
-        delivered.withColumn("quiet_nights", quiet_nights)
-        .withColumn("later", F.explode(F.expr("sequence(0, quiet_nights)")))
-        .selectExpr("table_name", "night + later AS night", "if(later = 0, count, 0) AS row_count")
+    recent = F.avg("count").over(by_night.rowsBetween(1 - USUAL_NIGHTS, 0))
+    before = by_night.rowsBetween(Window.unboundedPreceding, -1)
+    counted = calendar.join(delivered.withColumn("recent", recent), calendar.columns, "left").select(
+        *calendar.columns,
+        F.zeroifnull("count").alias("row_count"),
+        F.last("recent", ignorenulls=True).over(before).alias("usual_rows"),
     )
     row_count, usual = F.col("row_count"), F.col("usual_rows")
     verdict = (
@@ -37,5 +48,4 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(row_count > usual * USUAL_FACTOR, "high")
         .otherwise("usual")
     )
-    usual_rows = F.avg(row_count).over(by_night.rowsBetween(-USUAL_NIGHTS, -1))
-    return calendar.withColumn("usual_rows", usual_rows).withColumn("verdict", verdict)
+    return counted.withColumn("verdict", verdict)

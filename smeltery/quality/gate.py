@@ -53,6 +53,5 @@ def sales_quality_gate(
     tables = {destination: warehouse.table(*name) for destination, name in DESTINATIONS.items()}
     screened = screen_sales(Layers(spark, data_dir))
     staged = tables[ACCEPTED].stage(screened, split_by=F.col("destination"))
-    for destination, table in tables.items():
-        table.commit(staged.only([destination]))
+    warehouse.commit({table: staged.only([destination]) for destination, table in tables.items()})
     return tables[ACCEPTED].read().union(tables[QUARANTINE].read())

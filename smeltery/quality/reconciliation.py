@@ -1,17 +1,22 @@
 """Follow rows and revenue through the layers, to see where they are lost, changed or multiplied."""
 
 from datetime import datetime
+from functools import partial
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
 from smeltery.operators.checks import value_counts
+from smeltery.operators.joins import Lookup, left_join
 from smeltery.operators.shape import stack, union_all
-from smeltery.plans.gold import DIMENSIONS
+from smeltery.plans.gold import DIMENSIONS, Dimension
 from smeltery.plans.layers import Layers
 from smeltery.plans.silver import cleanse, sales_repairs
 from smeltery.schemas import BRONZE, DEFAULT_RUN_TIME, FACT_SALES, SALES
+from smeltery.scratch import checkpoint
+from smeltery.session import concurrently
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,27 +68,44 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         name: (~repaired.eqNullSafe(F.col(name))).cast("int")
         for name, repaired in sales_repairs().items()
     }
-    bronze = layers.bronze(SALES).select(
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.lit(1).alias("bronze_lines"),
-        F.col("sls_sales").alias("bronze_amount"),
-        changed["sls_sales"].alias("amounts_repaired"),
-        changed["sls_price"].alias("prices_repaired"),
-        changed["sls_order_dt"].alias("dates_repaired"),
-    )
-    silver = layers.silver(SALES).selectExpr(
-        "sls_ship_dt AS shipping_date", "sls_sales AS silver_amount"
-    )
-    fact = layers.star("shipping_date", "sales_amount").selectExpr(
-        "shipping_date", "1 AS fact_rows", "sales_amount AS fact_amount"
+    raw = layers.bronze(SALES).withColumns(
+        {
+            "bronze_lines": F.lit(1),
+            "bronze_amount": F.col("sls_sales"),
+            "amounts_repaired": changed["sls_sales"],
+            "prices_repaired": changed["sls_price"],
+            "dates_repaired": changed["sls_order_dt"],
+        }
     )
+    if layers.is_stored("silver", SALES) or layers.is_stored("gold", FACT_SALES):
+        silver = layers.silver(SALES).selectExpr("sls_ship_dt", "sls_sales AS silver_amount")
+        fact = layers.star("shipping_date", "sales_amount").selectExpr(
+            "shipping_date AS sls_ship_dt", "1 AS fact_rows", "sales_amount AS fact_amount"
+        )
+        lines = union_all([raw, silver, fact])
+    else:
+        lines = _through_the_layers(raw, layers)
     measures = [
         *("bronze_lines", "bronze_amount", "silver_amount"),
         *("amounts_repaired", "prices_repaired", "dates_repaired"),
         *("fact_rows", "fact_amount"),
     ]
-    return (
-        union_all([bronze, silver, fact])
-        .groupBy(F.trunc("shipping_date", "month").alias("ship_month"))
-        .agg(*(total(name).alias(name) for name in measures))
+    by_month = lines.groupBy(F.trunc("sls_ship_dt", "month").alias("ship_month"))
+    return by_month.agg(*(total(name).alias(name) for name in measures))
+
+
+def _through_the_layers(raw: DataFrame, layers: Layers) -> DataFrame:
+    """Add to each raw line what it would become in silver and in the fact, within the same scan."""
+
+    def matches(dimension: Dimension) -> Lookup:
+        key = dimension.fold(layers.rules, F.col(dimension.business_key))
+        sizes = layers.dimension_rows(dimension).groupBy(key.alias(dimension.business_key)).count()
+        repeated = sizes.where("count > 1").withColumnRenamed("count", dimension.name)
+        return dimension.for_sales(checkpoint(repeated), [dimension.name], layers.rules)
+
+    lookups = concurrently(layers.spark, [partial(matches, d) for d in DIMENSIONS])
+    copies = prod(F.coalesce(dimension.name, F.lit(1)) for dimension in DIMENSIONS)
+    amount = sales_repairs()["sls_sales"]
+    return left_join(raw, *lookups).withColumns(
+        {"silver_amount": amount, "fact_rows": copies, "fact_amount": amount * copies}
     )

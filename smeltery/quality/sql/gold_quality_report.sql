@@ -1,9 +1,11 @@
 -- uses: dim_customers, dim_products, fact_sales
 WITH checks (check_name, violations) AS (
-    SELECT 'customer_key_sequence',
-        greatest(max(customer_key), count(*)) - count(DISTINCT customer_key) FROM dim_customers
-    UNION ALL SELECT 'product_key_sequence',
-        greatest(max(product_key), count(*)) - count(DISTINCT product_key) FROM dim_products
+    SELECT 'customer_key_sequence', count(*) FROM (
+        SELECT row_number() OVER () FROM dim_customers EXCEPT SELECT customer_key FROM dim_customers
+    )
+    UNION ALL SELECT 'product_key_sequence', count(*) FROM (
+        SELECT row_number() OVER () FROM dim_products EXCEPT SELECT product_key FROM dim_products
+    )
     UNION ALL SELECT 'customer_id_unique', count(*) FROM (
         SELECT 1 FROM dim_customers GROUP BY customer_id HAVING count(customer_id) <> 1
     )

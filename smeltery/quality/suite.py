@@ -54,17 +54,20 @@ def _row_checks(run_time: datetime) -> dict[str, dict[str, Column]]:
     }
 
 
-def _due_dates_as_text(layers: Layers) -> DataFrame:
-    """Staged due dates if there are any, since only they can be malformed; else those in bronze."""
-    if layers.has_arrivals(SALES_DELIVERIES):
+def _due_dates_as_text(layers: Layers, staged: bool) -> DataFrame:
+    if staged:
         return layers.arrivals(SALES_DELIVERIES)
     return layers.bronze(SALES).selectExpr("replace(string(sls_due_dt), '-') AS sls_due_dt")
 
 
 def silver_quality_report(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, staged: bool = True
 ) -> DataFrame:
-    """One row per check, with its number of violations and whether it passed."""
+    """One row per check, with its number of violations and whether it passed.
+
+    Due dates are checked in the folder's staged sales, where they are still text. For a folder that
+    has none, pass ``staged=False`` to check those in bronze.
+    """
     layers = Layers(spark, data_dir, run_time)
     row_checks = _row_checks(run_time)
     silver = {table: layers.silver(table) for table in row_checks}
@@ -72,7 +75,7 @@ def silver_quality_report(
     for name, table in {"customer_id": CUSTOMERS, "product_id": PRODUCTS}.items():
         results.append(tally(bad_keys(silver[table], [PRIMARY_KEYS[table]]), {name: F.count("*")}))
     due_dates = {"due_date": F.count_if(is_bad_compact_date(F.col("sls_due_dt")))}
-    results.append(tally(_due_dates_as_text(layers), due_dates))
+    results.append(tally(_due_dates_as_text(layers, staged), due_dates))
     return _report(results)
 
 
@@ -82,7 +85,8 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = layers.star(*(dimension.key for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:
         rows, key, business_key = layers.dimension(dimension), dimension.key, dimension.business_key
-        unused_numbers = F.greatest(F.max(key), F.count("*")) - F.count_distinct(key)
+        size = rows.count()
+        unused_numbers = size - F.count_distinct(F.when(F.col(key).between(1, size), F.col(key)))
         unmatched = facts.groupBy(key).count().join(rows, key, "left_anti")
         fact_checks = {
             f"fact_{key}_missing": total(F.when(F.isnull(key), F.col("count"))),

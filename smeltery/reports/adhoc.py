@@ -1,13 +1,27 @@
 """Analysts' own SQL over the published layers."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.gold import DIMENSIONS
-from smeltery.plans.layers import Layers
+from smeltery.jobs.gold import load_gold
 from smeltery.schemas import FACT_SALES, GOLD
 from smeltery.session import child_session
+from smeltery.sources.views import CATALOG_LOCK
 from smeltery.sources.warehouse import LAYERS, Warehouse
 
+# Nobody salts an analyst's join, so Spark is made to split the partitions of hot keys.
+_SKEW_SPLITTING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# A quoted text, which is left alone, or else the schema in the name of a gold table.
+_GOLD_SCHEMA = re.compile(
+    rf"""(['"])(?:\\.|(?!\1).)*\1|`?\bgold`?(?=\.`?(?:{'|'.join(GOLD)})\b)""", re.IGNORECASE
+)
+
 REVENUE_BY_COUNTRY_AND_LINE = """
 SELECT c.country, p.product_line, count(DISTINCT f.order_number) AS order_count,
        CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount
@@ -18,13 +32,21 @@ GROUP BY c.country, p.product_line
 """
 
 
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Publish every layer as it is now, and run Spark SQL. Bare table names mean gold."""
-    for layer in LAYERS:
-        warehouse.publish(layer)
-    session = child_session(warehouse.spark, {})
-    session.catalog.setCurrentDatabase(warehouse.schema_name("gold"))
-    return session.sql(statement)
+def run_sql(warehouse: Warehouse, statement: str, layers: tuple[str, ...] = LAYERS) -> DataFrame:
+    """Publish the layers as they are now, and run Spark SQL.
+
+    A star that is older than its silver is rebuilt first. Its tables go by their bare names or as
+    ``gold.<table>``, whatever the warehouse's prefix.
+    """
+    if warehouse.table("gold", FACT_SALES).exists() and FACT_SALES not in warehouse.current("gold"):
+        load_gold(warehouse)
+    session = child_session(warehouse.spark, _SKEW_SPLITTING)
+    with CATALOG_LOCK:
+        for layer in layers:
+            warehouse.publish(layer)
+        schema = f"`{warehouse.schema_name('gold')}`"
+        session.catalog.setCurrentDatabase(schema)
+        return session.sql(_GOLD_SCHEMA.sub(lambda m: m[0] if m[1] else schema, statement))
 
 
 def gold_adhoc_sql(
@@ -32,11 +54,12 @@ def gold_adhoc_sql(
 ) -> DataFrame:
     """Answer a query over the folder's ``dim_customers``, ``dim_products`` and ``fact_sales``.
 
-    The three names hold for this query alone, and a statement that isn't a query is refused.
+    Unless the folder holds an up-to-date star, one is first built in a scratch warehouse. A
+    statement that isn't a query is refused.
     """
-    layers = Layers(spark, data_dir)
-    star = {FACT_SALES: layers.star(*GOLD[FACT_SALES].names)}
-    star |= {dimension.name: layers.dimension(dimension) for dimension in DIMENSIONS}
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in star)
-    query = statement.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} (\n{query}\n)", **star)
+    warehouse = Warehouse(spark, data_dir, prefix=None)
+    if FACT_SALES not in warehouse.current("gold"):
+        warehouse = Warehouse.scratch(spark)
+        load_gold(warehouse, data_dir)
+    # Only a query can stand in parentheses.
+    return run_sql(warehouse, f"(\n{statement.rstrip().removesuffix(';')}\n)", ("gold",))

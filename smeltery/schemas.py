@@ -29,6 +29,7 @@ LOCATIONS = "erp_loc_a101"
 CUSTOMER_DELIVERIES = "crm_cust_delta"
 PRODUCT_DELIVERIES = "crm_prd_delta"
 SALES_DELIVERIES = "crm_sales_staging"
+DELETIONS = "crm_deletions"
 FEED_LINES = "feed_lines"
 
 DIM_CUSTOMERS = "dim_customers"
@@ -100,6 +101,7 @@ ARRIVALS = {
     CUSTOMER_DELIVERIES: _columns(*BRONZE[CUSTOMERS], delivered_at=_TIMESTAMP),
     PRODUCT_DELIVERIES: _columns(*BRONZE[PRODUCTS], delivered_at=_TIMESTAMP),
     SALES_DELIVERIES: _columns(*STAGED_SALES, delivered_at=_TIMESTAMP),
+    DELETIONS: _columns(cst_id=_BIGINT, prd_id=_BIGINT, sls_ord_num=_TEXT, delivered_at=_TIMESTAMP),
     FEED_LINES: _columns(file_name=_TEXT, feed=_TEXT, line_no=_BIGINT, line_text=_TEXT),
 }
 

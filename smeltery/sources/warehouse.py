@@ -6,19 +6,23 @@ changes nothing, and a table can be rebuilt from itself. One job at a time may w
 """
 
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.files import Folder
+from smeltery.functions.dates import storage_month
+from smeltery.operators.merge import clustered_by
 from smeltery.operators.shape import empty_frame
+from smeltery.schemas import FACT_SALES, GOLD, SILVER
 from smeltery.scratch import scratch_folder
-from smeltery.session import concurrently
+from smeltery.sources.views import Views
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
@@ -27,12 +31,23 @@ LAYERS = ("bronze", "silver", "gold", "quarantine")
 class Contents:
     """A set of written rows: the folder of each named part, relative to the warehouse.
 
-    Labels are facts that must change together with the rows, such as the last batch in them.
+    Labels are facts that must change together with the rows, such as the last batch in them. If
+    the parts are months, ``by_month`` names the date column.
     """
 
     schema: StructType
     parts: Mapping[str, str] = field(default_factory=dict)
     labels: Mapping[str, Any] = field(default_factory=dict)
+    by_month: str | None = None
+
+    @property
+    def stamp(self) -> str:
+        """A short text that changes whenever the rows do, since folders never change."""
+        return sha256(" ".join(sorted(self.parts.values())).encode()).hexdigest()[:32]
+
+    def labelled(self, **labels: Any) -> "Contents":
+        """The same rows with further labels."""
+        return replace(self, labels={**self.labels, **labels})
 
     def only(self, parts: Collection[str], columns: Iterable[str] | None = None) -> "Contents":
         """Those of the named parts that exist, optionally narrowed to some columns."""
@@ -41,17 +56,22 @@ class Contents:
 
 
 class Warehouse:
-    """The layers at ``location``. In SQL they are the schemas ``<prefix><layer>``."""
+    """The layers at ``location``. In SQL they are the schemas ``<prefix><layer>``.
+
+    With a ``prefix`` of None, the warehouse is a guest in the catalog; see :class:`Views`.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, location: str, prefix: str | None = ""):
         self.spark = spark
         self.folder = Folder(spark, location).absolute()
         self.prefix = prefix
+        self._views = Views(spark, self.folder.path, prefix)
+        self._own_folders: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse for a trial run. It shares no folder or SQL name with another."""
-        return cls(spark, scratch_folder(spark), prefix=f"scratch_{uuid4().hex[:8]}_")
+        """An empty warehouse for a trial run. It takes no SQL name from a lasting one."""
+        return cls(spark, scratch_folder(spark), prefix=None)
 
     def create_layers(self) -> None:
         """Make the layers that are missing."""
@@ -74,20 +94,40 @@ class Warehouse:
         folders = [f"{self.folder.path}/{part}" for part in contents.parts.values()]
         return self.spark.read.schema(contents.schema).parquet(*folders)
 
+    def silver_stamps(self) -> dict[str, str]:
+        """The state of the star's sources. Gold tables record it in their label ``silver``."""
+        return {t.name: t.contents().stamp for t in self.tables("silver") if t.name in SILVER}
+
+    def current(self, layer: str) -> dict[str, Contents]:
+        """What each table of a layer holds, leaving out gold that is older than its silver."""
+        stored = {table.name: table.contents() for table in self.tables(layer)}
+        if layer != "gold" or not stored:
+            return stored
+        refreshes = {stored[name].labels.get("run") for name in stored.keys() & GOLD.keys()}
+        if FACT_SALES in stored and len(refreshes) > 1:
+            raise RuntimeError("The gold tables are from different refreshes; load gold again")
+        stamps = self.silver_stamps()
+        return {name: c for name, c in stored.items() if c.labels.get("silver", stamps) == stamps}
+
+    def commit(self, changes: Mapping["Table", Contents]) -> None:
+        """Point tables at staged rows, all of them or none. New silver withdraws the gold views."""
+        if any(table.layer == "silver" and table.name in SILVER for table in changes):
+            self._views.withdraw_star()
+        # The notes of several tables count only from the moment that this one file exists.
+        switch = f"{uuid4().hex}.json" if len(changes) > 1 else None
+        for table, contents in changes.items():
+            table._write_note(contents, switch)
+        if switch:
+            (self.folder / "switches").write_json(switch, {})
+
     def schema_name(self, layer: str) -> str:
         """The SQL schema in which a layer is published."""
-        return f"{self.prefix}{layer}"
+        return self._views.schema_name(layer)
 
     def publish(self, layer: str) -> None:
-        """Create or replace a SQL view of what each table in a layer holds now."""
-        schema = self.schema_name(layer)
-        location = f"{self.folder.path}/{layer}".replace("'", r"\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
-        statements = [
-            f"CREATE OR REPLACE VIEW `{schema}`.`{table.name}` AS {self._select(table.contents())}"
-            for table in self.tables(layer)
-        ]
-        concurrently(self.spark, [partial(self.spark.sql, statement) for statement in statements])
+        """Create or replace a SQL view of each current table in a layer."""
+        queries = {name: self._select(contents) for name, contents in self.current(layer).items()}
+        self._views.replace(layer, queries)
 
     def _select(self, contents: Contents) -> str:
         if not contents.parts:
@@ -101,16 +141,28 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders that no table points at: replaced rows, and leftovers of failed or running jobs.
 
-        Nothing here deletes them, since a long query may still be reading one.
+        Loads don't delete them, since a long query may still be reading one.
         """
-        written, used = [], set()
-        for layer in LAYERS:
-            for name in (self.folder / layer).names():
-                folders = (self.folder / f"{layer}/{name}").names()
-                written += [f"{layer}/{name}/{f}" for f in folders if f.startswith("rows-")]
-            for table in self.tables(layer):
-                used.update(part.partition("/part=")[0] for part in table.contents().parts.values())
-        return [f"{self.folder.path}/{folder}" for folder in written if folder not in used]
+        tables = [table for layer in LAYERS for table in self.tables(layer)]
+        used = {part for table in tables for part in table.contents().parts.values()}
+        partly_used, unused = {part.partition("/part=")[0] for part in used}, []
+        for table in (f"{layer}/{t}" for layer in LAYERS for t in (self.folder / layer).names()):
+            for name in (self.folder / table).names():
+                if (folder := f"{table}/{name}") in partly_used:
+                    parts = (p for p in (self.folder / folder).names() if p.startswith("part="))
+                    unused += [f"{folder}/{p}" for p in parts if f"{folder}/{p}" not in used]
+                elif name.startswith("rows-"):
+                    unused.append(folder)
+        return [f"{self.folder.path}/{folder}" for folder in unused]
+
+    def discard_replaced(self, tables: Iterable["Table"]) -> list[str]:
+        """Delete the tables' unused folders that this very object wrote, and list the others."""
+        homes = tuple(f"{self.folder.path}/{table.layer}/{table.name}/" for table in tables)
+        replaced = [folder for folder in self.unused_folders() if folder.startswith(homes)]
+        own = [folder for folder in replaced if folder.startswith(tuple(self._own_folders))]
+        for folder in own:
+            Folder(self.spark, folder).delete()
+        return [folder for folder in replaced if folder not in own]
 
 
 def _note_name(version: int) -> str:
@@ -136,9 +188,21 @@ class Table:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free)
 
+    def _note(self) -> dict | None:
+        """The latest note that counts."""
+        for version in range(self._next_version() - 1, 0, -1):
+            note = self._notes.read_json(_note_name(version))
+            if not note.get("switch") or self.warehouse.folder.holds(f"switches/{note['switch']}"):
+                return note
+        return None
+
+    def _write_note(self, contents: Contents, switch: str | None) -> None:
+        note = {**vars(contents), "schema": contents.schema.jsonValue(), "switch": switch}
+        self._notes.write_json(_note_name(self._next_version()), note)
+
     def exists(self) -> bool:
         """Whether a write of this table has ever been completed."""
-        return not self._is_free(1)
+        return self._note() is not None
 
     def has_column(self, name: str) -> bool:
         """Whether the table exists and has such a column."""
@@ -146,11 +210,10 @@ class Table:
 
     def contents(self) -> Contents:
         """What the table points at now."""
-        version = self._next_version() - 1
-        if not version:
+        if not (note := self._note()):
             raise LookupError(f"{self.layer}.{self.name} has not been loaded")
-        note = self._notes.read_json(_note_name(version))
-        return Contents(StructType.fromJson(note["schema"]), note["parts"], note["labels"])
+        schema = StructType.fromJson(note["schema"])
+        return Contents(schema, note["parts"], note["labels"], note.get("by_month"))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some parts. Later writes don't affect the frame."""
@@ -161,6 +224,7 @@ class Table:
         """Write rows where no reader sees them yet, one part for each value of ``split_by``."""
         folder = f"{self.layer}/{self.name}/rows-{uuid4().hex}"
         target = self.warehouse.folder / folder
+        self.warehouse._own_folders.add(target.path)
         if split_by is None:
             rows.write.parquet(target.path)
             return Contents(rows.schema, {"all": folder})
@@ -168,14 +232,21 @@ class Table:
         parts = [name for name in target.names() if name.startswith("part=")]
         return Contents(rows.schema, {p.removeprefix("part="): f"{folder}/{p}" for p in parts})
 
+    def stage_months(self, rows: DataFrame, day: str, gather: bool = True) -> Contents:
+        """Stage rows by the month of the column ``day``; ``gather`` brings each month together."""
+        month = storage_month(F.col(day))
+        return replace(self.stage(clustered_by(rows, month) if gather else rows, month), by_month=day)
+
+    def stage_update(self, change: Callable[[DataFrame], DataFrame]) -> Contents:
+        """Stage a changed copy of the table, with the layout and the labels that it has."""
+        current = self.contents()
+        rows, day = change(self.warehouse.read(current)), current.by_month
+        staged = self.stage_months(rows, day, gather=False) if day else self.stage(rows)
+        return staged.labelled(**current.labels)
+
     def commit(self, contents: Contents, **labels: Any) -> None:
         """Point the table at staged rows, in place of all it held."""
-        note = {
-            "schema": contents.schema.jsonValue(),
-            "parts": contents.parts,
-            "labels": {**contents.labels, **labels},
-        }
-        self._notes.write_json(_note_name(self._next_version()), note)
+        self.warehouse.commit({self: contents.labelled(**labels)})
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -190,11 +261,19 @@ class Table:
 
     def replace_parts(self, parts: Collection[str], staged: Contents, **labels: Any) -> None:
         """Swap the named parts for staged ones. The other parts aren't read or rewritten."""
-        current = self.contents() if self.exists() else Contents(staged.schema)
-        kept = {name: folder for name, folder in current.parts.items() if name not in parts}
-        self.commit(Contents(current.schema, {**kept, **staged.parts}, current.labels), **labels)
+        self.commit(self._swapped(parts, staged), **labels)
 
     def append(self, staged: Contents, **labels: Any) -> None:
         """Add staged rows to those the table holds."""
-        added = Contents(staged.schema, {folder: folder for folder in staged.parts.values()})
-        self.replace_parts((), added, **labels)
+        self.commit(self.extended(staged), **labels)
+
+    def extended(self, staged: Contents) -> Contents:
+        """What the table would hold with staged rows added."""
+        return self._swapped((), Contents(staged.schema, {f: f for f in staged.parts.values()}))
+
+    def _swapped(self, parts: Collection[str], staged: Contents) -> Contents:
+        current = self.contents() if self.exists() else replace(staged, parts={})
+        if current.by_month != staged.by_month:
+            raise ValueError(f"{self.layer}.{self.name} is split differently from the new rows")
+        kept = {name: folder for name, folder in current.parts.items() if name not in parts}
+        return replace(current, parts={**kept, **staged.parts})

@@ -1,14 +1,17 @@
 """Keep each customer's newest record from changes that may arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.merge import upsert
-from smeltery.plans.silver import CUSTOMER_ATTRIBUTES, standardize_customers
-from smeltery.schemas import CUSTOMER_DELIVERIES, DELIVERED_AT
+from smeltery.incremental.customers import newest_record
+from smeltery.operators.versions import latest_per_key
+from smeltery.plans.silver import standardize_customers
+from smeltery.schemas import CUSTOMER_DELIVERIES
 from smeltery.sources.extract import stream_extract
-from smeltery.sources.warehouse import Warehouse
-from smeltery.streaming.runner import run_stream, with_state_on_disk
+from smeltery.sources.warehouse import Table, Warehouse
+from smeltery.streaming.runner import holds_batch, run_stream, with_state_on_disk
 
 
 def newest_so_far(changes: DataFrame) -> DataFrame:
@@ -16,21 +19,35 @@ def newest_so_far(changes: DataFrame) -> DataFrame:
 
     The state keeps the raw record, since ties are decided on raw values and may span batches.
     """
-    # Streams have no windows, so the newest record is the least of a struct that starts with ages.
-    record = F.struct(
-        F.isnull("cst_created_date"),
-        F.expr("DATE '1970-01-01' - cst_created_date"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - {DELIVERED_AT}"),
-        *CUSTOMER_ATTRIBUTES,
-        "cst_created_date",
-        DELIVERED_AT,
-    )
     by_customer = changes.where("cst_id IS NOT NULL").groupBy("cst_id")
-    newest = by_customer.agg(F.min(record).alias("record"), F.count("*").alias("records_seen"))
+    newest = by_customer.agg(newest_record().alias("record"), F.count("*").alias("records_seen"))
     flat = newest.select("cst_id", "record.*", "records_seen")
     return standardize_customers(flat.select(*changes.columns, "records_seen"))
 
 
+def current_customers(table: Table) -> DataFrame:
+    """One row per customer of the stream's table, which may also hold some superseded rows."""
+    return latest_per_key(table.read(), ["cst_id"], [F.desc("records_seen")])
+
+
+def _store_changes(table: Table, changed: DataFrame, batch_id: int) -> None:
+    """Append a batch's changed customers, and compact the table whenever it has doubled.
+
+    So the rows written stay in proportion to the changes, however large the table is.
+    """
+    staged = table.stage(changed)
+    if holds_batch(table, batch_id):
+        return
+    labels = table.contents().labels
+    rows = labels.get("rows", 0) + table.warehouse.read(staged).count()
+    compact_rows = labels.get("compact_rows") or rows
+    table.append(staged, batch=batch_id, rows=rows, compact_rows=compact_rows)
+    if rows > 2 * compact_rows:
+        compacted = table.stage(current_customers(table))
+        rows = table.warehouse.read(compacted).count()
+        table.commit(compacted, batch=batch_id, rows=rows, compact_rows=rows)
+
+
 def stream_customers_latest(
     spark: SparkSession,
     data_dir: str,
@@ -41,10 +58,5 @@ def stream_customers_latest(
     table = (warehouse or Warehouse.scratch(spark)).table("silver", "streamed_customers")
     newest = newest_so_far(stream_extract(with_state_on_disk(spark), data_dir, CUSTOMER_DELIVERIES))
     table.create(newest.schema)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        """Doing this twice is harmless, so the batch's number isn't needed."""
-        table.replace(upsert(table.read(), changed, "cst_id"))
-
-    run_stream(newest, table, store, interval)
-    return table.read()
+    run_stream(newest, table, partial(_store_changes, table), interval)
+    return current_customers(table)

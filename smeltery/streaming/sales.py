@@ -2,14 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import breaks_sales_identity, total
-from smeltery.functions.dates import storage_month
 from smeltery.incremental.sales import delivered_orders
-from smeltery.operators.joins import left_join, membership
-from smeltery.operators.merge import GroupReplacement
+from smeltery.operators.joins import broadcast_if_small, left_join, membership
 from smeltery.operators.shape import empty_frame
 from smeltery.plans.bronze import convert_sales, dated_sales
 from smeltery.plans.gold import fact_rows
@@ -24,6 +22,7 @@ from smeltery.schemas import (
     SALES,
     SALES_DELIVERIES,
 )
+from smeltery.scratch import checkpoint
 from smeltery.sources.extract import stream_extract
 from smeltery.sources.warehouse import Table, Warehouse
 from smeltery.streaming.runner import append_once, holds_batch, run_stream, with_state_on_disk
@@ -31,6 +30,8 @@ from smeltery.streaming.runner import append_once, holds_batch, run_stream, with
 # A line is late if it reaches the warehouse more than this many days after it was shipped.
 LATE_AFTER_DAYS = 7
 
+_DAILY_MEASURES = ("order_count", "line_count", "quantity", "sales_amount")
+
 
 def _append_batches(
     rows: DataFrame, transform: Callable[[DataFrame], DataFrame], table: Table, interval: str | None
@@ -58,7 +59,8 @@ def stream_fact_sales(
     keys = Layers(spark, data_dir).sales_lookups(columns)
 
     def facts(staged: DataFrame) -> DataFrame:
-        return fact_rows(cleanse_sales(dated_sales(staged)), keys, columns)
+        lines = cleanse_sales(dated_sales(staged))
+        return fact_rows(lines, [side.narrowed(lines) for side in keys], columns)
 
     arriving = stream_extract(spark, data_dir, SALES_DELIVERIES)
     return _append_batches(arriving, facts, table, interval)
@@ -73,20 +75,19 @@ def stream_sales_dedup(
     """Append each distinct converted line once, however often and however late it is sent again.
 
     ``dropDuplicates`` would shuffle every copy of a line to one task, whereas an aggregation
-    merges copies first. A line is new if the first batch that held it is also the latest.
+    merges copies first. A line is new if the batch holds all the copies that the state has counted.
     """
     table = (warehouse or Warehouse.scratch(spark)).table("bronze", "distinct_sales")
-    lines = dated_sales(stream_extract(with_state_on_disk(spark), data_dir, SALES_DELIVERIES))
-    sightings = (
-        lines.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*BRONZE[SALES].names)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    staged = stream_extract(with_state_on_disk(spark), data_dir, SALES_DELIVERIES)
+    lines = dated_sales(staged).select(*BRONZE[SALES].names)
+    counted = lines.groupBy(*lines.columns).count()
 
-    def first_copies(seen: DataFrame) -> DataFrame:
-        return seen.where("is_new").drop("is_new")
+    def first_copies(batch: DataFrame) -> DataFrame:
+        earlier = batch.groupBy(*lines.columns).agg(F.sum("count").alias("earlier_copies"))
+        return earlier.where("earlier_copies = 0").drop("earlier_copies")
 
-    return _append_batches(sightings, first_copies, table, interval)
+    less_this_batch = counted.union(lines.withColumn("count", F.lit(-1)))
+    return _append_batches(less_this_batch, first_copies, table, interval)
 
 
 def _order_days(staged: DataFrame) -> DataFrame:
@@ -102,11 +103,18 @@ def _order_days(staged: DataFrame) -> DataFrame:
     )
 
 
-def _daily_totals(order_days: DataFrame) -> DataFrame:
-    return order_days.groupBy("order_date").agg(
-        F.count_distinct("sls_ord_num").alias("order_count"),
-        *(total(name).alias(name) for name in ("line_count", "quantity", "sales_amount")),
-    )
+def _latest_versions(order_days: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to each day as it was last delivered; with a ``sign`` of -1, negated."""
+    latest = F.max(DELIVERED_AT).over(Window.partitionBy("sls_ord_num"))
+    counted = order_days.withColumn("latest", latest).where("delivered_at = latest")
+    sums = ((sign * F.sum(name)).alias(name) for name in _DAILY_MEASURES[1:])
+    by_day = counted.groupBy("sls_ord_num", "order_date")
+    return by_day.agg(F.lit(sign).alias("order_count"), *sums).drop("sls_ord_num")
+
+
+def _daily_totals(changes: DataFrame) -> DataFrame:
+    totals = changes.groupBy("order_date").agg(*(total(n).alias(n) for n in _DAILY_MEASURES))
+    return totals.where("line_count > 0")
 
 
 def stream_daily_sales(
@@ -117,27 +125,29 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep daily totals in which each order counts as it was last delivered.
 
-    A correction has to withdraw what the order added before, so each order's share is kept in a
-    table of its own, by month. Only the months that a batch touches are added up again.
+    A correction has to withdraw what the order added before, so each order's share is appended to
+    a ledger. A batch looks up its own orders there, and applies the difference to the days.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    orders, daily = warehouse.table("silver", "order_days"), warehouse.table("gold", "daily_sales")
+    ledger, daily = warehouse.table("silver", "order_days"), warehouse.table("gold", "daily_sales")
     staged = stream_extract(spark, data_dir, SALES_DELIVERIES)
-    orders.create(_order_days(staged).schema)
-    daily.create(_daily_totals(orders.read()).schema)
-    month = storage_month(F.col("order_date"))
+    nothing = _order_days(empty_frame(spark, staged.schema))
+    ledger.create(nothing.schema)
+    daily.create(_daily_totals(_latest_versions(nothing, 1)).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not holds_batch(orders, batch_id):
-            change = GroupReplacement(
-                orders.read(), _order_days(batch), "sls_ord_num", DELIVERED_AT, month
-            )
-            rows = change.apply(orders.read(change.parts), extend=True)
-            rewritten = orders.stage(rows, split_by=month)
-            orders.replace_parts(change.parts, rewritten, batch=batch_id, months=change.parts)
-        months = orders.contents().labels["months"]
-        unchanged = daily.read().where(~month.cast("string").isin(months))
-        daily.replace(unchanged.union(_daily_totals(orders.read(months))))
+        if holds_batch(daily, batch_id):
+            return
+        # Sorted files let the lookup skip all but the range of order numbers that it needs.
+        written = ledger.stage(_order_days(batch).sortWithinPartitions("sls_ord_num"))
+        new = warehouse.read(written)
+        [bounds] = new.agg(F.min("sls_ord_num"), F.max("sls_ord_num")).collect()
+        in_range = ledger.read().where(F.col("sls_ord_num").between(*bounds))
+        orders = broadcast_if_small(new.select("sls_ord_num"))
+        old = checkpoint(in_range.join(orders, "sls_ord_num", "left_semi"))
+        changes = _latest_versions(old, -1).union(_latest_versions(old.union(new), 1))
+        totals = daily.stage(_daily_totals(daily.read().union(changes)))
+        warehouse.commit({ledger: ledger.extended(written), daily: totals.labelled(batch=batch_id)})
 
     run_stream(staged, daily, update, interval)
     return daily.read()
@@ -163,7 +173,7 @@ def stream_quality_monitor(
     }
 
     def defects(staged: DataFrame) -> DataFrame:
-        by_delivery = left_join(convert_sales(staged), known).groupBy(DELIVERED_AT)
+        by_delivery = left_join(convert_sales(staged), known.narrowed(staged)).groupBy(DELIVERED_AT)
         return by_delivery.agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
 
     staged = stream_extract(spark, data_dir, SALES_DELIVERIES)

@@ -103,4 +103,7 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
             ("header_only.csv", schemas.LOCATIONS, 1, "cid,cntry"),
             ("other.csv", "other_feed", 2, "a,b"),
         ],
+        schemas.DELETIONS: rows(
+            12, *[late_ids + [None] * 30] * 2, [None, "SO1", "SO2", "SO30", "so3"], DELIVERY_TIMES
+        ),
     }

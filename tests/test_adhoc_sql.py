@@ -26,3 +26,15 @@ def test_own_with_clause_braces_order_and_semicolon(spark, dirty_extract):
 def test_only_queries_are_accepted(spark, empty_extract):
     with pytest.raises(ParseException):
         gold_adhoc_sql(spark, empty_extract, "CREATE VIEW mine AS SELECT 1")
+
+
+def test_names_may_carry_the_layer(spark, dirty_extract):
+    query = """
+        SELECT (SELECT count(DISTINCT gender) FROM gold.dim_customers) AS genders,
+               (SELECT count(*) FROM GOLD.dim_products) AS products,
+               count(*) AS facts, 'gold.fact_sales' AS name
+        FROM gold.fact_sales
+    """
+    plain = query.replace("FROM gold.", "FROM ").replace("GOLD.", "")
+    expected = sql_result(dirty_extract, compose(plain, uses=["fact_sales"]))
+    assert_same_table(gold_adhoc_sql(spark, dirty_extract, query), expected)

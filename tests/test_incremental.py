@@ -6,13 +6,17 @@ import pytest
 
 from smeltery.catalog import jobs
 from smeltery.incremental.customers import merged_customers
+from smeltery.incremental.facts import fact_sales_incremental, merge_facts, stable_fact, store_fact
+from smeltery.incremental.sales import merge_sales, sales_orders_merge
 from smeltery.incremental.summaries import monthly_product_sales
+from smeltery.jobs.bronze import nullify_sentinel
 from smeltery.plain_sql import statement
 from smeltery.plans.layers import Layers
 from smeltery.schemas import (
     BRONZE,
     CUSTOMER_DELIVERIES,
     CUSTOMERS,
+    DELETIONS,
     PRODUCT_DELIVERIES,
     SALES,
     SALES_DELIVERIES,
@@ -32,7 +36,7 @@ def extracts(tmp_path_factory) -> dict[str, str]:
     def extract(times: list[datetime]) -> str:
         deliveries = {
             table: [row for row in TABLES[table] if row[-1] in times]
-            for table in (CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES)
+            for table in (CUSTOMER_DELIVERIES, PRODUCT_DELIVERIES, SALES_DELIVERIES, DELETIONS)
         }
         tables = {table: TABLES[table] for table in BRONZE} | deliveries
         return write_extract(tmp_path_factory.mktemp("deliveries"), tables)
@@ -48,7 +52,9 @@ def extracts(tmp_path_factory) -> dict[str, str]:
         ("sales_orders_merge", ["early", "late", "early"]),
         ("monthly_product_sales", ["early", "late"]),
         ("customer_keys_stable", ["early", "late", "all"]),
-        ("late_customer_backfill", ["early", "all", "all"]),
+        ("late_customer_backfill", ["early", "late", "early"]),
+        ("late_customer_backfill", ["late", "early", "all"]),
+        ("warehouse_nightly_run", ["early", "late", "early"]),
     ],
 )
 def test_merging_in_steps_and_again(spark, warehouse, extracts, name, steps):
@@ -83,3 +89,32 @@ def test_a_corrected_order_moves_month_and_other_months_stay_put(spark, tmp_path
     for table, folder in january.items():
         assert table.contents().parts.keys() == {"202401", "202403"}
         assert table.contents().parts["202401"] == folder
+
+
+def test_an_update_between_merges_doubles_nothing(spark, warehouse, extracts):
+    table = warehouse.table("silver", SALES)
+    sales_orders_merge(spark, extracts["early"], warehouse)
+    table.commit(table.contents(), note="kept")
+    nullify_sentinel(table, "sls_due_dt", [date(1111, 11, 11)])
+    merged = sales_orders_merge(spark, extracts["late"], warehouse)
+    assert_same_table(merged, sql_result(extracts["all"], statement("sales_orders_merge")))
+
+    before_replay = table.contents()
+    sales_orders_merge(spark, extracts["all"], warehouse)
+    assert table.contents() == before_replay and before_replay.labels == {"note": "kept"}
+
+    table.replace(merged)
+    with pytest.raises(ValueError, match="by month"):
+        merge_sales(warehouse, Layers(spark, extracts["all"]).arrivals(SALES_DELIVERIES), LATE[0])
+
+
+def test_facts_merged_in_steps_and_again(spark, warehouse, extracts):
+    layers = Layers(spark, extracts["all"])
+    store_fact(warehouse, layers)
+    for step in ("early", "late"):
+        sales = Layers(spark, extracts[step]).arrivals(SALES_DELIVERIES)
+        merge_facts(warehouse, layers.arrivals(CUSTOMER_DELIVERIES), sales)
+    before_replay = stable_fact(warehouse).contents()
+    replayed = fact_sales_incremental(spark, extracts["all"], warehouse)
+    assert_same_table(replayed, sql_result(extracts["all"], statement("fact_sales_incremental")))
+    assert stable_fact(warehouse).contents() == before_replay

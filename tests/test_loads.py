@@ -42,8 +42,8 @@ def source_dir(tmp_path) -> str:
 def break_silver_sales(monkeypatch) -> None:
     working = silver.silver_table
 
-    def broken(name, raw, run_time):
-        rows = working(name, raw, run_time)
+    def broken(name, *arguments):
+        rows = working(name, *arguments)
         return rows.where("assert_true(sls_ord_num = 'SO1') IS NULL") if name == SALES else rows
 
     monkeypatch.setattr(silver, "silver_table", broken)
@@ -103,7 +103,7 @@ def test_a_missing_feed_is_an_error_not_an_empty_table(tmp_path, warehouse):
 def test_a_loaded_warehouse_has_its_own_due_dates_checked(spark, tmp_path, warehouse):
     lines = [f"SO1,P1,1,20240301,20240308,{due},1,1,1" for due in ("20240315", "20600101", "")]
     load_bronze(write_sources(tmp_path, {f"{SALES}/a.csv": "\n".join(["", *lines])}), warehouse)
-    report = silver_quality_report(spark, warehouse.folder.path)
+    report = silver_quality_report(spark, warehouse.folder.path, staged=False)
     assert report.where("NOT passed").collect() == [("due_date", 1, False)]
 
 
@@ -132,7 +132,7 @@ def test_restart_builds_only_what_is_missing(
     run_warehouse(source_dir, warehouse, RUN_TIME)
     assert bag(gold.published_sales(warehouse)) == EXPECTED_STAR
     attempts = bag(warehouse_status(warehouse).select("attempt"))
-    assert attempts == ({(2,): 15} if sources_change else {(1,): 11, (2,): 4})
+    assert attempts == ({(2,): 15} if sources_change else {(1,): 8, (2,): 7})
 
 
 def test_nulling_placeholders_twice_equals_once(spark, warehouse, dirty_extract):
@@ -169,3 +169,20 @@ def test_reports_read_a_stored_star(spark, warehouse, dirty_extract):
     passed = {row.check_name: row.passed for row in gold_quality_report(spark, location).collect()}
     assert not passed["product_key_sequence"] and not passed["fact_product_key_dangling"]
     assert passed["customer_key_sequence"] and passed["fact_customer_key_dangling"]
+
+
+def test_a_restart_picks_up_an_edit_of_the_same_size(monkeypatch, tmp_path, source_dir, warehouse):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="USER_RAISED"):
+        break_silver_sales(patch)
+        run_warehouse(source_dir, warehouse, RUN_TIME)
+    name = f"{SALES}/a.csv"
+    write_sources(tmp_path / "source", {name: SOURCE_FILES[name].replace("40,2,25", "75,3,25")})
+    run_warehouse(source_dir, warehouse, RUN_TIME)
+    assert bag(gold.published_sales(warehouse).select("sales_amount")) == bag([(75,), (51,)])
+
+
+def test_a_failed_first_feed_leaves_the_sales_unread(tmp_path, warehouse):
+    source_dir = write_sources(tmp_path, SOURCE_FILES | {f"{CUSTOMERS}/b.csv": "cut\n" * 12})
+    with pytest.raises(LoadError, match=CUSTOMERS):
+        load_bronze(source_dir, warehouse, ErrorLimit())
+    assert (warehouse.folder / "bronze").names() == [CUSTOMERS]

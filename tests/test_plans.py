@@ -54,3 +54,9 @@ def test_large_inputs_meet_no_single_task_broadcast_or_python(
 ):
     plan = plan_of(jobs()[name](spark_at_scale, dirty_extract))
     assert not re.search("SinglePartition|Broadcast|Cartesian|EvalPython", plan)
+
+
+@pytest.mark.parametrize("name", ["sales_cube", "sales_reconciliation", "monthly_sales_trend"])
+def test_the_sales_are_read_and_joined_once(spark_at_scale, dirty_extract, plan_of, name):
+    plan = plan_of(jobs()[name](spark_at_scale, dirty_extract))
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin"), plan.count("Expand")) == (1, 2, 0)

@@ -1,13 +1,16 @@
 """What a comparison of unordered rows with SQL can't show. The rows here are made up."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
+from smeltery import schemas
 from smeltery.quality.audits import silver_value_domains
 from smeltery.quality.checks import check_sales_identity
+from smeltery.quality.deliveries import delivery_calendar
 from smeltery.quality.gate import DESTINATIONS, sales_quality_gate
 from smeltery.quality.reconciliation import cleansing_impact
+from smeltery.quality.suite import gold_quality_report
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from tests.support import bag, sql_result, write_extract
 
@@ -69,3 +72,32 @@ def test_cleansing_impact_counts_each_kind_of_change(spark, tmp_path):
             (CATEGORIES, "maintenance", "rewritten", 1),
         ]
     )
+
+
+def test_calendar_sees_feeds_that_stop_pause_or_never_come(spark, tmp_path):
+    def deliveries(table: str, sizes: list[int]) -> list[tuple]:
+        blank = [None] * (len(schemas.ARRIVALS[table]) - 1)
+        return [(*blank, datetime(2024, 11, n)) for n, k in enumerate(sizes, 1) for _ in range(k)]
+
+    sizes = {schemas.CUSTOMER_DELIVERIES: [4, 2, 1], schemas.SALES_DELIVERIES: [4, 0, 0, 0, 4, 8, 11]}
+    data_dir = write_extract(tmp_path, {table: deliveries(table, sizes[table]) for table in sizes})
+    nights = sorted(delivery_calendar(spark, data_dir, until=date(2024, 11, 8)).collect())
+    assert [" ".join(row.verdict for row in nights[n : n + 8]) for n in (0, 8, 16)] == [
+        "usual usual low missing missing missing missing missing",
+        "missing missing missing missing missing missing missing missing",
+        "usual missing missing missing usual usual high missing",
+    ]
+    assert delivery_calendar(spark, data_dir).count() == 3 * 7
+
+
+@pytest.mark.parametrize(
+    ("keys", "violations"),
+    [([3, 1, 2], 0), ([0, 1, 2], 1), ([-1, None, 3], 2), ([1, 1, 2], 1), ([1, 2, 9], 1)],
+)
+def test_keys_must_run_from_one_to_the_row_count(spark, warehouse, keys, violations):
+    for name, schema in schemas.GOLD.items():
+        warehouse.table("gold", name).create(schema)
+    rows = spark.createDataFrame([(key, *[None] * 9) for key in keys], schemas.GOLD["dim_customers"])
+    warehouse.table("gold", "dim_customers").replace(rows)
+    report = gold_quality_report(spark, warehouse.folder.path).collect()
+    assert ("customer_key_sequence", violations, not violations) in report

@@ -2,8 +2,11 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from hashlib import md5
 from itertools import count
 from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +17,7 @@ from smeltery.plans.bronze import data_lines, triage_lines
 from smeltery.schemas import BRONZE, CUSTOMER_DELIVERIES, FEED_LINES, SALES, SALES_DELIVERIES
 from smeltery.session import child_session
 from smeltery.sources.extract import BATCH_SIZE_SETTING, read_extract
-from smeltery.sources.warehouse import Table
+from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import append_once, last_batch
 from smeltery.streaming.sales import stream_quality_monitor
 from tests.dirty_data import dirty_tables
@@ -32,14 +35,14 @@ STREAMS = {
 
 def crash_after_one_commit(monkeypatch) -> None:
     """Let one table take its rows, then fail before the others do and before Spark takes note."""
-    commit, calls = Table.commit, count()
+    commit, calls = Warehouse.commit, count()
 
     def commit_and_crash(*arguments, **labels):
         if next(calls) == 0:
             commit(*arguments, **labels)
         raise OSError("crash made up for the test")
 
-    monkeypatch.setattr(Table, "commit", commit_and_crash)
+    monkeypatch.setattr(Warehouse, "commit", commit_and_crash)
 
 
 @pytest.mark.parametrize(("name", "source"), STREAMS.items())
@@ -93,3 +96,48 @@ def test_a_running_stream_takes_file_after_file(spark, tmp_path, warehouse):
             for query in session.streams.active:
                 query.stop()
     assert_same_table(running.result(), sql_result(data_dir, statement("stream_quality_monitor")))
+
+
+def shuffled_bytes(spark) -> int:
+    """How much the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def customer_change(number: int, night: int) -> tuple:
+    return (number, uuid4().hex, "A", "B", "M", "F", None, datetime(2024, 11, night))
+
+
+def order(number: int, night: int) -> tuple:
+    name = md5(str(number).encode()).hexdigest()
+    return (name, "P1", str(number), *["20241008"] * 3, 5, 1, 5, datetime(2024, 11, night))
+
+
+@pytest.mark.parametrize(
+    ("name", "row", "table"),
+    [
+        ("stream_customers_latest", customer_change, ("silver", "streamed_customers")),
+        ("stream_daily_sales", order, ("silver", "order_days")),
+    ],
+)
+def test_a_tiny_batch_neither_rewrites_nor_shuffles_the_table(
+    spark, tmp_path, warehouse, name, row, table
+):
+    data_dir = write_extract(tmp_path, {STREAMS[name]: [row(n, 1) for n in range(20_000)]})
+    jobs()[name](spark, data_dir, warehouse)
+    folders, shuffled = warehouse.table(*table).contents().parts, shuffled_bytes(spark)
+
+    add_rows(data_dir, STREAMS[name], [row(1, 2), row(2, 2)])
+    result = jobs()[name](spark, data_dir, warehouse)
+    assert shuffled_bytes(spark) - shuffled < 20_000
+    assert folders.items() < warehouse.table(*table).contents().parts.items()
+    assert_same_table(result, sql_result(data_dir, statement(name)))
+
+
+def test_superseded_customers_are_compacted_away(spark, tmp_path, warehouse):
+    data_dir = write_extract(tmp_path, {CUSTOMER_DELIVERIES: [customer_change(1, n) for n in (1, 2, 3)]})
+    session = child_session(spark, {BATCH_SIZE_SETTING: "1", "spark.sql.shuffle.partitions": "1"})
+    jobs()["stream_customers_latest"](session, data_dir, warehouse)
+    [stored] = warehouse.table("silver", "streamed_customers").read().collect()
+    assert (stored.delivered_at.day, stored.records_seen) == (3, 3)
