@@ -25,7 +25,8 @@ def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> Iter
     cuts = np.flatnonzero(np.diff(block_counts.cumsum() // _COMPARISONS_AT_ONCE)) + 1
     for some, counts in zip(np.split(queries, cuts), np.split(block_counts, cuts)):
         query = some.repeat(counts)
-        block = (query + 1) // 64 + np.arange(len(query)) - (counts.cumsum() - counts).repeat(counts)
+        blocks_on = np.arange(len(query)) - (counts.cumsum() - counts).repeat(counts)
+        block = (query + 1) // 64 + blocks_on
         skipped = np.maximum(query + 1 - 64 * block, 0).astype(np.uint64)
         beyond = np.maximum(64 * (block + 1) - ends[query], 0).astype(np.uint64)
         lanes = (_ALL_LANES << skipped) & (_ALL_LANES >> beyond)

@@ -15,7 +15,8 @@ WITH texts AS (
 ), runs AS (
     SELECT kind, id, width, unnest(range(1, len(words) - width + 2)) AS start,
            unnest([
-               array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+               array_to_string(words[i:i + width - 1], ' ')
+               FOR i IN range(1, len(words) - width + 2)
            ]) AS run
     FROM split JOIN widths ON kind = 'document' OR width = least(len(words), 10)
 ), hits AS (

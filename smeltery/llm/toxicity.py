@@ -132,7 +132,8 @@ def _toxic_sentences(toxic: Sequence[bytes], usage: Counter) -> tuple[list, list
 
     sentences, culprits = [], []
     for text in toxic:
-        sentence_of = {word: part for part in map(words, _SENTENCE_END.split(text)) for word in part}
+        parts = map(words, _SENTENCE_END.split(text))
+        sentence_of = {word: part for part in parts for word in part}
         likeliest = nlargest(3, sentence_of, key=evidence.__getitem__)
         for word in likeliest:
             if 2 * evidence[word] > evidence[likeliest[0]] and evidence[word] >= 1:

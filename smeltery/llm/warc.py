@@ -94,7 +94,9 @@ def write_pages(pages: DataFrame, path: str, captured: datetime, revisit_from: i
 
     large = rows.where(F.length("payload") >= revisit_from)
     digests = scratch_table(large.select("row_key", F.sha2("payload", 256).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.min("row_key").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("row_key").alias("original"), F.count("*").alias("n")
+    )
     repeated = lookup(scratch_table(groups.where("n > 1")), "digest")
     links = left_join(digests, repeated).where("n > 1").select("row_key", "original").distinct()
 

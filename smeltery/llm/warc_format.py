@@ -23,7 +23,7 @@ _TRAINING_BYTES = 2**20
 
 
 class Record(NamedTuple):
-    """A record at an offset of its file, with field names in lower case; or what was wrong there."""
+    """A record with its field names in lower case, or else the fault at that offset."""
 
     offset: int
     fields: dict[str, str]
@@ -156,7 +156,8 @@ def _parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     _check_digest(fields, "warc-block-digest", block)
-    if fields["warc-type"] != "revisit" and not {"warc-truncated", "warc-segment-number"} & {*fields}:
+    is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
+    if fields["warc-type"] != "revisit" and not is_partial:
         _check_digest(fields, "warc-payload-digest", payload)
     return fields, payload
 

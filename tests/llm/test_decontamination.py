@@ -25,7 +25,9 @@ def test_automaton_finds_what_brute_force_finds():
     for _ in range(1500):
         texts = [random.choices([b"a", b"b", b"c"], k=random.randint(0, 9)) for _ in range(5)]
         stream = random.choices([b"a", b"b", b"c", b"x"], [4, 4, 4, 1], k=40)
-        items = [(str(n), words, random.randint(1, len(words) or 1)) for n, words in enumerate(texts)]
+        items = [
+            (str(n), words, random.randint(1, len(words) or 1)) for n, words in enumerate(texts)
+        ]
         expected = {
             (at, at + width, name)
             for name, words, width in items
@@ -49,7 +51,8 @@ def test_odd_documents_are_reported_alike_for_any_block_size(spark, benchmark, b
         (6, f"{prose(1, 200_000)} straße 42"),
     ]
     found = find_contamination(documents(spark, rows), benchmark, block_bytes=block_bytes)
-    assert bag((r.doc_id, r.n_words, str(r.spans), *r.item_ids, r.n_hit) for r in found.collect()) == bag(
+    listed = [(r.doc_id, r.n_words, str(r.spans), *r.item_ids, r.n_hit) for r in found.collect()]
+    assert bag(listed) == bag(
         [
             (1, 15, "[[1, 15]]", "10", "2", 14),
             (2, 9, "[]", 0),
@@ -79,7 +82,7 @@ def test_spans_are_cut_and_no_match_is_left(spark, benchmark):
         (6, f"{filler} no (straße 42) id"),
     ]
     kept = decontaminate(documents(spark, rows), benchmark).collect()
-    assert {r.doc_id: r.text for r in kept} == {1: f"Über {filler} <> end", 2: filler, 3: None, 4: ""}
+    assert dict(r[:2] for r in kept) == {1: f"Über {filler} <> end", 2: filler, 3: None, 4: ""}
     assert_extras_untouched(kept)
 
 

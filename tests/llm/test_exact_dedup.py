@@ -49,7 +49,7 @@ def test_colliding_digests_make_no_copies(spark_at_scale, tmp_path):
     folder.mkdir()
     for rows in [(1, "ab"), (2, "cd"), (3, "ab")], [(4, "cd"), (5, "ef"), (6, "ab"), (7, None)]:
         land(folder, rows)
-        record_sightings(str(folder), sightings, lambda text: F.substring(F.concat(F.lit(b"!"), text), 1, 1))
+        record_sightings(str(folder), sightings, lambda text: F.unhex(F.hex(F.length(text) % 2)))
     keepers = copy_groups(sightings.read()).select("doc_id", "keep_id").collect()
     assert dict(keepers) == {1: 6, 3: 6, 6: 6, 2: 4, 4: 4, 5: 5, 7: 7}
 

@@ -12,7 +12,8 @@ from tests.support import bag
 
 
 def scan(spark, texts) -> list[list]:
-    return [row.notices for row in sorted(scan_licenses(documents(spark, enumerate(texts))).collect())]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    return [row.notices for row in sorted(scanned.collect())]
 
 
 def test_increasing_subsequence_is_as_long_as_brute_force():
@@ -46,7 +47,8 @@ def test_every_template_is_told_from_the_others(spark):
 def test_edited_repeated_and_absent_notices(spark):
     mit = "Released under the MIT License"
     # The notices are altered on purpose.
-    edited = next(t.text for t in TEMPLATES if t.key_words == "sublicense").replace("Software", "Work")
+    [grant] = (each.text for each in TEMPLATES if each.key_words == "sublicense")
+    edited = grant.replace("Software", "Work")
     texts = [
         edited.replace("free of charge", "gladly and free of any charge"),
         f"É {mit}. {mit}. All rights reserved.",

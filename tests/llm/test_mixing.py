@@ -42,7 +42,9 @@ def test_chances_follow_quality(spark):
 
 
 def test_odd_documents(spark):
-    rows = [(1, None, "blank"), (2, "", "blank"), (None, "a\xa0b\x0bc", "x"), (4, "w " * 10**5, "x")]
+    rows = [
+        (1, None, "blank"), (2, "", "blank"), (None, "a\xa0b\x0bc", "x"), (4, "w " * 10**5, "x")
+    ]
     plan = plan_mix(documents(spark, [*rows, rows[3]]), Recipe([1]), prose_share()).collect()
     assert Counter((row.doc_id, row.size, row.target, row.copies) for row in plan) == {
         (1, 0, 0, 0): 1,

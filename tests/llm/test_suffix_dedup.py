@@ -28,12 +28,15 @@ def assert_like_brute_force(spark, rows, length, crowd=CROWD):
         expected.append((doc_id, len(text), bytes(compress(text, stays)), *spans))
 
     result = remove_repeats(documents(spark, rows), length, crowd).collect()
-    assert bag((r.doc_id, r.n_bytes, bytes(r.kept), *map(tuple, r.spans)) for r in result) == bag(expected)
+    actual = [(r.doc_id, r.n_bytes, bytes(r.kept), *map(tuple, r.spans)) for r in result]
+    assert bag(actual) == bag(expected)
 
 
 @pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
 def test_ties_are_ranked_across_batches_and_tasks(spark_at_scale, batch_rows):
-    spark = child_session(spark_at_scale, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    spark = child_session(
+        spark_at_scale, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    )
     keys = [40] * 50 + Random(batch_rows).choices(range(90), k=100)
     frame = spark.createDataFrame(list(enumerate(keys)), "id bigint, key bigint")
     ranks = dict(rank_ties(frame, ["key"], ["id"]).collect())

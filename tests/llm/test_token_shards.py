@@ -46,7 +46,8 @@ def test_encoding_word_by_word_changes_no_token(tokenizer):
     random = Random(1)
     pieces = [*"   \n\t\xa0\x1c\x85\u2003\u3000\0|'é漢", "\0 |", "'s", "the", "42", "?!"]
     texts = ["".join(random.choices(pieces, k=random.randint(0, 10))) for _ in range(20_000)]
-    for text, packed in zip(texts, tokenizer.encode([text.encode() for text in texts]), strict=True):
+    encoded = tokenizer.encode([text.encode() for text in texts])
+    for text, packed in zip(texts, encoded, strict=True):
         ids = np.frombuffer(packed, tokenizer.dtype).tolist()
         assert ids == [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_of_text]
     assert [len(packed) for packed in tokenizer.encode([b"", b""])] == [2, 2]
@@ -71,13 +72,16 @@ def test_every_text_comes_back_from_the_shards(written, tokenizer):
 def test_reading_resumes_at_any_slot(written):
     whole = [sequence.tolist() for sequence in read_sequences(str(written[0]))]
     for slot in (1, 100, 257, len(whole)):
-        assert [sequence.tolist() for sequence in read_sequences(str(written[0]), slot)] == whole[slot:]
+        resumed = read_sequences(str(written[0]), slot)
+        assert [sequence.tolist() for sequence in resumed] == whole[slot:]
 
 
 def test_files_depend_on_neither_partitions_nor_passes(spark, written, tmp_path):
     session = child_session(spark, {"spark.sql.shuffle.partitions": "3"})
     write_token_shards(documents(session, ROWS[::-1]), str(tmp_path), passes=1, **SMALL)
-    first, second = ({p.name: p.read_bytes() for p in f.glob("*.bin")} for f in (written[0], tmp_path))
+    first, second = (
+        {p.name: p.read_bytes() for p in f.glob("*.bin")} for f in (written[0], tmp_path)
+    )
     assert first == second and len(first) > 2
 
 

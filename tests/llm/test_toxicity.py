@@ -21,7 +21,9 @@ def machine(spark):
     sentences = [(n, f"{prose(n, 6)} {INSULTS[n % 3] if n < 45 else 'fine'}.") for n in range(300)]
     labels = [(n, int(n < 45)) for n in range(300)] + [(0, 0), (300, None), (None, 1), (301, 1)]
     rows = [*sentences, (300, "unlabelled"), (301, None)]
-    return train(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), SMALL)
+    return train(
+        documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), SMALL
+    )
 
 
 def test_kernel_counts_shared_subsequences_less_their_gaps():
@@ -32,7 +34,8 @@ def test_kernel_counts_shared_subsequences_less_their_gaps():
         return found
 
     words = [b"a", b"cat", b"cart", b"banana", b"aaaaaaa", "née".encode()]
-    raw = np.array([[sum(w * weights(b)[s] for s, w in weights(a).items()) for b in words] for a in words])
+    features = list(map(weights, words))
+    raw = np.array([[sum(a[s] * b[s] for s in a) for b in features] for a in features])
     expected = raw / np.sqrt(np.outer(raw.diagonal(), raw.diagonal()))
     assert kernel(words, words[1:4]) == pytest.approx(expected[:, 1:4], abs=1e-5)
 
@@ -48,7 +51,8 @@ def test_disguised_insults_are_caught_and_clean_texts_pass(spark, machine):
         f"{prose(900, 100_000)} blockhead",
     ]
     clean = [prose(901, 500), "fine", "wholly unknown words", "漢字" * 5000, "x" * 100_000]
-    scores = dict(row[:2] for row in score(documents(spark, enumerate(toxic + clean)), machine).collect())
+    scored = score(documents(spark, enumerate(toxic + clean)), machine)
+    scores = dict(scored.select("doc_id", "score").collect())
     assert [scores[n] >= 0.5 for n in sorted(scores)] == [True] * len(toxic) + [False] * len(clean)
     assert all(0 <= value <= 1 for value in scores.values())
 

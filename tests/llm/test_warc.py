@@ -20,7 +20,9 @@ BY_HAND = (
 
 def archive(count: int) -> bytes:
     fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2020-02-02"}
-    write_archive(file := BytesIO(), (encode_record(fields, prose(n, 99).encode()) for n in range(count)))
+    write_archive(
+        file := BytesIO(), (encode_record(fields, prose(n, 99).encode()) for n in range(count))
+    )
     return file.getvalue()
 
 
