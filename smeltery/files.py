@@ -5,6 +5,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -53,7 +54,8 @@ class Folder:
         """A number that changes with the path, length or modification time of any file inside."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reader.load(self.path)
-        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+        hashes = F.xxhash64("path", "length", "modificationTime")
+        return listing.agg(F.bit_xor(hashes)).first()[0] or 0
 
     def delete(self) -> None:
         """Remove the folder and all in it. Use it only on one that the running job has made."""

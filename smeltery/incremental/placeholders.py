@@ -35,9 +35,9 @@ def _ledger(warehouse: Warehouse) -> Table:
 
 def _entries(sales: DataFrame, customer_deliveries: DataFrame) -> list[DataFrame]:
     """Ledger rows for some typed sales and some customer records."""
-    per_delivery = sales.groupBy("sls_cust_id", DELIVERED_AT).count()
+    per_delivery = sales.groupBy(F.col("sls_cust_id").alias("customer_id"), DELIVERED_AT).count()
     return [
-        per_delivery.selectExpr("sls_cust_id AS customer_id", "array((delivered_at, count)) AS lines"),
+        per_delivery.selectExpr("customer_id", "array((delivered_at, count)) AS lines"),
         customer_deliveries.groupBy(F.col("cst_id").alias("customer_id")).agg(
             F.min(DELIVERED_AT).alias("resolved_at"), newest_record().alias("record")
         ),
@@ -56,7 +56,8 @@ def _store(warehouse: Warehouse, entries: list[DataFrame], known_ids: DataFrame)
 
     waiting = warehouse.read(ledger).selectExpr(
         "customer_id",
-        "aggregate(lines, 0L, (n, l) -> n + if(l.delivered_at >= resolved_at, 0, l.count)) AS waiting",
+        "aggregate(lines, 0L, (n, l) -> n + if(l.delivered_at >= resolved_at, 0, l.count))"
+        " AS waiting",
         "resolved_at",
         "record.*",
     )

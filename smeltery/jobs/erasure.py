@@ -37,7 +37,12 @@ logger = logging.getLogger(__name__)
 ANONYMOUS_KEY = -1
 
 # The column through which each affected table refers to a customer.
-_FEED_REFERENCES = {CUSTOMERS: "cst_id", SALES: "sls_cust_id", DEMOGRAPHICS: "cid", LOCATIONS: "cid"}
+_FEED_REFERENCES = {
+    CUSTOMERS: "cst_id",
+    SALES: "sls_cust_id",
+    DEMOGRAPHICS: "cid",
+    LOCATIONS: "cid",
+}
 _REFERENCES = {
     "bronze": _FEED_REFERENCES,
     "silver": _FEED_REFERENCES,
@@ -50,7 +55,7 @@ def erase_customers(warehouse: Warehouse, customer_ids: DataFrame) -> list[str]:
     """Erase the customers in a one-column frame from a loaded warehouse.
 
     Their records go, and so do the ERP rows under their numbers, unless a remaining customer shares
-    the number. Their sales lose the id, and in the fact get ``ANONYMOUS_KEY``. No other key changes.
+    the number. Their sales lose the id, and in the fact get ``ANONYMOUS_KEY``. Other keys stay.
     All tables switch at once, so the job can be repeated or restarted at will.
 
     Earlier copies of the tables are deleted if the same ``warehouse`` object wrote them. Those of

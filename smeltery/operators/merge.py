@@ -11,7 +11,9 @@ from smeltery.operators.versions import latest_per_key
 from smeltery.scratch import checkpoint
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, changes: DataFrame, key: str, order: Sequence[Column | str]
+) -> DataFrame:
     """The stored rows with ``changes`` inserted or put in their place; both have one row per key.
 
     Whichever of a key's two rows comes first in ``order`` wins, so stale changes are ignored.
@@ -47,10 +49,10 @@ class GroupReplacement:
         self._part, self._is_current = part, F.expr(f"(`{version}` >= _offered) IS TRUE")
         changes = checkpoint(changes)
         named = union_all([changes] if removed is None else [changes, removed.toDF(group)])
-        newest = named.groupBy(group).agg(F.max(version).alias("_offered"), F.lit(1).alias("_named"))
-        self._offered = lookup(checkpoint(newest), group)
+        newest = named.groupBy(group).agg(F.max(version).alias("_offered"))
+        self._offered = lookup(checkpoint(newest.withColumn("_named", F.lit(True))), group)
 
-        challenged = left_join(stored, self._offered).where("_named IS NOT NULL")
+        challenged = left_join(stored, self._offered).where("_named")
         found = challenged.select(group, part.alias("_part"), self._is_current.alias("_holds"))
         found = checkpoint(found.distinct())
         held = lookup(found.where("_holds").select(group, "_holds").distinct(), group)

@@ -36,7 +36,8 @@ def delivery_calendar(spark: SparkSession, data_dir: str, until: date | None = N
     by_night = Window.partitionBy("table_name").orderBy("night")
     recent = F.avg("count").over(by_night.rowsBetween(1 - USUAL_NIGHTS, 0))
     before = by_night.rowsBetween(Window.unboundedPreceding, -1)
-    counted = calendar.join(delivered.withColumn("recent", recent), calendar.columns, "left").select(
+    averaged = delivered.withColumn("recent", recent)
+    counted = calendar.join(averaged, calendar.columns, "left").select(
         *calendar.columns,
         F.zeroifnull("count").alias("row_count"),
         F.last("recent", ignorenulls=True).over(before).alias("usual_rows"),

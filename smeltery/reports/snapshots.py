@@ -45,13 +45,15 @@ def customer_monthly_snapshot(
         .withColumn("sales_amount", F.expr("if(months_idle = 0, amount, 0)"))
     )
     so_far = by_customer.orderBy("month", "months_idle")
+    trailing = so_far.rowsBetween(1 - TRAILING_MONTHS, 0)
     snapshot = months.select(
         "customer_id",
         F.add_months("first_day", "months_idle").alias("snapshot_month"),
         F.expr("if(months_idle = 0, orders, 0)").alias("order_count"),
         "sales_amount",
-        F.sum("sales_amount").over(so_far.rowsBetween(1 - TRAILING_MONTHS, 0)).alias("trailing_amount"),
+        F.sum("sales_amount").over(trailing).alias("trailing_amount"),
         F.sum("sales_amount").over(so_far).alias("lifetime_amount"),
         "months_idle",
     )
-    return (warehouse or Warehouse.scratch(spark)).table("gold", "customer_months").replace(snapshot)
+    table = (warehouse or Warehouse.scratch(spark)).table("gold", "customer_months")
+    return table.replace(snapshot)

@@ -235,7 +235,8 @@ class Table:
     def stage_months(self, rows: DataFrame, day: str, gather: bool = True) -> Contents:
         """Stage rows by the month of the column ``day``; ``gather`` brings each month together."""
         month = storage_month(F.col(day))
-        return replace(self.stage(clustered_by(rows, month) if gather else rows, month), by_month=day)
+        staged = self.stage(clustered_by(rows, month) if gather else rows, month)
+        return replace(staged, by_month=day)
 
     def stage_update(self, change: Callable[[DataFrame], DataFrame]) -> Contents:
         """Stage a changed copy of the table, with the layout and the labels that it has."""

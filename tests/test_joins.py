@@ -98,10 +98,12 @@ def test_a_threshold_that_the_session_chose_lowers_the_limit(spark):
 
 
 def test_the_more_tasks_there_are_the_sooner_a_key_is_hot(spark):
-    rows = spark.range(100_000).selectExpr("if(id < 300, 0, id) AS a", "if(id < 50000, '', string(id)) AS b")
+    rows = spark.range(100_000).selectExpr(
+        "if(id < 300, 0, id) AS a", "if(id < 50000, '', string(id)) AS b"
+    )
     for tasks, shares in ((8, []), (8000, [0.003])):
         heavy = heavy_buckets(rows, [F.col("a"), F.col("b")], 0.5 / tasks, min_rows=100)
-        assert [[round(share, 3) for share in of_key.values()] for of_key in heavy] == [shares, [0.5]]
+        assert [[round(share, 3) for share in each.values()] for each in heavy] == [shares, [0.5]]
 
 
 def test_a_large_lookup_is_narrowed_to_a_few_rows(spark):

@@ -79,7 +79,9 @@ def test_calendar_sees_feeds_that_stop_pause_or_never_come(spark, tmp_path):
         blank = [None] * (len(schemas.ARRIVALS[table]) - 1)
         return [(*blank, datetime(2024, 11, n)) for n, k in enumerate(sizes, 1) for _ in range(k)]
 
-    sizes = {schemas.CUSTOMER_DELIVERIES: [4, 2, 1], schemas.SALES_DELIVERIES: [4, 0, 0, 0, 4, 8, 11]}
+    sizes = {
+        schemas.CUSTOMER_DELIVERIES: [4, 2, 1], schemas.SALES_DELIVERIES: [4, 0, 0, 0, 4, 8, 11]
+    }
     data_dir = write_extract(tmp_path, {table: deliveries(table, sizes[table]) for table in sizes})
     nights = sorted(delivery_calendar(spark, data_dir, until=date(2024, 11, 8)).collect())
     assert [" ".join(row.verdict for row in nights[n : n + 8]) for n in (0, 8, 16)] == [
@@ -97,7 +99,9 @@ def test_calendar_sees_feeds_that_stop_pause_or_never_come(spark, tmp_path):
 def test_keys_must_run_from_one_to_the_row_count(spark, warehouse, keys, violations):
     for name, schema in schemas.GOLD.items():
         warehouse.table("gold", name).create(schema)
-    rows = spark.createDataFrame([(key, *[None] * 9) for key in keys], schemas.GOLD["dim_customers"])
+    rows = spark.createDataFrame(
+        [(key, *[None] * 9) for key in keys], schemas.GOLD["dim_customers"]
+    )
     warehouse.table("gold", "dim_customers").replace(rows)
     report = gold_quality_report(spark, warehouse.folder.path).collect()
     assert ("customer_key_sequence", violations, not violations) in report

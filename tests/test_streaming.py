@@ -136,7 +136,9 @@ def test_a_tiny_batch_neither_rewrites_nor_shuffles_the_table(
 
 
 def test_superseded_customers_are_compacted_away(spark, tmp_path, warehouse):
-    data_dir = write_extract(tmp_path, {CUSTOMER_DELIVERIES: [customer_change(1, n) for n in (1, 2, 3)]})
+    data_dir = write_extract(
+        tmp_path, {CUSTOMER_DELIVERIES: [customer_change(1, n) for n in (1, 2, 3)]}
+    )
     session = child_session(spark, {BATCH_SIZE_SETTING: "1", "spark.sql.shuffle.partitions": "1"})
     jobs()["stream_customers_latest"](session, data_dir, warehouse)
     [stored] = warehouse.table("silver", "streamed_customers").read().collect()
