@@ -16,9 +16,6 @@ from smeltery.plans.layers import Layers
 # Lengths in weeks: of the seasonal cycle, and of the stretch that sets the current level.
 YEAR, QUARTER = 52, 13
 
-# How many earlier years the seasonal shape is taken from.
-SEASONS = 2
-
 
 def _sum_where(measure: str, condition: str) -> Column:
     return total(F.expr(f"if({condition}, {measure}, 0)"))
@@ -41,9 +38,9 @@ def category_demand_forecast(
     )
 
     # Weeks count from the cutoff, so the history is negative and ``ahead`` is the week to forecast.
-    years_back = range(YEAR, SEASONS * YEAR + 1, YEAR)
-    same_weeks = " OR ".join(f"abs(week + {back} - ahead) <= 1" for back in years_back)
-    same_quarter = " OR ".join(f"week + {back} BETWEEN -{QUARTER} AND -1" for back in years_back)
+    # The season compares the same three weeks with the quarter before, over all past years.
+    same_weeks = f"week - ahead <= 1 - {YEAR} AND pmod(week - ahead + 1, {YEAR}) <= 2"
+    same_quarter = f"week < -{YEAR} AND pmod(week, {YEAR}) >= {YEAR - QUARTER}"
     series = (
         weekly.withColumn("ahead", F.explode(F.expr(f"sequence(0, {weeks - 1})")))
         .groupBy("category_id", "ahead")

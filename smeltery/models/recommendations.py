@@ -1,8 +1,9 @@
 """Recommend products by item-to-item collaborative filtering.
 
-Two products are similar if customers often take up one right after the other. Counting only such
-neighbours in time keeps the work linear in the purchases, however much one customer has bought.
-Every product a customer owns votes for its most similar ones, and best sellers fill the list.
+Two products are similar if customers take up one right after the other more often than their
+popularity explains. Counting neighbours in time keeps the work linear in the purchases, however
+much one customer has bought. A product's score is its popularity plus the votes of all similar
+products that the customer owns.
 """
 
 from datetime import date
@@ -18,18 +19,14 @@ from smeltery.operators.versions import top_per_key
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import dated_lines
 from smeltery.schemas import PRODUCTS
-from smeltery.scratch import checkpoint
+from smeltery.scratch import checkpoint, scratch_table
 from smeltery.session import concurrently, shuffle_partitions
 
-# The model's size: how many similar products each product votes for.
-NEIGHBOURS = 5
-
 # The weight of a product's share of all purchases beside its similarity to what a customer owns.
 POPULARITY_WEIGHT = 0.25
 
-# A catch-all account can own most of the catalog. Work on a customer is cut into pieces of this
-# many products, and all pieces are processed.
-_PIECE = 1000
+# How many best sellers a task lists for one customer at a time. It has no effect on the result.
+PIECE = 1000
 
 
 def _history(layers: Layers, cutoff: date) -> DataFrame:
@@ -51,56 +48,62 @@ def _history(layers: Layers, cutoff: date) -> DataFrame:
     )
 
 
-def _similar_products(owned: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each ``product``, each ``neighbour`` that it votes for and the vote's ``score``."""
-    large = customers.where(f"owns > {_PIECE}").select("customer_id", "owns")
-    piece = F.expr(f"pmod(xxhash64(product), ceil(owns / {_PIECE}))")
-    in_time = Window.partitionBy("customer_id", piece).orderBy("first_day", "product")
-    steps = left_join(owned, lookup(large, "customer_id")).select(
-        "product", F.lead("product").over(in_time).alias("next")
+def _similar_products(owned: DataFrame, purchases: int) -> DataFrame:
+    """For each ``product``, each ``neighbour`` that it votes for and the ``vote``."""
+    # One global order, cut into ranges, spreads even the longest history over many tasks.
+    timeline = surrogate_key(owned, ["customer_id", "first_day", "product"], "number")
+    ends = timeline.selectExpr(
+        "customer_id", "explode(array(number, number + 1)) AS step", "(product, buyers) AS item"
     )
-    pairs = steps.dropna().selectExpr("least(product, next) AS a", "greatest(product, next) AS b")
-    # Any two products can meet once by chance, so the first meeting counts for nothing.
-    repeated = pairs.groupBy("a", "b").count().where("count > 1")
-    links = repeated.selectExpr(
-        "stack(2, a, b, b, a) AS (product, neighbour)", "count - 1 AS evidence"
+    steps = ends.groupBy("customer_id", "step").agg(
+        F.min("item").alias("a"), F.max("item").alias("b")
     )
-    nearest = top_per_key(links, ["product"], [F.desc("evidence"), "neighbour"], NEIGHBOURS, "rank")
-    return nearest.join(catalog, "product").selectExpr(
-        "product", "neighbour", "evidence / (2 * buyers) AS score"
+    meetings = steps.where("a != b").groupBy("a", "b").count()
+    # Unrelated products meet about this often, give or take its root; and any two may meet once.
+    chance = F.expr(f"2D * a.buyers * b.buyers / {purchases}")
+    evidence = F.col("count") - 1 - chance - 2 * F.sqrt(chance)
+    return (
+        meetings.withColumn("evidence", evidence)
+        .where("evidence > 0")
+        .selectExpr("stack(2, a, b, b, a) AS (voter, other)", "evidence")
+        .withColumn("vote", F.expr("evidence / (2 * voter.buyers)"))
+        .selectExpr("voter.product", "other.product AS neighbour", "vote")
     )
 
 
-def _best_sellers(customers: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the most popular products to include ``count`` new to them."""
-    [(purchases,)] = catalog.agg(F.sum("buyers")).collect()
-    # Most find enough among the front runners, the first ``3 * count``; the others look further.
-    depth = F.expr(f"{count} + if(owns_in_front <= {2 * count}, owns_in_front, owns)")
-    pieces = customers.withColumn("depth", depth).withColumn(
-        "first", F.explode(F.expr(f"sequence(1, depth, {_PIECE})"))
-    )
-    dealt = pieces.repartition(shuffle_partitions(customers.sparkSession), "customer_id", "first")
-    offered = dealt.withColumn(
-        "product", F.explode(F.expr(f"sequence(first, least(depth, first + {_PIECE - 1}))"))
-    )
-    popular = left_join(offered, lookup(catalog.select("product", "buyers"), "product")).dropna()
-    score = POPULARITY_WEIGHT * F.col("owns") * F.col("buyers") / purchases
-    return popular.select("customer_id", "product", score.alias("score"))
-
+def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough of the most popular products to include ``count`` new to them.
 
-def _best_unowned(scored: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """Add up each customer's scores per product, and rank the products that they don't own."""
+    No product beyond these can make the list without a vote.
+    """
+    # Products are counted in bands of rank that double in width: up to 1, 3, 7 and so on.
+    bands = owned.groupBy("customer_id", F.length(F.bin("product")).alias("band")).count()
+    in_order = Window.partitionBy("customer_id").orderBy("band")
+    needed = bands.withColumns(
+        {"depth": count + F.sum("count").over(in_order), "next_band": F.lead("band").over(in_order)}
+    )
+    enough = needed.where("next_band IS NULL OR depth < shiftleft(1L, next_band - 1)")
+    depths = enough.groupBy("customer_id").agg(F.min("depth").alias("depth"))
+    pieces = depths.withColumn("first", F.explode(F.expr(f"sequence(1, depth, {PIECE})")))
+    dealt = pieces.repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
+    listed = F.expr(f"sequence(first, least(depth, first + {PIECE - 1}))")
+    return dealt.select("customer_id", F.explode(listed).alias("product"))
+
+
+def _candidates(owned: DataFrame, purchases: int, count: int) -> DataFrame:
+    """Every product that a customer doesn't own and that could make their list, with its votes."""
+    similar = lookup(checkpoint(_similar_products(owned, purchases)), "product")
+    votes = left_join(owned, similar).selectExpr("customer_id", "neighbour AS product", "vote")
     vetoes = owned.selectExpr("customer_id", "product", "true AS owned")
     # Sums of whole billionths don't depend on their order, so every run breaks ties alike.
-    score = F.expr("sum(bigint(score * 1e9)) / 1e9")
-    candidates = (
-        union_all([scored, vetoes])
+    vote = F.expr("zeroifnull(sum(bigint(vote * 1e9))) / 1e9")
+    return (
+        union_all([votes.dropna(), _best_sellers(owned, count), vetoes])
         .groupBy("customer_id", "product")
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
+        .agg(vote.alias("votes"), F.max("owned").alias("owned"))
         .where("owned IS NULL")
+        .drop("owned")
     )
-    best_first = [F.desc("score"), "product"]
-    return top_per_key(candidates, ["customer_id"], best_first, count, "position_no")
 
 
 def product_recommendations(
@@ -111,19 +114,14 @@ def product_recommendations(
     # From here on a product goes by its rank in popularity.
     bought = history.groupBy("product_number").agg(F.count("*").alias("buyers"))
     catalog = surrogate_key(bought, [F.desc("buyers"), "product_number"], "product")
-    names = catalog.select("product", "product_number")
-    owned = checkpoint(left_join(history, lookup(names, "product_number")).drop("product_number"))
-    customers = checkpoint(
-        owned.groupBy("customer_id").agg(
-            F.count("*").alias("owns"),
-            F.count_if(F.col("product") <= 3 * count).alias("owns_in_front"),
-        )
-    )
-
-    similar = lookup(checkpoint(_similar_products(owned, customers, catalog)), "product")
-    votes = left_join(owned, similar).selectExpr("customer_id", "neighbour AS product", "score")
-    scored = union_all([votes.dropna(), _best_sellers(customers, catalog, count)])
-    chosen = _best_unowned(scored, owned, count)
-    numbers = lookup(names, "product")
-    named = left_join(chosen if numbers.small else checkpoint(chosen), numbers)
-    return named.select("customer_id", "position_no", "product_number", "score")
+    ranked = left_join(history, lookup(catalog, "product_number"))
+    owned, purchases = checkpoint(ranked.drop("product_number")), max(history.count(), 1)
+    customers = checkpoint(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
+
+    candidates = scratch_table(_candidates(owned, purchases, count))
+    described = left_join(candidates, lookup(catalog, "product"), lookup(customers, "customer_id"))
+    score = F.col("votes") + POPULARITY_WEIGHT * F.col("owns") * F.col("buyers") / purchases
+    scored = described.where("buyers IS NOT NULL").withColumn("score", score)
+    best_first = [F.desc("score"), "product"]
+    chosen = top_per_key(scored, ["customer_id"], best_first, count, "position_no")
+    return chosen.select("customer_id", "position_no", "product_number", "score")

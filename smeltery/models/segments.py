@@ -17,38 +17,17 @@ from smeltery.session import concurrently
 MEASURES = ("recency_days", "order_count", "sales_amount")
 
 # K-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
-SEEDS = (1, 2, 3)
+SEEDS = (1, 2, 3, 4)
 
-# Grid widths to try, in standard deviations, and the number of occupied cells that is enough.
-CELL_WIDTHS = (0.125, 1e-3, 1e-12)
-MIN_CELLS = 50
 
-
-def _summary(points: DataFrame) -> DataFrame:
-    """The mean and the ``weight`` of the points in each grid cell.
-
-    All buyers count, but the many passes of k-means cost the same however many there are. The grid
-    is refined if the buyers crowd into too few cells to tell segments apart.
-    """
-    coordinates = [F.col("point")[axis] for axis in range(len(MEASURES))]
-    centre = array_to_vector(F.array(*map(F.avg, coordinates))).alias("features")
-    for width in CELL_WIDTHS:
-        grid = points.groupBy(*(F.floor(coordinate / width) for coordinate in coordinates))
-        cells = grid.agg(centre, F.count("*").alias("weight")).select("features", "weight")
-        cells = checkpoint(cells)
-        if cells.count() >= MIN_CELLS:
-            break
-    return cells
-
-
-def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        # Cells drawn at random are distinct and well spread. The default start favours outliers,
-        # and fails if it happens to find fewer centres than asked for.
+        # The points are distinct, so a random start has as many centres as asked for. The default
+        # start favours outliers, and fails if it happens to find fewer.
         k_means = KMeans(k=segments, initMode="random", tol=0.01, maxIter=50, seed=seed)
-        return k_means.setWeightCol("weight").setPredictionCol("segment").fit(cells)
+        return k_means.setWeightCol("weight").setPredictionCol("segment").fit(points)
 
-    fits = concurrently(cells.sparkSession, [partial(fit, seed) for seed in SEEDS])
+    fits = concurrently(points.sparkSession, [partial(fit, seed) for seed in SEEDS])
     return min(fits, key=lambda model: model.summary.trainingCost)
 
 
@@ -64,10 +43,9 @@ def customer_segments(
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     [moments] = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).collect()
     point = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
-    points = buyers.withColumn("point", F.array(*point))
-    cells = _summary(points)
-    segments = min(segments, cells.count())
+    described = buyers.withColumn("features", array_to_vector(F.array(*point)))
+    points = checkpoint(described.groupBy("features").agg(F.count("*").alias("weight")))
+    segments = min(segments, points.count())
     if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
-    described = points.withColumn("features", array_to_vector(F.col("point")))
-    return _best_fit(cells, segments).transform(described).select(*buyers.columns, "segment")
+    return _best_fit(points, segments).transform(described).select(*buyers.columns, "segment")

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from smeltery.models import recommendations
 from smeltery.models.categories import product_category_suggestions
 from smeltery.models.forecast import category_demand_forecast
 from smeltery.models.recommendations import product_recommendations
@@ -117,6 +118,17 @@ def test_an_account_that_owns_nearly_everything_gets_what_is_left(spark, tmp_pat
     assert len(lists[3] - set(purchases[3])) == 10
 
 
+def test_a_giant_account_changes_nothing_however_the_work_is_cut(
+    spark, spark_at_scale, monkeypatch, tmp_path
+):
+    data_dir = shop(
+        tmp_path, {0: range(2000)} | {n: range(n * 99, n * 99 + 150) for n in range(1, 22)}
+    )
+    whole = bag(product_recommendations(spark, data_dir))
+    monkeypatch.setattr(recommendations, "PIECE", 7)
+    assert bag(product_recommendations(spark_at_scale, data_dir)) == whole and len(whole) == 220
+
+
 def test_forecast_beats_last_year(spark, sample):
     sql = """
         SELECT category_id, date_trunc('week', order_date)::DATE, sum(quantity)::BIGINT
