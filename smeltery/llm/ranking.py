@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from smeltery.llm.rows import Store
 from smeltery.scratch import scratch_table
 
 
-def rank_ties(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def rank_ties(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], store: Store = scratch_table
+) -> DataFrame:
     """The rows whose non-null ``keys`` occur more than once, with ``rank`` in place of the keys.
 
     Equal keys get equal ranks, and greater keys greater ones. A large tie is split over tasks by
@@ -23,7 +26,7 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
     """
     ranges = rows.repartitionByRange(*keys, *spread_by).sortWithinPartitions(*keys)
     schema = StructType([StructField(c.name, c.dataType) for c in rows.schema]).add("rank", "long")
-    ranked = scratch_table(ranges.mapInArrow(partial(_rank_range, keys), schema))
+    ranked = store(ranges.mapInArrow(partial(_rank_range, keys), schema))
     at_border = F.isnotnull(keys[0])
 
     lonely, moved = [], {}

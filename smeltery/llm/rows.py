@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from smeltery.files import Folder
+from smeltery.scratch import scratch_folder
+
+# Writes rows to shared storage, and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -84,3 +91,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Store tables in a new scratch folder that is deleted at the end of the block."""
+    folder = Folder(spark, scratch_folder(spark))
+
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(path := f"{folder.path}/{uuid4().hex}")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folder.delete()

@@ -10,15 +10,14 @@ A suffix array of all positions would shuffle a hundred times the corpus, so thi
 3. That proves each repeat up to its outermost anchors. The positions left open around its ends are
    compared with those before the anchors of equal rank, which makes the result exact to the byte.
 
-Symbols and strings are compared by their 64-bit hashes. Sorts are partitioned by range and position,
-and comparisons are aggregated first, so a passage that most documents share overloads no task.
+Symbols and strings are compared by their 64-bit hashes. Sorts are partitioned by range and
+position, and comparisons aggregated first, so a passage in most documents overloads no task.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, groupby
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +26,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.ranking import rank_ties
-from smeltery.llm.rows import freeing_shuffles, per_document, python_rows, utf8, without_spans
+from smeltery.llm.rows import (
+    Store,
+    freeing_shuffles,
+    per_document,
+    python_rows,
+    smaller_batches,
+    temporary_tables,
+    utf8,
+    without_spans,
+)
 from smeltery.operators.joins import left_join, lookup
 from smeltery.scratch import scratch_table
 
-# If more anchors than this share a rank, their strings are dealt out one by one.
+# The strings of a rank are dealt into one piece for every so many of its anchors.
 CROWD = 2**14
 
 _POSITIONS_AT_ONCE = 2**18
 _DOCUMENTS_AT_ONCE = 128
+_GROUPS_AT_ONCE = 256
 _REMEMBERED_SEGMENTS = 2**18
 # Stands in for a rank on the rows that describe a proven span rather than an anchor.
 _PROVEN = -1
@@ -77,16 +86,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, crowd: int = CROWD)
     keyed = documents.select("doc_id", _document_key(documents), utf8().alias("text"))
     texts = keyed.drop("doc_id")
     with freeing_shuffles(documents.sparkSession):
-        anchors = texts.mapInArrow(
-            partial(_list_anchors, sampling), "doc bigint, symbol bigint, pos int, next int"
-        )
-        shared = rank_ties(scratch_table(anchors), ["symbol"], ["doc", "pos"])
-        findings = shared.withColumnRenamed("next", "end").unionByName(_double(shared, sampling))
-        surveyed = findings.groupBy("doc").applyInArrow(
-            lambda rows: _survey(rows, sampling),
-            "doc bigint, rank bigint, pos int, first int, last int, low int, high int",
-        )
-        surveyed = scratch_table(surveyed)
+        surveyed = _surveyed(texts, sampling)
         ranges = scratch_table(_open_ranges(surveyed.where(f"rank != {_PROVEN}"), crowd))
         proven = surveyed.where(f"rank = {_PROVEN}").selectExpr("doc", "first", "last", "1 AS sign")
         marks = proven.unionByName(_unmatched(texts.join(ranges.hint("merge"), "doc"), length))
@@ -94,7 +94,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, crowd: int = CROWD)
         marks = scratch_table(marks)
 
     # An open position starts a repeat unless it has been marked as unmatched.
-    joined = keyed.join(ranges.hint("merge"), "doc", "left").join(marks.hint("merge"), "doc", "left")
+    joined = keyed.join(ranges.hint("merge"), "doc", "left")
+    joined = joined.join(marks.hint("merge"), "doc", "left")
     opened = F.expr("transform(ranges, range -> array(range.first, range.last, 1))")
     all_marks = F.flatten(F.flatten(F.array_compact(F.array(opened, "marks"))))
     cut = per_document(
@@ -115,7 +116,23 @@ def _document_key(documents: DataFrame) -> Column:
     return (F.col("doc_id").cast("bigint") if unique else F.xxhash64("doc_id", utf8())).alias("doc")
 
 
-def _double(shared: DataFrame, sampling: _Sampling) -> DataFrame:
+def _surveyed(texts: DataFrame, sampling: _Sampling) -> DataFrame:
+    """Rank the anchors, double their prefixes, and note what that proves and leaves open."""
+    with temporary_tables(texts.sparkSession) as store:
+        anchors = texts.mapInArrow(
+            partial(_list_anchors, sampling), "doc bigint, symbol bigint, pos int, next int"
+        )
+        shared = rank_ties(store(anchors), ["symbol"], ["doc", "pos"], store)
+        spans = _double(shared, sampling, store)
+        findings = shared.withColumnRenamed("next", "end").unionByName(spans).repartition("doc")
+        surveyed = findings.sortWithinPartitions("doc").mapInArrow(
+            lambda batches: (_survey(rows, sampling) for rows in _whole_documents(batches)),
+            "doc bigint, rank bigint, pos int, first int, last int, low int, high int",
+        )
+        return scratch_table(surveyed)
+
+
+def _double(shared: DataFrame, sampling: _Sampling, store: Store) -> DataFrame:
     """The spans from ``pos`` to ``end`` over which suffixes tie for the full length or more."""
     suffixes = shared.withColumn("end", F.col("pos") + sampling.symbol)
     long_enough = F.col("end") - F.col("pos") >= sampling.length
@@ -127,23 +144,40 @@ def _double(shared: DataFrame, sampling: _Sampling) -> DataFrame:
         pairs = (
             suffixes.withColumn("ahead", ahead)
             .where(~long_enough & (F.col("ahead.pos") == F.col("next")))
-            .selectExpr("doc", "pos", "ahead.next", "ahead.end", "rank AS head", "ahead.rank AS tail")
+            .selectExpr("doc", "pos", "ahead.next", "ahead.end", "rank AS a", "ahead.rank AS b")
         )
-        suffixes = rank_ties(pairs, ["head", "tail"], ["doc", "pos"])
+        suffixes = rank_ties(pairs, ["a", "b"], ["doc", "pos"], store)
         proven.append(suffixes.where(long_enough))
         offset *= 2
     spans = reduce(DataFrame.unionByName, proven)
     return spans.selectExpr("doc", "pos", "end", f"{_PROVEN}L AS rank")
 
 
-def _survey(findings: pa.Table, sampling: _Sampling) -> pa.Table:
-    """Turn one document's proven spans and shared anchors into positions, ``first`` to ``last``.
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``doc`` anew, so that none ends within a document."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        doc = batch["doc"].to_numpy()
+        if last_starts := doc.searchsorted(doc[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, last_starts)])
+            held.clear()
+        held.append(batch.slice(last_starts))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _survey(findings: pa.RecordBatch, sampling: _Sampling) -> pa.RecordBatch:
+    """Turn documents' proven spans and shared anchors into positions, ``first`` to ``last``.
 
     For a run of spans, repeats start there. For an anchor, repeats might, and those from ``low`` to
     ``high`` bytes beyond it aren't proven yet.
     """
-    order = findings["pos"].to_numpy().argsort()
-    pos, end, rank = (findings[name].to_numpy()[order] for name in ("pos", "end", "rank"))
+    # The documents are laid far apart on one line, so that all are surveyed at once.
+    docs, number = np.unique(findings["doc"].to_numpy(), return_inverse=True)
+    pos, end = ((number << 32) + findings[name].to_numpy() for name in ("pos", "end"))
+    order = pos.argsort()
+    pos, end, rank = pos[order], end[order], findings["rank"].to_numpy()[order]
+
     is_span = rank == _PROVEN
     starts, reach = pos[is_span], np.maximum.accumulate(end[is_span])
     opens = starts > np.append(-1, reach)[:-1]
@@ -153,17 +187,18 @@ def _survey(findings: pa.Table, sampling: _Sampling) -> pa.Table:
     pos, following, rank = pos[~is_span], end[~is_span], rank[~is_span]
     unique = following[pos.take(pos.searchsorted(following), mode="clip") != following]
     limit = unique[unique.searchsorted(pos)] + sampling.symbol - sampling.length - 1
-    first, last = np.maximum(pos - sampling.window + 1, 0), np.minimum(pos, limit)
+    first, last = np.maximum(pos - sampling.window + 1, pos >> 32 << 32), np.minimum(pos, limit)
 
     run = run_first.searchsorted(pos, "right")
     first_proven, last_proven = np.append(0, run_first)[run], np.append(-1, run_last)[run]
     low = np.where(first_proven <= first, np.maximum(first, last_proven + 1), first) - pos
     high = np.where(last <= last_proven, np.minimum(last, first_proven - 1), last) - pos
 
-    runs = np.broadcast_arrays(_PROVEN, 0, run_first, run_last, 0, 0)
-    rank, *others = np.hstack([runs, np.stack([rank, pos, first, last, low, high])[:, first <= last]])
-    columns = [pa.repeat(findings["doc"][0], len(rank)), rank, *np.int32(others)]
-    return pa.table(columns, ["doc", "rank", "pos", "first", "last", "low", "high"])
+    runs = np.broadcast_arrays(_PROVEN, run_first, run_first, run_last, 0, 0)
+    anchors = np.stack([rank, pos, first, last, low, high])[:, first <= last]
+    rank, pos, *others = np.hstack([runs, anchors])
+    columns = [docs[pos >> 32], rank, *(column.astype(np.int32) for column in (pos, *others))]
+    return pa.record_batch(columns, ["doc", "rank", "pos", "first", "last", "low", "high"])
 
 
 def _open_ranges(anchors: DataFrame, crowd: int) -> DataFrame:
@@ -174,34 +209,32 @@ def _open_ranges(anchors: DataFrame, crowd: int) -> DataFrame:
     wanted = anchors.groupBy("rank").agg(
         F.expr("min(low) FILTER (WHERE low <= high) AS low"),
         F.expr("max(high) FILTER (WHERE low <= high) AS high"),
-        (F.count("*") > crowd).alias("crowded"),
+        F.ceil(F.count("*") / crowd).alias("pieces"),
     )
     wanted = lookup(scratch_table(wanted.where("low IS NOT NULL")), "rank")
-    narrowed = {"first": F.expr("greatest(first, pos + low)"), "last": F.expr("least(last, pos + high)")}
     return (
         left_join(anchors.drop("low", "high"), wanted)
         .where("first <= pos + high AND pos + low <= last")
-        .withColumns(narrowed)
+        .withColumn("first", F.expr("greatest(first, pos + low)"))
+        .withColumn("last", F.expr("least(last, pos + high)"))
         .repartition("doc")
         .groupBy("doc")
-        .agg(F.expr("collect_set((rank, pos, first, last, crowded)) AS ranges"))
+        .agg(F.expr("collect_set((rank, pos, first, last, pieces)) AS ranges"))
     )
 
 
 def _unmatched(texts_with_ranges: DataFrame, length: int) -> DataFrame:
     """The runs of open positions whose string occurs only once before anchors of its rank."""
     segments = texts_with_ranges.mapInArrow(
-        partial(_as_batches, partial(_segments, length)),
-        "group bigint, offset bigint, segment binary, doc bigint, first bigint",
+        partial(_list_segments, length),
+        "group bigint, offset bigint, segment binary, steps binary, doc bigint, first bigint",
     )
-    distinct = segments.groupBy("group", "offset", "segment").agg(
+    distinct = segments.groupBy("group", "offset", "segment", "steps").agg(
         F.count("*").alias("copies"), F.min("doc").alias("doc"), F.min("first").alias("first")
     )
-    members = F.expr("collect_list((offset, segment, copies, doc, first)) AS members")
+    members = F.expr("collect_list((offset, segment, steps, copies, doc, first)) AS members")
     groups = distinct.groupBy("group").agg(members).where("array_contains(members.copies, 1)")
-    runs = groups.drop("group").mapInArrow(
-        partial(_as_batches, partial(_lonely_runs, length)), "doc bigint, first bigint, last bigint"
-    )
+    runs = groups.mapInArrow(partial(_lonely_runs, length), "doc bigint, first bigint, last bigint")
     return runs.selectExpr("doc", "int(first)", "int(last)", "-1 AS sign")
 
 
@@ -236,51 +269,68 @@ def _list_anchors(sampling: _Sampling, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch(list(map(np.concatenate, columns)), ["doc", "symbol", "pos", "next"])
 
 
-def _strings(segment: bytes, offset: int, length: int) -> list[int]:
-    """A hash of each string in a segment that starts ``offset`` bytes before its anchor."""
-    digest, starts = xxhash.xxh3_64_intdigest, range(max(len(segment) - length, 0) + 1)
-    return [digest(segment[start : start + length], offset - start) for start in starts]
+def _strings(segment: bytes, offset: int, length: int) -> bytes:
+    """Eight bytes of hash for each string in a segment that starts ``offset`` before its anchor."""
+    digest, starts = xxhash.xxh3_64_digest, range(len(segment) - length + 1)
+    return b"".join([digest(segment[start : start + length], offset - start) for start in starts])
 
 
-def _segments(length: int, documents: Iterator[dict]) -> Iterator[tuple]:
+def _segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The bytes of each open range, in the group of its rank. Two copies say as much as any more.
 
-    Of a crowded rank, each string is a group of its own and needs no bytes.
+    If a rank has several pieces, each gets the hashes of its own strings in place of the bytes, and
+    their ``steps`` from the first position. The numbers after such a rank are free to name them.
     """
-    seen: Counter = Counter()
-    for doc, text, ranges in map(dict.values, documents):
-        for rank, pos, first, last, crowded in map(dict.values, ranges):
-            if len(seen) > _REMEMBERED_SEGMENTS:
-                seen.clear()
-            offset, segment = pos - first, text[first : last + length]
-            seen[key := (rank, offset, segment)] += 1
-            if len(segment) < length or seen[key] > 2:
+    seen: dict[tuple, int] = {}
+    for batch in smaller_batches(batches, _DOCUMENTS_AT_ONCE):
+        if len(seen) > _REMEMBERED_SEGMENTS:
+            seen.clear()
+        docs, texts, ranges = batch["doc"].to_pylist(), batch["text"].to_pylist(), batch["ranges"]
+        columns = [ranges.value_parent_indices(), *ranges.flatten().flatten()]
+        listed = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
+        for row, rank, pos, first, last, pieces in zip(*listed):
+            key = _, offset, segment = rank, pos - first, texts[row][first : last + length]
+            seen[key] = copies = seen.get(key, 0) + 1
+            if len(segment) < length or copies > 2:
                 continue
-            if not crowded:
-                yield rank, offset, segment, doc, first
+            if pieces == 1:
+                yield rank, offset, segment, b"", docs[row], first
                 continue
-            for start, string in enumerate(_strings(segment, offset, length), start=first):
-                yield -1 - ((string ^ rank) >> 1), rank, b"", doc, start
-
-
-def _lonely_runs(length: int, groups: Iterator[dict]) -> Iterator[tuple]:
-    for group in groups:
-        members = [(m, _strings(m["segment"], m["offset"], length)) for m in group["members"]]
-        counts: Counter = Counter()
-        for member, strings in members:
-            counts.update(strings * min(member["copies"], 2))
-        for member, strings in members:
-            start = member["first"]
-            for count, run in groupby(map(counts.get, strings)):
-                first, start = start, start + len(list(run))
-                if count == 1:
-                    yield member["doc"], first, start - 1
-
-
-def _as_batches(function: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply a function that turns a stream of rows into a stream of tuples."""
-    for some in batched(function(python_rows(batches)), 2**13):
-        yield pa.record_batch({str(n): column for n, column in enumerate(zip(*some))})
+            strings = np.frombuffer(_strings(segment, offset, length), np.int64)
+            for piece in set((dealt := strings % pieces).tolist()):
+                steps = np.flatnonzero(dealt == piece).astype(np.int32)
+                hashes = strings[steps].tobytes()
+                yield rank + piece, offset, hashes, steps.tobytes(), docs[row], first
+
+
+def _list_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["group", "offset", "segment", "steps", "doc", "first"]
+    for some in batched(_segments(length, batches), 2**13):
+        yield pa.record_batch(dict(zip(names, zip(*some))))
+
+
+def _lonely_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    all_steps = np.arange(length, dtype=np.int32).tobytes()
+
+    def unpacked(offset: int, segment: bytes, steps: bytes) -> tuple[bytes, bytes]:
+        hashes = segment if steps else _strings(segment, offset, length)
+        return hashes, steps or all_steps[: len(hashes) // 2]
+
+    for groups in smaller_batches(batches, _GROUPS_AT_ONCE):
+        members = groups["members"].flatten().flatten()
+        *packed, copies, doc, first = (column.to_numpy(zero_copy_only=False) for column in members)
+        hashes, steps = zip(*map(unpacked, *(column.tolist() for column in packed)))
+        member = np.arange(len(hashes)).repeat([len(of_member) // 8 for of_member in hashes])
+        group = groups["members"].value_parent_indices().to_numpy()
+        strings = np.frombuffer(b"".join(hashes), np.int64) ^ group[member]
+
+        string = pa.array(strings).dictionary_encode().indices.to_numpy()
+        lonely = np.bincount(string, copies[member])[string] == 1
+        member = member[lonely]
+        pos = first[member] + np.frombuffer(b"".join(steps), np.int32)[lonely]
+        opens = np.diff((member << 32) + pos, prepend=-2) != 1
+        columns = [doc[member[opens]], pos[opens], pos[np.roll(opens, -1)]]
+        yield pa.record_batch(columns, ["doc", "first", "last"])
 
 
 def _cut(length: int, text: bytes | None, marks: list[int]) -> tuple | None:
