@@ -52,9 +52,10 @@ def record_sightings(
     # Written as a pattern, the source may be a single file as well as a folder.
     stream = reader.option("maxBytesPerTrigger", batch_size).parquet(f"{parent or '.'}/{{{name}}}")
 
-    # Both branches read this one shuffle, so the files are scanned once.
-    arrivals = stream.select("doc_id", _locator(), digest(utf8()).alias("digest"))
-    arrivals = arrivals.repartition("locator")
+    # Both branches read this one shuffle, so the files are scanned once. Spark only sees that the
+    # two are the same if no column passes through it under its own name.
+    hashed = stream.select(F.col("doc_id").alias("id"), _locator(), digest(utf8()).alias("digest"))
+    arrivals = hashed.repartition("locator").withColumnRenamed("id", "doc_id")
     timed = arrivals.withColumn("batch_time", F.current_timestamp())
     state = timed.groupBy("digest").agg(F.expr("min(struct(batch_time, doc_id, locator)) AS head"))
     entries = state.selectExpr("digest", "head.doc_id AS first_id", "head.locator AS first_locator")
