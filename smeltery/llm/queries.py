@@ -135,3 +135,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+# What the command line offers.
+JOBS = (
+    benchmark_overlap,
+    simhash_groups,
+    exact_copies,
+    toxicity_scores,
+    stratified_shards,
+    license_notices,
+    repeated_spans,
+    training_shards,
+    archived_pages,
+    source_mix,
+)
