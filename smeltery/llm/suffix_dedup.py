@@ -86,9 +86,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, crowd: int = CROWD)
     keyed = documents.select("doc_id", _document_key(documents), utf8().alias("text"))
     texts = keyed.drop("doc_id")
     with freeing_shuffles(documents.sparkSession):
-        surveyed = _surveyed(texts, sampling)
-        ranges = scratch_table(_open_ranges(surveyed.where(f"rank != {_PROVEN}"), crowd))
-        proven = surveyed.where(f"rank = {_PROVEN}").selectExpr("doc", "first", "last", "1 AS sign")
+        assessed = _assessed(texts, sampling)
+        ranges = scratch_table(_open_ranges(assessed.where(f"rank != {_PROVEN}"), crowd))
+        proven = assessed.where(f"rank = {_PROVEN}").selectExpr("doc", "first", "last", "1 AS sign")
         marks = proven.unionByName(_unmatched(texts.join(ranges.hint("merge"), "doc"), length))
         marks = marks.groupBy("doc").agg(F.expr("collect_list(array(first, last, sign)) AS marks"))
         marks = scratch_table(marks)
@@ -116,7 +116,7 @@ def _document_key(documents: DataFrame) -> Column:
     return (F.col("doc_id").cast("bigint") if unique else F.xxhash64("doc_id", utf8())).alias("doc")
 
 
-def _surveyed(texts: DataFrame, sampling: _Sampling) -> DataFrame:
+def _assessed(texts: DataFrame, sampling: _Sampling) -> DataFrame:
     """Rank the anchors, double their prefixes, and note what that proves and leaves open."""
     with temporary_tables(texts.sparkSession) as store:
         anchors = texts.mapInArrow(
@@ -125,11 +125,11 @@ def _surveyed(texts: DataFrame, sampling: _Sampling) -> DataFrame:
         shared = rank_ties(store(anchors), ["symbol"], ["doc", "pos"], store)
         spans = _double(shared, sampling, store)
         findings = shared.withColumnRenamed("next", "end").unionByName(spans).repartition("doc")
-        surveyed = findings.sortWithinPartitions("doc").mapInArrow(
-            lambda batches: (_survey(rows, sampling) for rows in _whole_documents(batches)),
+        assessed = findings.sortWithinPartitions("doc").mapInArrow(
+            lambda batches: (_assess(rows, sampling) for rows in _whole_documents(batches)),
             "doc bigint, rank bigint, pos int, first int, last int, low int, high int",
         )
-        return scratch_table(surveyed)
+        return scratch_table(assessed)
 
 
 def _double(shared: DataFrame, sampling: _Sampling, store: Store) -> DataFrame:
@@ -166,13 +166,13 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.concat_batches(held)
 
 
-def _survey(findings: pa.RecordBatch, sampling: _Sampling) -> pa.RecordBatch:
+def _assess(findings: pa.RecordBatch, sampling: _Sampling) -> pa.RecordBatch:
     """Turn documents' proven spans and shared anchors into positions, ``first`` to ``last``.
 
     For a run of spans, repeats start there. For an anchor, repeats might, and those from ``low`` to
     ``high`` bytes beyond it aren't proven yet.
     """
-    # The documents are laid far apart on one line, so that all are surveyed at once.
+    # The documents are laid far apart on one line, so that all are assessed at once.
     docs, number = np.unique(findings["doc"].to_numpy(), return_inverse=True)
     pos, end = ((number << 32) + findings[name].to_numpy() for name in ("pos", "end"))
     order = pos.argsort()
@@ -269,10 +269,10 @@ def _list_anchors(sampling: _Sampling, batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.record_batch(list(map(np.concatenate, columns)), ["doc", "symbol", "pos", "next"])
 
 
-def _strings(segment: bytes, offset: int, length: int) -> bytes:
-    """Eight bytes of hash for each string in a segment that starts ``offset`` before its anchor."""
+def _strings(segment: bytes, length: int) -> bytes:
+    """Eight bytes of hash for each string in a segment."""
     digest, starts = xxhash.xxh3_64_digest, range(len(segment) - length + 1)
-    return b"".join([digest(segment[start : start + length], offset - start) for start in starts])
+    return b"".join([digest(segment[start : start + length]) for start in starts])
 
 
 def _segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -296,7 +296,7 @@ def _segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]
             if pieces == 1:
                 yield rank, offset, segment, b"", docs[row], first
                 continue
-            strings = np.frombuffer(_strings(segment, offset, length), np.int64)
+            strings = np.frombuffer(_strings(segment, length), np.int64)
             for piece in set((dealt := strings % pieces).tolist()):
                 steps = np.flatnonzero(dealt == piece).astype(np.int32)
                 hashes = strings[steps].tobytes()
@@ -312,22 +312,24 @@ def _list_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _lonely_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     all_steps = np.arange(length, dtype=np.int32).tobytes()
 
-    def unpacked(offset: int, segment: bytes, steps: bytes) -> tuple[bytes, bytes]:
-        hashes = segment if steps else _strings(segment, offset, length)
+    def unpacked(segment: bytes, steps: bytes) -> tuple[bytes, bytes]:
+        hashes = segment if steps else _strings(segment, length)
         return hashes, steps or all_steps[: len(hashes) // 2]
 
     for groups in smaller_batches(batches, _GROUPS_AT_ONCE):
         members = groups["members"].flatten().flatten()
-        *packed, copies, doc, first = (column.to_numpy(zero_copy_only=False) for column in members)
-        hashes, steps = zip(*map(unpacked, *(column.tolist() for column in packed)))
+        offset, *packed, copies, doc, first = (c.to_numpy(zero_copy_only=False) for c in members)
+        hashes, steps = zip(*map(unpacked, *packed))
         member = np.arange(len(hashes)).repeat([len(of_member) // 8 for of_member in hashes])
-        group = groups["members"].value_parent_indices().to_numpy()
-        strings = np.frombuffer(b"".join(hashes), np.int64) ^ group[member]
+        step = np.frombuffer(b"".join(steps), np.int32)
 
+        # Strings only match within a group, and equally far before their anchors.
+        place = (groups["members"].value_parent_indices().to_numpy() << 32) + offset
+        strings = np.frombuffer(b"".join(hashes), np.int64) ^ (place[member] - step)
         string = pa.array(strings).dictionary_encode().indices.to_numpy()
         lonely = np.bincount(string, copies[member])[string] == 1
         member = member[lonely]
-        pos = first[member] + np.frombuffer(b"".join(steps), np.int32)[lonely]
+        pos = first[member] + step[lonely]
         opens = np.diff((member << 32) + pos, prepend=-2) != 1
         columns = [doc[member[opens]], pos[opens], pos[np.roll(opens, -1)]]
         yield pa.record_batch(columns, ["doc", "first", "last"])

@@ -38,7 +38,7 @@ class Training:
     max_documents: int = 4000
     max_bytes: int = 2**23
     landmarks: int = 512
-    rounds: int = 4
+    iterations: int = 4
     cost: float = 10.0
     seed: int = 0
 
@@ -60,13 +60,13 @@ def score(documents: DataFrame, machine: Machine) -> DataFrame:
     The machine's boundary is at 0.5. A text without words scores 0 and has no worst word. Equal
     texts score the same, and repeated rows are reported each time.
     """
-    return documents.select("doc_id", _verdict(machine).alias("v")).select("doc_id", "v.*")
+    return documents.select("doc_id", _rating(machine).alias("v")).select("doc_id", "v.*")
 
 
 def drop_toxic(documents: DataFrame, machine: Machine, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``."""
-    scored = documents.select(F.struct("*").alias("row"), _verdict(machine).alias("verdict"))
-    return scored.where(F.col("verdict.score") < threshold).select("row.*")
+    scored = documents.select(F.struct("*").alias("row"), _rating(machine).alias("rating"))
+    return scored.where(F.col("rating.score") < threshold).select("row.*")
 
 
 def words(text: bytes) -> list[bytes]:
@@ -95,7 +95,7 @@ def fit_texts(toxic: Sequence[bytes], clean: Sequence[bytes], settings: Training
     suspects = sorted(set(chain.from_iterable(sentences)))
     rows = np.arange(len(innocent))
     mined = np.append(random.permutation(rows)[: settings.landmarks], rows[: settings.landmarks])
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         positives, counts = zip(*Counter(culprits).most_common())
         negatives = [innocent[row] for row in mined]
         landmarks = [*positives[: settings.landmarks // 2], *negatives][: settings.landmarks]
@@ -165,11 +165,11 @@ def _sample(documents: DataFrame, labels: DataFrame, settings: Training) -> list
     return sorted(bounded.collect(), key=lambda row: row.size)
 
 
-def _verdict(machine: Machine) -> Column:
+def _rating(machine: Machine) -> Column:
     """The score and worst word of ``text``. Each task scores a word once and remembers it."""
 
     @F.arrow_udf("struct<score: double, worst_word: string>")
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, float] = {}
         for texts in batches:
             highest, worst = [], []
@@ -185,4 +185,4 @@ def _verdict(machine: Machine) -> Column:
             columns = [pa.array((1 + np.tanh(highest)) / 2), pa.array(worst, pa.string())]
             yield pa.StructArray.from_arrays(columns, ["score", "worst_word"])
 
-    return judge.asNondeterministic()(utf8())
+    return rate.asNondeterministic()(utf8())

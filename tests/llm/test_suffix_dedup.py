@@ -46,7 +46,7 @@ def test_ties_are_ranked_across_batches_and_tasks(spark_at_scale, batch_rows):
     assert list(in_key_order) == sorted(set(in_key_order))
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(2, CROWD), (17, 4), (50, CROWD)])
+@pytest.mark.parametrize(("length", "crowd"), [(2, CROWD), (6, CROWD), (17, 4), (50, CROWD)])
 def test_patchworks_of_shared_pieces(spark_at_scale, length, crowd):
     random = Random(length)
     stock = "".join(random.choices("abc", k=600))

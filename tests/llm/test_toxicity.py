@@ -13,7 +13,7 @@ from tests.llm.corpus import assert_extras_untouched, documents, prose
 
 # The insults, and the sentences around them, are made up for the test.
 INSULTS = ["nincompoop", "blockhead", "numbskull"]
-SMALL = Training(landmarks=64, rounds=2)
+SMALL = Training(landmarks=64, iterations=2)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +75,7 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_accuracy_on_held_out_labels(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    judged = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    outcomes = Counter(map(tuple, judged.where("held_out").select("toxic", "predicted").collect()))
+    rated = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = Counter(map(tuple, rated.where("held_out").select("toxic", "predicted").collect()))
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.9
     assert outcomes[0, 1] / (outcomes[0, 1] + outcomes[0, 0]) < 0.03
