@@ -55,7 +55,8 @@ def find_contamination(
     """
     automata = _automata(benchmark, limits, block_bytes)
     scanned = _scan(documents.select("doc_id", "text"), utf8(), automata)
-    return scanned.select("doc_id", "found.*", _words_hit().alias("n_hit"))
+    n_hit = "aggregate(found.spans, 0L, (total, span) -> total + span[1] - span[0]) AS n_hit"
+    return scanned.selectExpr("doc_id", "found.*", n_hit)
 
 
 def decontaminate(
@@ -70,25 +71,23 @@ def decontaminate(
     Clean rows come back unchanged. A document is dropped if over ``max_share`` of its words are
     hit, or if the words around a cut join up into a new match. So no match is left.
     """
-    automata = _automata(benchmark, limits, block_bytes)
-    scanned = _scan(documents.select(F.struct("*").alias("row")), utf8("row.text"), automata)
-    worth_keeping = scanned.where(_words_hit() <= F.col("found.n_words") * max_share)
-    if_hit = F.when(F.size("found.spans") > 0, utf8("row.text"))
-    rest = per_document(_cut, "binary")(if_hit, F.col("found.spans")).alias("rest")
-    rescanned = _scan(worth_keeping.select("row", rest), utf8("rest"), automata)
-    cut = with_text(documents, F.col("rest").cast("string"))
-    row = F.when(F.isnull("rest"), F.col("row")).otherwise(cut)
-    return rescanned.where(F.size("found.spans") == 0).select(row.alias("row")).select("row.*")
+    *others, last = _automata(benchmark, limits, block_bytes)
+    between_passes = scratch_table if others else lambda rows: rows
+    scanned = _scan(documents.select(F.struct("*").alias("row")), utf8("row.text"), others)
+    clean = per_document(partial(_clean, last, max_share), "struct<keep: boolean, rest: binary>")
+    outcome = clean(utf8("row.text"), F.col("found.spans")).alias("outcome")
+    kept = between_passes(scanned).select("row", outcome).where("outcome.keep")
+
+    rescanned = _scan(between_passes(kept), utf8("outcome.rest"), others)
+    cut = with_text(documents, F.col("outcome.rest").cast("string"))
+    row = F.when(F.isnull("outcome.rest"), F.col("row")).otherwise(cut).alias("row")
+    return rescanned.where("zeroifnull(array_size(found.spans)) = 0").select(row).select("row.*")
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
-def _words_hit() -> Column:
-    return F.expr("aggregate(found.spans, 0L, (total, span) -> total + span[1] - span[0])")
-
-
 def _automata(benchmark: DataFrame, limits: Limits, block_bytes: int) -> list[Broadcast]:
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), utf8().alias("text")).distinct()
@@ -128,8 +127,13 @@ def _find(automaton: Broadcast, text: bytes, spans: list | None, item_ids: list
     return len(words), merged, sorted(item_ids)
 
 
-def _cut(text: bytes | None, spans: list[list[int]]) -> bytes | None:
-    if text is None:
-        return None
+def _clean(automaton: Broadcast, max_share: float, text: bytes, spans: list | None) -> tuple:
+    """Whether to keep a text, and what is left of it if anything had to be cut."""
+    n_words, spans, _ = _find(automaton, text, spans, None)
+    if not spans:
+        return True, None
+    if sum(end - start for start, end in spans) > max_share * n_words:
+        return False, None
     bounds = [word.span() for word in _WORD.finditer(text)]
-    return without_spans(text, ((bounds[start][0], bounds[end - 1][1]) for start, end in spans))
+    rest = without_spans(text, ((bounds[start][0], bounds[end - 1][1]) for start, end in spans))
+    return not any(occurrences(automaton.value, _words(rest))), rest

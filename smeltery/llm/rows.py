@@ -51,6 +51,12 @@ def with_text(documents: DataFrame, text: Column) -> Column:
     return row.withField("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since an idle Python worker would hold on to it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_document(function: Callable, returns: str) -> Callable[..., Column]:
     """Make a column function of a function of one document's values, fed in Arrow batches."""
     result_type = DataType.fromDDL(returns)
@@ -58,6 +64,7 @@ def per_document(function: Callable, returns: str) -> Callable[..., Column]:
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = [function(*(value.as_py() for value in row)) for row in zip(*columns)]
+        release_memory()
         return pa.array(results, arrow_type)
 
     # Spark would copy a deterministic function into every filter on its result.

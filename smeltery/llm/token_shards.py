@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.feistel import permute
-from smeltery.llm.rows import freeing_shuffles, smaller_batches, utf8
+from smeltery.llm.rows import freeing_shuffles, release_memory, smaller_batches, utf8
 from smeltery.llm.task_files import create_file, new_folder, open_file
 from smeltery.llm.tokenizer import Tokenizer, load_ranks
 from smeltery.scratch import scratch_table
@@ -31,7 +31,7 @@ from smeltery.session import shuffle_partitions
 
 # Repeats of a row are dealt into this many parts of the stream, so that they lie far apart.
 _LAPS = 4
-_TEXTS_AT_ONCE = 8192
+_TEXTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -155,6 +155,7 @@ def _tokenize(ranks: Broadcast, runs: int, batches: Iterator[pa.RecordBatch]) ->
             filled[stretch] += count
         columns = [batch["doc_id"], *map(pa.array, zip(*results))]
         yield pa.record_batch(columns, ["doc_id", "stretch", "start", "n_tokens", "tokens"])
+        release_memory()
 
 
 def _write_shards(stream: DataFrame, layout: Layout, shards: range, folder: str) -> None:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.rows import utf8
+from smeltery.llm.rows import release_memory, utf8
 from smeltery.llm.string_kernel import Machine, fit, margins
 
 _SENTENCE_END = re.compile(rb"(?<=\S\S[.!?])\s|\n")
@@ -184,5 +184,7 @@ def _rating(machine: Machine) -> Column:
                     worst.append(word and word.decode(errors="ignore"))
             columns = [pa.array((1 + np.tanh(highest)) / 2), pa.array(worst, pa.string())]
             yield pa.StructArray.from_arrays(columns, ["score", "worst_word"])
+        known.clear()
+        release_memory()
 
     return rate.asNondeterministic()(utf8())

@@ -71,7 +71,8 @@ def test_a_coverage_limit_catches_part_of_an_item(spark, benchmark):
     assert dict(found.select("doc_id", "n_hit").collect()) == {1: 6, 2: 0}
 
 
-def test_spans_are_cut_and_no_match_is_left(spark, benchmark):
+@pytest.mark.parametrize("block_bytes", [2**20, 30])
+def test_spans_are_cut_and_no_match_is_left(spark, benchmark, block_bytes):
     filler = prose(2, 40)
     rows = [
         (1, f"Über {filler} <{COUNTING}> end"),
@@ -81,7 +82,7 @@ def test_spans_are_cut_and_no_match_is_left(spark, benchmark):
         (5, f"mostly {COUNTING}"),
         (6, f"{filler} no (straße 42) id"),
     ]
-    kept = decontaminate(documents(spark, rows), benchmark).collect()
+    kept = decontaminate(documents(spark, rows), benchmark, block_bytes=block_bytes).collect()
     assert dict(r[:2] for r in kept) == {1: f"Über {filler} <> end", 2: filler, 3: None, 4: ""}
     assert_extras_untouched(kept)
 
