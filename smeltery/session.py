@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every child session compiles the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

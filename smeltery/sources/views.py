@@ -57,7 +57,7 @@ class Views:
                 location = _literal(f"{self._location}/{layer}")
                 self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {location}")
             elif layer == "gold":
-                self._drop_star(schema)
+                self._drop_star(schema, GOLD.keys() - queries.keys())
 
             def define(name: str) -> None:
                 self._spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS {queries[name]}")
@@ -72,11 +72,12 @@ class Views:
         with CATALOG_LOCK:
             schema = self.schema_name("gold")
             if f" {self._location}, " in (self._comment(schema) or ""):
-                self._drop_star(schema)
+                self._drop_star(schema, set(GOLD))
 
-    def _drop_star(self, schema: str) -> None:
+    def _drop_star(self, schema: str, names: set[str]) -> None:
+        """Drop the view of the fact, and then the named ones."""
         self._describe(schema, "withdrawn")
-        for name in reversed(GOLD):
+        for name in (FACT_SALES, *names - {FACT_SALES}):
             self._spark.sql(f"DROP VIEW IF EXISTS `{schema}`.{name}")
 
     def _comment(self, schema: str) -> str | None:
