@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
@@ -23,31 +23,32 @@ def cube_with_distinct(
     def summed(columns: Sequence[str]) -> list[Column]:
         return [total(column).alias(column) for column in columns]
 
+    def subtotal(cell: Column) -> Column:
+        kept = (
+            F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, cell[dimension]).alias(dimension)
+            for bit, dimension in enumerate(reversed(dimensions))
+        )
+        return F.struct(*kept)
+
+    # An entity's first share carries its count and all its cells. So every list of cells starts
+    # with the one that the share's sums belong to.
     shares = rows.groupBy(entity, *dimensions).agg(*summed(sums))
-    # An entity gives its sums to the set of each single cell, and its count to the set of them all.
-    share = F.struct(F.array(F.struct(*dimensions)).alias("cells"), *sums, F.lit(0).alias(name))
-    footprint = F.struct(
-        F.sort_array(F.flatten("shares.cells")).alias("cells"),
-        *(F.lit(0).alias(column) for column in sums),
-        F.isnotnull(entity).cast("int").alias(name),
+    own, in_entity = F.struct(*dimensions), Window.partitionBy(entity).orderBy(*dimensions)
+    whole_entity = in_entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = F.isnotnull(entity) & (F.row_number().over(in_entity) == 1)
+    cells = F.when(counts, F.collect_list(own).over(whole_entity)).otherwise(F.array(own))
+    marked = shares.select(cells.alias("cells"), *sums, counts.cast("int").alias(name))
+    sets = marked.groupBy("cells").agg(*summed([*sums, name]))
+
+    levels = sets.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+    reached = F.posexplode(F.array_distinct(F.transform("cells", subtotal)))
+    own_sums = (F.when(F.col("place") == 0, F.col(column)).alias(column) for column in sums)
+    return (
+        levels.select("*", reached.alias("place", "cell"))
+        .select("rolled_up", "cell.*", *own_sums, name)
+        .groupBy("rolled_up", *dimensions)
+        .agg(*summed([*sums, name]))
     )
-    entities = shares.groupBy(entity).agg(F.collect_list(share).alias("shares"))
-    given = entities.select(F.inline(F.concat("shares", F.array(footprint))))
-    sets = given.groupBy("cells").agg(*summed([*sums, name]))
-
-    def rollups(cell: Column) -> Column:
-        def level(mask: Column) -> Column:
-            kept = [
-                F.when(F.bit_get(mask, F.lit(bit)) == 0, cell[dimension]).alias(dimension)
-                for bit, dimension in enumerate(reversed(dimensions))
-            ]
-            return F.struct(mask.alias("rolled_up"), *kept)
-
-        return F.transform(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)), level)
-
-    reached = F.array_distinct(F.flatten(F.transform("cells", rollups)))
-    expanded = sets.select(F.inline(reached), *sums, name)
-    return expanded.groupBy("rolled_up", *dimensions).agg(*summed([*sums, name]))
 
 
 def summarize(
