@@ -1,8 +1,8 @@
 """Find and remove benchmark passages in training documents.
 
 The items are indexed in a suffix automaton, and every document's words are streamed through it
-once. Nothing is shuffled. A benchmark too large for one automaton is dealt into blocks, which take
-one pass each and give the same result.
+once. Nothing is shuffled. A benchmark too large for one automaton is dealt into blocks, which give
+the same result: each takes one pass that stores only its hits, and one join brings those back.
 
 A word is a run of ASCII letters, digits and non-ASCII characters; A to Z are lower-cased.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.rows import per_document, utf8, with_text, without_spans
 from smeltery.llm.suffix_automaton import build, occurrences
+from smeltery.operators.joins import left_join, lookup
+from smeltery.operators.shape import union_all
 from smeltery.scratch import scratch_table
 
 # Item text per automaton. An automaton takes about 200 times as much of a task's memory.
@@ -26,6 +28,7 @@ BLOCK_BYTES = 2**20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
 _FINDINGS = "struct<n_words: bigint, spans: array<array<int>>, item_ids: array<string>>"
+_HITS = ("spans", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,10 @@ def find_contamination(
     distinct strings, a null id as an empty one. Items without words match nothing. Repeated rows
     are reported each time.
     """
-    automata = _automata(benchmark, limits, block_bytes)
-    scanned = _scan(documents.select("doc_id", "text"), utf8(), automata)
+    *others, last = _automata(benchmark, limits, block_bytes)
+    find = per_document(partial(_find, last), _FINDINGS)
+    found = find(utf8(), F.col("spans"), F.col("item_ids")).alias("found")
+    scanned = _with_hits(documents.select("doc_id", "text"), utf8(), others).select("doc_id", found)
     n_hit = "aggregate(found.spans, 0L, (total, span) -> total + span[1] - span[0]) AS n_hit"
     return scanned.selectExpr("doc_id", "found.*", n_hit)
 
@@ -72,16 +77,17 @@ def decontaminate(
     hit, or if the words around a cut join up into a new match. So no match is left.
     """
     *others, last = _automata(benchmark, limits, block_bytes)
-    between_passes = scratch_table if others else lambda rows: rows
-    scanned = _scan(documents.select(F.struct("*").alias("row")), utf8("row.text"), others)
+    scanned = _with_hits(documents.select(F.struct("*").alias("row")), utf8("row.text"), others)
     clean = per_document(partial(_clean, last, max_share), "struct<keep: boolean, rest: binary>")
-    outcome = clean(utf8("row.text"), F.col("found.spans")).alias("outcome")
-    kept = between_passes(scanned).select("row", outcome).where("outcome.keep")
+    outcome = clean(utf8("row.text"), F.col("spans")).alias("outcome")
+    kept = scanned.select("row", outcome).where("outcome.keep")
+    if others:
+        # Only the texts that were cut have a rest, so only those are searched again.
+        kept = _with_hits(scratch_table(kept), utf8("outcome.rest"), others).where("spans IS NULL")
 
-    rescanned = _scan(between_passes(kept), utf8("outcome.rest"), others)
     cut = with_text(documents, F.col("outcome.rest").cast("string"))
     row = F.when(F.isnull("outcome.rest"), F.col("row")).otherwise(cut).alias("row")
-    return rescanned.where("zeroifnull(array_size(found.spans)) = 0").select(row).select("row.*")
+    return kept.select(row).select("row.*")
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -102,17 +108,31 @@ def _automata(benchmark: DataFrame, limits: Limits, block_bytes: int) -> list[Br
     return automata
 
 
-def _scan(rows: DataFrame, text: Column, automata: list[Broadcast]) -> DataFrame:
-    """Add ``found``: what all the automata find in ``text``. A task holds one at a time."""
-    rows = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
-    for number, automaton in enumerate(automata):
+def _with_hits(rows: DataFrame, text: Column, automata: list[Broadcast]) -> DataFrame:
+    """Add the ``spans`` and ``item_ids`` that the automata find in ``text``; null for none.
+
+    A task holds one automaton at a time. Copies of a text share their hits, so at most one row per
+    automaton is gathered for it.
+    """
+    if not automata:
+        nothing = F.lit(None).cast(_FINDINGS)
+        return rows.withColumns({name: nothing[name] for name in _HITS})
+
+    def hits(automaton: Broadcast) -> DataFrame:
         find = per_document(partial(_find, automaton), _FINDINGS)
-        rows = scratch_table(rows) if number else rows
-        rows = rows.withColumn("found", find(text, F.col("found.spans"), F.col("found.item_ids")))
-    return rows
+        texts = rows.select(text.alias("text")).where("length(text) > 0")
+        hit = texts.withColumn("found", find("text")).where("size(found.spans) > 0")
+        return scratch_table(hit.selectExpr("sha2(text, 256) AS digest", "found.*").distinct())
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    by_text = union_all(list(map(hits, automata))).groupBy("digest").agg(*gathered)
+    keyed = rows.withColumn("digest", F.sha2(text, 256))
+    return left_join(keyed, lookup(scratch_table(by_text), "digest"))
 
 
-def _find(automaton: Broadcast, text: bytes, spans: list | None, item_ids: list | None) -> tuple:
+def _find(
+    automaton: Broadcast, text: bytes, spans: list | None = None, item_ids: list | None = None
+) -> tuple:
     """Add one automaton's matches in a text to the spans and items found so far."""
     words, spans, item_ids = _words(text), spans or [], set(item_ids or ())
     for start, end, items in occurrences(automaton.value, words):
@@ -129,7 +149,7 @@ def _find(automaton: Broadcast, text: bytes, spans: list | None, item_ids: list
 
 def _clean(automaton: Broadcast, max_share: float, text: bytes, spans: list | None) -> tuple:
     """Whether to keep a text, and what is left of it if anything had to be cut."""
-    n_words, spans, _ = _find(automaton, text, spans, None)
+    n_words, spans, _ = _find(automaton, text, spans)
     if not spans:
         return True, None
     if sum(end - start for start, end in spans) > max_share * n_words:
