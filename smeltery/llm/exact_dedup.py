@@ -54,7 +54,8 @@ def record_sightings(
 
     # Both branches read this one shuffle, so the files are scanned once. Spark only sees that the
     # two are the same if no column passes through it under its own name.
-    hashed = stream.select(F.col("doc_id").alias("id"), _locator(), digest(utf8()).alias("digest"))
+    locator = _locator(F.col("_metadata"))
+    hashed = stream.select(F.col("doc_id").alias("id"), locator, digest(utf8()).alias("digest"))
     arrivals = hashed.repartition("locator").withColumnRenamed("id", "doc_id")
     timed = arrivals.withColumn("batch_time", F.current_timestamp())
     state = timed.groupBy("digest").agg(F.expr("min(struct(batch_time, doc_id, locator)) AS head"))
@@ -75,12 +76,9 @@ def copy_groups(sightings: DataFrame) -> DataFrame:
     Of equal texts, null and empty being equal, the row with the largest id is kept. A null id is
     the smallest. Of rows that repeat that id, exactly one is kept.
     """
-    text_class = F.expr("if(variant IS NULL, digest, concat(digest, X'00', variant))")
-    rows = sightings.select("doc_id", "locator", "digest", text_class.alias("class"))
-    groups = rows.groupBy("class").agg(
-        F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("copies")
-    )
-    return left_join(rows, lookup(scratch_table(groups.where("copies > 1")), "class")).selectExpr(
+    rows = sightings.select("doc_id", "locator", "digest", _text_class())
+    repeated = scratch_table(_groups(sightings).where("copies > 1"))
+    return left_join(rows, lookup(repeated, "class")).selectExpr(
         "doc_id",
         "if(copies IS NULL, doc_id, keeper.doc_id) AS keep_id",
         "coalesce(copies, 1) AS group_size",
@@ -89,8 +87,30 @@ def copy_groups(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _locator() -> Column:
-    return F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("locator")
+def drop_copies(source: str, sightings: DataFrame) -> DataFrame:
+    """The documents at ``source`` that :func:`copy_groups` keeps, with all their columns.
+
+    Files that have landed since the sightings were recorded are left out.
+    """
+    stored = sightings.sparkSession.read.parquet(source)
+    rows = stored.select(_locator(stored.metadataColumn("_metadata")), F.struct("*").alias("row"))
+    keepers = scratch_table(_groups(sightings).select("keeper.locator"))
+    return rows.join(broadcast_if_small(keepers), "locator", "left_semi").select("row.*")
+
+
+def _text_class() -> Column:
+    return F.expr("if(variant IS NULL, digest, concat(digest, X'00', variant))").alias("class")
+
+
+def _groups(sightings: DataFrame) -> DataFrame:
+    """For each ``class`` of equal texts: its ``keeper`` and its number of ``copies``."""
+    return sightings.groupBy(_text_class()).agg(
+        F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("copies")
+    )
+
+
+def _locator(metadata: Column) -> Column:
+    return F.concat_ws("#", metadata["file_path"], metadata["row_index"]).alias("locator")
 
 
 def _check_hits(batch: DataFrame, source: str) -> DataFrame:
@@ -119,5 +139,5 @@ def _fetch(spark: SparkSession, source: str, wanted: DataFrame) -> DataFrame:
     files = wanted.select(F.substring_index("locator", "#", 1)).distinct().collect()
     stored = spark.read.schema(_DOCUMENT).parquet(source)
     in_files = stored.where(F.col("_metadata.file_path").isin([file for (file,) in files]))
-    texts = in_files.select(_locator(), utf8().alias("text"))
+    texts = in_files.select(_locator(F.col("_metadata")), utf8().alias("text"))
     return scratch_table(texts.join(broadcast_if_small(wanted), "locator"))

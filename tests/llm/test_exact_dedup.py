@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from smeltery.llm import plain_sql
-from smeltery.llm.exact_dedup import copy_groups, record_sightings
+from smeltery.llm.exact_dedup import copy_groups, drop_copies, record_sightings
 from smeltery.llm.queries import exact_copies
 from smeltery.sources.warehouse import Warehouse
-from tests.llm.corpus import sql_result, table
+from tests.llm.corpus import assert_extras_untouched, sql_result, table
 from tests.support import assert_same_table, bag
 
 
@@ -43,6 +43,20 @@ def test_odd_documents_over_several_runs(warehouse, tmp_path):
     assert sightings.read().where("doc_id = 0").first().first_id == 1
 
 
+def test_kept_documents_come_back_whole(warehouse, tmp_path):
+    sightings = warehouse.table("corpus", "sightings")
+    land(tmp_path, [(1, "a", "x"), (2, None, "x"), (7, "b", None), (7, "b", None), (None, "c")])
+    land(tmp_path, [(9, "a", "y"), (0, "", "y")])
+    record_sightings(str(tmp_path), sightings)
+    land(tmp_path, [(10, "a", "z"), (11, "not yet seen", "z")])
+
+    kept = drop_copies(str(tmp_path), sightings.read()).collect()
+    expected = [(9, "a", "y"), (2, None, "x"), (7, "b", None), (None, "c", None)]
+    assert bag(row[:3] for row in kept) == bag(expected)
+    assert_extras_untouched(kept)
+    assert drop_copies(str(tmp_path), sightings.read().limit(0)).isEmpty()
+
+
 def test_colliding_digests_make_no_copies(spark_at_scale, tmp_path):
     sightings = Warehouse.scratch(spark_at_scale).table("corpus", "sightings")
     folder = tmp_path / "new files"
