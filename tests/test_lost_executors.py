@@ -5,22 +5,7 @@ import pytest
 from smeltery.operators.joins import left_join, lookup
 from smeltery.operators.ordering import surrogate_key
 from smeltery.operators.versions import rebuild_validity
-from tests.support import bag
-
-
-def shuffles(spark) -> set[int]:
-    known = spark.sparkContext._jsc.env().mapOutputTracker().shuffleStatuses().keySet()
-    return set(map(int, known.mkString(" ").split()))
-
-
-def lose_every_third_output(spark, shuffle_id: int) -> None:
-    """Forget map outputs, as Spark does when their executor dies."""
-    tracker = spark.sparkContext._jsc.env().mapOutputTracker()
-    shuffle = tracker.shuffleStatuses().get(shuffle_id)
-    outputs = list(shuffle.get().mapStatuses()) if shuffle.isDefined() else []
-    for index in range(0, len(outputs), 3):
-        tracker.unregisterMapOutput(shuffle_id, index, outputs[index].location())
-
+from tests.support import bag, lose_every_third_output, shuffles
 
 OPERATORS = {
     "join": lambda rows: left_join(rows, lookup(rows.groupBy("k").count(), "k")),
