@@ -1,12 +1,15 @@
 """Find license notices in documents by patience alignment with their templates.
 
 A word that is unique in a notice is seldom unique in a long document. So a template is aligned with
-the neighbourhood of every occurrence of its first key word. This is one pass, without a shuffle.
+the neighbourhood of every occurrence of its first key word, which is widened for as long as more
+words align. This is one pass, without a shuffle.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +24,24 @@ _SAME_AS = {"licence": "license", "licenced": "licensed"} | {
     for version in "1234"
     for spelling in (f"{version}.0", f"v{version}", f"v{version}.0")
 }
-# A notice may be this many times as long as its template, on either side of the key word.
-_STRETCH = 2
+# A notice has ended once no more of it aligns for this many words, or for twice its template's.
+_SILENCE = 48
 _NOTICES = "array<struct<license: string, start: int, end: int, coverage: double>>"
 
 
+class _Match(NamedTuple):
+    """An alignment of a template with the words at the positions ``span``."""
+
+    license: str
+    span: range
+    aligned: int
+    coverage: float
+
+    def precedence(self) -> tuple:
+        skipped = len(self.span) - self.aligned
+        return skipped - self.aligned, -self.coverage, len(self.span), self.license, self.span.start
+
+
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
 ) -> DataFrame:
@@ -33,8 +49,9 @@ def scan_licenses(
 
     A notice has its ``license``, its [``start``, ``end``) in characters, and its ``coverage``: the
     share of the template's words that were aligned. Case and punctuation don't count. Of notices
-    that overlap, the one with the most aligned words stays, then the better covered, the shorter,
-    and the first by name. A null or empty text has none. Repeated rows are reported each time.
+    that overlap, the one with the most aligned less skipped words stays, then the better covered,
+    the shorter, and the first by name; it takes in further words of its license unless they lie
+    beyond another notice. A null or empty text has none. Repeated rows are reported each time.
     """
     split = [(name, _words(key_words), _words(text)) for name, key_words, text in templates]
     for name, key_words, words in split:
@@ -63,19 +80,33 @@ def _notices(templates: list[tuple], min_coverage: float, content: bytes) -> lis
     words = _words(text)
     present = set(words)
     found = [
-        (-len(pairs), -len(pairs) / len(template), pairs[-1][0] - pairs[0][0], name, pairs[0][0])
+        _Match(name, range(pairs[0][0], pairs[-1][0] + 1), len(pairs), len(pairs) / len(template))
         for name, key_words, template in templates
         if present.issuperset(key_words)
         for pairs in _alignments(words, template, key_words, min_coverage * len(template))
     ]
     if not found:
         return []
-    bounds, taken, notices = [word.span() for word in _WORD.finditer(text)], set(), []
-    for _, coverage, extent, name, first in sorted(found):
-        if taken.isdisjoint(covered := range(first, first + extent + 1)):
-            taken.update(covered)
-            notices.append((name, bounds[first][0], bounds[first + extent][1], -coverage))
-    return sorted(notices, key=lambda notice: notice[1])
+    bounds = [word.span() for word in _WORD.finditer(text)]
+    return [
+        (name, bounds[span[0]][0], bounds[span[-1]][1], coverage)
+        for name, span, _, coverage in _without_overlaps(found)
+    ]
+
+
+def _without_overlaps(matches: list[_Match]) -> list[_Match]:
+    """The matches that stay, in order. Scattered words never displace a closely worded notice."""
+    owners: dict[int, _Match] = {}
+    for match in sorted(set(matches), key=_Match.precedence):
+        rivals = {owners[at] for at in match.span if at in owners}
+        if len(rivals) <= 1 and all(_completes(match, rival) for rival in rivals):
+            owners.update(dict.fromkeys(match.span, match))
+    return sorted(set(owners.values()), key=lambda match: match.span.start)
+
+
+def _completes(match: _Match, part: _Match) -> bool:
+    encloses = part.span[0] in match.span and part.span[-1] in match.span
+    return encloses and match.license == part.license and match.coverage > part.coverage
 
 
 def _alignments(
@@ -83,16 +114,28 @@ def _alignments(
 ) -> Iterator[list[Pair]]:
     """Each alignment around the first key word that has all key words and ``needed`` in total."""
     pivot = template.index(key_words[0])
-    before, after = template[:pivot], template[pivot + 1 :]
-    for at in (at for at, word in enumerate(words) if word == key_words[0]):
-        start, end = max(at - _STRETCH * len(before), 0), at + 1 + _STRETCH * len(after)
-        nearby = set(words[start:end])
-        if sum(word in nearby for word in template) < needed:
-            continue
-        pairs = [
-            *((start + a, b) for a, b in align(words[start:at], before)),
-            (at, pivot),
-            *((at + 1 + a, pivot + 1 + b) for a, b in align(words[at + 1 : end], after)),
-        ]
-        if len(pairs) >= needed and {template[b] for _, b in pairs}.issuperset(key_words):
-            yield pairs
+    for seed in ((at, pivot) for at, word in enumerate(words) if word == key_words[0]):
+        for before, after in product(*(_widen(words, template, seed, step) for step in (-1, 1))):
+            pairs = [*reversed(before), seed, *after]
+            if len(pairs) >= needed and {template[b] for _, b in pairs}.issuperset(key_words):
+                yield pairs
+
+
+def _widen(words: list[str], template: list[str], seed: Pair, step: int) -> Iterator[list[Pair]]:
+    """Ever fuller alignments of what lies before (``step`` -1) or after (1) a seed, outward.
+
+    The window grows word by word, since a jump could take in an anchor together with its repeat.
+    """
+    at, pivot = seed
+    side = template[pivot::step][1:]
+    wanted, silence = set(side), max(_SILENCE, 2 * len(template))
+    positions = range(at + step, len(words) if step > 0 else -1, step)
+    window, most, last_gain = [], 0, 0
+    yield []
+    for width, position in enumerate(positions, start=1):
+        if most == len(side) or width - last_gain > silence:
+            return
+        window.append(words[position])
+        if window[-1] in wanted and len(pairs := align(window, side)) > most:
+            most, last_gain = len(pairs), width
+            yield [(positions[a], pivot + step * (b + 1)) for a, b in pairs]

@@ -70,6 +70,43 @@ def test_edited_repeated_and_absent_notices(spark):
     assert texts[1][found[1][1].start : found[1][1].end] == mit
 
 
+def test_a_notice_is_followed_for_as_long_as_its_words_go_on(spark):
+    # The notices are made up for the test.
+    open_access = (
+        "distributed under the terms of the Creative Commons Attribution 4.0 International License"
+    )
+    texts = [
+        open_access,
+        "Licensed under the terms of the CC BY-NC 4.0",
+        "Licensed under the terms and conditions of the MIT License",
+        f"{open_access}. {open_access}.",
+        f" {'and so on ' * 12}".join("Released under the ISC License".split()),
+    ]
+    assert [[(n.license, n.coverage) for n in notices] for notices in scan(spark, texts)] == [
+        [("CC-BY-4.0", 1.0)],
+        [("CC-BY-NC-4.0", 1.0)],
+        [("MIT", 1.0)],
+        [("CC-BY-4.0", 1.0)] * 2,
+        [("ISC", 1.0)],
+    ]
+
+
+def test_scattered_words_displace_no_notice(spark):
+    # The notices are made up for the test.
+    texts = [
+        "Licensed under CC BY 4.0. That is not the same as CC BY-NC 4.0.",
+        "Released under the MIT License. We weighed the Apache License, Version 2.0.",
+        "Licensed material. All rights reserved. The code is under the MIT License.",
+        f"All {prose(4, 500)} rights {prose(5, 500)} reserved",
+    ]
+    assert [[notice.license for notice in notices] for notices in scan(spark, texts)] == [
+        ["CC-BY-4.0"],
+        ["MIT"],
+        ["LicenseRef-All-Rights-Reserved", "MIT"],
+        [],
+    ]
+
+
 def test_odd_documents(spark):
     scanned = scan_licenses(documents(spark, [(1, None), (1, None), (None, "")])).collect()
     assert bag((row.doc_id, *row.notices) for row in scanned) == bag([(1,), (1,), (None,)])
