@@ -6,7 +6,8 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A notice of a license. A match must include all of ``key_words``, which set it apart.
 
-    The search starts from the first key word, so that should be a rare one.
+    Key words are for the name or version of the license; a text that states neither needs none. If
+    there are any, the search starts from the first, so that should be a rare one.
     """
 
     license: str
@@ -83,12 +84,12 @@ TEMPLATES = (
         for license, key_words, name in _NAMES
         for verb in ("Licensed", "Released", "Distributed")
     ),
-    Template("MIT", "sublicense", _MIT),
-    Template("ISC", "fee", _ISC),
+    Template("MIT", "", _MIT),
+    Template("ISC", "", _ISC),
     Template("Apache-2.0", "apache 2", _APACHE),
     Template("MPL-2.0", "mozilla 2", _MPL),
-    Template("BSD-2-Clause", "retain", _BSD),
-    Template("BSD-3-Clause", "retain endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    Template("BSD-2-Clause", "", _BSD),
+    Template("BSD-3-Clause", "", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("GPL-2.0", "gnu 2", _GNU.format("General", "2")),
     Template("GPL-3.0", "gnu 3", _GNU.format("General", "3")),
     Template("LGPL-2.1", "lesser 2.1", _GNU.format("Lesser General", "2.1")),

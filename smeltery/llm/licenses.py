@@ -1,14 +1,16 @@
 """Find license notices in documents by patience alignment with their templates.
 
 A word that is unique in a notice is seldom unique in a long document. So a template is aligned with
-the neighbourhood of every occurrence of its first key word, which is widened for as long as more
-words align. This is one pass, without a shuffle.
+the neighbourhood of each of its seeds, which is widened for as long as more words align. The seeds
+are chosen so that every match holds one. This is one pass, without a shuffle.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import product
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,7 +57,9 @@ def scan_licenses(
     """
     split = [(name, _words(key_words), _words(text)) for name, key_words, text in templates]
     for name, key_words, words in split:
-        if not key_words or not set(key_words) <= set(words):
+        if not words:
+            raise ValueError(f"A template for {name} has no words")
+        if not set(key_words) <= set(words):
             raise ValueError(f"The key words of a template for {name} must occur in its text")
     scan = per_document(partial(_notices, split, min_coverage), _NOTICES)
     return documents.select("doc_id", scan(utf8()).alias("notices"))
@@ -78,12 +82,13 @@ def _words(text: str) -> list[str]:
 def _notices(templates: list[tuple], min_coverage: float, content: bytes) -> list[tuple]:
     text = content.decode(errors="replace")
     words = _words(text)
-    present = set(words)
+    counts = Counter(words)
+    present = set(counts)
     found = [
         _Match(name, range(pairs[0][0], pairs[-1][0] + 1), len(pairs), len(pairs) / len(template))
         for name, key_words, template in templates
         if present.issuperset(key_words)
-        for pairs in _alignments(words, template, key_words, min_coverage * len(template))
+        for pairs in _alignments(words, counts, template, key_words, min_coverage * len(template))
     ]
     if not found:
         return []
@@ -110,17 +115,42 @@ def _completes(match: _Match, part: _Match) -> bool:
 
 
 def _alignments(
-    words: list[str], template: list[str], key_words: list[str], needed: float
+    words: list[str], counts: Counter, template: list[str], key_words: list[str], needed: float
 ) -> Iterator[list[Pair]]:
-    """Each alignment around the first key word that has all key words and ``needed`` in total."""
-    pivot = template.index(key_words[0])
-    for seed in ((at, pivot) for at, word in enumerate(words) if word == key_words[0]):
+    """Each alignment around a seed that has all key words and ``needed`` words in total."""
+    if sum(map(counts.__contains__, template)) < needed:
+        return
+    done: set[Pair] = set()
+    for seed in _seeds(words, counts, template, key_words, needed):
+        if seed in done:
+            continue
         for before, after in product(*(_widen(words, template, seed, step) for step in (-1, 1))):
             pairs = [*reversed(before), seed, *after]
             if len(pairs) >= needed and {template[b] for _, b in pairs}.issuperset(key_words):
+                # Seeds that lay the template on the same place would only find this notice again.
+                done.update((a, b) for a, b in pairs if a - b == seed[0] - seed[1])
                 yield pairs
 
 
+def _seeds(
+    words: list[str], counts: Counter, template: list[str], key_words: list[str], needed: float
+) -> Iterator[Pair]:
+    """Pairs of equal words, of which every match holds at least one.
+
+    A match has all key words, so one of them will do. It also lacks at most so many of the
+    template's words, so any one more than that will do: those that are rarest in the document.
+    """
+    if key_words:
+        chosen = [pivot for pivot, word in enumerate(template) if word == key_words[0]]
+    else:
+        by_rarity = sorted(range(len(template)), key=lambda pivot: counts[template[pivot]])
+        chosen = by_rarity[: len(template) - ceil(needed) + 1]
+    pivots: dict[str, list[int]] = {}
+    for pivot in chosen:
+        pivots.setdefault(template[pivot], []).append(pivot)
+    return ((a, b) for a, word in enumerate(words) if word in pivots for b in pivots[word])
+
+
 def _widen(words: list[str], template: list[str], seed: Pair, step: int) -> Iterator[list[Pair]]:
     """Ever fuller alignments of what lies before (``step`` -1) or after (1) a seed, outward.
 

@@ -1,5 +1,6 @@
 """Patience alignment, and the notices that it finds."""
 
+import re
 from itertools import combinations, pairwise, permutations
 from random import Random
 
@@ -16,6 +17,10 @@ def scan(spark, texts) -> list[list]:
     return [row.notices for row in sorted(scanned.collect())]
 
 
+def full_text(license: str) -> str:
+    return max((each.text for each in TEMPLATES if each.license == license), key=len)
+
+
 def test_increasing_subsequence_is_as_long_as_brute_force():
     for order in permutations(range(6)):
         rising = [c for n in range(7) for c in combinations(order, n) if list(c) == sorted(c)]
@@ -47,7 +52,7 @@ def test_every_template_is_told_from_the_others(spark):
 def test_edited_repeated_and_absent_notices(spark):
     mit = "Released under the MIT License"
     # The notices are altered on purpose.
-    [grant] = (each.text for each in TEMPLATES if each.key_words == "sublicense")
+    [grant] = (each.text for each in TEMPLATES if "sublicense" in each.text)
     edited = grant.replace("Software", "Work")
     texts = [
         edited.replace("free of charge", "gladly and free of any charge"),
@@ -107,6 +112,29 @@ def test_scattered_words_displace_no_notice(spark):
     ]
 
 
+def test_a_full_text_hangs_on_no_single_word(spark):
+    # The notices are altered on purpose.
+    mit = full_text("MIT")
+    cases = [("MIT", mit.replace("sublicense", word)) for word in ("sub license", "sub-license")]
+    for license in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        words = full_text(license).split()
+        for n in range(len(words)):
+            cases.append((license, " ".join([*words[:n], "x", *words[n + 1 :]])))
+    found = scan(spark, [text for _, text in cases])
+    assert [[n.license for n in notices] for notices in found] == [[name] for name, _ in cases]
+
+
+def test_a_full_text_is_found_down_to_the_least_coverage(spark):
+    # The notices are altered on purpose: they lose more and more of their rarest words.
+    words = re.findall(r"\w+", full_text("MIT").lower())
+    rare, spare = [word for word in words if words.count(word) == 1], len(words) // 5
+    texts = [" ".join("x" if w in rare[:n] else w for w in words) for n in (spare, spare + 1)]
+    assert [[(n.license, n.coverage) for n in notices] for notices in scan(spark, texts)] == [
+        [("MIT", (len(words) - spare) / len(words))],
+        [],
+    ]
+
+
 def test_odd_documents(spark):
     scanned = scan_licenses(documents(spark, [(1, None), (1, None), (None, "")])).collect()
     assert bag((row.doc_id, *row.notices) for row in scanned) == bag([(1,), (1,), (None,)])
