@@ -14,14 +14,14 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same pieces, but white space is matched in strides, or a long run overflows the regex stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 
 # The bytes that start a character which is never white space. The pattern always splits before a
 # space that one of them follows, so the words between such spaces can be encoded one by one.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x80), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 # No word can hold this, since it would have been cut at the space.
 _BETWEEN_WORDS = "\0 |"
-# Merging takes quadratic time, so a longer word is encoded in pieces of about this many bytes.
-_LONGEST_WORD = 4096
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -40,7 +40,7 @@ class Tokenizer:
         self.dtype = np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
         separator = {_BETWEEN_WORDS: self.end_of_text}
         self.encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
+            "corpus", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens=separator
         )
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
@@ -66,11 +66,6 @@ def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_bound[spaces] = _STARTS_WORD[content[1:][spaces]]
     is_bound[text_bounds] = True
-    bounds = np.flatnonzero(is_bound)
-    for word in np.flatnonzero(np.diff(bounds) > _LONGEST_WORD):
-        for at in range(bounds[word] + _LONGEST_WORD, bounds[word + 1], _LONGEST_WORD):
-            starts_character = content[at : at - 4 : -1] >> 6 != 2
-            is_bound[at - starts_character.argmax()] = True
     return np.flatnonzero(is_bound)
 
 

@@ -4,10 +4,11 @@ from random import Random
 
 import numpy as np
 import pytest
+import tiktoken
 
 from smeltery.llm.feistel import permute
 from smeltery.llm.token_shards import read_layout, read_sequences, write_token_shards
-from smeltery.llm.tokenizer import Tokenizer, load_ranks
+from smeltery.llm.tokenizer import SPLIT_PATTERN, Tokenizer, load_ranks
 from smeltery.session import child_session
 from tests.llm.corpus import documents, prose
 from tests.support import bag
@@ -53,6 +54,27 @@ def test_encoding_word_by_word_changes_no_token(tokenizer):
     assert [len(packed) for packed in tokenizer.encode([b"", b""])] == [2, 2]
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    [["apple\n", "the\t", "42\n\n"], ["日本語の文章。", "我们的时间，"], ["the", "ing", "é"], " \n"],
+)
+def test_long_runs_without_a_word_break_change_no_token(tokenizer, pieces):
+    whole = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(), special_tokens={}
+    )
+    texts = ["".join(Random(n).choices(pieces, k=n)) + "x" for n in (4096, 4097, 8193, 50_000)]
+    encoded = tokenizer.encode([text.encode() for text in texts])
+    for text, packed in zip(texts, encoded, strict=True):
+        ids = np.frombuffer(packed, tokenizer.dtype)
+        assert np.array_equal(ids, [*whole.encode_ordinary(text), tokenizer.end_of_text])
+
+
+def test_millions_of_blanks_are_encoded(tokenizer):
+    text = b" " * 2_000_000 + b"x"
+    *ids, _ = np.frombuffer(tokenizer.encode([text])[0], tokenizer.dtype).tolist()
+    assert tokenizer.encoding.decode_bytes(ids) == text
+
+
 def test_every_text_comes_back_from_the_shards(written, tokenizer):
     folder, index = written
     layout, by_slot = read_layout(str(folder)), np.array(list(read_sequences(str(folder))))
