@@ -1,26 +1,29 @@
 """Find and remove benchmark passages in training documents.
 
 The items are indexed in a suffix automaton, and every document's words are streamed through it
-once. Nothing is shuffled. A benchmark too large for one automaton is dealt into blocks, which give
+once, without a shuffle. A benchmark too large for one automaton is dealt into blocks, which give
 the same result: each takes one pass that stores only its hits, and one join brings those back.
+Tasks build the automata side by side, and leave them on shared storage for the tasks that scan.
 
 A word is a run of ASCII letters, digits and non-ASCII characters; A to Z are lower-cased.
 """
 
+import pickle
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.rows import per_document, utf8, with_text, without_spans
-from smeltery.llm.suffix_automaton import build, occurrences
+from smeltery.llm.suffix_automaton import Automaton, build, occurrences
+from smeltery.llm.task_files import create_file, new_folder, open_file
 from smeltery.operators.joins import left_join, lookup
 from smeltery.operators.shape import union_all
-from smeltery.scratch import scratch_table
+from smeltery.scratch import scratch_folder, scratch_table
 
 # Item text per automaton. An automaton takes about 200 times as much of a task's memory.
 BLOCK_BYTES = 2**20
@@ -43,6 +46,20 @@ class Limits:
         return max(1, min(self.words, ceil(self.coverage * item_words)))
 
 
+@dataclass
+class _Stored:
+    """An automaton in a file, which a task loads on first use. Without a file it is empty."""
+
+    path: str | None = None
+
+    @cached_property
+    def value(self) -> Automaton:
+        if self.path is None:
+            return build([])
+        with open_file(self.path) as file:
+            return Automaton(*pickle.load(file))
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -94,21 +111,28 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
-def _automata(benchmark: DataFrame, limits: Limits, block_bytes: int) -> list[Broadcast]:
+def _automata(benchmark: DataFrame, limits: Limits, block_bytes: int) -> list[_Stored]:
+    """Build and store an automaton for each block of the items. There is always at least one."""
+    spark = benchmark.sparkSession
+    folder = new_folder(spark, scratch_folder(spark)).path
+
+    def store(block: pa.Table) -> pa.Table:
+        split = [(item["item_id"], _words(item["text"])) for item in block.to_pylist()]
+        automaton = build([(name, words, limits.window(len(words))) for name, words in split])
+        with create_file(path := f"{folder}/automaton-{block['block'][0].as_py()}") as file:
+            pickle.dump(tuple(automaton), file)
+        return pa.table({"path": [path]})
+
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), utf8().alias("text")).distinct()
     [(size,)] = benchmark.agg(F.sum(F.octet_length("text"))).collect()
     blocks = ceil((size or 1) / block_bytes)
-    automata = []
-    for block in range(blocks):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        split = [(item.item_id, _words(bytes(item.text))) for item in dealt.collect()]
-        automaton = build([(name, words, limits.window(len(words))) for name, words in split])
-        automata.append(benchmark.sparkSession.sparkContext.broadcast(tuple(automaton)))
-    return automata
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    paths = dealt.repartition(blocks, "block").groupBy("block").applyInArrow(store, "path string")
+    return [_Stored(path) for (path,) in sorted(paths.collect())] or [_Stored()]
 
 
-def _with_hits(rows: DataFrame, text: Column, automata: list[Broadcast]) -> DataFrame:
+def _with_hits(rows: DataFrame, text: Column, automata: list[_Stored]) -> DataFrame:
     """Add the ``spans`` and ``item_ids`` that the automata find in ``text``; null for none.
 
     A task holds one automaton at a time. Copies of a text share their hits, so at most one row per
@@ -118,7 +142,7 @@ def _with_hits(rows: DataFrame, text: Column, automata: list[Broadcast]) -> Data
         nothing = F.lit(None).cast(_FINDINGS)
         return rows.withColumns({name: nothing[name] for name in _HITS})
 
-    def hits(automaton: Broadcast) -> DataFrame:
+    def hits(automaton: _Stored) -> DataFrame:
         find = per_document(partial(_find, automaton), _FINDINGS)
         texts = rows.select(text.alias("text")).where("length(text) > 0")
         hit = texts.withColumn("found", find("text")).where("size(found.spans) > 0")
@@ -131,7 +155,7 @@ def _with_hits(rows: DataFrame, text: Column, automata: list[Broadcast]) -> Data
 
 
 def _find(
-    automaton: Broadcast, text: bytes, spans: list | None = None, item_ids: list | None = None
+    automaton: _Stored, text: bytes, spans: list | None = None, item_ids: list | None = None
 ) -> tuple:
     """Add one automaton's matches in a text to the spans and items found so far."""
     words, spans, item_ids = _words(text), spans or [], set(item_ids or ())
@@ -147,7 +171,7 @@ def _find(
     return len(words), merged, sorted(item_ids)
 
 
-def _clean(automaton: Broadcast, max_share: float, text: bytes, spans: list | None) -> tuple:
+def _clean(automaton: _Stored, max_share: float, text: bytes, spans: list | None) -> tuple:
     """Whether to keep a text, and what is left of it if anything had to be cut."""
     n_words, spans, _ = _find(automaton, text, spans)
     if not spans:

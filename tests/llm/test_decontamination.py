@@ -3,8 +3,9 @@
 from random import Random
 
 import pytest
+from pyspark import SparkContext, TaskContext
 
-from smeltery.llm import plain_sql
+from smeltery.llm import decontamination, plain_sql
 from smeltery.llm.decontamination import Limits, decontaminate, find_contamination
 from smeltery.llm.queries import benchmark_overlap
 from smeltery.llm.suffix_automaton import build, occurrences
@@ -65,6 +66,20 @@ def test_odd_documents_are_reported_alike_for_any_block_size(spark, benchmark, b
     )
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 10])
+def test_automata_are_built_in_tasks_and_not_broadcast(spark, benchmark, block_bytes, monkeypatch):
+    def build_in_task(items):
+        if TaskContext.get() is None:
+            raise AssertionError("An automaton was built outside a task")
+        return build(items)
+
+    monkeypatch.setattr(decontamination, "build", build_in_task)
+    monkeypatch.delattr(SparkContext, "broadcast")
+    rows = documents(spark, [(1, f"{COUNTING}, straße 42, no id")])
+    [found] = find_contamination(rows, benchmark, block_bytes=block_bytes).collect()
+    assert (found.item_ids, found.n_hit) == (["", "10", "2"], 16)
+
+
 def test_a_coverage_limit_catches_part_of_an_item(spark, benchmark):
     rows = [(1, "four five six seven eight nine"), (2, "four five six seven eight")]
     found = find_contamination(documents(spark, rows), benchmark, Limits(coverage=0.5))
