@@ -9,6 +9,7 @@ A suffix array of all positions would shuffle a hundred times the corpus, so thi
    length (Manber and Myers, 1993; with discarding, Dementiev et al., 2008).
 3. That proves each repeat up to its outermost anchors. The positions left open around its ends are
    compared with those before the anchors of equal rank, which makes the result exact to the byte.
+   A position is compared only at its own anchor, however many others lie close by.
 
 Symbols and strings are compared by their 64-bit hashes. Sorts are partitioned by range and
 position, and comparisons aggregated first, so a passage in most documents overloads no task.
@@ -120,10 +121,11 @@ def _assessed(texts: DataFrame, sampling: _Sampling) -> DataFrame:
     """Rank the anchors, double their prefixes, and note what that proves and leaves open."""
     with temporary_tables(texts.sparkSession) as store:
         anchors = texts.mapInArrow(
-            partial(_list_anchors, sampling), "doc bigint, symbol bigint, pos int, next int"
+            partial(_list_anchors, sampling),
+            "doc bigint, symbol bigint, pos int, next int, owned bigint",
         )
         shared = rank_ties(store(anchors), ["symbol"], ["doc", "pos"], store)
-        spans = _double(shared, sampling, store)
+        spans = _double(shared.drop("owned"), sampling, store)
         findings = shared.withColumnRenamed("next", "end").unionByName(spans).repartition("doc")
         assessed = findings.sortWithinPartitions("doc").mapInArrow(
             lambda batches: (_assess(rows, sampling) for rows in _whole_documents(batches)),
@@ -150,7 +152,7 @@ def _double(shared: DataFrame, sampling: _Sampling, store: Store) -> DataFrame:
         proven.append(suffixes.where(long_enough))
         offset *= 2
     spans = reduce(DataFrame.unionByName, proven)
-    return spans.selectExpr("doc", "pos", "end", f"{_PROVEN}L AS rank")
+    return spans.selectExpr("doc", "pos", "end", f"{_PROVEN}L AS rank", "0L AS owned")
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +189,8 @@ def _assess(findings: pa.RecordBatch, sampling: _Sampling) -> pa.RecordBatch:
     pos, following, rank = pos[~is_span], end[~is_span], rank[~is_span]
     unique = following[pos.take(pos.searchsorted(following), mode="clip") != following]
     limit = unique[unique.searchsorted(pos)] + sampling.symbol - sampling.length - 1
-    first, last = np.maximum(pos - sampling.window + 1, pos >> 32 << 32), np.minimum(pos, limit)
+    to_first, to_last = np.divmod(findings["owned"].to_numpy()[order][~is_span], sampling.window)
+    first, last = pos - to_first, np.minimum(pos - to_last, limit)
 
     run = run_first.searchsorted(pos, "right")
     first_proven, last_proven = np.append(0, run_first)[run], np.append(-1, run_last)[run]
@@ -252,21 +255,28 @@ def _owners(text: bytes, start: int, sampling: _Sampling) -> np.ndarray:
 
 
 def _anchors(doc: int, text: bytes, sampling: _Sampling) -> tuple[np.ndarray, ...]:
-    """The anchors whose symbols fit in a text: document, symbol, position and the next anchor."""
+    """The anchors whose symbols fit in a text: document, symbol, position and the next anchor.
+
+    The last column packs how far before an anchor the first and the last of its own positions lie.
+    """
     size, digest = sampling.symbol, xxhash.xxh3_64_digest
     starts = range(0, len(text) - size + 2, _POSITIONS_AT_ONCE)
     owner = np.concatenate([_owners(text, start, sampling) for start in starts])
-    anchors = np.concatenate([owner[:1], owner[1:][owner[1:] != owner[:-1]]])
+    firsts = np.concatenate([[True], owner[1:] != owner[:-1]]).nonzero()[0]
+    anchors = owner[firsts]
     pos = anchors[anchors <= len(text) - size]
     symbols = np.frombuffer(b"".join([digest(text[p : p + size]) for p in pos.tolist()]), np.int64)
-    return np.full(len(pos), doc), symbols, pos, anchors[1 : len(pos) + 1]
+    following = slice(1, len(pos) + 1)
+    owned = (pos - firsts[: len(pos)]) * sampling.window + (pos + 1 - firsts[following])
+    return np.full(len(pos), doc), symbols, pos, anchors[following], owned
 
 
 def _list_anchors(sampling: _Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    names = ["doc", "symbol", "pos", "next", "owned"]
     long_enough = (row for row in python_rows(batches) if len(row["text"]) >= sampling.length)
     for some in batched(long_enough, _DOCUMENTS_AT_ONCE):
         columns = zip(*(_anchors(**row, sampling=sampling) for row in some))
-        yield pa.record_batch(list(map(np.concatenate, columns)), ["doc", "symbol", "pos", "next"])
+        yield pa.record_batch(list(map(np.concatenate, columns)), names)
 
 
 def _strings(segment: bytes, length: int) -> bytes:

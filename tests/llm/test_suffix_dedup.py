@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from smeltery.llm import suffix_dedup
 from smeltery.llm.queries import read_table
 from smeltery.llm.ranking import rank_ties
 from smeltery.llm.suffix_dedup import CROWD, remove_repeats
@@ -72,6 +73,21 @@ def test_odd_documents_and_exact_limits(spark):
     assert_like_brute_force(spark, rows, 200)
 
 
+def test_positions_in_runs_of_one_word_are_compared_only_once(spark, monkeypatch):
+    compared, unmatched = Counter(), suffix_dedup._unmatched
+
+    def counting(texts, length):
+        for row in texts.selectExpr("doc", "inline(ranges)").collect():
+            compared.update((row.doc, at) for at in range(row.first, row.last + 1))
+        return unmatched(texts, length)
+
+    monkeypatch.setattr(suffix_dedup, "_unmatched", counting)
+    # The stutter is made up for the test; it has an anchor in every word.
+    rows = [(n, f"{prose(n, 9)} {'the ' * (25 + 2 * n)}{prose(50 + n, 30)}") for n in range(20)]
+    assert_like_brute_force(spark, rows, 200, crowd=8)
+    assert set(compared.values()) == {1}
+
+
 def test_the_sample(spark, sample_data):
     sample = read_table(spark, str(sample_data / "sf0.001"), "documents")
     assert_like_brute_force(spark, sample.select("doc_id", "text").collect(), 200)
