@@ -5,21 +5,21 @@ Any other is joined by sorting, with the hot keys of both sides salted.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructField
 
 from smeltery.operators.skew import hash_bucket, heavy_buckets, heavy_values
 from smeltery.scratch import checkpoint
 from smeltery.session import concurrently, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.smeltery.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 2**20
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 # A key is salted if it holds half of a task's fair share of its table, and this many rows.
 HOT_ROWS = 10_000
@@ -34,6 +34,13 @@ def _bytes_in_memory(field: StructField) -> str:
     return f"16 + zeroifnull(octet_length(string(`{field.name}`)))"
 
 
+def _bytes_in_index(keys: Sequence[StructField]) -> str:
+    """What a hash table adds to a row. It stores the key again unless that is one whole number."""
+    if len(keys) == 1 and isinstance(keys[0].dataType, IntegralType):
+        return "24"
+    return " + ".join(["56", *map(_bytes_in_memory, keys)])
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """Our own limit in bytes, lowered to Spark's threshold where the session has chosen one."""
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -42,16 +49,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return min(limit, spark._jconf.autoBroadcastJoinThreshold())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Scan ``table`` and tell whether its uncompressed rows are within the broadcast limit.
+def fits_broadcast(table: DataFrame, key: str | None = None) -> bool:
+    """Scan ``table`` and tell whether a hash table of its rows is within the broadcast limit.
 
+    The driver builds that hash table on the column ``key``, or on all columns if none is named.
     Spark's own estimate won't do: it is far too high after a join, and far too low for files
     that compress well. A session that has turned broadcasts off gets none here either.
     """
     limit = _broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
-    row_bytes = " + ".join(["8L", *map(_bytes_in_memory, table.schema)])
+    index = _bytes_in_index([table.schema[key]] if key else table.schema.fields)
+    row_bytes = " + ".join(["8L", *map(_bytes_in_memory, table.schema), index])
     [(size,)] = table.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()
     return size <= limit
 
@@ -100,7 +109,7 @@ class Lookup:
         if not fits_broadcast(wanted):
             return self
         table = checkpoint(self.table.join(F.broadcast(wanted), self.key, "left_semi"))
-        return replace(self, table=table, small=fits_broadcast(table))
+        return replace(self, table=table, small=fits_broadcast(table, self.key))
 
 
 def lookup(
@@ -112,7 +121,7 @@ def lookup(
     checkpoint one that is costly to compute.
     """
     table = table.where(F.isnotnull(key)).withColumn(key, fold(F.col(key)))
-    return Lookup(table, key, fits_broadcast(table), condition, fold)
+    return Lookup(table, key, fits_broadcast(table, key), condition, fold)
 
 
 def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:

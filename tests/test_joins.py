@@ -113,3 +113,14 @@ def test_a_large_lookup_is_narrowed_to_a_few_rows(spark):
     narrowed = large.narrowed(rows)
     assert narrowed.small and not large.small
     assert bag(left_join(rows, narrowed)) == bag([(4999, 4999), (4999, 9999), (5000, None)])
+
+
+def test_the_hash_table_counts_towards_the_broadcast_limit(spark):
+    session = child_session(spark, {BROADCAST_LIMIT_SETTING: "100000"})
+    table = session.range(1000).selectExpr("id", "concat('KD', id + 1000000000) AS number")
+    assert lookup(table, "id").small and not lookup(table, "number").small
+
+
+def test_millions_of_text_keys_are_not_broadcast(spark):
+    table = spark.range(2_000_000).selectExpr("concat('KD', id + 1000000000) AS number")
+    assert not lookup(table, "number").small
