@@ -37,6 +37,7 @@ from smeltery.llm.rows import (
     utf8,
     without_spans,
 )
+from smeltery.operators.batches import whole_groups
 from smeltery.operators.joins import left_join, lookup
 from smeltery.scratch import scratch_table
 
@@ -128,7 +129,7 @@ def _assessed(texts: DataFrame, sampling: _Sampling) -> DataFrame:
         spans = _double(shared.drop("owned"), sampling, store)
         findings = shared.withColumnRenamed("next", "end").unionByName(spans).repartition("doc")
         assessed = findings.sortWithinPartitions("doc").mapInArrow(
-            lambda batches: (_assess(rows, sampling) for rows in _whole_documents(batches)),
+            lambda batches: (_assess(rows, sampling) for rows in whole_groups(batches, "doc")),
             "doc bigint, rank bigint, pos int, first int, last int, low int, high int",
         )
         return scratch_table(assessed)
@@ -155,19 +156,6 @@ def _double(shared: DataFrame, sampling: _Sampling, store: Store) -> DataFrame:
     return spans.selectExpr("doc", "pos", "end", f"{_PROVEN}L AS rank", "0L AS owned")
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by ``doc`` anew, so that none ends within a document."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        doc = batch["doc"].to_numpy()
-        if last_starts := doc.searchsorted(doc[-1]):
-            yield pa.concat_batches([*held, batch.slice(0, last_starts)])
-            held.clear()
-        held.append(batch.slice(last_starts))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _assess(findings: pa.RecordBatch, sampling: _Sampling) -> pa.RecordBatch:
     """Turn documents' proven spans and shared anchors into positions, ``first`` to ``last``.
 

@@ -4,14 +4,21 @@ Two products are similar if customers take up one right after the other more oft
 popularity explains. Counting neighbours in time keeps the work linear in the purchases, however
 much one customer has bought. A product's score is its popularity plus the votes of all similar
 products that the customer owns.
+
+A best seller's buyers and its similar products both grow with the shop, so they are never all
+paired. The strongest votes narrow each list down to a few candidates, whose other votes are then
+looked up. Where that proves nothing, all votes are counted. Lists and scores are exact either way.
 """
 
 from datetime import date
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.models.shortlists import SHORTLIST, Popularity, shortlist
+from smeltery.operators.batches import whole_groups
 from smeltery.operators.joins import left_join, lookup, membership
 from smeltery.operators.ordering import surrogate_key
 from smeltery.operators.shape import union_all
@@ -20,7 +27,7 @@ from smeltery.plans.layers import Layers
 from smeltery.reports.customers import dated_lines
 from smeltery.schemas import PRODUCTS
 from smeltery.scratch import checkpoint, scratch_table
-from smeltery.session import concurrently, shuffle_partitions
+from smeltery.session import concurrently, shuffle_partitions, with_small_tasks
 
 # The weight of a product's share of all purchases beside its similarity to what a customer owns.
 POPULARITY_WEIGHT = 0.25
@@ -28,6 +35,11 @@ POPULARITY_WEIGHT = 0.25
 # How many best sellers a task lists for one customer at a time. It has no effect on the result.
 PIECE = 1000
 
+# How many of a product's votes go to each of its buyers, and the most products of a customer whom
+# one task handles alone. Neither has an effect on the result.
+STRONGEST = 16
+LARGE_ACCOUNT = 1000
+
 
 def _history(layers: Layers, cutoff: date) -> DataFrame:
     """The ``first_day`` on which each known customer bought each known product."""
@@ -48,17 +60,28 @@ def _history(layers: Layers, cutoff: date) -> DataFrame:
     )
 
 
-def _similar_products(owned: DataFrame, purchases: int) -> DataFrame:
-    """For each ``product``, each ``neighbour`` that it votes for and the ``vote``."""
+def _steps(ordinary: DataFrame, large: DataFrame) -> DataFrame:
+    """The products ``a`` up to ``b`` that a customer took up one right after the other."""
+    item = F.struct("product", "buyers")
+    in_time = Window.partitionBy("customer_id").orderBy("first_day", "product")
+    followed = ordinary.select(item.alias("item"), F.lag(item).over(in_time).alias("before"))
     # One global order, cut into ranges, spreads even the longest history over many tasks.
-    timeline = surrogate_key(owned, ["customer_id", "first_day", "product"], "number")
-    ends = timeline.selectExpr(
-        "customer_id", "explode(array(number, number + 1)) AS step", "(product, buyers) AS item"
+    timeline = surrogate_key(large, ["customer_id", "first_day", "product"], "number")
+    ends = timeline.withColumn("step", F.expr("explode(array(number, number + 1))"))
+    steps = ends.groupBy("customer_id", "step").agg(F.min(item).alias("a"), F.max(item).alias("b"))
+    return steps.select("a", "b").unionByName(
+        followed.selectExpr("least(item, before) AS a", "greatest(item, before) AS b")
     )
-    steps = ends.groupBy("customer_id", "step").agg(
-        F.min("item").alias("a"), F.max("item").alias("b")
-    )
-    meetings = steps.where("a != b").groupBy("a", "b").count()
+
+
+def _similar_products(steps: DataFrame, purchases: int) -> DataFrame:
+    """For each ``product``, each ``neighbour`` that it votes for and the ``vote`` in billionths.
+
+    Sums of whole billionths don't depend on their order, so every run breaks ties alike.
+    """
+    flat = steps.where("a.product != b.product").select("a.*", "b.*").toDF("a", "of_a", "b", "of_b")
+    items = (f"({side} AS product, of_{side} AS buyers) AS {side}" for side in "ab")
+    meetings = flat.groupBy(*flat.columns).count().selectExpr(*items, "count")
     # Unrelated products meet about this often, give or take its root; and any two may meet once.
     chance = F.expr(f"2D * a.buyers * b.buyers / {purchases}")
     evidence = F.col("count") - 1 - chance - 2 * F.sqrt(chance)
@@ -66,7 +89,7 @@ def _similar_products(owned: DataFrame, purchases: int) -> DataFrame:
         meetings.withColumn("evidence", evidence)
         .where("evidence > 0")
         .selectExpr("stack(2, a, b, b, a) AS (voter, other)", "evidence")
-        .withColumn("vote", F.expr("evidence / (2 * voter.buyers)"))
+        .withColumn("vote", F.expr("bigint(evidence / (2 * voter.buyers) * 1e9)"))
         .selectExpr("voter.product", "other.product AS neighbour", "vote")
     )
 
@@ -90,38 +113,113 @@ def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
     return dealt.select("customer_id", F.explode(listed).alias("product"))
 
 
-def _candidates(owned: DataFrame, purchases: int, count: int) -> DataFrame:
+def _candidates(owned: DataFrame, similar: DataFrame, count: int) -> DataFrame:
     """Every product that a customer doesn't own and that could make their list, with its votes."""
-    similar = lookup(checkpoint(_similar_products(owned, purchases)), "product")
-    votes = left_join(owned, similar).selectExpr("customer_id", "neighbour AS product", "vote")
+    voters = left_join(owned, lookup(similar, "product"))
+    votes = voters.selectExpr("customer_id", "neighbour AS product", "vote")
     vetoes = owned.selectExpr("customer_id", "product", "true AS owned")
-    # Sums of whole billionths don't depend on their order, so every run breaks ties alike.
-    vote = F.expr("zeroifnull(sum(bigint(vote * 1e9))) / 1e9")
     return (
         union_all([votes.dropna(), _best_sellers(owned, count), vetoes])
         .groupBy("customer_id", "product")
-        .agg(vote.alias("votes"), F.max("owned").alias("owned"))
+        .agg(F.zeroifnull(F.sum("vote")).alias("votes"), F.max("owned").alias("owned"))
         .where("owned IS NULL")
         .drop("owned")
     )
 
 
+def _shortlists(
+    owned: DataFrame, placed: DataFrame, catalog: DataFrame, purchases: int, count: int
+) -> DataFrame:
+    """Each customer's :func:`shortlist`, from votes that know their ``place`` by strength."""
+    strongest = placed.groupBy("product").agg(
+        F.expr(f"collect_list((neighbour, vote)) FILTER (WHERE place <= {STRONGEST}) AS links"),
+        F.expr(f"max(vote) FILTER (WHERE place > {STRONGEST}) AS unread"),
+    )
+    packed = strongest.selectExpr(
+        "product",
+        "links.neighbour::array<int> AS neighbours",
+        "links.vote::array<int> AS votes",
+        "unread",
+    )
+    # There are fewer distinct numbers of buyers than the root of twice the purchases.
+    levels = sorted(catalog.groupBy("buyers").agg(F.max("product")).collect(), reverse=True)
+    buyers, last_ranks = np.array(levels, np.int64).reshape(-1, 2).T
+    popularity = Popularity(last_ranks, buyers, purchases, POPULARITY_WEIGHT)
+    voters = left_join(owned, lookup(scratch_table(packed), "product")).repartition("customer_id")
+    narrow = partial(shortlist, popularity=popularity, count=count)
+    return voters.sortWithinPartitions("customer_id").mapInArrow(
+        lambda batches: map(narrow, whole_groups(batches, "customer_id")), SHORTLIST
+    )
+
+
+def _best(described: DataFrame, purchases: int, count: int) -> DataFrame:
+    """Each customer's list, from candidates with all their votes and their row of the catalog."""
+    popularity = POPULARITY_WEIGHT * F.col("owns") * F.col("buyers") / purchases
+    score = F.col("votes") / 1e9 + popularity
+    scored = described.where("buyers IS NOT NULL").withColumn("score", score)
+    best_first = [F.desc("score"), "product"]
+    chosen = top_per_key(scored, ["customer_id"], best_first, count, "position_no")
+    return chosen.select("customer_id", "position_no", "product_number", "score")
+
+
+def _completed(shortlists: DataFrame, placed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The candidates of shortlists, described by the catalog and with the unread votes added."""
+    weak = placed.where(F.col("place") > STRONGEST).selectExpr(
+        "neighbour AS product", "(product, vote) AS link"
+    )
+    weak = weak.groupBy("product").agg(F.map_from_entries(F.collect_list("link")).alias("weak"))
+    products = lookup(scratch_table(catalog.join(weak.hint("merge"), "product", "left")), "product")
+    candidates = shortlists.selectExpr(
+        "customer_id", "size(owned) AS owns", "partly_read", "inline(candidates)"
+    )
+    votes = "aggregate(partly_read, votes, (so_far, voter) -> so_far + zeroifnull(weak[voter]))"
+    return left_join(candidates, products).withColumn("votes", F.expr(votes))
+
+
+def _recommend(
+    ordinary: DataFrame,
+    large: DataFrame,
+    similar: DataFrame,
+    catalog: DataFrame,
+    purchases: int,
+    count: int,
+) -> DataFrame:
+    """The lists of ordinary and large accounts, given as ``customer_id`` and ``product`` rows."""
+    by_strength = Window.partitionBy("product").orderBy(F.desc("vote"), "neighbour")
+    placed = scratch_table(similar.withColumn("place", F.row_number().over(by_strength)))
+    shortlists = scratch_table(_shortlists(ordinary, placed, catalog, purchases, count))
+    proven = _best(_completed(shortlists, placed, catalog), purchases, count)
+
+    # Customers who own the same products get the same list, so only the first one's is counted.
+    unproven = shortlists.where("NOT proven").selectExpr(
+        "customer_id", "array_join(sort_array(owned)::array<string>, ' ') AS owned"
+    )
+    firsts = checkpoint(unproven.groupBy("owned").agg(F.min("customer_id").alias("customer_id")))
+    listed = firsts.selectExpr("customer_id", "explode(split(owned, ' ')::array<bigint>)")
+    owned = scratch_table(large.union(listed))
+    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
+    candidates = scratch_table(_candidates(owned, placed.drop("place"), count))
+    described = left_join(candidates, lookup(catalog, "product"), lookup(sizes, "customer_id"))
+    counted = checkpoint(_best(described, purchases, count).join(firsts, "customer_id", "left"))
+    shared = left_join(unproven, lookup(counted.drop("customer_id"), "owned"))
+    others = shared.where("position_no IS NOT NULL").unionByName(counted.where("owned IS NULL"))
+    return proven.unionByName(others.drop("owned"))
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1), count: int = 10
 ) -> DataFrame:
     """For each buyer before the cutoff, the best ``count`` products that they hadn't bought."""
-    history = checkpoint(_history(Layers(spark, data_dir), cutoff))
+    history = scratch_table(_history(Layers(with_small_tasks(spark), data_dir), cutoff))
     # From here on a product goes by its rank in popularity.
     bought = history.groupBy("product_number").agg(F.count("*").alias("buyers"))
     catalog = surrogate_key(bought, [F.desc("buyers"), "product_number"], "product")
-    ranked = left_join(history, lookup(catalog, "product_number"))
-    owned, purchases = checkpoint(ranked.drop("product_number")), max(history.count(), 1)
-    customers = checkpoint(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
-
-    candidates = scratch_table(_candidates(owned, purchases, count))
-    described = left_join(candidates, lookup(catalog, "product"), lookup(customers, "customer_id"))
-    score = F.col("votes") + POPULARITY_WEIGHT * F.col("owns") * F.col("buyers") / purchases
-    scored = described.where("buyers IS NOT NULL").withColumn("score", score)
-    best_first = [F.desc("score"), "product"]
-    chosen = top_per_key(scored, ["customer_id"], best_first, count, "position_no")
-    return chosen.select("customer_id", "position_no", "product_number", "score")
+    accounts = history.groupBy("customer_id").count().where(F.col("count") > LARGE_ACCOUNT)
+    is_large = membership(accounts.select("customer_id"), "customer_id", "is_large")
+    ranked = left_join(history, lookup(catalog, "product_number"), is_large)
+    owned, purchases = scratch_table(ranked.drop("product_number")), max(history.count(), 1)
+
+    kinds = owned.where("is_large IS NULL"), owned.where("is_large")
+    similar = _similar_products(_steps(*kinds), purchases)
+    ordinary, large = (kind.select("customer_id", "product") for kind in kinds)
+    return _recommend(ordinary, large, similar, catalog, purchases, count)

@@ -23,6 +23,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Sales lines take ten times their stored size, or more, in a sort or a hash table.
+SMALL_TASK_BYTES = 16 * 2**20
+
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +51,18 @@ def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return child
 
 
+def with_small_tasks(
+    spark: SparkSession, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A child session for jobs whose tasks hold what they read, so each reads only a little."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {
+        name: str(min(as_bytes(spark.conf.get(name)), SMALL_TASK_BYTES))
+        for name in _TASK_SIZE_SETTINGS
+    }
+    return child_session(spark, {**sizes, **(settings or {})})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
