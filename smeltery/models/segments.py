@@ -12,7 +12,7 @@ from smeltery.plans.layers import Layers
 from smeltery.reports.customers import buying_habits
 from smeltery.schemas import DEFAULT_RUN_TIME
 from smeltery.scratch import checkpoint
-from smeltery.session import concurrently
+from smeltery.session import concurrently, with_small_tasks
 
 MEASURES = ("recency_days", "order_count", "sales_amount")
 
@@ -39,7 +39,7 @@ def customer_segments(
     The measures are taken as logarithms and standardized, so that neither their units nor a few
     huge accounts decide the segments.
     """
-    buyers = checkpoint(buying_habits(Layers(spark, data_dir), run_time.date()))
+    buyers = checkpoint(buying_habits(Layers(with_small_tasks(spark), data_dir), run_time.date()))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     [moments] = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).collect()
     point = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]

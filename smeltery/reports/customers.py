@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.amounts import total
 from smeltery.functions.dates import age_on, month_index
 from smeltery.operators.cube import summarize
+from smeltery.operators.joins import fits_broadcast
 from smeltery.operators.ordering import quantile_bounds
 from smeltery.plans.gold import CUSTOMER_DIMENSION
 from smeltery.plans.layers import Layers
@@ -51,8 +52,15 @@ def dated_lines(layers: Layers) -> DataFrame:
 
 
 def known_buyers(per_buyer: DataFrame, layers: Layers) -> DataFrame:
-    """Keep the buyers whom the CRM knows. Filtering after aggregating leaves no hot key to join."""
-    return per_buyer.join(layers.customer_ids(), "customer_id", "left_semi")
+    """Keep the buyers whom the CRM knows. Filtering after aggregating leaves no hot key to join.
+
+    Spark moves a semi join below the aggregate, which is harmless only if the ids are broadcast.
+    An inner join stays where it is, and keeps the same rows since the ids are distinct.
+    """
+    ids = layers.customer_ids()
+    if fits_broadcast(ids):
+        return per_buyer.join(F.broadcast(ids), "customer_id", "left_semi")
+    return per_buyer.join(ids.hint("merge"), "customer_id")
 
 
 def buying_habits(layers: Layers, today: date) -> DataFrame:

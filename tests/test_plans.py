@@ -5,9 +5,12 @@ import re
 import pytest
 
 from smeltery.catalog import jobs
+from smeltery.operators.joins import BROADCAST_LIMIT_SETTING
 from smeltery.plans.bronze import triage_lines
 from smeltery.plans.layers import Layers
+from smeltery.reports.customers import buying_habits
 from smeltery.schemas import CUSTOMERS, SALES
+from smeltery.session import child_session
 from smeltery.sources.delimited import LineReader
 
 
@@ -60,3 +63,9 @@ def test_large_inputs_meet_no_single_task_broadcast_or_python(
 def test_the_sales_are_read_and_joined_once(spark_at_scale, dirty_extract, plan_of, name):
     plan = plan_of(jobs()[name](spark_at_scale, dirty_extract))
     assert (plan.count("FileScan"), plan.count("SortMergeJoin"), plan.count("Expand")) == (1, 2, 0)
+
+
+def test_buyers_are_summed_before_they_meet_a_large_customer_table(spark, dirty_extract, plan_of):
+    layers = Layers(child_session(spark, {BROADCAST_LIMIT_SETTING: "0"}), dirty_extract)
+    plan = plan_of(buying_habits(layers, layers.run_time.date()))
+    assert plan.index("Join") < plan.index("Aggregate")
