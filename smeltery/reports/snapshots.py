@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.amounts import total
@@ -10,7 +10,8 @@ from smeltery.functions.dates import month_index
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import dated_lines, known_buyers
 from smeltery.schemas import DEFAULT_RUN_TIME
-from smeltery.scratch import checkpoint
+from smeltery.scratch import scratch_table
+from smeltery.session import with_small_tasks
 from smeltery.sources.warehouse import Warehouse
 
 TRAILING_MONTHS = 12
@@ -25,34 +26,43 @@ def customer_monthly_snapshot(
     """Store and return each buyer's orders, trailing and lifetime revenue and idle time, by month.
 
     A buyer has a row for every month from their first order through the latest order of anyone.
-    Idle months are filled in after the last shuffle, so only active months are ever moved.
+    Idle months are filled in last, so only active months are ever moved or sorted.
     """
-    layers = Layers(spark, data_dir, run_time)
+    layers = Layers(with_small_tasks(spark), data_dir, run_time)
     past = dated_lines(layers).where(F.col("sls_order_dt") < run_time.date())
     bought = past.groupBy("customer_id", month_index(F.col("sls_order_dt")).alias("month")).agg(
         F.trunc(F.min("sls_order_dt"), "month").alias("first_day"),
         F.count_distinct("sls_ord_num").alias("orders"),
         total("sls_sales").alias("amount"),
     )
-    active = checkpoint(known_buyers(bought, layers))
+    active = scratch_table(known_buyers(bought, layers))
     [(last_month,)] = active.agg(F.zeroifnull(F.max("month"))).collect()
 
-    by_customer = Window.partitionBy("customer_id")
-    next_active = F.lead("month", default=last_month + 1).over(by_customer.orderBy("month"))
-    months = (
-        active.withColumn("next_active", next_active)
-        .withColumn("months_idle", F.explode(F.expr("sequence(0, next_active - month - 1)")))
-        .withColumn("sales_amount", F.expr("if(months_idle = 0, amount, 0)"))
-    )
-    so_far = by_customer.orderBy("month", "months_idle")
-    trailing = so_far.rowsBetween(1 - TRAILING_MONTHS, 0)
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    earlier = {
+        f"{name}_{back}": F.lag(name, back).over(in_order)
+        for back in range(1, TRAILING_MONTHS)
+        for name in ("month", "amount")
+    }
+    months = active.withColumns(
+        {
+            "next_active": F.lead("month", default=last_month + 1).over(in_order),
+            "lifetime_amount": F.sum("amount").over(in_order),
+            **earlier,
+        }
+    ).withColumn("months_idle", F.explode(F.expr("sequence(0, next_active - month - 1)")))
+
+    def if_trailing(month: str, amount: str) -> Column:
+        return F.expr(f"if(month + months_idle - {month} < {TRAILING_MONTHS}, {amount}, 0)")
+
+    before = (if_trailing(f"month_{back}", f"amount_{back}") for back in range(1, TRAILING_MONTHS))
     snapshot = months.select(
         "customer_id",
         F.add_months("first_day", "months_idle").alias("snapshot_month"),
         F.expr("if(months_idle = 0, orders, 0)").alias("order_count"),
-        "sales_amount",
-        F.sum("sales_amount").over(trailing).alias("trailing_amount"),
-        F.sum("sales_amount").over(so_far).alias("lifetime_amount"),
+        F.expr("if(months_idle = 0, amount, 0)").alias("sales_amount"),
+        sum(before, if_trailing("month", "amount")).alias("trailing_amount"),
+        "lifetime_amount",
         "months_idle",
     )
     table = (warehouse or Warehouse.scratch(spark)).table("gold", "customer_months")

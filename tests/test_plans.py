@@ -12,6 +12,7 @@ from smeltery.reports.customers import buying_habits
 from smeltery.schemas import CUSTOMERS, SALES
 from smeltery.session import child_session
 from smeltery.sources.delimited import LineReader
+from smeltery.sources.warehouse import Table
 
 
 @pytest.fixture
@@ -69,3 +70,9 @@ def test_buyers_are_summed_before_they_meet_a_large_customer_table(spark, dirty_
     layers = Layers(child_session(spark, {BROADCAST_LIMIT_SETTING: "0"}), dirty_extract)
     plan = plan_of(buying_habits(layers, layers.run_time.date()))
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_idle_months_are_never_sorted(spark, dirty_extract, plan_of, monkeypatch):
+    monkeypatch.setattr(Table, "replace", lambda table, rows: rows)
+    plan = plan_of(jobs()["customer_monthly_snapshot"](spark, dirty_extract))
+    assert not re.search("Sort|Window", plan[: plan.index("Generate")])
