@@ -76,3 +76,14 @@ def test_idle_months_are_never_sorted(spark, dirty_extract, plan_of, monkeypatch
     monkeypatch.setattr(Table, "replace", lambda table, rows: rows)
     plan = plan_of(jobs()["customer_monthly_snapshot"](spark, dirty_extract))
     assert not re.search("Sort|Window", plan[: plan.index("Generate")])
+
+
+def assert_small_tasks(rows):
+    for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        assert rows.sparkSession.conf.get(f"spark.sql.{name}") == str(16 * 2**20)
+
+
+def test_scores_use_small_tasks_and_leave_the_session_alone(spark, empty_extract):
+    settings = spark.conf.getAll
+    assert_small_tasks(jobs()["customer_rfm_scores"](spark, empty_extract))
+    assert spark.conf.getAll == settings
