@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.catalog import jobs
 from smeltery.operators.joins import BROADCAST_LIMIT_SETTING
+from smeltery.operators.merge import GroupReplacement
 from smeltery.plans.bronze import triage_lines
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import buying_habits
@@ -87,3 +89,9 @@ def test_scores_use_small_tasks_and_leave_the_session_alone(spark, empty_extract
     settings = spark.conf.getAll
     assert_small_tasks(jobs()["customer_rfm_scores"](spark, empty_extract))
     assert spark.conf.getAll == settings
+
+
+def test_delivered_orders_are_matched_only_once(spark, plan_of):
+    stored, changes = (spark.range(9).selectExpr("id", f"{n} AS version") for n in (1, 2))
+    change = GroupReplacement(stored, changes, "id", "version", F.col("id") % 2)
+    assert plan_of(change.apply(stored)).count("BroadcastExchange") == 1
