@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.jobs.gold import load_gold
 from smeltery.schemas import FACT_SALES, GOLD
-from smeltery.session import child_session
+from smeltery.session import with_small_tasks
 from smeltery.sources.views import CATALOG_LOCK
 from smeltery.sources.warehouse import LAYERS, Warehouse
 
@@ -40,7 +40,7 @@ def run_sql(warehouse: Warehouse, statement: str, layers: tuple[str, ...] = LAYE
     """
     if warehouse.table("gold", FACT_SALES).exists() and FACT_SALES not in warehouse.current("gold"):
         load_gold(warehouse)
-    session = child_session(warehouse.spark, _SKEW_SPLITTING)
+    session = with_small_tasks(warehouse.spark, _SKEW_SPLITTING)
     with CATALOG_LOCK:
         for layer in layers:
             warehouse.publish(layer)

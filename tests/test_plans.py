@@ -95,3 +95,7 @@ def test_delivered_orders_are_matched_only_once(spark, plan_of):
     stored, changes = (spark.range(9).selectExpr("id", f"{n} AS version") for n in (1, 2))
     change = GroupReplacement(stored, changes, "id", "version", F.col("id") % 2)
     assert plan_of(change.apply(stored)).count("BroadcastExchange") == 1
+
+
+def test_an_analysts_statement_runs_in_small_tasks(spark, empty_extract):
+    assert_small_tasks(jobs()["gold_adhoc_sql"](spark, empty_extract))
