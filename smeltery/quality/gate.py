@@ -11,7 +11,7 @@ from smeltery.operators.joins import left_join, membership
 from smeltery.plans.layers import Layers
 from smeltery.plans.silver import SALES_MEASURES
 from smeltery.schemas import LOAD_STAMP, SALES
-from smeltery.session import concurrently
+from smeltery.session import child_session, concurrently
 from smeltery.sources.warehouse import Warehouse
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
@@ -19,6 +19,9 @@ ACCEPTED, QUARANTINE = "accepted", "quarantine"
 # The layer and name of the table for each destination.
 DESTINATIONS = {ACCEPTED: ("silver", "accepted_sales"), QUARANTINE: ("quarantine", "failed_sales")}
 
+# A task that may not keep a file open for each destination first sorts all its rows by destination.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": str(len(DESTINATIONS) + 1)}
+
 
 def screen_sales(layers: Layers) -> DataFrame:
     """Each silver sales line with its ``destination`` and its ``failed_checks``, if any."""
@@ -51,7 +54,7 @@ def sales_quality_gate(
     """Replace the accepted and the quarantined sales in one pass, and return the rows of both."""
     warehouse = warehouse or Warehouse.scratch(spark)
     tables = {destination: warehouse.table(*name) for destination, name in DESTINATIONS.items()}
-    screened = screen_sales(Layers(spark, data_dir))
+    screened = screen_sales(Layers(child_session(spark, _OPEN_FILES), data_dir))
     staged = tables[ACCEPTED].stage(screened, split_by=F.col("destination"))
     warehouse.commit({table: staged.only([destination]) for destination, table in tables.items()})
     return tables[ACCEPTED].read().union(tables[QUARANTINE].read())

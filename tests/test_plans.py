@@ -99,3 +99,15 @@ def test_delivered_orders_are_matched_only_once(spark, plan_of):
 
 def test_an_analysts_statement_runs_in_small_tasks(spark, empty_extract):
     assert_small_tasks(jobs()["gold_adhoc_sql"](spark, empty_extract))
+
+
+def test_the_gate_keeps_a_file_open_for_each_destination(spark, empty_extract, monkeypatch):
+    open_files, stage = [], Table.stage
+
+    def noting(table, rows, split_by):
+        open_files.append(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return stage(table, rows, split_by)
+
+    monkeypatch.setattr(Table, "stage", noting)
+    jobs()["sales_quality_gate"](spark, empty_extract)
+    assert open_files == ["3"]
