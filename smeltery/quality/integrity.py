@@ -13,6 +13,7 @@ from smeltery.plans.gold import PRODUCT_DIMENSION
 from smeltery.plans.layers import Layers
 from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from smeltery.scratch import checkpoint
+from smeltery.session import with_small_tasks
 
 
 def _erp_tables(layers: Layers) -> dict[str, DataFrame]:
@@ -85,7 +86,7 @@ def check_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids and product numbers in sales that find no dimension row, and what they sold."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(with_small_tasks(spark), data_dir)
     sales = layers.silver(SALES)
 
     def orphans(column: str, known: DataFrame) -> DataFrame:
@@ -96,7 +97,10 @@ def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("sls_order_dt").alias("first_order_date"),
             F.max("sls_order_dt").alias("last_order_date"),
         )
-        unknown = sold.join(known.toDF("source_key"), "source_key", "left_anti")
+        # Spark would move an anti join below the sums.
+        flagged = known.toDF("source_key").withColumn("is_known", F.lit(True))
+        matched = sold.join(flagged.hint("merge"), "source_key", "left")
+        unknown = matched.where("is_known IS NULL").drop("is_known")
         return unknown.withColumn("source_key", F.col("source_key").cast("string"))
 
     products = layers.current_products().select("prd_key").distinct()

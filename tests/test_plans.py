@@ -111,3 +111,8 @@ def test_the_gate_keeps_a_file_open_for_each_destination(spark, empty_extract, m
     monkeypatch.setattr(Table, "stage", noting)
     jobs()["sales_quality_gate"](spark, empty_extract)
     assert open_files == ["3"]
+
+
+def test_sales_are_summed_before_orphans_are_sought(spark, dirty_extract, plan_of):
+    plan = plan_of(jobs()["check_fact_orphans"](spark, dirty_extract))
+    assert re.findall("Join|partial_sum", plan) == ["Join", "partial_sum"] * 2
