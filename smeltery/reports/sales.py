@@ -8,6 +8,7 @@ from smeltery.functions.dates import month_index
 from smeltery.operators.cube import cube_with_distinct, summarize
 from smeltery.plans.layers import Layers
 from smeltery.plans.point_in_time import fact_sales_point_in_time
+from smeltery.session import with_small_tasks
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for each of the four that is left out.
     """
     attributes = ["country", "gender", "category"]
-    star = Layers(spark, data_dir).star(
+    star = Layers(with_small_tasks(spark), data_dir).star(
         "order_number", "order_date", "quantity", "sales_amount", *attributes
     )
     dimensions = ["order_year", *attributes]

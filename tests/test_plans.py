@@ -116,3 +116,7 @@ def test_the_gate_keeps_a_file_open_for_each_destination(spark, empty_extract, m
 def test_sales_are_summed_before_orphans_are_sought(spark, dirty_extract, plan_of):
     plan = plan_of(jobs()["check_fact_orphans"](spark, dirty_extract))
     assert re.findall("Join|partial_sum", plan) == ["Join", "partial_sum"] * 2
+
+
+def test_the_cube_runs_in_small_tasks(spark, empty_extract):
+    assert_small_tasks(jobs()["sales_cube"](spark, empty_extract))
