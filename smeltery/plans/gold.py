@@ -163,4 +163,6 @@ def widen_fact(read: Callable[[str], DataFrame], columns: Sequence[str]) -> Data
         if attributes:
             table = read(dimension.name).select(dimension.key, *attributes)
             lookups.append(lookup(table, dimension.key))
+    # Joins that shuffle come first, while the rows are still narrow.
+    lookups.sort(key=lambda side: side.small)
     return left_join(read(FACT_SALES), *lookups).select(*columns)

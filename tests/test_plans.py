@@ -9,6 +9,7 @@ from smeltery.catalog import jobs
 from smeltery.operators.joins import BROADCAST_LIMIT_SETTING
 from smeltery.operators.merge import GroupReplacement
 from smeltery.plans.bronze import triage_lines
+from smeltery.plans.gold import widen_fact
 from smeltery.plans.layers import Layers
 from smeltery.reports.customers import buying_habits
 from smeltery.schemas import CUSTOMERS, SALES
@@ -120,3 +121,14 @@ def test_sales_are_summed_before_orphans_are_sought(spark, dirty_extract, plan_o
 
 def test_the_cube_runs_in_small_tasks(spark, empty_extract):
     assert_small_tasks(jobs()["sales_cube"](spark, empty_extract))
+
+
+def test_the_fact_is_shuffled_before_broadcast_attributes_widen_it(spark, plan_of):
+    numbers = child_session(spark, {BROADCAST_LIMIT_SETTING: "1000"}).range
+    star = {
+        "fact_sales": numbers(500).selectExpr("id % 5 AS product_key", "id AS customer_key"),
+        "dim_products": numbers(5).selectExpr("id AS product_key", "string(id) AS category"),
+        "dim_customers": numbers(500).selectExpr("id AS customer_key", "string(id) AS country"),
+    }
+    plan = plan_of(widen_fact(star.get, ["category", "country"]))
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
