@@ -13,7 +13,7 @@ from smeltery.session import with_small_tasks
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, units and revenue per month, with a running total and yearly growth."""
-    facts = Layers(spark, data_dir).star(
+    facts = Layers(with_small_tasks(spark), data_dir).star(
         "order_date", "order_number", "customer_key", "quantity", "sales_amount"
     )
     dated = facts.where("order_date IS NOT NULL")

@@ -132,3 +132,7 @@ def test_the_fact_is_shuffled_before_broadcast_attributes_widen_it(spark, plan_o
     }
     plan = plan_of(widen_fact(star.get, ["category", "country"]))
     assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+
+
+def test_the_trend_runs_in_small_tasks(spark, empty_extract):
+    assert_small_tasks(jobs()["monthly_sales_trend"](spark, empty_extract))
