@@ -1,12 +1,19 @@
 """What one task holds in memory doesn't grow with the tables."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.incremental.sales import replace_orders
+from smeltery.jobs.refresh import warehouse_collated_run
+from smeltery.schemas import CUSTOMERS, PRODUCTS, SALES
 from smeltery.session import child_session
 from smeltery.sources.warehouse import Table, Warehouse
-from tests.support import bag
+from tests.support import bag, largest_task_share, write_extract
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -42,3 +49,51 @@ def test_an_update_rewrites_months_in_small_tasks(large_month):
     large_month.commit(large_month.stage_update(lambda rows: rows.withColumn("quantity", F.lit(2))))
     assert bag(large_month.read().select("quantity")) == {(2,): 8000}
     assert most_rows_from_one_task(large_month) == 1000
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_a_table_written_by_one_task_can_be_read_by_several(warehouse, split):
+    noise = warehouse.spark.range(1_000_000, numPartitions=1).selectExpr(
+        "id", *(f"xxhash64(id, {n}) AS noise_{n}" for n in range(6))
+    )
+    stored = warehouse.table("silver", "lines").replace(noise, F.lit(1) if split else None)
+    assert stored.count() == 1_000_000
+    assert largest_task_share(stored.select("id")) < 0.5
+
+
+@pytest.fixture
+def few_tasks(spark, monkeypatch) -> SparkSession:
+    """A session that scans a table in one task and shuffles it to two."""
+    monkeypatch.setattr("smeltery.session.SMALL_TASK_BYTES", 8192)
+    settings = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    return child_session(spark, settings)
+
+
+@pytest.fixture
+def busy_day(tmp_path) -> str:
+    """Eight files of 1000 sales lines, all of one day. The shop is made up for the test."""
+    day = date(2024, 3, 15)
+    tables = {
+        CUSTOMERS: [(n, f"KD{n}", "Ada", "Vale", "S", "F", day) for n in range(1000)],
+        PRODUCTS: [(n, f"CP-TN-P{n:03}", "Tent", 9, "M", day, None) for n in range(1000)],
+        SALES: [
+            (f"SO{n}", f"P{n % 1000:03}", n % 1000, day, day, day, 20, 2, 10) for n in range(8000)
+        ],
+    }
+    return write_extract(tmp_path, tables, files=8)
+
+
+def test_the_star_is_read_back_in_small_tasks(few_tasks, busy_day):
+    session = child_session(few_tasks, NO_BROADCASTS)
+    settings = session.conf.getAll
+    sales = warehouse_collated_run(session, busy_day)
+    expected = bag((f"SO{n}", f"P{n % 1000:03}", n % 1000) for n in range(8000))
+    assert bag(sales.select("order_number", "product_number", "customer_id")) == expected
+    assert largest_task_share(sales) < 0.25
+    assert session.conf.getAll == settings
