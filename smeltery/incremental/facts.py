@@ -29,6 +29,7 @@ def _stable_products(warehouse: Warehouse) -> Table:
 
 def store_fact(warehouse: Warehouse, source: Layers) -> None:
     """Store the source's fact, and with it the product dimension and the key map that it uses."""
+    source = source.sized_for_sales()
     rows = audit_column(source.star(*GOLD[FACT_SALES].names), DELIVERED_AT, None)
     writes = [
         partial(stable_fact(warehouse).stage_months, rows, "order_date"),

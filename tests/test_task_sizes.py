@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.incremental.facts import stable_fact, store_fact
 from smeltery.incremental.sales import replace_orders
+from smeltery.jobs.gold import fact_sales
 from smeltery.jobs.refresh import warehouse_collated_run
-from smeltery.schemas import CUSTOMERS, PRODUCTS, SALES
+from smeltery.plans.layers import Layers
+from smeltery.schemas import CUSTOMERS, FACT_SALES, PRODUCTS, SALES
 from smeltery.session import child_session
 from smeltery.sources.warehouse import Table, Warehouse
 from tests.support import bag, largest_task_share, write_extract
@@ -97,3 +100,24 @@ def test_the_star_is_read_back_in_small_tasks(few_tasks, busy_day):
     assert bag(sales.select("order_number", "product_number", "customer_id")) == expected
     assert largest_task_share(sales) < 0.25
     assert session.conf.getAll == settings
+
+
+def assert_whole_fact_from_small_tasks(fact: Table) -> None:
+    expected = bag((f"SO{n}", n % 1000 + 1, n % 1000 + 1) for n in range(8000))
+    assert bag(fact.read().select("order_number", "product_key", "customer_key")) == expected
+    assert most_rows_from_one_task(fact) <= 1000
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "sorted"])
+def test_the_fact_is_built_in_small_tasks(few_tasks, busy_day, joins):
+    session = child_session(few_tasks, joins)
+    warehouse, settings = Warehouse.scratch(session), session.conf.getAll
+    fact_sales(session, busy_day, warehouse)
+    assert_whole_fact_from_small_tasks(warehouse.table("gold", FACT_SALES))
+    assert session.conf.getAll == settings
+
+
+def test_the_stable_fact_is_built_in_small_tasks(few_tasks, busy_day):
+    warehouse = Warehouse.scratch(few_tasks)
+    store_fact(warehouse, Layers(few_tasks, busy_day))
+    assert_whole_fact_from_small_tasks(stable_fact(warehouse))
